@@ -16,6 +16,12 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import extracts
 from tillhouse.schemas.declare import Table
 
+# Makes small data behave like large: nothing is broadcast unasked, and partitions are not merged.
+MANY_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def _typed(value: object, kind: pa.DataType) -> object:
     """Let tests write times as ISO text and amounts as plain numbers or text."""

@@ -2,17 +2,45 @@
 
 import pytest
 
-from tests.support import assert_rows, duckdb_over
+from tests.awkward import AwkwardTables
+from tests.support import MANY_TASKS, assert_rows, duckdb_over, write_tables
 from tillhouse.plans import JOBS, equivalent_sql
+from tillhouse.session import scoped_conf
 
 STATEMENTS = equivalent_sql()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("size", ["sf0.01", "odd"])
-def test_job_matches_its_sql(spark, samples, size, name):
-    folder = samples / size
+def assert_job_matches_sql(spark, name, folder):
     expected = duckdb_over(folder).execute(STATEMENTS[name])
     result = JOBS[name].function(spark, str(folder))
     assert result.columns == [column[0] for column in expected.description]
     assert_rows(result, expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).tables())
+
+
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_tables(spark, samples, name):
+    assert_job_matches_sql(spark, name, samples / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_tables_in_many_tasks_and_a_foreign_time_zone(spark, awkward, name):
+    with scoped_conf(spark, {**MANY_TASKS, "spark.sql.session.timeZone": "America/New_York"}):
+        assert_job_matches_sql(spark, name, awkward)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty, name):
+    if name in STATEMENTS:
+        assert_job_matches_sql(spark, name, empty)
+    else:
+        JOBS[name].function(spark, empty).collect()
