@@ -1,18 +1,22 @@
 """Building small tables for tests, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse import filesystem
 from tillhouse.schemas import extracts
 from tillhouse.schemas.declare import Table
 
@@ -109,3 +113,18 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_alike, found, wanted)), (found, wanted)
     assert len(actual) == len(expected)
+
+
+@contextmanager
+def stop_at_rename(pattern: str) -> Iterator[None]:
+    """Expect the block to be stopped just before it publishes a folder whose path matches."""
+    move = filesystem.move
+
+    def interrupted(spark: SparkSession, source: str, target: str) -> None:
+        if re.search(pattern, target):
+            raise InterruptedError("stopped by the test")
+        move(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(filesystem, "move", interrupted)
+        yield
