@@ -76,8 +76,9 @@ def test_appends_add_each_key_once_whatever_the_readers(spark, tmp_path):
     def append(batch):
         return jdbc.append_new_rows(frame(spark, "id bigint, part int", batch), database, "t", "id")
 
-    jdbc.create_table(frame(spark, "id bigint, part int", []), database, "t")
-    assert [append(rows[:12]), append(rows[8:]), append(rows)] == [12, 8, 0]
+    for batch, added in ((rows[:12], 12), (rows[8:], 8), (rows, 0)):
+        jdbc.create_table(frame(spark, "id bigint, part int", []), database, "t", "id")
+        assert append(batch) == added
     with pytest.raises(ValueError, match="repeated"):
         append([(99, 1), (99, 2)])
     for connections in (1, 3, 7):

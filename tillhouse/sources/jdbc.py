@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from tillhouse.session import is_single_process
@@ -82,13 +83,21 @@ def read_table(spark: SparkSession, database: Database, table: str, split_by: st
     return read_query(spark, database, f"SELECT * FROM {table}", split_by)
 
 
-def create_table(like: DataFrame, database: Database, table: str) -> None:
-    """Create an empty table with the columns of ``like``, unless the table exists."""
-    database.writer(like.limit(0), table).save(mode="ignore")
+def create_table(like: DataFrame, database: Database, table: str, key: str) -> None:
+    """Create an empty table with the columns of ``like`` and a unique ``key``, unless it exists."""
+    spark = like.sparkSession
+    try:
+        database.writer(like.limit(0), table).save(mode="error")
+    except AnalysisException as refusal:
+        if refusal.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
+    else:
+        column = database.quote(spark, key)
+        database.execute(spark, f"CREATE UNIQUE INDEX {table}_key ON {table} ({column})")
 
 
 def append_new_rows(rows: DataFrame, database: Database, table: str, key: str) -> int:
-    """Append to an existing table the rows whose unique ``key`` it lacks, all or none.
+    """Append to an existing table, indexed on ``key``, the rows whose key it lacks: all or none.
 
     Tasks commit on their own, so one that is lost after its commit would insert its rows twice.
     They therefore fill an upload table of this call's own. It is checked for repeats, copied over
