@@ -16,10 +16,9 @@ import pytest
 from tests.support import MANY_TASKS, assert_rows, frame, rows_of, stored_rows, write_tables
 from tillhouse.ingest.feeds import extract_counted_feeds, flatten_records
 from tillhouse.operators.flatten import flatten_columns
-from tillhouse.plans import ingest
+from tillhouse.plans import documents, ingest
 from tillhouse.schemas.extracts import API_RESPONSES
 from tillhouse.session import scoped_conf
-from tillhouse.sinks import grouped_csv
 from tillhouse.sources.envelopes import Envelope, unwrap
 
 
@@ -130,8 +129,7 @@ def csv_tables(folder: str) -> dict[str, list[dict]]:
     return {name: sorted(records, key=str) for name, records in tables.items()}
 
 
-def test_each_completed_feed_gets_a_csv_of_its_own_fields(spark, run, monkeypatch):
-    monkeypatch.setattr(grouped_csv, "RECORDS_PER_FILE", 2)
+def test_each_completed_feed_gets_a_csv_of_its_own_fields(spark, run):
     log = response_log(
         ("wide", "page", 2, "1", [{"a": 'x,"y"\nz'}, {"a": 1, "b": {"c": [True]}}]),
         ("wide", "page", 2, "2", [{"late": None}]),
@@ -145,8 +143,8 @@ def test_each_completed_feed_gets_a_csv_of_its_own_fields(spark, run, monkeypatc
         ("wide", "completed", 3, ["a", "b", "late"]),
     ]
     assert csv_tables(run.batch_path("feeds/counted/records")) == {
-        "source_name=narrow": [{"z": ""}, {"z": "2"}],
-        "source_name=wide": [
+        "table=narrow+items+offset+5": [{"z": ""}, {"z": "2"}],
+        "table=wide+items+page+2": [
             {"a": "", "b": "", "late": ""},
             {"a": "1", "b": '{"c":[true]}', "late": ""},
             {"a": 'x,"y"\nz', "b": "", "late": ""},
@@ -193,3 +191,14 @@ def test_flattening_reaches_every_leaf(spark, run):
 def test_typed_columns_flatten_to_dotted_names(spark):
     nested = frame(spark, "a struct<b:int,c:struct<d:string>>, l array<int>", [({"b": 1}, [1, 2])])
     assert flatten_columns(nested).first().asDict() == {"a.b": 1, "a.c.d": None, "l": "[1,2]"}
+
+
+def test_the_flat_catalogue_keeps_the_nested_values(spark, samples):
+    folder = samples / "sf0.01"
+    flat = {row.product_key: row for row in documents.flatten_catalog(spark, str(folder)).collect()}
+    for product in stored_rows(folder, "product_catalog"):
+        row, price = flat.pop(product["product_key"]), product["price"] or {}
+        assert row["price.current_price"] == price.get("current_price")
+        assert json.loads(row.images or "null") == product["images"]
+        assert len(json.loads(row["price.history"] or "[]")) == len(price.get("history") or [])
+    assert not flat

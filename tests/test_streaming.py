@@ -1,14 +1,17 @@
 """Streaming results do not depend on batch boundaries, stops or restarts."""
 
+import os
+import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyarrow import parquet
 
 from tests.awkward import AwkwardTables
-from tests.support import assert_rows, duckdb_over, frame, rows_of, stop_at_rename, write_tables
-from tillhouse.plans import JOBS, equivalent_sql
+from tests.support import arrow_table, assert_rows, duckdb_over, frame, rows_of, stop_at_rename, write_tables
+from tillhouse.plans import JOBS, equivalent_sql, streams
 from tillhouse.schemas.extracts import LANDED_FILES, TRANSACTIONS, VIEWS
 from tillhouse.settings import DEFAULTS
 from tillhouse.streaming import orders, prices, sessions
@@ -23,7 +26,7 @@ STREAMS = {
     "stream_browsing_sessions": ("open_session_views", sessions.LATE_VIEWS, VIEWS, LATE.format("viewed_at")),
     "stream_customer_totals": ("customer_totals",),
     "stream_trending_products": ("trending_products",),
-    "stream_view_to_purchase": ("views_before_orders",),
+    "stream_view_to_purchase": ("recent_activity",),
 }
 
 
@@ -127,3 +130,36 @@ def test_the_newest_price_list_wins_in_any_order(run, arrival):
         run.table(prices.REJECTED_PRICES).read().select("file_path", "record_number"),
         [*(("pricelists/b.csv", number) for number in (3, 4, 5)), ("pricelists/d.csv", None)],
     )
+
+
+def test_a_stream_far_ahead_keeps_its_rows_for_the_other(spark, tmp_path, settings):
+    folder = write_tables(tmp_path / "tables", raw_customers=[dict(customer_id=1, customer_key="c")])
+    live = tmp_path / "live"
+    live.mkdir()
+    shutil.copy(f"{folder}/raw_customers.parquet", live)
+
+    def arrive(layout, name: str, *rows: dict) -> list[tuple]:
+        files = live / f"{layout.name}.parquet"
+        files.mkdir(exist_ok=True)
+        parquet.write_table(arrow_table(layout.ddl, rows), files / name)
+        matches = streams.stream_view_to_purchase(spark, str(live), replace(settings, replay_batches=0))
+        return rows_of(matches, "transaction_id", "view_id", "seconds_before")
+
+    def view(number: int, at: str) -> dict:
+        return dict(view_id=number, customer_key="c", product_key="p", viewed_at=at, received_at=at)
+
+    assert arrive(TRANSACTIONS, "1", order(1, "2025-01-01", "2025-01-01")) == []
+    assert arrive(VIEWS, "1", view(1, "2025-02-01 11:00"), view(2, "2025-12-01")) == []
+    noon = order(2, "2025-02-01 12:00", "2025-02-02 12:00")
+    assert arrive(TRANSACTIONS, "2", noon) == arrive(TRANSACTIONS, "3", noon) == [(2, 1, 3600)]
+
+
+def test_a_landing_folder_is_picked_up_where_it_was_left(spark, tmp_path, settings):
+    lists = tmp_path / "landing" / "pricelists"
+    lists.mkdir(parents=True)
+    watching = replace(settings, landing_dir=str(lists.parent))
+    for name, price, modified in (("new.csv", 2, 1_700_000_000), ("copied late.csv", 1, 1_500_000_000)):
+        (lists / name).write_text(f"product_key;cost_price\nP;{price}\n")
+        os.utime(lists / name, (modified, modified))
+        current = streams.stream_supplier_prices(spark, "unused", watching)
+    assert rows_of(current) == [("P", 2, "pricelists/new.csv", datetime(2023, 11, 14, 22, 13, 20), 2)]

@@ -1,6 +1,5 @@
 """Reading nested content: customer documents and the product catalogue."""
 
-import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +14,9 @@ from tillhouse.functions.json_values import (
     with_json,
 )
 from tillhouse.functions.money import or_zero
-from tillhouse.functions.text import ascii_lower, words
+from tillhouse.functions.text import whole_words
 from tillhouse.operators.ranking import number_rows
+from tillhouse.session import checkpoint
 
 
 def _customer_documents(documents: DataFrame) -> DataFrame:
@@ -81,22 +81,13 @@ def review_preview(catalog: DataFrame, reviews: int = 2, characters: int = 50) -
 
 
 def search_products(catalog: DataFrame, search_words: Collection[str]) -> DataFrame:
-    """All products whose name or description holds a search word, best match first.
-
-    Whole words match, regardless of ASCII case. Only texts that contain a word's letters at all
-    are split into words.
-    """
-    text = F.concat_ws(" ", "product_name", "description")
-    wanted = F.transform(F.lit(list(search_words)).cast("array<string>"), ascii_lower)
-    matches = (
-        catalog.where(text.rlike(f"(?i){'|'.join(map(re.escape, search_words))}"))
-        .withColumn("found", F.filter(words(text), lambda word: F.array_contains(wanted, word)))
-        .selectExpr(
-            "product_key",
-            "product_name",
-            "size(array_distinct(found)) AS matched_words",
-            "bigint(size(found)) AS hits",
-        )
-        .where("hits > 0")
+    """All products whose name or description holds a search word, ranked by words and then hits."""
+    found = whole_words(F.concat_ws(" ", "product_name", "description"), search_words)
+    matches = catalog.withColumn("found", found).selectExpr(
+        "product_key",
+        "product_name",
+        "size(array_distinct(found)) AS matched_words",
+        "bigint(size(found)) AS hits",
     )
-    return number_rows(matches, [F.desc("matched_words"), F.desc("hits"), "product_key"], "search_rank")
+    best_first = [F.desc("matched_words"), F.desc("hits"), "product_key"]
+    return number_rows(checkpoint(matches.where("hits > 0")), best_first, "search_rank")

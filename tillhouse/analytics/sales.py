@@ -12,10 +12,16 @@ from tillhouse.functions.times import WEEKDAYS, month_label
 from tillhouse.operators.frames import literal_rows, union_batches
 from tillhouse.operators.joins import lookup, splittable_join
 from tillhouse.schemas.declare import TOTAL
+from tillhouse.schemas.fields import ADDRESS_COLUMNS
 
 CUBE_DIMENSIONS = ("month", "country", "channel")
 
 
+def with_address(sales: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the address of each row's ``location_id``. Rows without a known place drop out."""
+    return splittable_join(sales, locations.select("location_id", *ADDRESS_COLUMNS), "location_id")
+
+
 def sales_by_place(transactions: DataFrame, locations: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Transactions and sales per combination of address ``levels``. Unknown places drop out.
 
@@ -24,9 +30,9 @@ def sales_by_place(transactions: DataFrame, locations: DataFrame, levels: Sequen
     per_location = transactions.groupBy("location_id").agg(
         F.count("*").alias("orders"), F.sum("total_amount").alias("sales")
     )
-    places = locations.select("location_id", *levels).dropna()
     return (
-        splittable_join(per_location, places, "location_id")
+        with_address(per_location, locations)
+        .dropna(subset=list(levels))
         .groupBy(*levels)
         .agg(F.sum("orders").alias("transaction_count"), money_total("sales").alias("total_sales"))
     )

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from tillhouse.plans import JOBS
 from tillhouse.schemas.warehouse import STG_TILL_SALE
@@ -17,7 +17,10 @@ CHECK_FAILED = 1
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
-    settings = load_settings(arguments.config) if arguments.config else DEFAULTS
+    """Flags override the file. Unless one of them names a time, the run is a new one, now."""
+    settings = replace(DEFAULTS, run_at=datetime.now(UTC).replace(tzinfo=None, microsecond=0))
+    if arguments.config:
+        settings = load_settings(arguments.config, settings)
     given = {"out_dir": arguments.out, "run_at": arguments.run_at}
     return replace(settings, **{name: value for name, value in given.items() if value})
 
@@ -40,6 +43,7 @@ def _list(_: argparse.Namespace) -> int:
 
 def _run(arguments: argparse.Namespace) -> int:
     spark, settings, job = build_session(), _settings(arguments), JOBS[arguments.job]
+    print(f"To retry this run, pass --run-at {settings.run_at.isoformat()}")
     result = job.run(spark, arguments.data, settings)
     if settings.out_dir:
         result = settings.start_run(spark).save(

@@ -1,5 +1,7 @@
 """Text normalisation that gives the same answer in every locale."""
 
+import re
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName, as_column
 
 UNKNOWN = "unknown"
+_WORD_PART = r"[\p{L}\p{N}]"
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
@@ -28,9 +31,12 @@ def standard_label(text: ColumnOrName) -> Column:
     return or_unknown(empty_to_null(F.regexp_replace(ascii_lower(F.trim(text)), "[ -]+", "_")))
 
 
-def words(text: ColumnOrName) -> Column:
-    """The runs of Unicode letters and digits, with ASCII letters lower-cased."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def whole_words(text: ColumnOrName, wanted: Iterable[str]) -> Column:
+    """Each occurrence of a wanted word as a whole run of letters and digits, in any ASCII case."""
+    # The second alternative consumes any other word, so that no match can start inside one.
+    pattern = rf"(?i)({'|'.join(map(re.escape, wanted))})(?!{_WORD_PART})|{_WORD_PART}+"
+    found = F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+    return F.transform(found, ascii_lower)
 
 
 def folder_name(text: ColumnOrName) -> Column:

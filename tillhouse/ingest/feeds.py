@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.run import Run
 from tillhouse.session import checkpoint, together
 from tillhouse.sinks.files import write_once
-from tillhouse.sinks.grouped_csv import group_layouts, write_csv_per_group
+from tillhouse.sinks.grouped_csv import write_csv_per_group
 from tillhouse.sources.envelopes import Envelope, successful
 from tillhouse.sources.feeds import COUNTED_FEED, completed_records, counted_feeds, cursor_feeds
 
@@ -21,8 +21,7 @@ def extract_counted_feeds(run: Run, responses: DataFrame, envelope: Envelope) ->
     """Save each completed offset- or page-numbered feed as CSV, and return every feed's metadata."""
     outcomes, pages = counted_feeds(responses, envelope)
     records = checkpoint(completed_records(responses, pages, envelope))
-    layouts = checkpoint(group_layouts(records, COUNTED_FEED))
-    write_csv_per_group(records, layouts, COUNTED_FEED, run.batch_path("feeds/counted/records"))
+    layouts = write_csv_per_group(records, COUNTED_FEED, run.batch_path("feeds/counted/records"))
     metadata = lookup(outcomes.drop("total"), layouts, COUNTED_FEED)
     metadata = with_batch(metadata.withColumn("record_count", or_zero("record_count")), run)
     return run.save("feeds/counted/metadata", metadata, "json")
@@ -74,9 +73,10 @@ def flatten_records(run: Run, responses: DataFrame, envelope: Envelope) -> DataF
     """Save one wide table per endpoint with a column per dotted field, and return the leaves."""
     bodies = successful(responses).select("endpoint", "response_id", "body")
     records = checkpoint(json_leaves(bodies, "body", envelope.records_path))
-    number = "regexp_replace(string(leaf.number_value), '[.]0$', '')"
-    entries = f"transform(leaves, leaf -> (leaf.field, coalesce(leaf.text_value, {number})))"
-    wide = records.selectExpr("* EXCEPT (leaves)", f"map_from_entries({entries}) AS fields")
-    layouts = checkpoint(group_layouts(wide, ["endpoint"]))
-    write_csv_per_group(wide, layouts, ["endpoint"], run.batch_path("feeds/flattened"))
-    return records.select("response_id", "position", F.inline("leaves"))
+    wide = records.selectExpr("* EXCEPT (leaves)", "map_from_arrays(leaves.field, leaves.text) fields")
+    write_csv_per_group(wide, ["endpoint"], run.batch_path("feeds/flattened"))
+    return records.select("response_id", "position", F.inline("leaves")).selectExpr(
+        "* EXCEPT (text)",
+        "IF(kind = 'number', NULL, text) AS text_value",
+        "IF(kind = 'number', double(text), NULL) AS number_value",
+    )

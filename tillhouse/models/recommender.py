@@ -12,7 +12,7 @@ the overall chart, and looking only there gives the exact answer.
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.common import customer_orders
@@ -21,7 +21,7 @@ from tillhouse.functions.text import standard_label
 from tillhouse.functions.times import DateRange, moment
 from tillhouse.models.store import report_quality
 from tillhouse.operators.frames import labelled, union_batches
-from tillhouse.operators.joins import lookup, matching, not_matching, splittable_join
+from tillhouse.operators.joins import lookup, matching, splittable_join
 from tillhouse.operators.ranking import number_rows, top_per_group
 from tillhouse.run import Run
 from tillhouse.session import checkpoint, together
@@ -53,17 +53,29 @@ def first_purchases(
 
 def fit_recommender(purchases: DataFrame) -> Recommender:
     charted = purchases.withColumn("chart", F.explode(F.array("category", F.lit(OVERALL))))
-    buyers = charted.groupBy("chart", "product_id", "category").agg(F.count("*").alias("buyers"))
+    buyers = charted.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
     return Recommender(
         charts=number_rows(buyers, [F.desc("buyers"), "product_id"], "rank", "chart"),
         tastes=charted.groupBy("customer_id", "chart").agg(F.count("*").alias("owned")),
     )
 
 
-def _candidates(model: Recommender, owned: DataFrame, limit: int) -> DataFrame:
+def _candidates(model: Recommender, limit: int) -> DataFrame:
     """From each of a customer's charts, enough leading products that ``limit`` are new to them."""
     ranks = model.tastes.withColumn("rank", F.explode(F.expr(f"sequence(1, owned + {limit})")))
-    return not_matching(splittable_join(ranks, model.charts, ["chart", "rank"]), owned, _PAIR)
+    return splittable_join(ranks, model.charts, ["rank", "chart"])
+
+
+def _best_unowned(offers: DataFrame, score: Column, owned: DataFrame, limit: int) -> DataFrame:
+    """One aggregate takes each product's best offer and rules out what the customer owns."""
+    new = (
+        union_batches([offers.select(*_PAIR, score.alias("score")), owned.select(*_PAIR)])
+        .groupBy(*_PAIR)
+        .agg(F.expr("IF(count(score) = count(*), max(score), NULL) AS score"))
+        .dropna(subset="score")
+    )
+    best = top_per_group(new, "customer_id", [F.desc("score"), "product_id"], limit)
+    return best.select("customer_id", "position", "product_id", "score")
 
 
 def recommend(model: Recommender, owned: DataFrame, limit: int) -> DataFrame:
@@ -74,16 +86,14 @@ def recommend(model: Recommender, owned: DataFrame, limit: int) -> DataFrame:
     # category, so it does no harm that the overall chart credits it with the shared taste alone.
     own_taste = F.when(F.col("chart") != OVERALL, F.col("owned") / F.col("chart_buyers"))
     score = F.col("buyers") * (or_zero(own_taste) + PRIOR_PURCHASES / all_buyers)
-    scored = lookup(_candidates(model, owned, limit), sizes, "chart").groupBy(*_PAIR)
-    scored = scored.agg(F.max(score).alias("score"))
-    best = top_per_group(scored, "customer_id", [F.desc("score"), "product_id"], limit)
-    return best.select("customer_id", "position", "product_id", "score")
+    sized = model._replace(tastes=lookup(model.tastes, sizes, "chart"))
+    return _best_unowned(_candidates(sized, limit), score, owned, limit)
 
 
 def recommend_best_sellers(model: Recommender, owned: DataFrame, limit: int) -> DataFrame:
     """The baseline: the products with the most buyers that the customer does not own."""
     overall = model._replace(tastes=model.tastes.where(F.col("chart") == OVERALL))
-    return top_per_group(_candidates(overall, owned, limit), "customer_id", ["rank"], limit)
+    return _best_unowned(_candidates(overall, limit), F.col("buyers"), owned, limit)
 
 
 def _hit_rates(lists: dict[str, DataFrame], later: DataFrame) -> tuple:
@@ -111,6 +121,8 @@ def product_recommendations(run: Run, purchases: DataFrame, cutoff: date, limit:
 
     known_customers = model.tastes.where(F.col("chart") == OVERALL)
     later = matching(purchases.where(~is_known), known_customers, "customer_id")
-    lists = {"model": recommendations, "baseline": recommend_best_sellers(model, training, limit)}
+    tested = matching(known_customers, later.select("customer_id").distinct(), "customer_id")
+    baseline = recommend_best_sellers(model._replace(tastes=tested), training, limit)
+    lists = {"model": recommendations, "baseline": baseline}
     report_quality(run, "recommender", {"hit_rate": _hit_rates(lists, later)})
     return recommendations

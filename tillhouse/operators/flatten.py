@@ -10,8 +10,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from tillhouse.functions import quoted
 from tillhouse.operators.flat_map import flat_map
 
-_LEAF = "field string, kind string, text_value string, number_value double"
-
 
 def flatten_columns(rows: DataFrame) -> DataFrame:
     """Turn struct members into columns named ``outer.inner``. Lists and maps become JSON text."""
@@ -49,17 +47,17 @@ def follow_path(value: object, dotted_path: str) -> object:
     return value
 
 
-def _describe(value: object) -> tuple[str, str | None, float | None]:
+def _kind_and_text(value: object) -> tuple[str, str | None]:
     match value:
         case str():
-            return "string", encodable(value), None
+            return "string", encodable(value)
         case bool():
-            return "boolean", str(value).lower(), None
+            return "boolean", str(value).lower()
         case int() | float():
-            return "number", None, float(str(value))
+            return "number", str(value).removesuffix(".0")
         case list():
-            return "list", compact_json(value), None
-    return "null", None, None
+            return "list", compact_json(value)
+    return "null", None
 
 
 def _leaves(record: dict) -> dict[str, object]:
@@ -79,7 +77,7 @@ def json_leaves(bodies: DataFrame, body: str, records_path: str) -> DataFrame:
     """One row per record in the JSON column ``body``, with its ``position`` and its ``leaves``.
 
     Records are the objects of a bare array, or of the array at ``records_path``. A leaf has its
-    dotted ``field`` name, its ``kind`` and its value as text or number. The layout is not known in
+    dotted ``field`` name, its ``kind`` and its value as ``text``. The layout is not known in
     advance, and Spark expressions can neither recurse to any depth nor see the order of members,
     so the walk over one body is done in Python.
     """
@@ -92,8 +90,8 @@ def json_leaves(bodies: DataFrame, body: str, records_path: str) -> DataFrame:
         records = parsed if isinstance(parsed, list) else follow_path(parsed, records_path)
         for position, record in enumerate(records if isinstance(records, list) else ()):
             if isinstance(record, dict):
-                leaves = [(name, *_describe(value)) for name, value in _leaves(record).items()]
+                leaves = [(name, *_kind_and_text(value)) for name, value in _leaves(record).items()]
                 yield {"position": position, "leaves": leaves}
 
-    layout = f"position int, leaves array<struct<{_LEAF}>>"
+    layout = "position int, leaves array<struct<field string, kind string, text string>>"
     return flat_map(bodies, walk, [body], layout, drop=[body], batch_rows=2000)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import documents
+from tillhouse.operators.flatten import flatten_columns
 from tillhouse.operators.frames import union_batches
 from tillhouse.plans.registry import job
 from tillhouse.quality.documents import admit_documents
@@ -59,6 +60,12 @@ def favorite_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.favorite_categories(SourceTables(spark, data_dir).documents())
 
 
+@job
+def flatten_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the nested catalogue into a flat table with dotted columns, fit for a CSV export."""
+    return flatten_columns(SourceTables(spark, data_dir).catalog())
+
+
 @job
 def product_review_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each catalogue product with its price and the opening of its first two reviews."""

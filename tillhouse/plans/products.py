@@ -33,6 +33,13 @@ def top_catalog_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.largest_groups(SourceTables(spark, data_dir).products())
 
 
+@job
+def top_category_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products of the five largest categories, with their prices."""
+    chosen = products.in_largest_categories(SourceTables(spark, data_dir).products())
+    return chosen.select("product_id", "product_key", "product_name", "category", "unit_price")
+
+
 @job
 def product_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save one row of features per product from its sales, page views and reviews."""

@@ -12,6 +12,7 @@ from tillhouse.schemas.declare import Table
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.session import concurrently
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sinks.files import format_options
 from tillhouse.sources.tables import SourceTables
 
 _MEASURED = ("products", "transactions", "transaction_items")
@@ -32,7 +33,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns that have nulls, in all tables and down into nested fields."""
+    """List the columns of all tables and collections that hold nulls, from one scan of each."""
     tables = SourceTables(spark, data_dir).by_name(*extracts.BUSINESS_TABLES)
     return union_batches(
         labelled(profiles.null_counts(rows), table_name=name) for name, rows in tables.items()
@@ -106,7 +107,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             "position",
             F.col(table.id_column).alias("row_id"),
             "created_at",
-            F.to_json(F.struct(*table.columns)).alias("row_json"),
+            F.to_json(F.struct(*table.columns), format_options("json")).alias("row_json"),
         )
         return labelled(shown, table_name=table.name)
 

@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import orders, sales, sketches
 from tillhouse.plans.registry import job
+from tillhouse.schemas.fields import ADDRESS_COLUMNS
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import SourceTables
 
 
+@job
+def transaction_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales with the address of the place where each was made."""
+    tables = SourceTables(spark, data_dir)
+    located = sales.with_address(tables.transactions(), tables.locations())
+    return located.select("transaction_id", "total_amount", "created_at", *ADDRESS_COLUMNS)
+
+
 @job
 def country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the countries by sales."""

@@ -1,4 +1,8 @@
-"""Jobs that replay the source tables through a streaming job and return the table that it keeps."""
+"""Jobs that bring a streaming job up to date and return the table that it keeps.
+
+With ``replay_batches`` set, a job backfills: it replays the stored table in order of arrival. With
+0, it watches the table's folder instead and takes the files that came since it last ran.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -11,22 +15,29 @@ from tillhouse.run import Run
 from tillhouse.schemas.declare import Table
 from tillhouse.schemas.extracts import CUSTOMERS, LANDED_FILES, TRANSACTIONS, VIEWS
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources.landing import watch_landing_folder
 from tillhouse.sources.tables import SourceTables
 from tillhouse.streaming import attribution, orders, prices, sessions, trending
+from tillhouse.streaming.queries import catch_up, watch_folder
 from tillhouse.streaming.replay import Replay
 
 
-def _replay(
+def _feed(
     tables: SourceTables,
     settings: Settings,
     start: Callable[..., list[StreamingQuery]],
     streamed: Sequence[Table],
     fixed: Sequence[Table] = (),
 ) -> Run:
-    """Call ``start`` with a run, the streams and the fixed tables, and play the streams to the end."""
-    run, name = settings.start_run(tables.spark), start.__name__.removeprefix("start_")
-    replay = Replay(run, name, {one: tables.read(one) for one in streamed}, settings.replay_batches)
-    replay.play(start(run, *map(replay.stream, streamed), *map(tables.read, fixed)))
+    """Call ``start`` with a run, the streams and the fixed tables, and feed it all there is."""
+    run, lookups = settings.start_run(tables.spark), [tables.read(one) for one in fixed]
+    if settings.replay_batches:
+        history = {one: tables.read(one) for one in streamed}
+        replay = Replay(run, start.__name__, history, settings.replay_batches)
+        replay.play(start(run, *map(replay.stream, streamed), *lookups))
+    else:
+        streams = [watch_folder(run.spark, tables.path(one.name), one) for one in streamed]
+        catch_up(start(run, *streams, *lookups))
     return run
 
 
@@ -34,15 +45,14 @@ def _replay(
 def stream_load_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the order headers as they arrive, each order exactly once."""
     tables = SourceTables(spark, data_dir)
-    run = _replay(tables, settings, orders.start_order_load, [TRANSACTIONS], [CUSTOMERS])
+    run = _feed(tables, settings, orders.start_order_load, [TRANSACTIONS], [CUSTOMERS])
     return run.table(orders.LIVE_ORDERS).read()
 
 
 @job
 def stream_hourly_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep sales per hour and channel, setting aside the orders that come over a day late."""
-    tables = SourceTables(spark, data_dir)
-    run = _replay(tables, settings, orders.start_hourly_sales, [TRANSACTIONS])
+    run = _feed(SourceTables(spark, data_dir), settings, orders.start_hourly_sales, [TRANSACTIONS])
     return run.table(orders.HOURLY_SALES).read()
 
 
@@ -50,36 +60,44 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_customer_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each customer's orders, spend and latest purchase current."""
     tables = SourceTables(spark, data_dir)
-    run = _replay(tables, settings, orders.start_customer_totals, [TRANSACTIONS])
+    run = _feed(tables, settings, orders.start_customer_totals, [TRANSACTIONS])
     return run.table(orders.CUSTOMER_TOTALS).read()
 
 
 @job
 def stream_browsing_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cut each customer's page views into sessions at pauses of over thirty minutes."""
-    tables = SourceTables(spark, data_dir)
-    return sessions.all_sessions(_replay(tables, settings, sessions.start_sessions, [VIEWS]))
+    run = _feed(SourceTables(spark, data_dir), settings, sessions.start_sessions, [VIEWS])
+    return sessions.all_sessions(run)
 
 
 @job
 def stream_trending_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the five most viewed products of a seven-day window that moves daily."""
-    run = _replay(SourceTables(spark, data_dir), settings, trending.start_trending, [VIEWS])
+    run = _feed(SourceTables(spark, data_dir), settings, trending.start_trending, [VIEWS])
     return run.table(trending.TRENDING_PRODUCTS).read()
 
 
 @job
 def stream_view_to_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Match each order with its customer's page views of the hour before, whichever arrives first."""
+    """Match each order with its customer's views of the hour before, whichever arrives first."""
     tables, start = SourceTables(spark, data_dir), attribution.start_attribution
-    run = _replay(tables, settings, start, [VIEWS, TRANSACTIONS], [CUSTOMERS])
+    run = _feed(tables, settings, start, [VIEWS, TRANSACTIONS], [CUSTOMERS])
     return run.table(attribution.VIEWS_BEFORE_ORDERS).read()
 
 
 @job
 def stream_supplier_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep each product's latest cost price as the suppliers' lists land."""
-    run, lists = settings.start_run(spark), inputs.price_lists(spark, data_dir, settings)
-    replay = Replay(run, "prices", {LANDED_FILES: lists}, settings.replay_batches, "modified_at")
-    replay.play(prices.start_supplier_prices(run, replay.stream(LANDED_FILES), settings.price_lists))
+    """Keep each product's latest cost price as the suppliers' lists land.
+
+    A configured landing folder is watched. Without one, the recorded lists are replayed.
+    """
+    run, specs = settings.start_run(spark), settings.price_lists
+    if settings.landing_dir:
+        landing = watch_landing_folder(spark, settings.landing_dir)
+        catch_up(prices.start_supplier_prices(run, inputs.price_lists(landing, settings), specs))
+    else:
+        history = {LANDED_FILES: inputs.price_lists(inputs.landing(spark, data_dir, settings), settings)}
+        replay = Replay(run, "price_lists", history, settings.replay_batches or 1, "modified_at")
+        replay.play(prices.start_supplier_prices(run, replay.stream(LANDED_FILES), specs))
     return run.table(prices.SUPPLIER_PRICES).read()

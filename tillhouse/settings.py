@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, field, is_dataclass
+from dataclasses import dataclass, field, is_dataclass, replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -58,7 +58,7 @@ class Settings:
     discount_rate: Decimal = Decimal("0.10")
     tax_rate: Decimal = Decimal("0.08")
 
-    # Streams replay the stored tables in this many batches.
+    # Streams replay the stored tables in this many batches. With 0 they watch the tables' folders.
     replay_batches: int = 3
 
     @property
@@ -101,9 +101,11 @@ def _build(kind: type, value: object) -> object:
     return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
 
 
-def load_settings(path: str) -> Settings:
-    """Read a JSON object of the settings that differ from the defaults.
+def load_settings(path: str, base: Settings = DEFAULTS) -> Settings:
+    """Read a JSON object of the settings that differ from ``base``.
 
-    ``${NAME}`` in a value stands for that environment variable, which keeps secrets out of the file.
+    ``${NAME}`` in a value stands for that environment variable, to keep secrets out of the file.
     """
-    return _build(Settings, json.loads(Path(path).read_text(encoding="utf-8")))
+    given = json.loads(Path(path).read_text(encoding="utf-8"))
+    typed = _build(Settings, given)
+    return replace(base, **{name: getattr(typed, name) for name in given})

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folder_name
 from tillhouse.operators.joins import splittable_join
+from tillhouse.session import checkpoint
 from tillhouse.sinks.files import publish
 
-RECORDS_PER_FILE = 500_000
+MAX_RECORDS_PER_TASK = 500_000
 
 
-def group_layouts(records: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group of records with a ``fields`` map: the sorted ``columns`` and a ``record_count``."""
+def _layouts(records: DataFrame, groups: Sequence[str]) -> DataFrame:
     names = records.select(*groups, F.posexplode_outer(F.map_keys("fields")).alias("index", "name"))
-    return names.groupBy(*groups).agg(
-        F.array_sort(F.collect_set("name")).alias("columns"),
-        F.count_if(F.expr("coalesce(index, 0) = 0")).alias("record_count"),
+    return (
+        names.groupBy(*groups, "name")
+        .agg(F.expr("count_if(coalesce(index, 0) = 0) AS records_begun"))
+        .groupBy(*groups)
+        .agg(
+            F.sort_array(F.collect_list("name")).alias("columns"),
+            F.sum("records_begun").alias("record_count"),
+        )
     )
 
 
@@ -27,40 +32,42 @@ def _csv_line(values: Column) -> Column:
 
     # A line of one null would be blank, and readers skip blank lines.
     line = F.array_join(F.transform(values, field), ",", null_replacement="")
-    return F.coalesce(F.nullif(line, F.lit("")), F.lit('""'))
+    return F.regexp_replace(line, r"\A\z", '""')
 
 
-def write_csv_per_group(
-    records: DataFrame, layouts: DataFrame, groups: Sequence[str], path: str
-) -> None:
-    """Publish each group's records under a folder of its own, with its ``layouts`` as header.
+def write_csv_per_group(records: DataFrame, groups: Sequence[str], path: str) -> DataFrame:
+    """Publish the ``fields`` maps of each group's records in a folder of their own.
 
-    Spark's CSV writer has one header for the whole output, so the lines are built as expressions
-    and written as text. A large group is dealt over several files, each with a header, by the
-    columns that identify its records.
+    Returns each group's sorted ``columns`` and ``record_count``. Spark's CSV writer has one header
+    for the whole output, so the lines are built as expressions and written as text. A group is
+    dealt over as many tasks as its share of the records calls for, and each task writes a header.
     """
-    identity = records.drop("fields").columns
-    files = layouts.select(
-        *groups, "columns", F.ceil(F.col("record_count") / RECORDS_PER_FILE).alias("parts")
+    spark, layouts = records.sparkSession, checkpoint(_layouts(records, groups))
+    total = layouts.agg(F.sum("record_count")).first()[0] or 1
+    tasks = max(spark.sparkContext.defaultParallelism, total // MAX_RECORDS_PER_TASK + 1)
+    tables = layouts.withColumns(
+        {
+            "table": F.concat_ws("+", *(folder_name(F.col(one).cast("string")) for one in groups)),
+            "parts": F.ceil(F.col("record_count") * tasks / total),
+        }
     )
-    headers = files.select(
-        *groups,
+    headers = tables.select(
+        "table",
         F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
         F.lit(0).alias("section"),
         _csv_line(F.col("columns")).alias("line"),
     )
-    bodies = splittable_join(records, files, groups).select(
-        *groups,
-        F.pmod(F.xxhash64(*identity), "parts").alias("part"),
+    bodies = splittable_join(records, tables, groups).select(
+        "table",
+        F.pmod(F.xxhash64(*records.drop("fields").columns), "parts").alias("part"),
         F.lit(1).alias("section"),
         _csv_line(F.transform("columns", lambda name: F.col("fields")[name])).alias("line"),
     )
-    folders = [*groups, "part"]
     lines = (
         headers.unionByName(bodies)
-        .withColumns({name: folder_name(F.col(name).cast("string")) for name in groups})
-        .repartition(*folders)
-        .sortWithinPartitions(*folders, "section")
-        .drop("section")
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(table) + part, {tasks}))"))
+        .sortWithinPartitions("table", "section")
+        .select("table", "line")
     )
-    publish(records.sparkSession, path, lines.write.partitionBy(*folders).text)
+    publish(spark, path, lines.write.partitionBy("table").text)
+    return layouts

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import as_array, as_whole_number, member, with_json
@@ -44,10 +44,14 @@ def unwrap(responses: DataFrame, envelope: Envelope) -> DataFrame:
     return pages.selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
 
 
-def record_fields(record: Column) -> Column:
-    """A record's members as a map of text, with nested values as JSON.
+def unwrap_as_text(responses: DataFrame, envelope: Envelope) -> DataFrame:
+    """Like ``unwrap``, with each record's members as the text map ``fields``.
 
-    A record that is no object becomes the single field 'value'.
+    Nested values stay JSON, and a record that is no object becomes the single field 'value'. The
+    text is copied straight from the body, which is much cheaper than printing a variant.
     """
-    whole = F.create_map(F.lit("value"), record.cast("string"))
-    return F.coalesce(record.try_cast("map<string,string>"), whole)
+    inner = F.get_json_object("body", f"$.{envelope.records_path}".rstrip("."))
+    records = F.from_json(F.coalesce(inner, "body"), "array<string>")
+    fields = F.expr("coalesce(from_json(record, 'map<string,string>'), map('value', record))")
+    listed = responses.select("*", F.posexplode(records).alias("position", "record"))
+    return listed.withColumn("fields", fields).drop("body", "record")

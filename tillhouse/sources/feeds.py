@@ -16,7 +16,7 @@ from tillhouse.operators.chains import chain_positions
 from tillhouse.operators.joins import lookup, not_matching, splittable_join
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.session import checkpoint
-from tillhouse.sources.envelopes import Envelope, open_envelopes, record_fields, successful, unwrap
+from tillhouse.sources.envelopes import Envelope, open_envelopes, successful, unwrap_as_text
 
 MAX_ATTEMPTS = 4
 COUNTED_PAGING = ("offset", "page", "single")
@@ -132,8 +132,4 @@ def completed_records(responses: DataFrame, pages: DataFrame, envelope: Envelope
     """The records of the completed feeds: the feed, ``page_number``, ``position`` and ``fields``."""
     wanted = pages.where("status = 'completed'").drop("status", "record_count")
     bodies = splittable_join(responses.select("response_id", "body"), wanted, "response_id")
-    return unwrap(bodies, envelope).select(
-        *wanted.drop("response_id").columns,
-        "position",
-        record_fields(F.col("record")).alias("fields"),
-    )
+    return unwrap_as_text(bodies.drop("response_id"), envelope)

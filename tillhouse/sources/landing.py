@@ -60,7 +60,7 @@ class FileSpec:
         return self.holds() & F.col("file_path").rlike(whole)
 
 
-def landing_columns(binary_files: DataFrame, folder: str) -> DataFrame:
+def _landing_columns(binary_files: DataFrame, folder: str) -> DataFrame:
     """Turn a batch or stream of Spark's ``binaryFile`` source into a landing table."""
     root = filesystem.qualify(binary_files.sparkSession, folder)
     local_time = F.col("modificationTime").cast(TIMESTAMP)
@@ -80,7 +80,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         return no_rows(spark, LANDED_FILES.ddl)
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    files = landing_columns(scan, folder)
+    files = _landing_columns(scan, folder)
     root = urlsplit(filesystem.qualify(spark, folder)).path
     names = (unquote(urlsplit(uri).path)[len(root) + 1 :] for uri in scan.inputFiles())
     listed = literal_rows(
@@ -89,6 +89,13 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.unionByName(not_matching(listed, files, "file_path"))
 
 
+def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that appear under a real folder, as a stream. Copied files may be of any age."""
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(layout)
+    return _landing_columns(reader.load(folder, recursiveFileLookup=True, maxFileAge="36500d"), folder)
+
+
 def with_format(files: DataFrame, file_format: str, **options: str) -> DataFrame:
     """Mark files that were chosen by other means than specs as being of one format."""
     return files.withColumns({"format": F.lit(file_format), "options": F.lit(json.dumps(options))})

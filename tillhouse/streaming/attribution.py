@@ -1,89 +1,94 @@
 """Matching live orders with the page views that led up to them.
 
-Two queries share the work. The first has no state, so its joins can adapt to skew: it gives orders
-their customer's key and files both streams in one activity table. The second streams that table
-through an interval join.
+Spark's stream-to-stream join puts every row of both streams through its state store, and cannot
+split a busy key. Only the last day's rows can still find a partner, so here just those are carried
+from batch to batch in a table, and each batch is matched by an ordinary join.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import epoch_seconds, moment, seconds_between
 from tillhouse.operators.frames import union_batches
 from tillhouse.operators.joins import splittable_join
 from tillhouse.run import Run
 from tillhouse.schemas.declare import TIMESTAMP, Field, Table
-from tillhouse.streaming.queries import (
-    is_on_time,
-    start_query,
-    stream_into,
-    watch_folder,
-    with_watermark,
-)
+from tillhouse.session import checkpoint
+from tillhouse.streaming.queries import ALLOWED_DELAY, is_on_time, start_query
 
 LOOKBACK_SECONDS = 3600
-_PARTIES = (
-    Field("transaction_id", "bigint"),
-    Field("view_id", "bigint"),
-    Field("customer_key"),
-    Field("product_key"),
-)
-ACTIVITY = Table("customer_activity", (*_PARTIES, Field("happened_at", TIMESTAMP)))
+_IDS = ("transaction_id", "view_id")
+_PARTIES = (*(Field(name, "bigint") for name in _IDS), Field("customer_key"), Field("product_key"))
+
 VIEWS_BEFORE_ORDERS = Table("views_before_orders", (*_PARTIES, Field("seconds_before", "bigint")))
+RECENT_ACTIVITY = Table(
+    "recent_activity",
+    (*_PARTIES, Field("happened_at", TIMESTAMP), Field("received_at", TIMESTAMP)),
+    merge_key=_IDS,
+)
 
 
-def _start_filing(run: Run, views: DataFrame, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-    customer_keys = customers.select("customer_id", "customer_key").dropna()
-    viewed = views.where(is_on_time("viewed_at")).selectExpr(
-        "view_id", "customer_key", "product_key", "viewed_at AS happened_at"
+def _new_matches(events: DataFrame) -> DataFrame:
+    """The pairs of an order and an earlier view in which at least one of the two ``is_new``.
+
+    The join key includes a period as long as the look-back, so an order meets only the views of its
+    own period and the one before, however busy its customer is at other times.
+    """
+    events = events.withColumn("period", F.floor(epoch_seconds("happened_at") / LOOKBACK_SECONDS))
+    orders = events.dropna(subset="transaction_id").selectExpr(
+        "transaction_id", "customer_key", "period", "happened_at ordered_at", "is_new is_new_order"
     )
-    ordered = orders.where(is_on_time("created_at")).selectExpr(
-        "transaction_id", "customer_id", "created_at AS happened_at"
+    views = events.dropna(subset="view_id").drop("transaction_id")
+    views = views.withColumn("period", F.expr("explode(array(period, period + 1))"))
+    gap = seconds_between("happened_at", "ordered_at")
+    return (
+        splittable_join(views, orders, ["customer_key", "period"])
+        .where(F.expr("is_new OR is_new_order") & gap.between(0, LOOKBACK_SECONDS))
+        .withColumn("seconds_before", F.floor(gap))
     )
 
-    def file(batch: DataFrame, batch_id: str) -> None:
-        keyed_orders = splittable_join(batch.select(*ordered.columns), customer_keys, "customer_id")
-        events = union_batches([batch.dropna(subset="view_id"), keyed_orders])
-        run.table(ACTIVITY).append(events.distinct(), batch_id)
 
-    return start_query(run, ACTIVITY.name, union_batches([viewed, ordered]), file)
+def _still_needed(events: DataFrame) -> DataFrame:
+    """The events that a later row could match or repeat. The slower stream sets the pace."""
+    arrivals = (f"max(received_at) FILTER (WHERE {name} IS NOT NULL)" for name in _IDS)
+    progress = tuple(events.selectExpr(*arrivals).first())
+    if None in progress:
+        return events
+    horizon = min(progress) - ALLOWED_DELAY - timedelta(seconds=LOOKBACK_SECONDS)
+    return events.where(F.col("happened_at") >= moment(horizon))
 
 
-def _matches(activity: DataFrame) -> DataFrame:
-    """Join on the customer and the period, which spreads a busy account over the calendar.
+def start_attribution(
+    run: Run, views: DataFrame, orders: DataFrame, customers: DataFrame
+) -> list[StreamingQuery]:
+    """Keep ``views_before_orders``: each order with its customer's views of the hour before.
 
-    A period is as long as the look-back, so a view is offered to its own period and to the next.
+    Rows that are not on time, and orders of unknown customers, match nothing.
     """
-
-    def side(id_column: str) -> DataFrame:
-        events = with_watermark(activity.dropna(subset=id_column), "happened_at")
-        period = F.floor(F.unix_seconds("instant") / LOOKBACK_SECONDS)
-        return events.dropDuplicates([id_column, "instant"]).withColumn("period", period)
-
-    orders = side("transaction_id").selectExpr(
-        "transaction_id", "customer_key AS buyer", "period AS order_period", "instant AS ordered_at"
-    )
-    views = side("view_id").selectExpr(
-        "view_id",
-        "customer_key",
-        "product_key",
-        "instant AS viewed_at",
-        "explode(array(period, period + 1)) AS period",
+    recent, matches = run.table(RECENT_ACTIVITY), run.table(VIEWS_BEFORE_ORDERS)
+    customer_keys = customers.select("customer_id", "customer_key").dropna()
+    viewed = views.where(is_on_time("viewed_at")).selectExpr(
+        "view_id", "customer_key", "product_key", "viewed_at AS happened_at", "received_at"
     )
-    led_up_to = F.expr(
-        f"""buyer = customer_key AND order_period = period AND ordered_at >= viewed_at
-        AND ordered_at <= viewed_at + INTERVAL {LOOKBACK_SECONDS} SECONDS"""
+    ordered = orders.where(is_on_time("created_at")).selectExpr(
+        "transaction_id", "customer_id", "created_at AS happened_at", "received_at"
     )
-    gap = F.expr("(unix_micros(ordered_at) - unix_micros(viewed_at)) DIV 1000000")
-    return orders.join(views, led_up_to).withColumn("seconds_before", gap)
 
+    def match(batch: DataFrame, batch_id: str) -> None:
+        if recent.holds(batch_id):
+            return
+        keyed = splittable_join(batch.select(*ordered.columns), customer_keys, "customer_id")
+        carried = recent.read().withColumn("was_seen", F.lit(True))
+        events = checkpoint(
+            union_batches([carried, keyed, batch.dropna(subset="view_id")])
+            .groupBy(*RECENT_ACTIVITY.columns)
+            .agg((F.count("was_seen") == 0).alias("is_new"))
+        )
+        matches.append(_new_matches(events), batch_id)
+        # Written last: until it is, a retry takes the same rows to be new.
+        recent.replace(_still_needed(events), batch_id)
 
-def start_attribution(
-    run: Run, views: DataFrame, orders: DataFrame, customers: DataFrame
-) -> list[StreamingQuery]:
-    """Append to ``views_before_orders`` each on-time order and its customer's views of the hour before."""
-    activity = watch_folder(run.spark, run.table(ACTIVITY).location(), ACTIVITY)
-    return [
-        _start_filing(run, views, orders, customers),
-        stream_into(run, VIEWS_BEFORE_ORDERS, _matches(activity)),
-    ]
+    return [start_query(run, VIEWS_BEFORE_ORDERS.name, union_batches([viewed, ordered]), match)]

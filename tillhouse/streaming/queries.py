@@ -1,6 +1,6 @@
 """The pieces that the streaming jobs share: lateness, redeliveries and exactly-once sinks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -83,3 +83,20 @@ def stream_into(run: Run, layout: Table, stream: DataFrame) -> StreamingQuery:
     """Keep a table current from a stream: by upserts if it has a merge key, else by appends."""
     mode = "update" if layout.merge_key else "append"
     return start_query(run, layout.name, stream, partial(store_batch, run.table(layout)), mode)
+
+
+def catch_up(queries: Sequence[StreamingQuery], deliveries: Iterable[Callable[[], None]] = ()) -> None:
+    """Let the queries finish what has arrived and then each further delivery, and stop them."""
+
+    def drain() -> None:
+        for query in queries:
+            query.processAllAvailable()
+
+    try:
+        drain()
+        for deliver in deliveries:
+            deliver()
+            drain()
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,6 +1,7 @@
 """Feeding stored history to the streaming jobs in order of arrival, to backfill their tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse.run import Run
 from tillhouse.schemas.declare import Table
 from tillhouse.session import concurrently
 from tillhouse.sinks.files import write_once
-from tillhouse.streaming.queries import watch_folder
+from tillhouse.streaming.queries import catch_up, watch_folder
 
 
 class Replay:
@@ -61,11 +62,5 @@ class Replay:
 
     def play(self, queries: Sequence[StreamingQuery], batches: int | None = None) -> None:
         """Deliver all batches, or the first few, let ``queries`` finish each, then stop them."""
-        try:
-            for number in range(self._batches if batches is None else batches):
-                self.deliver(number)
-                for query in queries:
-                    query.processAllAvailable()
-        finally:
-            for query in queries:
-                query.stop()
+        numbers = range(self._batches if batches is None else batches)
+        catch_up(queries, (partial(self.deliver, number) for number in numbers))
