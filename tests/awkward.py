@@ -73,7 +73,10 @@ class AwkwardTables:
         actions = ("view", "add_to_cart", "start_checkout", "ADD_TO_CART", None)
         makers = {
             "actions": lambda: {"action_type": self.pick(actions), "action_at": at()},
-            "cart_items": lambda: {"quantity": self.pick(COUNTS), "price_at_add": self.pick(FLOATS)},
+            "cart_items": lambda: {
+                "quantity": self.pick(COUNTS),
+                "price_at_add": self.pick(FLOATS),
+            },
             "reviews": lambda: {"rating": self.pick(COUNTS), "review_text": self.pick(TEXTS) * 2},
             "history": lambda: {"price": self.pick(FLOATS), "effective_date": at()},
         }

@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
     conf = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "100000",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

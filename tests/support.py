@@ -50,7 +50,9 @@ def arrow_table(ddl: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     return pa.Table.from_pylist([_typed(row, pa.struct(schema)) for row in named], schema)
 
 
-def frame(spark: SparkSession, layout: Table | str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+def frame(
+    spark: SparkSession, layout: Table | str, rows: Iterable[Mapping | Sequence]
+) -> DataFrame:
     ddl = layout if isinstance(layout, str) else layout.ddl
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
@@ -59,7 +61,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     """A folder of source tables in which those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, layout in extracts.DECLARED.items():
-        parquet.write_table(arrow_table(layout.ddl, tables.pop(name, [])), folder / f"{name}.parquet")
+        parquet.write_table(
+            arrow_table(layout.ddl, tables.pop(name, [])), folder / f"{name}.parquet"
+        )
     assert not tables
     return str(folder)
 
@@ -67,7 +71,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
 def landed(files: Mapping[str, bytes | str]) -> list[tuple]:
     """Rows of a landing table, modified one minute apart in the order given."""
     return [
-        (path, data.encode() if isinstance(data, str) else data, datetime(2025, 1, 1, *divmod(at, 60)))
+        (
+            path,
+            data.encode() if isinstance(data, str) else data,
+            datetime(2025, 1, 1, *divmod(at, 60)),
+        )
         for at, (path, data) in enumerate(files.items())
     ]
 
@@ -125,6 +133,30 @@ def stop_at_rename(pattern: str) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         move(spark, source, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(filesystem, "move", interrupted)
         yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it finally ran."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the physical plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    before = newest_id()
+    yield plans
+    executions = map(store.execution, range(before + 1, newest_id() + 1))
+    plans += [one.get().physicalPlanDescription() for one in executions if one.isDefined()]

@@ -12,10 +12,18 @@ from tillhouse.plans.ingest import acquire_sources
 
 def test_the_log_matches_what_was_written(spark, samples, settings, run):
     folder = samples / "sf0.01"
-    logged = {row.source_name: row for row in acquire_sources(spark, str(folder), settings).collect()}
+    logged = {
+        row.source_name: row for row in acquire_sources(spark, str(folder), settings).collect()
+    }
 
-    endpoints = {(row["source_name"], row["endpoint"]) for row in stored_rows(folder, "api_responses")}
-    assert logged.keys() == {source for source, _ in endpoints} | {"inbox", "pricelists", "archives"}
+    endpoints = {
+        (row["source_name"], row["endpoint"]) for row in stored_rows(folder, "api_responses")
+    }
+    assert logged.keys() == {source for source, _ in endpoints} | {
+        "inbox",
+        "pricelists",
+        "archives",
+    }
     from_services = spark.read.parquet(run.batch_path("services/records")).groupBy("source").count()
     written = dict(rows_of(from_services))
     for name, row in logged.items():

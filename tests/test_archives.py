@@ -21,7 +21,9 @@ def zipped(*members: tuple[str, str | bytes]) -> bytes:
 
 
 def extract(run, files):
-    return extract_archives(run, "zips", frame(run.spark, LANDED_FILES, landed(files)), DEFAULTS.archives)
+    return extract_archives(
+        run, "zips", frame(run.spark, LANDED_FILES, landed(files)), DEFAULTS.archives
+    )
 
 
 def test_every_member_is_accounted_for(spark, run):
@@ -55,16 +57,25 @@ def test_every_member_is_accounted_for(spark, run):
             ("archives/flipped.zip", "a.csv", 7, "failed", None, None),
         ],
     )
-    assert rows_of(metadata, "status", "input_count", "record_count") == [("completed_with_errors", 4, 6)]
+    assert rows_of(
+        metadata, "status", "input_count", "record_count"
+    ) == [("completed_with_errors", 4, 6)]
     records = spark.read.parquet(run.batch_path("sources/zips/records"))
-    assert rows_of(records, "archive_path", "member_name") == 6 * [("archives/good.zip", "data/SALES.CSV")]
+    assert rows_of(records, "archive_path", "member_name") == 6 * [
+        ("archives/good.zip", "data/SALES.CSV")
+    ]
 
 
 def test_members_stay_inside_their_archives_folder(run, tmp_path):
     names = ["plain/a.txt", "../../up.txt", str(tmp_path / "absolute.txt"), "plain", "n" * 300]
-    files = {"archives/a.zip": zipped(*((name, name) for name in names)), "archives/A.zip": zipped(("b.gz", "b"))}
+    files = {
+        "archives/a.zip": zipped(*((name, name) for name in names)),
+        "archives/A.zip": zipped(("b.gz", "b")),
+    }
     extract(run, files)
     folders = Path(run.batch_path("sources/zips/members")).iterdir()
-    unpacked = [{file.read_text() for file in folder.rglob("*") if file.is_file()} for folder in folders]
+    unpacked = [
+        {file.read_text() for file in folder.rglob("*") if file.is_file()} for folder in folders
+    ]
     assert sorted(unpacked, key=len) == [{"b"}, set(names)]
     assert [file.parts[-2:] for file in tmp_path.rglob("*.txt")] == [("plain", "a.txt")]

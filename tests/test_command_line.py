@@ -28,15 +28,22 @@ def test_settings_are_typed_and_take_secrets_from_the_environment(tmp_path, monk
             run_at="2026-02-03T04:05:06",
             calendar={"first": "2020-01-01", "last": "2026-12-31"},
             tax_rate=0.19,
-            services=[service | {"auth": {"kind": "bearer", "secret": "${SHOP_TOKEN}"}, "page_limit": 50}],
+            services=[
+                service | {"auth": {"kind": "bearer", "secret": "${SHOP_TOKEN}"}, "page_limit": 50}
+            ],
         )
     )
-    assert (settings.run_at, settings.calendar.first) == (datetime(2026, 2, 3, 4, 5, 6), date(2020, 1, 1))
+    assert (settings.run_at, settings.calendar.first) == (
+        datetime(2026, 2, 3, 4, 5, 6),
+        date(2020, 1, 1),
+    )
     assert (settings.tax_rate, settings.discount_rate) == (Decimal("0.19"), DEFAULTS.discount_rate)
     assert (settings.services[0].auth.secret, settings.services[0].page_limit) == ("made-up", 50)
 
 
-@pytest.mark.parametrize("settings", [{"tax": 1}, {"search_words": "tin"}, {"expectations": {"rows": 1}}])
+@pytest.mark.parametrize(
+    "settings", [{"tax": 1}, {"search_words": "tin"}, {"expectations": {"rows": 1}}]
+)
 def test_a_mistake_in_the_settings_is_refused(tmp_path, settings):
     with pytest.raises(ValueError):
         load_settings(config_file(tmp_path, **settings))
@@ -55,7 +62,9 @@ def test_the_exit_status_follows_the_verdict(spark, tmp_path):
     )
     command = ["run", "verify_expectations", "--data", tables]
     assert main(command) == 1
-    assert main([*command, "--config", config_file(tmp_path, expectations={"row_counts": {"products": 1}})]) == 0
+    assert main(
+        [*command, "--config", config_file(tmp_path, expectations={"row_counts": {"products": 1}})]
+    ) == 0
 
 
 def test_loading_and_querying_a_warehouse(spark, samples, tmp_path, capsys):

@@ -16,12 +16,32 @@ from tillhouse.schemas.extracts import DOCUMENTS
 STAMP = "2024-02-29T23:59:59Z"
 MINIMAL = {"product_key": "P", "product_name": "Tin", "created_at": STAMP}
 REVIEW = {"user_id": "C", "rating": 5, "review_date": STAMP}
-REPLACEMENTS = (None, True, 0, 3, 3.0, 4.5, 2**31, "3", "", "both", STAMP, "2023-02-29T00:00:00Z", [], [None], {})
+REPLACEMENTS = (
+    None,
+    True,
+    0,
+    3,
+    3.0,
+    4.5,
+    2**31,
+    "3",
+    "",
+    "both",
+    STAMP,
+    "2023-02-29T00:00:00Z",
+    [],
+    [None],
+    {},
+)
 
 
 def is_date(value: object) -> bool:
     try:
-        return bool(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", value) and datetime.fromisoformat(value))
+        return bool(
+            re.fullmatch(
+                r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", value
+            ) and datetime.fromisoformat(value)
+        )
     except (TypeError, ValueError):
         return False
 
@@ -29,11 +49,12 @@ def is_date(value: object) -> bool:
 def offences(value: object, shape: Shape, path: tuple = ()) -> Iterator[str]:
     """A plain recursive check of one parsed value."""
     is_number = type(value) in (int, float)
+    lowest, highest = shape.bounds or (0, 0)
     fits = {
         "string": isinstance(value, str) and (not shape.choices or value in shape.choices),
         "boolean": isinstance(value, bool),
         "number": is_number,
-        "int": is_number and shape.bounds and value % 1 == 0 and shape.bounds[0] <= value <= shape.bounds[1],
+        "int": is_number and value % 1 == 0 and lowest <= value <= highest,
         "date": is_date(value),
         "object": isinstance(value, dict),
         "array": isinstance(value, list),
@@ -59,7 +80,9 @@ def damage(value: object, chance: random.Random) -> object:
     if chance.random() < 0.06:
         return chance.choice(REPLACEMENTS)
     if isinstance(value, dict):
-        return {name: damage(inner, chance) for name, inner in value.items() if chance.random() > 0.04}
+        return {
+            name: damage(inner, chance) for name, inner in value.items() if chance.random() > 0.04
+        }
     return [damage(element, chance) for element in value] if isinstance(value, list) else value
 
 
@@ -68,13 +91,19 @@ def test_verdicts_match_a_plain_validator(spark, samples, run, collection):
     shape, chance = COLLECTIONS[collection], random.Random(5)
     stored = stored_rows(samples / "sf0.1", "raw_documents")
     bodies = [row["body"] for row in stored if row["collection_name"] == collection]
-    bodies += [json.dumps(damage(json.loads(body), chance)) for body in bodies if not violations(body, shape)]
+    bodies += [
+        json.dumps(damage(json.loads(body), chance))
+        for body in bodies
+        if not violations(body, shape)
+    ]
     found = [violations(body, shape) for body in bodies]
 
     documents = frame(spark, DOCUMENTS, [(at, collection, body) for at, body in enumerate(bodies)])
     verdicts = admit_documents(run, documents, collection)
     assert_rows(verdicts, [(at, collection, not paths, paths) for at, paths in enumerate(found)])
-    assert spark.read.parquet(run.batch_path(f"collections/{collection}")).count() == found.count("")
+    assert spark.read.parquet(
+        run.batch_path(f"collections/{collection}")
+    ).count() == found.count("")
     quarantine = spark.read.parquet(run.batch_path(f"quarantine/collections/{collection}"))
     assert_rows(quarantine, [(at, bodies[at], paths) for at, paths in enumerate(found) if paths])
 
@@ -85,13 +114,17 @@ def test_offending_fields_are_named(spark):
         json.dumps(MINIMAL | {"unlisted": None, "reviews": [REVIEW | {"rating": 5.0}]}): "",
         whole.replace('"P"', '7, "product_key": "P"'): "",
         json.dumps(MINIMAL | {"product_key": 7, "brand": None}): "brand,product_key",
-        json.dumps(MINIMAL | {"reviews": 2 * [REVIEW | {"rating": 6}] + ["text"]}): "reviews,reviews.rating",
+        json.dumps(
+            MINIMAL | {"reviews": 2 * [REVIEW | {"rating": 6}] + ["text"]}
+        ): "reviews,reviews.rating",
         json.dumps(MINIMAL | {"price": [{"history": 1}], "images": ["a", 1]}): "images,price",
         json.dumps(MINIMAL | {"price": {"history": [{"price": "1"}]}}): (
             "price.current,price.history.effective_date,price.history.price"
         ),
         json.dumps(MINIMAL | {"created_at": f"{STAMP}\n", "Updated_At": 1}): "created_at",
-        **dict.fromkeys([None, "", "null", f"[{whole}]", whole[:-1], f"{whole}}}", f"{whole} x"], "$"),
+        **dict.fromkeys(
+            [None, "", "null", f"[{whole}]", whole[:-1], f"{whole}}}", f"{whole} x"], "$"
+        ),
     }
     judged = validate(frame(spark, "body string", [(body,) for body in cases]), PRODUCT)
     assert dict(rows_of(judged, "body", "violations")) == cases

@@ -1,13 +1,20 @@
 """Every job that SQL can restate gives the same rows as that SQL does in DuckDB."""
 
+import re
+
 import pytest
 
 from tests.awkward import AwkwardTables
-from tests.support import MANY_TASKS, assert_rows, duckdb_over, write_tables
+from tests.support import MANY_TASKS, assert_rows, duckdb_over, recorded_plans, write_tables
 from tillhouse.plans import JOBS, equivalent_sql
 from tillhouse.session import scoped_conf
 
 STATEMENTS = equivalent_sql()
+# Joins without a key, row-at-a-time Python, and a window over all rows in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((?:specifiedwindowframe|[^,]+ (?:ASC|DESC) )"
+)
 
 
 def assert_job_matches_sql(spark, name, folder):
@@ -29,7 +36,9 @@ def empty(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, samples, name):
-    assert_job_matches_sql(spark, name, samples / "sf0.01")
+    with recorded_plans(spark) as plans:
+        assert_job_matches_sql(spark, name, samples / "sf0.01")
+    assert plans and not UNSCALABLE.findall("".join(plans))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -27,10 +27,14 @@ def has_rank(value, ordered: list, share: float) -> bool:
 
 
 def test_column_profile(spark, folder):
-    database, profile = duckdb_over(folder), profiling.approx_column_profile(spark, folder).collect()
+    database, profile = duckdb_over(folder), profiling.approx_column_profile(
+        spark, folder
+    ).collect()
     assert len(profile) == 22
     for table, column, count, distinct, *quartiles in profile:
-        cells = database.execute(f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL").fetchall()
+        cells = database.execute(
+            f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL"
+        ).fetchall()
         assert count == len(cells) and is_near(distinct, len(set(cells)))
         if column.endswith(("amount", "price", "total", "quantity")):
             ordered = sorted(float(cell) for (cell,) in cells)
@@ -42,13 +46,17 @@ def test_column_profile(spark, folder):
 def test_spend_quintiles(spark, folder):
     buyers = customers.approx_spend_quintiles(spark, folder).collect()
     exact = "SELECT customer_id, coalesce(sum(total_amount), 0) FROM raw_transactions GROUP BY 1"
-    assert {row[:2] for row in buyers} == {row for row in duckdb_over(folder).execute(exact).fetchall() if row[0]}
+    assert {row[:2] for row in buyers} == {
+        row for row in duckdb_over(folder).execute(exact).fetchall() if row[0]
+    }
     ordered = sorted(row.total_spend for row in buyers)
     edges = sorted({row.upper_edge for row in buyers} - {None})
     assert [has_rank(edge, ordered, at / 5) for at, edge in enumerate(edges, 1)] == 4 * [True]
     for _, spend, segment, edge in buyers:
         at = bisect_left(edges, spend)
-        assert (segment, edge) == ((SEGMENTS["monetary"][at], [*edges, None][at]) if spend > 0 else (None, None))
+        assert (segment, edge) == (
+            (SEGMENTS["monetary"][at], [*edges, None][at]) if spend > 0 else (None, None)
+        )
 
 
 def test_rolling_buyers(spark, folder, tmp_path):
@@ -76,4 +84,6 @@ def test_best_sellers_among_more_products_than_the_sketch_holds(spark):
     found = {row.product_id: row.approx_lines for row in best_sellers(lines).collect()}
     assert len(exact) > 50_000
     assert {product for product, count in exact.items() if count >= 400} <= found.keys()
-    assert all(exact[product] >= 200 >= abs(count - exact[product]) for product, count in found.items())
+    assert all(
+        exact[product] >= 200 >= abs(count - exact[product]) for product, count in found.items()
+    )

@@ -29,13 +29,21 @@ def test_every_value_survives_and_the_newest_stamp_is_read(spark, tmp_path, file
     rows = [(text, n, times[n % len(times)], n - 5, text) for n, text in enumerate(texts)]
     folder = str(tmp_path)
     for day, content in ((2, rows), (1, rows[:1]), (2, rows[:2])):
-        write_snapshot({"notes": frame(spark, LAYOUT, content)}, folder, "shop", datetime(2025, 1, day), [file_format])
+        write_snapshot(
+            {"notes": frame(spark, LAYOUT, content)},
+            folder,
+            "shop",
+            datetime(2025, 1, day),
+            [file_format],
+        )
     assert_rows(read_newest_export(spark, folder, "shop", "notes", file_format, LAYOUT), rows)
 
 
 def test_an_unknown_format_writes_nothing(spark, tmp_path):
     with pytest.raises(ValueError, match="Unsupported format"):
-        write_snapshot({"n": spark.range(1)}, str(tmp_path), "shop", datetime(2025, 1, 1), ["csv", "xml"])
+        write_snapshot(
+            {"n": spark.range(1)}, str(tmp_path), "shop", datetime(2025, 1, 1), ["csv", "xml"]
+        )
     assert not list(tmp_path.iterdir())
 
 
@@ -47,7 +55,16 @@ def test_all_formats_give_the_sources_own_figures(spark, awkward):
         totals = f"SELECT count(*), sum({CONTROL_AMOUNTS.get(entity, 'NULL')}), max(created_at)"
         [(count, amount, latest)] = database.execute(f"{totals} FROM {table.name}").fetchall()
         expected += [
-            (entity, kind, f"shop_{entity}_20260101_000000.{kind}", count, cells.count(None), characters, amount, latest)
+            (
+                entity,
+                kind,
+                f"shop_{entity}_20260101_000000.{kind}",
+                count,
+                cells.count(None),
+                characters,
+                amount,
+                latest,
+            )
             for kind in FORMAT_OPTIONS
         ]
     assert_rows(ingest.write_snapshot(spark, awkward), expected)

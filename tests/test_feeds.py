@@ -23,12 +23,14 @@ from tillhouse.sources.envelopes import Envelope, unwrap
 
 
 def response_log(*requests: tuple) -> list[tuple]:
-    """Rows for requests of (source, paging, limit, token, body) and optionally attempt and status."""
+    """Rows for (source, paging, limit, token, body) and optionally attempt and status."""
     rows = []
     for number, (source, paging, limit, token, body, *rest) in enumerate(requests):
         text = body if isinstance(body, str | None) else json.dumps(body)
         outcome = rest or (1, 200)
-        rows.append((number, source, "items", paging, limit, token, *outcome, text, datetime(2025, 1, 1)))
+        rows.append(
+            (number, source, "items", paging, limit, token, *outcome, text, datetime(2025, 1, 1))
+        )
     return rows
 
 
@@ -38,17 +40,39 @@ def random_log(seed: int) -> list[tuple]:
         paging, limit = chance.choice(["offset", "page", "cursor"]), chance.choice([1, 2, 2, 3, 0])
         pages = chance.choice([1, 2, 3, 4, 8, 9, 17])
         for page in range(pages + 1):
-            token = {"offset": page * limit, "page": page + 1, "cursor": f"c{page}" if page else ""}[paging]
-            records = [{"n": n} for n in range(limit if page < pages and chance.random() < 0.95 else 0)]
-            meta = {"next_cursor": f"c{page + 1}" if page < pages else chance.choice([None, "", "c1", "x"])}
+            token = {
+                "offset": page * limit,
+                "page": page + 1,
+                "cursor": f"c{page}" if page else "",
+            }[paging]
+            records = [
+                {"n": n} for n in range(limit if page < pages and chance.random() < 0.95 else 0)
+            ]
+            meta = {
+                "next_cursor": f"c{page + 1}" if page < pages else chance.choice(
+                    [None, "", "c1", "x"]
+                )
+            }
             if chance.random() < 0.15:
                 meta["total"] = chance.choice([pages * limit, 3, 0, 99, "5", 2.5])
-            body = records if paging != "cursor" and chance.random() < 0.3 else {"data": records, "meta": meta}
+            body = records if paging != "cursor" and chance.random() < 0.3 else {
+                "data": records,
+                "meta": meta,
+            }
             requests.append((f"s{feed}", paging, limit, str(token), body))
             if chance.random() < 0.2:
                 rival = chance.choice([None, '{"data": [', "7", {}, {"data": 1}, body])
                 outcome = chance.choice([(1, 500), (5, 200), (4, 200)])
-                requests.append((f"s{feed}", paging, limit, chance.choice(["", "0"]) + str(token), rival, *outcome))
+                requests.append(
+                    (
+                        f"s{feed}",
+                        paging,
+                        limit,
+                        chance.choice(["", "0"]) + str(token),
+                        rival,
+                        *outcome,
+                    )
+                )
     chance.shuffle(requests)
     return response_log(*requests)
 
@@ -79,7 +103,9 @@ def walk_pages(answers: dict, paging: str, limit: int) -> tuple:
         if not isinstance(body, list | dict):
             return "error", page, 0
         records += record_count(body)
-        if total is None and isinstance(body, dict) and type(body.get("meta", {}).get("total")) is int:
+        if total is None and isinstance(body, dict) and type(
+            body.get("meta", {}).get("total")
+        ) is int:
             total = body["meta"]["total"]
         if record_count(body) != limit if total is None else (page + 1) * limit >= total:
             return "completed", page + 1, records
@@ -105,8 +131,12 @@ def folder(request, spark, samples, tmp_path):
 
 
 def test_counted_feeds_end_where_a_client_would(spark, folder):
-    feeds = answers_by_feed(folder, ("offset", "page"), "source_name", "endpoint", "paging", "page_limit")
-    expected = [(*feed, *walk_pages(answers, *feed[2:])) for feed, answers in feeds.items() if feed[3] > 0]
+    feeds = answers_by_feed(
+        folder, ("offset", "page"), "source_name", "endpoint", "paging", "page_limit"
+    )
+    expected = [
+        (*feed, *walk_pages(answers, *feed[2:])) for feed, answers in feeds.items() if feed[3] > 0
+    ]
     assert {row[4] for row in expected} == {"completed", "error"}
     assert_rows(ingest.extract_api_feeds(spark, folder), expected)
 
@@ -117,7 +147,10 @@ def test_cursor_feeds_follow_the_chain(spark, folder, settings, run):
     assert {row[5] for row in expected} == {"completed", "loop", "error"}
     assert_rows(ingest.extract_api_cursor_feeds(spark, folder, settings), expected)
     records = spark.read.parquet(run.batch_path("feeds/cursor/records")).drop("fields")
-    assert_rows(records, [(*row[:3], at) for row in expected if row[5] == "completed" for at in range(row[4])])
+    assert_rows(
+        records,
+        [(*row[:3], at) for row in expected if row[5] == "completed" for at in range(row[4])],
+    )
 
 
 def csv_tables(folder: str) -> dict[str, list[dict]]:
@@ -162,7 +195,7 @@ def test_envelope_paths_are_options(spark):
 
 def test_flattening_reaches_every_leaf(spark, run):
     deep = '{"d":' * 40 + "1" + "}" * 40
-    first = '{"a.b": 1, "a": {"b": "1", "B": false, "e": {}}, "l": ["\\u00e9", {"z": 1, "y": null}]}'
+    first = '{"a.b":1, "a": {"b":"1", "B":false, "e":{}}, "l": ["\\u00e9", {"z": 1, "y": null}]}'
     log = response_log(
         ("s", "page", 9, "1", f'[{first}, "no object", {{"n": null, "x": 2.5e1}}]'),
         ("s", "page", 9, "2", f'{{"data": [{deep}]}}'),

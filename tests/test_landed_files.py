@@ -40,7 +40,11 @@ def landing(spark, files):
         ("json", b' [{"a": 1.50}, {"b": [1, "\\u00e9"]}]', [["1.50", None], [None, '[1,"é"]']]),
         ("json", b'{"a": true, "b": ""}\r\n\n{"a": 1e2}', [["true", ""], ["100", None]]),
         ("json", '{"a": "x\u2028y", "b": null}'.encode(), [["x\u2028y", None]]),
-        ("parquet", binary(parquet.write_table, a=[0.1, None], b=["", "x"]), [["0.1", ""], [None, "x"]]),
+        (
+            "parquet",
+            binary(parquet.write_table, a=[0.1, None], b=["", "x"]),
+            [["0.1", ""], [None, "x"]],
+        ),
         ("feather", binary(feather.write_feather, a=[False], b=[7]), [["false", "7"]]),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -85,7 +89,9 @@ def test_a_long_file_is_whole_or_absent(spark, run):
 
 def test_specs_choose_files_formats_and_options(spark):
     names = ["inbox/a.CSV", "inbox/b.x.Json", "inbox/c.dat", "inbox/bare", "inbox/old/d.csv"]
-    files = landing(spark, dict.fromkeys([*names, "inbox2/e.csv", "deep/a/b1.zip", "one+.txt"], "x"))
+    files = landing(
+        spark, dict.fromkeys([*names, "inbox2/e.csv", "deep/a/b1.zip", "one+.txt"], "x")
+    )
     specs = [
         FileSpec("inbox/c.dat", format="json"),
         *INBOX,
@@ -123,7 +129,9 @@ def test_metadata_reports_failures_and_missing_paths(spark, run):
         ("inbox/c.csv", "processed", 0),
     ]
     reported = ("status", "processed_count", "failed_count", "record_count", "missing_paths")
-    assert rows_of(metadata, *reported) == [("completed_with_errors", 2, 1, 2, ["gone", "inbox/gone.csv"])]
+    assert rows_of(metadata, *reported) == [
+        ("completed_with_errors", 2, 1, 2, ["gone", "inbox/gone.csv"])
+    ]
     nothing = extract_files(run, "nothing", files, [FileSpec("inbox", "*.xml")])
     assert nothing.metadata.first().status == "warning"
 
@@ -133,10 +141,14 @@ def count_records(path: str, data: bytes) -> int | None:
     extension = path.rsplit(".", 1)[1].lower()
     try:
         if extension in ("parquet", "feather"):
-            return len((parquet if extension == "parquet" else feather).read_table(io.BytesIO(data)))
+            return len(
+                (parquet if extension == "parquet" else feather).read_table(io.BytesIO(data))
+            )
         text = data.decode()
         if extension == "json":
-            return len(json.loads(text if text[0] == "[" else f"[{','.join(text.strip().split('\n'))}]"))
+            return len(
+                json.loads(text if text[0] == "[" else f"[{','.join(text.strip().split('\n'))}]")
+            )
         header, *lines = csv.reader(io.StringIO(text, newline=""), strict=True)
         return None if any(len(line) > len(header) for line in lines) else sum(map(bool, lines))
     except (ValueError, IndexError, csv.Error):
@@ -169,9 +181,13 @@ TILL_EXPORTS = {
         "x,flag,,,1,,yes\n"
     ),
     "inbox/short.txt": "transaction_key\ndefaults\ndefaults\n",
-    "inbox/lines.json": '{"transaction_key": "with", "is_return": true}\n{"transaction_key": "without"}',
+    "inbox/lines.json": (
+        '{"transaction_key": "with", "is_return": true}\n{"transaction_key": "without"}'
+    ),
     "inbox/typed.parquet": binary(
-        parquet.write_table, transaction_key=["typed"], transaction_date=[datetime(2024, 1, 1, 0, 0, 0, 5)]
+        parquet.write_table, transaction_key=["typed"], transaction_date=[
+            datetime(2024, 1, 1, 0, 0, 0, 5)
+        ]
     ),
     "inbox/ragged.csv": "transaction_key\nlost\n1,2\n",
 }
@@ -200,7 +216,9 @@ def test_import_types_defaults_and_quarantines(spark, run):
         "unconvertible_is_return": 1,
     }
     report = spark.read.parquet(run.batch_path("reports/till_import"))
-    assert dict(rows_of(report, "file_path", "inserted_rows")) == dict(zip(TILL_EXPORTS, (1, 2, 2, 1, 0)))
+    assert dict(rows_of(report, "file_path", "inserted_rows")) == dict(
+        zip(TILL_EXPORTS, (1, 2, 2, 1, 0))
+    )
 
 
 def test_import_needs_its_table(spark, run):
@@ -209,7 +227,8 @@ def test_import_needs_its_table(spark, run):
 
 
 def test_price_lists_keep_their_text(spark, tmp_path):
-    text = 'cost_price;article_code;product_key;description\n2.5;007; é ;"a;""b""\nc\\"\nfree;;P2;\n'
+    text = "cost_price;article_code;product_key;description\n"
+    text += '2.5;007; é ;"a;""b""\nc\\"\nfree;;P2;\n'
     files = {
         "pricelists/a.csv": text.encode("ISO-8859-1"),
         "pricelists/bare.csv": "product_key\n",

@@ -87,13 +87,17 @@ def test_lifetime_value(spark, folder, settings, run, tmp_path):
 def test_demand_forecast(spark, folder, settings, run, tmp_path):
     result = models.demand_forecast(spark, folder, settings)
     days = result.toPandas()
-    errors = [((days[name] - days.actual_units) ** 2).sum() for name in ("forecast_units", "baseline_units")]
+    errors = [
+        ((days[name] - days.actual_units) ** 2).sum()
+        for name in ("forecast_units", "baseline_units")
+    ]
     assert errors[0] < errors[1]
     assert days.forecast_units.sum() == pytest.approx(days.actual_units.sum(), rel=0.25)
     assert reported(run, "demand_forecast")["summed_squared_error"] == pytest.approx(errors)
 
     known = duckdb_over(folder).execute(
-        """SELECT category, day, coalesce(sum(quantity) FILTER (sold = DATE '2025-11-27' + ahead % 7), 0),
+        """SELECT category, day,
+                  coalesce(sum(quantity) FILTER (sold = DATE '2025-11-27' + ahead % 7), 0),
                   coalesce(sum(quantity) FILTER (sold = day), 0)
            FROM (SELECT DISTINCT *, created_at::DATE AS sold FROM raw_transaction_items)
            JOIN raw_products USING (product_id),
@@ -132,17 +136,23 @@ def test_recommendations_are_the_exact_best_and_beat_best_sellers(spark, folder,
     owned, later, categories = purchases(folder)
     buyers = Counter(product for products in owned.values() for product in products)
     in_category = Counter(categories[product] for product in buyers.elements())
-    chart, all_buyers = sorted(buyers, key=lambda product: (-buyers[product], product)), buyers.total()
+    chart, all_buyers = sorted(
+        buyers, key=lambda product: (-buyers[product], product)
+    ), buyers.total()
 
     hits = []
     for customer, products in owned.items():
         taste = Counter(categories[product] for product in products)
         unbought = [product for product in chart if product not in products]
         scores = (
-            buyers[p] * (taste[categories[p]] / in_category[categories[p]] + PRIOR_PURCHASES / all_buyers)
+            buyers[p] * (
+                taste[categories[p]] / in_category[categories[p]] + PRIOR_PURCHASES / all_buyers
+            )
             for p in unbought
         )
-        assert [row.score for row in lists[customer]] == pytest.approx(sorted(scores, reverse=True)[:10])
+        assert [row.score for row in lists[customer]] == pytest.approx(
+            sorted(scores, reverse=True)[:10]
+        )
         if new := later[customer] - products:
             proposals = ({row.product_id for row in lists[customer]}, set(unbought[:10]))
             hits.append([bool(new & proposed) for proposed in proposals])
@@ -157,7 +167,9 @@ def test_recommendations_run_short_only_when_products_run_out(spark, awkward):
     for customer, products in owned.items():
         unbought = set.union(*owned.values()) - products
         assert len({row.product_id for row in lists[customer]} & unbought) == min(10, len(unbought))
-        assert [row.position for row in lists[customer]] == list(range(1, min(10, len(unbought)) + 1))
+        assert [row.position for row in lists[customer]] == list(
+            range(1, min(10, len(unbought)) + 1)
+        )
 
 
 @pytest.mark.parametrize(
@@ -165,7 +177,10 @@ def test_recommendations_run_short_only_when_products_run_out(spark, awkward):
     [
         (models.customer_clusters, "cluster BETWEEN 0 AND 4"),
         (models.churn_risk, "churn_probability BETWEEN 0 AND 1"),
-        (models.customer_lifetime_value, "predicted_spend >= 0 AND predicted_year_value BETWEEN predicted_spend AND 1e300"),
+        (
+            models.customer_lifetime_value,
+            "predicted_spend >= 0 AND predicted_year_value BETWEEN predicted_spend AND 1e300",
+        ),
         (models.demand_forecast, "forecast_units BETWEEN 0 AND 1e300"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -174,7 +189,9 @@ def test_models_cope_with_awkward_and_minimal_tables(spark, awkward, tmp_path, j
     minimal = write_tables(
         tmp_path,
         raw_transactions=[dict(transaction_id=1, customer_id=1, created_at="2025-09-30")],
-        raw_transaction_items=[dict(transaction_item_id=1, product_id=1, quantity=1, created_at="2024-01-01")],
+        raw_transaction_items=[
+            dict(transaction_item_id=1, product_id=1, quantity=1, created_at="2024-01-01")
+        ],
         raw_products=[dict(product_id=1, category="Tools")],
     )
     for tables in (awkward, minimal):

@@ -34,7 +34,9 @@ def chance() -> random.Random:
 
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
-    table = Table("t", (Field("a", "int", default=0), Field("b", "boolean", default=True), Field("c")))
+    table = Table(
+        "t", (Field("a", "int", default=0), Field("b", "boolean", default=True), Field("c"))
+    )
     conformed = conform(frame(spark, "extra int, a bigint", [(1, None), (1, 5)]), table)
     assert conformed.dtypes == [("a", "int"), ("b", "boolean"), ("c", "string")]
     assert_rows(conformed, [(None, True, None), (5, True, None)])
@@ -53,7 +55,9 @@ def test_rows_are_numbered_across_slices(spark, chance):
 
 def test_running_totals_carry_a_hot_group_across_slices(spark, chance):
     groups = {"hot": 400, None: 150, "small": 3, "single": 1}
-    weights = {group: [chance.randrange(-3, 9) for _ in range(size)] for group, size in groups.items()}
+    weights = {
+        group: [chance.randrange(-3, 9) for _ in range(size)] for group, size in groups.items()
+    }
     expected = [
         (group, at, weight, total)
         for group, listed in weights.items()
@@ -61,7 +65,9 @@ def test_running_totals_carry_a_hot_group_across_slices(spark, chance):
     ]
     rows = frame(spark, "g string, at int, w int", chance.sample(expected, len(expected)))
     assert_rows(running_total(rows, "g", ["at"], F.col("w"), "total"), expected)
-    below = {(g, w, sum(other < w for other in listed)) for g, listed in weights.items() for w in listed}
+    below = {
+        (g, w, sum(other < w for other in listed)) for g, listed in weights.items() for w in listed
+    }
     assert_rows(counts_below(rows, "g", "w"), below)
 
 
@@ -70,21 +76,32 @@ def test_statistics_match_numpy(spark, chance, kind):
     digits = {"double": 9, "decimal(12,2)": 2, "int": None}[kind]
     values = [round(chance.lognormvariate(3, 1) - 9, digits) for _ in range(333)] + 200 * [4]
     missing = [None, float("nan")] if kind == "double" else [None]
-    counts = distributions.value_counts(frame(spark, f"v {kind}", zip(values + missing)), {"a.b": "v"})
+    counts = distributions.value_counts(
+        frame(spark, f"v {kind}", zip(values + missing)), {"a.b": "v"}
+    )
 
-    figures = (np.mean(values), np.std(values, ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
+    figures = (
+        np.mean(values),
+        np.std(values, ddof=1),
+        *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]),
+    )
     assert_rows(
         distributions.describe(counts, ["a.b", "empty"]),
         [("a.b", len(values), *map(float, figures)), ("empty", 0, *7 * [None])],
     )
     heights, edges = np.histogram(values, 7)
-    bins = [("a.b", at, *map(float, span), int(n)) for at, (span, n) in enumerate(zip(pairwise(edges), heights), 1)]
+    bins = [
+        ("a.b", at, *map(float, span), int(n))
+        for at, (span, n) in enumerate(zip(pairwise(edges), heights), 1)
+    ]
     assert_rows(distributions.histogram(counts, F.lit(7)), bins)
 
 
 def test_a_constant_series(spark):
     counts = distributions.value_counts(frame(spark, "v decimal(4,2)", 3 * [("0.10",)]), {"s": "v"})
-    assert_rows(distributions.histogram(counts, F.lit(2)), [("s", 1, -0.4, 0.1, 0), ("s", 2, 0.1, 0.6, 3)])
+    assert_rows(
+        distributions.histogram(counts, F.lit(2)), [("s", 1, -0.4, 0.1, 0), ("s", 2, 0.1, 0.6, 3)]
+    )
     assert distributions.density_curve(counts, F.lit(2)).isEmpty()
     assert distributions.describe(counts, ["s"]).first().stddev == 0
 
@@ -122,19 +139,33 @@ def test_components_of_chains_stars_and_tangles(spark, chance):
 
 def test_chains_end_at_a_loop_and_skip_strays(spark):
     lengths = {1000: 1, 2000: 2, 3000: 32, 4000: 33}
-    links = [(start + at, start + at + 1, at == 0) for start, n in lengths.items() for at in range(n - 1)]
+    links = [
+        (start + at, start + at + 1, at == 0) for start, n in lengths.items() for at in range(n - 1)
+    ]
     links += [(1000, 1000, True), (2001, None, False), (3031, None, False), (4032, 4005, False)]
     strays = [(1, 4020, False), (2, 3, False), (3, 2, False)]
-    positions = chain_positions(frame(spark, "node bigint, successor bigint, is_start boolean", links + strays))
-    assert_rows(positions, [(start + at, at + 1) for start, n in lengths.items() for at in range(n)])
+    positions = chain_positions(
+        frame(spark, "node bigint, successor bigint, is_start boolean", links + strays)
+    )
+    assert_rows(
+        positions, [(start + at, at + 1) for start, n in lengths.items() for at in range(n)]
+    )
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 4])
 def test_pair_counts_are_exact_with_crowded_groups(spark, chance, min_shared):
     sizes = [40, 40, 25, 12, 9, 7, *(chance.randint(1, 6) for _ in range(80))]
-    groups = {(at, scope): sorted(chance.sample(range(45), n)) for at, n in enumerate(sizes) for scope in "xy"}
-    members = frame(spark, "g int, s string, item int", [(*g, item) for g in groups for item in groups[g]])
-    counts = Counter((scope, *pair) for (_, scope), items in groups.items() for pair in combinations(items, 2))
+    groups = {
+        (at, scope): sorted(chance.sample(range(45), n))
+        for at, n in enumerate(sizes)
+        for scope in "xy"
+    }
+    members = frame(
+        spark, "g int, s string, item int", [(*g, item) for g in groups for item in groups[g]]
+    )
+    counts = Counter(
+        (scope, *pair) for (_, scope), items in groups.items() for pair in combinations(items, 2)
+    )
     occurrences = pair_occurrences(members, ["g"], min_shared, scope=["s"], chunk_size=6)
     assert_rows(
         frequent_pairs(occurrences, min_shared, ["s"]),
@@ -151,6 +182,10 @@ def test_a_giant_group_proposes_no_pairs(spark):
 def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
     gap, start = timedelta(minutes=30), datetime(1969, 12, 31, 23, 10)
     later = start + 3 * gap + timedelta(microseconds=1)
-    expected = [*(("a", start + n * gap, start) for n in (0, 0, 1, 2)), ("a", later, later), ("b", later, later)]
+    expected = [
+        *(("a", start + n * gap, start) for n in (0, 0, 1, 2)),
+        ("a", later, later),
+        ("b", later, later),
+    ]
     events = frame(spark, "key string, at timestamp_ntz", expected)
     assert_rows(with_session_start(events, "key", "at", gap), expected)

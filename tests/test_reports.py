@@ -26,8 +26,17 @@ def test_recency_counts_calendar_days_and_timespan_whole_days(spark):
 
 
 def test_segments_include_their_upper_edge_and_exclude_zero(spark):
-    expected = {-1: None, 0: None, 1: "1-30 days", 30: "1-30 days", 31: "31-60 days", 181: "181+ days"}
-    sales = [dict(customer_id=n, total_amount=9, created_at=str(AS_OF - timedelta(n))) for n in expected]
+    expected = {
+        -1: None,
+        0: None,
+        1: "1-30 days",
+        30: "1-30 days",
+        31: "31-60 days",
+        181: "181+ days",
+    }
+    sales = [
+        dict(customer_id=n, total_amount=9, created_at=str(AS_OF - timedelta(n))) for n in expected
+    ]
     segments = rfm.rfm_segments(frame(spark, TRANSACTIONS, sales), AS_OF)
     assert dict(rows_of(segments, "recency_days", "recency_segment")) == expected
     assert set(rows_of(segments, "monetary_segment")) == {("Bottom 20%",)}
@@ -36,7 +45,9 @@ def test_segments_include_their_upper_edge_and_exclude_zero(spark):
 def test_lines_are_priced_half_up(spark):
     lines = frame(spark, "unit_price decimal(10,2), quantity int", [("19.99", 3), ("0.05", 1)])
     priced = orders.price_lines(lines, Decimal("0.10"), Decimal("0.08")).drop(*lines.columns)
-    assert_rows(priced, [map(Decimal, row.split()) for row in ("6.00 53.97 4.32", "0.01 0.04 0.00")])
+    assert_rows(
+        priced, [map(Decimal, row.split()) for row in ("6.00 53.97 4.32", "0.01 0.04 0.00")]
+    )
 
 
 def test_identities_link_through_chains_but_not_blanks(spark):
@@ -50,7 +61,9 @@ def test_identities_link_through_chains_but_not_blanks(spark):
         (2, "", "É@example.com", "-"),
         (3, "", "é@example.com", None),
     ]
-    people = frame(spark, "customer_id bigint, customer_key string, email string, phone string", records)
+    people = frame(
+        spark, "customer_id bigint, customer_key string, email string, phone string", records
+    )
     assert_rows(
         identity.identity_groups(people),
         [*((n, 4, 4, 2) for n in (4, 5, 7, 9)), *((n, n, 1, 1) for n in (1, 2, 3))],
@@ -59,12 +72,22 @@ def test_identities_link_through_chains_but_not_blanks(spark):
 
 def test_errors_fail_an_entity_and_warnings_do_not(spark):
     times = dict(created_at="2025-01-01", updated_at="2025-01-01")
-    refund = dict(transaction_id=1, transaction_key="t", customer_id=1, total_amount=-1, created_at="2025-01-01")
+    refund = dict(
+        transaction_id=1,
+        transaction_key="t",
+        customer_id=1,
+        total_amount=-1,
+        created_at="2025-01-01",
+    )
     people = frame(spark, CUSTOMERS, [dict(customer_id=1, customer_key="c", **times)])
-    goods = frame(spark, PRODUCTS, [dict(product_id=1, product_key="p", product_name="Tin", **times)])
+    goods = frame(
+        spark, PRODUCTS, [dict(product_id=1, product_key="p", product_name="Tin", **times)]
+    )
     report = verify_dataset(
         {
-            "raw_customers": people.selectExpr("* EXCEPT (phone)", "5550100 AS phone", "1 AS shoe_size"),
+            "raw_customers": people.selectExpr(
+                "* EXCEPT (phone)", "5550100 AS phone", "1 AS shoe_size"
+            ),
             "raw_products": goods.drop("unit_price"),
             "raw_transactions": frame(spark, TRANSACTIONS, [refund]),
             "undeclared": spark.range(1),
@@ -80,12 +103,19 @@ def test_errors_fail_an_entity_and_warnings_do_not(spark):
 
 
 def test_expectations_at_their_bounds(spark):
-    counts = {"a": (1000, 950, True), "b": (1000, 949, False), "c": (20, 25, True), "d": (20, 26, False)}
+    counts = {
+        "a": (1000, 950, True),
+        "b": (1000, 949, False),
+        "c": (20, 25, True),
+        "d": (20, 26, False),
+    }
     dataset = {name: spark.range(actual) for name, (_, actual, _) in counts.items()} | {
         "products": frame(spark, PRODUCTS, [dict(unit_price=price) for price in (5, 500, None)]),
         "transactions": frame(spark, TRANSACTIONS, [dict(created_at="2025-12-31 00:00:01")]),
     }
-    expectations = replace(Expectations(), row_counts={name: case[0] for name, case in counts.items()})
+    expectations = replace(
+        Expectations(), row_counts={name: case[0] for name, case in counts.items()}
+    )
     assert dict(rows_of(verify_expectations(dataset, expectations), "check_name", "passed")) == {
         **{f"num_{name}": passed for name, (_, _, passed) in counts.items()},
         "price_range": True,
@@ -107,9 +137,16 @@ def test_previews_hold_each_rows_values(spark, samples):
     assert len(previews) == 25
     for table in ENTITIES.values():
         by_id = {row[table.id_column]: row for row in stored_rows(folder, table.name)}
-        for _, position, row_id, created_at, text in (row for row in previews if row[0] == table.name):
-            assert (row_id, created_at) == (sorted(by_id)[position - 1], by_id[row_id]["created_at"])
-            assert list(json.loads(text)) == [name for name, cell in by_id[row_id].items() if cell is not None]
+        for _, position, row_id, created_at, text in (
+            row for row in previews if row[0] == table.name
+        ):
+            assert (row_id, created_at) == (
+                sorted(by_id)[position - 1],
+                by_id[row_id]["created_at"],
+            )
+            assert list(json.loads(text)) == [
+                name for name, cell in by_id[row_id].items() if cell is not None
+            ]
 
 
 @pytest.mark.parametrize(
@@ -119,7 +156,9 @@ def test_previews_hold_each_rows_values(spark, samples):
         ("transaction_items", {"product"}, "histograms", "product_performance"),
     ],
 )
-def test_exploration_skips_what_it_has_no_entity_for(spark, samples, run, entity, findings, saved, skipped):
+def test_exploration_skips_what_it_has_no_entity_for(
+    spark, samples, run, entity, findings, saved, skipped
+):
     dataset = SourceTables(spark, str(samples / "sf0.001")).entities(entity)
     assert {row.finding for row in explore(run, dataset, AS_OF).collect()} == findings
     assert run.has_saved(f"exploration/{saved}") and not run.has_saved(f"exploration/{skipped}")

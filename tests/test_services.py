@@ -24,7 +24,9 @@ def stand_in_network():
     def get(url, headers):
         path, query = urlsplit(url).path, dict(parse_qsl(urlsplit(url).query))
         limit = int(query.get("limit", RECORDS))
-        start = int(query.get("offset") or query.get("cursor") or (int(query.get("page", 1)) - 1) * limit)
+        start = int(
+            query.get("offset") or query.get("cursor") or (int(query.get("page", 1)) - 1) * limit
+        )
         if headers.get("Authorization") != "Bearer made-up":
             return 403, None
         if start == 10 and (path == "/down" or path == "/busy" and len(refusals) < 3):
@@ -58,11 +60,18 @@ def test_all_kinds_of_paging_with_retries(run):
     metadata = extract_services(run, log, Envelope())
     outcomes = {row.source_name: (row.status, row.record_count) for row in metadata.collect()}
     assert outcomes == {
-        **dict.fromkeys(["offsets", "no-total", "cursors", "single", "busy"], ("completed", RECORDS)),
+        **dict.fromkeys(
+            ["offsets", "no-total", "cursors", "single", "busy"], ("completed", RECORDS)
+        ),
         **dict.fromkeys(["down", "refused"], ("completed_with_errors", 0)),
     }
     attempts = dict(rows_of(log.groupBy("source_name").max("attempt")))
-    assert (attempts["offsets"], attempts["busy"], attempts["down"], attempts["refused"]) == (1, 4, 4, 1)
+    assert (
+        attempts["offsets"],
+        attempts["busy"],
+        attempts["down"],
+        attempts["refused"],
+    ) == (1, 4, 4, 1)
     assert log.where("source_name = 'offsets'").count() == 5
     assert log.select("response_id").distinct().count() == log.count()
 
@@ -77,7 +86,9 @@ def test_connections_share_the_rate_cap(run):
     log = fetch_responses(run, [slow], Envelope(), stand_in_network())
     times = [row.fetched_at for row in log.orderBy(log.page_token.cast("int")).collect()]
     for connection in (times[1::2], times[2::2]):
-        assert all((later - earlier).total_seconds() > 0.15 for earlier, later in pairwise(connection))
+        assert all(
+            (later - earlier).total_seconds() > 0.15 for earlier, later in pairwise(connection)
+        )
 
 
 def test_urls_merge_parameters():
@@ -89,7 +100,9 @@ def test_urls_merge_parameters():
         endpoint_params={"items": {"sort": "a b"}},
         token_param="skip",
     )
-    assert shop.url("items", "200") == "https://shop.example/v1/items?lang=en&sort=a+b&limit=100&skip=200"
+    assert shop.url(
+        "items", "200"
+    ) == "https://shop.example/v1/items?lang=en&sort=a+b&limit=100&skip=200"
     assert shop.url("elsewhere", "").startswith("https://other.example/all?v=2&lang=en&sort=id")
 
 

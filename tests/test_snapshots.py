@@ -1,4 +1,4 @@
-"""Choosing, checking, comparing and loading the shops' snapshot files, all made up for the tests."""
+"""Choosing, checking, comparing and loading snapshot files, all made up for the tests."""
 
 from datetime import datetime
 
@@ -14,13 +14,20 @@ NOON = "2024-01-01 12:00:00"
 
 def snapshots(spark, files: dict[tuple, str], **others: str):
     """A landing table of files given by shop, entity and day of January 2025."""
-    named = {f"snapshots/{shop}_{entity}_202501{day:02}_000000.csv": text for (shop, entity, day), text in files.items()}
+    named = {
+        f"snapshots/{shop}_{entity}_202501{day:02}_000000.csv": text
+        for (shop, entity, day), text in files.items()
+    }
     return frame(spark, LANDED_FILES, landed(named | others))
 
 
 def test_only_the_greatest_name_is_read(spark):
     files = {
-        ("a", "customers", 2): f"is_active,customer_id,created_at,email\nTRUE,1,{NOON}, x \nyes,1.5,noon,\n",
+        (
+            "a",
+            "customers",
+            2,
+        ): f"is_active,customer_id,created_at,email\nTRUE,1,{NOON}, x \nyes,1.5,noon,\n",
         ("a", "customers", 1): "customer_id\n9\n",
         ("b", "customers", 2): "",
         ("b", "customers", 1): "customer_id\n9\n",
@@ -29,7 +36,9 @@ def test_only_the_greatest_name_is_read(spark):
     unfinished = {"snapshots/a_customers_20250103_000000.csv.tmp": "customer_id\n9\n"}
     latest = read_latest(snapshots(spark, files, **unfinished), "customers")
     assert_rows(
-        latest.select("source_name", "stamp", "customer_id", "email", "phone", "created_at", "is_active"),
+        latest.select(
+            "source_name", "stamp", "customer_id", "email", "phone", "created_at", "is_active"
+        ),
         [
             ("a", "20250102_000000", 1, " x ", None, datetime.fromisoformat(NOON), True),
             ("a", "20250102_000000", None, None, None, None, None),
@@ -40,8 +49,16 @@ def test_only_the_greatest_name_is_read(spark):
 def test_changes_between_the_two_newest(spark):
     files = {
         ("a", "products", 1): "product_key\nancient\n",
-        ("a", "products", 2): "product_key,unit_price,supplier\nsame,1,x\ntext,1.0,\ngone,n/a,\ntwice,5,\ntwice,6,\n",
-        ("a", "products", 3): "product_key,unit_price,brand\nsame,1,\ntext,1.00,B\nnew,,\ntwice,6,\n,7,\n",
+        (
+            "a",
+            "products",
+            2,
+        ): "product_key,unit_price,supplier\nsame,1,x\ntext,1.0,\ngone,n/a,\ntwice,5,\ntwice,6,\n",
+        (
+            "a",
+            "products",
+            3,
+        ): "product_key,unit_price,brand\nsame,1,\ntext,1.00,B\nnew,,\ntwice,6,\n,7,\n",
         ("alone", "products", 1): "product_key\np\n",
         ("broken", "products", 1): "product_key\np\n",
         ("broken", "products", 2): "",
@@ -62,7 +79,9 @@ def test_changes_between_the_two_newest(spark):
 def test_layout_findings(spark):
     headers = {entity: ",".join(snapshot_layout(entity).columns) for entity in ENTITIES}
     files = {("good", entity, 1): f"{header}\n" for entity, header in headers.items()}
-    files["good", "transaction_items", 2] = f"{headers['transaction_items']},z,A\nx,1,,1.5,1e3,free,,,x,x\n"
+    files[
+        "good", "transaction_items", 2
+    ] = f"{headers['transaction_items']},z,A\nx,1,,1.5,1e3,free,,,x,x\n"
     files["bad", "locations", 1] = "Location_id,country,region,state,city,postal_code,created_at\n"
     files["bad", "products", 1] = 'product_id\n"1\n'
     report = verify_snapshot_files(snapshots(spark, files))
@@ -70,8 +89,28 @@ def test_layout_findings(spark):
         report,
         [
             *(("good", entity, "read", 0, "", "", "", True, True) for entity in list(ENTITIES)[:4]),
-            ("good", "transaction_items", "read", 1, "", "A,z", "discount_amount,transaction_item_id", True, True),
-            ("bad", "locations", "read", 0, "location_id,updated_at", "Location_id", "", False, False),
+            (
+                "good",
+                "transaction_items",
+                "read",
+                1,
+                "",
+                "A,z",
+                "discount_amount,transaction_item_id",
+                True,
+                True,
+            ),
+            (
+                "bad",
+                "locations",
+                "read",
+                0,
+                "location_id,updated_at",
+                "Location_id",
+                "",
+                False,
+                False,
+            ),
             ("bad", "products", "unreadable", None, None, None, None, False, False),
             *(
                 ("bad", entity, "missing", None, None, None, None, False, False)
@@ -84,13 +123,20 @@ def test_layout_findings(spark):
 def shop(name: str, **changes: str | None) -> dict[tuple, str]:
     """A sound set of snapshots, with some entities replaced or left out."""
     sound = {
-        "customers": f"customer_id,customer_key,email,created_at,is_active\n1,{name}-c,,{NOON},maybe\n",
+        "customers": (
+            f"customer_id,customer_key,email,created_at,is_active\n1,{name}-c,,{NOON},maybe\n"
+        ),
         "products": f"product_id,product_key,product_name,created_at\n1,{name}-p,Tin,{NOON}\n",
         "locations": f"location_id,city\n1,{name}-town\n",
-        "transactions": f"transaction_id,transaction_key,customer_id,location_id\n1,{name}-t,1,1\n1,{name}-t,9,9\n",
+        "transactions": (
+            "transaction_id,transaction_key,customer_id,location_id\n"
+            f"1,{name}-t,1,1\n1,{name}-t,9,9\n"
+        ),
         "transaction_items": "transaction_id,product_id,quantity\n1,1,2\n",
     }
-    return {(name, entity, 1): text for entity, text in (sound | changes).items() if text is not None}
+    return {
+        (name, entity, 1): text for entity, text in (sound | changes).items() if text is not None
+    }
 
 
 def test_each_target_loads_whole_or_not_at_all(spark, run):
@@ -123,6 +169,8 @@ def test_each_target_loads_whole_or_not_at_all(spark, run):
         assert rows_of(stored) == rows_of(inserted, "source_name", "inserted_records")
 
     lines = run.table(warehouse.STG_TRANSACTION_ITEM).read()
-    assert rows_of(lines, "transaction_key", "product_key") == [(f"{s}-t", f"{s}-p") for s in "abce"]
+    assert rows_of(lines, "transaction_key", "product_key") == [
+        (f"{s}-t", f"{s}-p") for s in "abce"
+    ]
     orders = run.table(warehouse.STG_TRANSACTION).read().where("source = 'a'")
     assert_rows(orders.select("customer_key", "city"), [("a-c", "a-town"), (None, None)])

@@ -42,7 +42,11 @@ def test_upserts_overlay_and_compact(spark, run, monkeypatch):
 
 @pytest.mark.parametrize("cut_at", ["_judged", "out/events/batch", "quarantine/events"])
 def test_routing_resumes_after_a_stop_at_each_step(spark, run, cut_at):
-    judged = frame(spark, f"{EVENTS.ddl}, reason string", [("a", 1, None), ("b", 2, "odd"), (None, 3, "keyless")])
+    judged = frame(
+        spark,
+        f"{EVENTS.ddl}, reason string",
+        [("a", 1, None), ("b", 2, "odd"), (None, 3, "keyless")],
+    )
     with stop_at_rename(cut_at):
         run.route(EVENTS, judged)
     assert rows_of(run.table(EVENTS).read()) in ([], [("a", 1)])

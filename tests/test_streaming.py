@@ -10,7 +10,15 @@ import pytest
 from pyarrow import parquet
 
 from tests.awkward import AwkwardTables
-from tests.support import arrow_table, assert_rows, duckdb_over, frame, rows_of, stop_at_rename, write_tables
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    duckdb_over,
+    frame,
+    rows_of,
+    stop_at_rename,
+    write_tables,
+)
 from tillhouse.plans import JOBS, equivalent_sql, streams
 from tillhouse.schemas.extracts import LANDED_FILES, TRANSACTIONS, VIEWS
 from tillhouse.settings import DEFAULTS
@@ -21,9 +29,24 @@ LATE = "(received_at BETWEEN {0} AND {0} + INTERVAL 24 HOURS) IS NOT TRUE"
 INCOMPLETE = "transaction_key IS NULL OR total_amount IS NULL OR created_at IS NULL"
 # For each job: the table at which it is stopped, and any side table with the rows it should get.
 STREAMS = {
-    "stream_load_transactions": ("quarantine/live_orders", orders.REJECTED_ORDERS, TRANSACTIONS, INCOMPLETE),
-    "stream_hourly_sales": ("hourly_sales", orders.LATE_ORDERS, TRANSACTIONS, LATE.format("created_at")),
-    "stream_browsing_sessions": ("open_session_views", sessions.LATE_VIEWS, VIEWS, LATE.format("viewed_at")),
+    "stream_load_transactions": (
+        "quarantine/live_orders",
+        orders.REJECTED_ORDERS,
+        TRANSACTIONS,
+        INCOMPLETE,
+    ),
+    "stream_hourly_sales": (
+        "hourly_sales",
+        orders.LATE_ORDERS,
+        TRANSACTIONS,
+        LATE.format("created_at"),
+    ),
+    "stream_browsing_sessions": (
+        "open_session_views",
+        sessions.LATE_VIEWS,
+        VIEWS,
+        LATE.format("viewed_at"),
+    ),
     "stream_customer_totals": ("customer_totals",),
     "stream_trending_products": ("trending_products",),
     "stream_view_to_purchase": ("recent_activity",),
@@ -46,13 +69,19 @@ def test_a_stream_resumes_after_a_stop_inside_a_batch(spark, awkward, settings,
     assert_rows(job(spark, awkward, settings), database.execute(equivalent_sql()[name]).fetchall())
     if side:
         table, source, condition = side
-        expected = database.execute(f"SELECT {source.id_column} FROM {source.name} WHERE {condition}")
+        expected = database.execute(
+            f"SELECT {source.id_column} FROM {source.name} WHERE {condition}"
+        )
         assert_rows(run.table(table).read().select(source.id_column), expected.fetchall())
 
 
 def play_in_order(run, layout, batches, start) -> list:
     """Stream the batches as they are given, with a restart before each, and return the queries."""
-    rows = [row | {"turn": datetime(2030, 1, turn)} for turn, batch in enumerate(batches, 1) for row in batch]
+    rows = [
+        row | {"turn": datetime(2030, 1, turn)}
+        for turn, batch in enumerate(batches, 1)
+        for row in batch
+    ]
     table = frame(run.spark, f"{layout.ddl}, turn timestamp_ntz", rows)
     replay = Replay(run, "test", {layout: table}, len(rows), arrival="turn")
     delivered = 0
@@ -78,7 +107,10 @@ def test_a_late_older_order_and_a_later_copy_count_once(run):
 
 def test_finished_hours_leave_the_state(run):
     january = [order(day, f"2025-01-{day:02}", f"2025-01-{day:02}") for day in range(1, 5)]
-    batches = [[*january, order(50, "2025-06-02", "2025-06-02")], [order(51, "2025-06-01", "2025-06-02")]]
+    batches = [
+        [*january, order(50, "2025-06-02", "2025-06-02")],
+        [order(51, "2025-06-01", "2025-06-02")],
+    ]
     hourly, _ = play_in_order(run, TRANSACTIONS, batches, orders.start_hourly_sales)
     assert run.table(orders.HOURLY_SALES).read().count() == 6
     [last_batch] = [progress for progress in hourly.recentProgress if progress.numInputRows]
@@ -91,9 +123,15 @@ def test_a_view_that_comes_out_of_order_joins_two_sessions(run):
     def view(number: int, minutes: int, delay_hours: int) -> dict:
         at = noon + timedelta(minutes=minutes)
         times = dict(viewed_at=at, received_at=at + timedelta(hours=delay_hours))
-        return dict(view_id=number, customer_key="c", product_key="p", time_spent_seconds=5, **times)
+        return dict(
+            view_id=number, customer_key="c", product_key="p", time_spent_seconds=5, **times
+        )
 
-    batches = [[view(1, 0, 0), view(2, 60, 0)], [view(3, 30, 24)], [view(3, 30, 24), view(4, 9000, 0)]]
+    batches = [
+        [view(1, 0, 0), view(2, 60, 0)],
+        [view(3, 30, 24)],
+        [view(3, 30, 24), view(4, 9000, 0)],
+    ]
     play_in_order(run, VIEWS, batches, sessions.start_sessions)
     closed = run.table(sessions.CLOSED_SESSIONS).read()
     assert rows_of(closed) == [("c", noon, noon + timedelta(hours=1), 3, 1, 15)]
@@ -120,7 +158,12 @@ def test_the_newest_price_list_wins_in_any_order(run, arrival):
     def start(run, stream):
         return prices.start_supplier_prices(run, stream, DEFAULTS.price_lists)
 
-    play_in_order(run, LANDED_FILES, [[files[name] for name in half] for half in (arrival[:2], arrival[2:])], start)
+    play_in_order(
+        run,
+        LANDED_FILES,
+        [[files[name] for name in half] for half in (arrival[:2], arrival[2:])],
+        start,
+    )
     assert rows_of(run.table(prices.SUPPLIER_PRICES).read().drop("modified_at")) == [
         ("P", Decimal("5.56"), "pricelists/b.csv", 4),
         ("Q", 7, "pricelists/a.csv", 2),
@@ -133,7 +176,9 @@ def test_the_newest_price_list_wins_in_any_order(run, arrival):
 
 
 def test_a_stream_far_ahead_keeps_its_rows_for_the_other(spark, tmp_path, settings):
-    folder = write_tables(tmp_path / "tables", raw_customers=[dict(customer_id=1, customer_key="c")])
+    folder = write_tables(
+        tmp_path / "tables", raw_customers=[dict(customer_id=1, customer_key="c")]
+    )
     live = tmp_path / "live"
     live.mkdir()
     shutil.copy(f"{folder}/raw_customers.parquet", live)
@@ -142,7 +187,9 @@ def test_a_stream_far_ahead_keeps_its_rows_for_the_other(spark, tmp_path, settin
         files = live / f"{layout.name}.parquet"
         files.mkdir(exist_ok=True)
         parquet.write_table(arrow_table(layout.ddl, rows), files / name)
-        matches = streams.stream_view_to_purchase(spark, str(live), replace(settings, replay_batches=0))
+        matches = streams.stream_view_to_purchase(
+            spark, str(live), replace(settings, replay_batches=0)
+        )
         return rows_of(matches, "transaction_id", "view_id", "seconds_before")
 
     def view(number: int, at: str) -> dict:
@@ -158,8 +205,13 @@ def test_a_landing_folder_is_picked_up_where_it_was_left(spark, tmp_path, settin
     lists = tmp_path / "landing" / "pricelists"
     lists.mkdir(parents=True)
     watching = replace(settings, landing_dir=str(lists.parent))
-    for name, price, modified in (("new.csv", 2, 1_700_000_000), ("copied late.csv", 1, 1_500_000_000)):
+    for name, price, modified in (
+        ("new.csv", 2, 1_700_000_000),
+        ("copied late.csv", 1, 1_500_000_000),
+    ):
         (lists / name).write_text(f"product_key;cost_price\nP;{price}\n")
         os.utime(lists / name, (modified, modified))
         current = streams.stream_supplier_prices(spark, "unused", watching)
-    assert rows_of(current) == [("P", 2, "pricelists/new.csv", datetime(2023, 11, 14, 22, 13, 20), 2)]
+    assert rows_of(current) == [
+        ("P", 2, "pricelists/new.csv", datetime(2023, 11, 14, 22, 13, 20), 2)
+    ]

@@ -46,14 +46,23 @@ def test_ids_are_unique_and_every_reference_has_its_parent(loaded):
 
 
 def test_every_line_is_loaded_or_quarantined(spark, loaded, dataset):
-    places = [f"quarantine/{name}_transaction_item" for name in ("stg", "fact")] + ["fact_transaction_item"]
-    parts = [set(rows_of(spark.read.parquet(loaded.batch_path(place)), "source_id")) for place in places]
+    places = [
+        f"quarantine/{name}_transaction_item" for name in ("stg", "fact")
+    ] + ["fact_transaction_item"]
+    parts = [
+        set(rows_of(spark.read.parquet(loaded.batch_path(place)), "source_id")) for place in places
+    ]
     offered = set(rows_of(dataset["transaction_items"], "transaction_item_id"))
     assert all(parts) and set.union(*parts) == offered and sum(map(len, parts)) == len(offered)
 
 
 def test_stops_and_later_runs_change_nothing(loaded, dataset, run, next_run):
-    for stage in ("stg_transaction", "dim_product", "fact_transaction", "quarantine/fact_transaction_item"):
+    for stage in (
+        "stg_transaction",
+        "dim_product",
+        "fact_transaction",
+        "quarantine/fact_transaction_item",
+    ):
         with stop_at_rename(f"out/{stage}/"):
             refresh(run, dataset, DEFAULTS.calendar, "test")
     for again in (run, next_run):
@@ -80,7 +89,13 @@ def test_declaring_again_loses_nothing(spark, loaded):
 def customers(spark, *versions: tuple):
     """An extract from (id, key, email, day of update)."""
     rows = [
-        dict(customer_id=n, customer_key=key, email=email, created_at="2024-01-01", updated_at=f"2024-01-{day:02}")
+        dict(
+            customer_id=n,
+            customer_key=key,
+            email=email,
+            created_at="2024-01-01",
+            updated_at=f"2024-01-{day:02}",
+        )
         for n, key, email, day in versions
     ]
     return frame(spark, extracts.CUSTOMERS, rows)
@@ -88,10 +103,18 @@ def customers(spark, *versions: tuple):
 
 def test_the_latest_version_wins_and_keeps_its_id(spark, run, next_run):
     def load(step, *versions):
-        return dimensions.load_customers(step, staging.staging_rows("customers", customers(spark, *versions)))
+        return dimensions.load_customers(
+            step, staging.staging_rows("customers", customers(spark, *versions))
+        )
 
     before = rows_of(load(run, (1, "m", "m1", 5), (2, "s", "s1", 5), (3, "t", "t1", 5)))
-    second = [(4, "a", "a1", 1), (5, "m", None, 6), (6, "s", "stale", 4), (7, "t", "tie", 5), (8, "m", "x" * 256, 9)]
+    second = [
+        (4, "a", "a1", 1),
+        (5, "m", None, 6),
+        (6, "s", "stale", 4),
+        (7, "t", "tie", 5),
+        (8, "m", "x" * 256, 9),
+    ]
     with stop_at_rename("out/dim_customer/"):
         load(next_run, *second)
     assert rows_of(run.table(warehouse.DIM_CUSTOMER).read()) == before
@@ -110,7 +133,9 @@ def test_the_latest_version_wins_and_keeps_its_id(spark, run, next_run):
 def test_stored_documents_keep_their_keys_and_emails(spark, run, next_run):
     first = customers(spark, (5, "a", "a@example.com", 1))
     for _ in range(2):
-        assert rows_of(insert_documents(run, "customers", first, "test"), "outcome") == [("inserted",)]
+        assert rows_of(
+            insert_documents(run, "customers", first, "test"), "outcome"
+        ) == [("inserted",)]
     second = first.union(customers(spark, (1, "b", "a@example.com", 1), (2, "c", None, 1)))
     outcomes = insert_documents(next_run, "customers", second, "test")
     assert dict(rows_of(outcomes, "natural_key", "outcome")) == {
@@ -119,12 +144,21 @@ def test_stored_documents_keep_their_keys_and_emails(spark, run, next_run):
         "c": "inserted",
     }
     stored = run.table(warehouse.DOC_CUSTOMERS).read()
-    assert rows_of(stored, "customer_key", "source", "imported_at") == [("a", "test", run.at), ("c", "test", next_run.at)]
+    assert rows_of(stored, "customer_key", "source", "imported_at") == [
+        ("a", "test", run.at),
+        ("c", "test", next_run.at),
+    ]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_a_correction_wins_in_either_order(spark, run, next_run, order):
-    count = dict(product_id=0, location_id=0, count_date="2025-06-01", created_at="2025-06-01", quantity_reserved=4)
+    count = dict(
+        product_id=0,
+        location_id=0,
+        count_date="2025-06-01",
+        created_at="2025-06-01",
+        quantity_reserved=4,
+    )
     batches = [
         [count | dict(inventory_id=2, quantity_on_hand=9, updated_at="2025-06-01")],
         [count | dict(inventory_id=1, quantity_on_hand=3, updated_at="2025-06-09")],
@@ -142,7 +176,11 @@ def test_the_calendar_extends_without_repeats(spark, run):
     extended = load_calendar(run, DateRange(date(2022, 12, 31), date(2023, 1, 2)))
     assert_rows(
         extended.select("date_id", "day_of_week", "week_of_year", "year", "is_weekend"),
-        [(20221231, 6, 52, 2022, True), (20230101, 0, 52, 2023, True), (20230102, 1, 1, 2023, False)],
+        [
+            (20221231, 6, 52, 2022, True),
+            (20230101, 0, 52, 2023, True),
+            (20230102, 1, 1, 2023, False),
+        ],
     )
 
 

@@ -25,7 +25,7 @@ def _baskets(items: DataFrame) -> tuple[DataFrame, int]:
 
 
 def basket_rules(items: DataFrame, min_baskets: int = 5, min_confidence: float = 0.1) -> DataFrame:
-    """Rules 'who buys the antecedent also buys the consequent', with support, confidence and lift."""
+    """Rules that one product's buyers also buy another, with support, confidence and lift."""
     members, basket_count = _baskets(items)
     rules = item_neighbours(members, _BASKET, min_baskets).selectExpr(
         "item AS antecedent_id",

@@ -63,7 +63,9 @@ def browsing_funnel(views: DataFrame) -> DataFrame:
 
 def _cart_value() -> Column:
     def add(total: Column, item: Column) -> Column:
-        worth = F.when(item["quantity"] > 0, item["quantity"] * item["price_at_add"].try_cast(TOTAL))
+        worth = F.when(
+            item["quantity"] > 0, item["quantity"] * item["price_at_add"].try_cast(TOTAL)
+        )
         return (total + or_zero(worth)).cast(TOTAL)
 
     return or_zero(F.aggregate("cart_items", F.lit(0).cast(TOTAL), add))

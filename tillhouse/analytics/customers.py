@@ -94,8 +94,10 @@ def cohort_retention(transactions: DataFrame, days: DateRange) -> DataFrame:
 
 
 def _with_scores(features: DataFrame) -> DataFrame:
-    """Score each buyer from 1 to 5 on each measure, by the share of buyers who do strictly worse."""
-    levels = {score: F.expr(f"IF(order_count > 0, {of}, NULL)") for score, of in SCORED_MEASURES.items()}
+    """Score each buyer from 1 to 5 on each measure, by the share who do strictly worse."""
+    levels = {
+        score: F.expr(f"IF(order_count > 0, {of}, NULL)") for score, of in SCORED_MEASURES.items()
+    }
     buyers = features.where("order_count > 0").withColumns(levels)
     buyer_count, worse = together(
         features.sparkSession,
@@ -103,10 +105,14 @@ def _with_scores(features: DataFrame) -> DataFrame:
         lambda: counts_below(buyers.unpivot([], list(levels), "score", "level"), "score", "level"),
     )
     grades = checkpoint(
-        worse.selectExpr("score", "level", f"int(1 + {SCORE_STEPS} * below DIV {buyer_count}) grade")
+        worse.selectExpr(
+            "score", "level", f"int(1 + {SCORE_STEPS} * below DIV {buyer_count}) grade"
+        )
     )
     for score, level in levels.items():
-        of_score = grades.where(F.col("score") == score).select("level", F.col("grade").alias(score))
+        of_score = grades.where(F.col("score") == score).select(
+            "level", F.col("grade").alias(score)
+        )
         features = lookup(features.withColumn("level", level), of_score, "level").drop("level")
     return features
 

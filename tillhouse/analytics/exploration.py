@@ -38,7 +38,9 @@ def _profiles(report: Report) -> None:
 
 def _customer_base(report: Report) -> None:
     people = report.data["customers"]
-    report.save("customer_activity", profiles.value_shares({"customers": people.select("is_active")}))
+    report.save(
+        "customer_activity", profiles.value_shares({"customers": people.select("is_active")})
+    )
     report.save("monthly_registrations", customers.monthly_registrations(people))
 
 
@@ -113,23 +115,34 @@ def key_findings(run: Run, dataset: Dataset) -> DataFrame:
     totals = [no_rows(run.spark, f"finding string, label string, amount {TOTAL}, row_count bigint")]
     if "transaction_items" in dataset:
         sold = products.product_sales(dataset["transaction_items"]).selectExpr(
-            "product_id", "product_id AS product", "total_revenue AS amount", "times_sold AS row_count"
+            "product_id",
+            "product_id AS product",
+            "total_revenue AS amount",
+            "times_sold AS row_count",
         )
         findings = ["product"]
         if "products" in dataset:
             findings += products.GROUPINGS
-            sold = lookup(sold, dataset["products"].select("product_id", *findings[1:]), "product_id")
+            sold = lookup(
+                sold, dataset["products"].select("product_id", *findings[1:]), "product_id"
+            )
         totals.append(_group_totals(sold, findings))
     if "transactions" in dataset:
         orders = dataset["transactions"].withColumns(time_fields("created_at"))
-        orders = orders.selectExpr("*", "customer_id customer", "total_amount amount", "1L row_count")
+        orders = orders.selectExpr(
+            "*", "customer_id customer", "total_amount amount", "1L row_count"
+        )
         findings = ["customer", "payment_method", "channel", "month", "weekday", "hour"]
         if "locations" in dataset:
             findings.append("country")
-            orders = lookup(orders, dataset["locations"].select("location_id", "country"), "location_id")
+            orders = lookup(
+                orders, dataset["locations"].select("location_id", "country"), "location_id"
+            )
         totals.append(_group_totals(orders, findings))
 
-    leader = F.min_by(F.struct("label", "amount", "row_count"), F.struct(F.negative("amount"), "label"))
+    leader = F.min_by(
+        F.struct("label", "amount", "row_count"), F.struct(F.negative("amount"), "label")
+    )
     return (
         union_batches(totals)
         .groupBy("finding")

@@ -86,10 +86,14 @@ def clean_transactions(transactions: DataFrame, items: DataFrame) -> DataFrame:
     """
     labels = ("payment_method", "channel")
     extras = ("discount_amount", "tax_amount", "shipping_amount")
-    orders = distinct_orders(transactions, *labels, "total_amount", *extras, "is_return", "created_at")
+    orders = distinct_orders(
+        transactions, *labels, "total_amount", *extras, "is_return", "created_at"
+    )
     without_total = distinct_orders(transactions.where("total_amount IS NULL"))
     line_sums = (
-        distinct_lines(matching(items, without_total, "transaction_id"), "transaction_id", "line_total")
+        distinct_lines(
+            matching(items, without_total, "transaction_id"), "transaction_id", "line_total"
+        )
         .groupBy("transaction_id")
         .agg(F.sum("line_total").alias("line_sum"))
     )

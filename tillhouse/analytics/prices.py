@@ -20,10 +20,14 @@ def price_periods(catalog: DataFrame) -> DataFrame:
     entries = F.transform(
         "price.history",
         lambda entry, index: F.struct(
-            entry["effective_date"].alias("since"), index.alias("index"), entry["price"].alias("price")
+            entry[
+                "effective_date"
+            ].alias("since"), index.alias("index"), entry["price"].alias("price")
         ),
     )
-    usable = F.filter(entries, lambda entry: F.isnotnull(entry["since"]) & is_finite(entry["price"]))
+    usable = F.filter(
+        entries, lambda entry: F.isnotnull(entry["since"]) & is_finite(entry["price"])
+    )
     return (
         catalog.select("product_key", F.sort_array(usable).alias("history"))
         .selectExpr("product_key", "history", "posexplode(history) AS (index, entry)")
@@ -72,7 +76,9 @@ def price_elasticity(items: DataFrame, products: DataFrame) -> DataFrame:
         F.log(ratio(paid, F.sum("quantity"))).alias("x"), F.log(F.sum("quantity")).alias("y")
     )
     per_product = observations.groupBy("product_id").agg(
-        F.count("*").alias("months"), F.regr_sxy("y", "x").alias("xy"), F.regr_sxx("y", "x").alias("xx")
+        F.count("*").alias("months"),
+        F.regr_sxy("y", "x").alias("xy"),
+        F.regr_sxx("y", "x").alias("xx"),
     )
     categories = products.select("product_id", "category").dropna()
     slope = F.when(F.sum("xx") >= LEAST_PRICE_VARIATION, F.try_divide(F.sum("xy"), F.sum("xx")))

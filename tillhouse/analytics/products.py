@@ -115,7 +115,7 @@ def _current(column: str) -> Column:
 def product_features(
     products: DataFrame, items: DataFrame, views: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """One row per product key with its sales under any of its ids, views, reviews and popularity."""
+    """Per product key: its sales under any of its ids, views, reviews and popularity."""
     keyed = products.dropna(subset="product_key")
     sales = product_sales(sold_lines(items, "line_total"))
     ratings = catalog.select("product_key", F.explode("reviews.rating").alias("rating"))

@@ -95,7 +95,9 @@ def approx_spend_segments(transactions: DataFrame) -> DataFrame:
     """
     buyers = checkpoint(purchase_totals(transactions).select("customer_id", "total_spend"))
     shares = [float(share) for share in SPEND_QUANTILES]
-    edges = buyers.agg(F.percentile_approx("total_spend", shares, QUANTILE_ACCURACY)).first()[0] or []
+    edges = buyers.agg(
+        F.percentile_approx("total_spend", shares, QUANTILE_ACCURACY)
+    ).first()[0] or []
     return buyers.withColumns(
         {
             "monetary_segment": cut("total_spend", edges, SEGMENTS["monetary"]),

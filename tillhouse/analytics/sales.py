@@ -22,7 +22,9 @@ def with_address(sales: DataFrame, locations: DataFrame) -> DataFrame:
     return splittable_join(sales, locations.select("location_id", *ADDRESS_COLUMNS), "location_id")
 
 
-def sales_by_place(transactions: DataFrame, locations: DataFrame, levels: Sequence[str]) -> DataFrame:
+def sales_by_place(
+    transactions: DataFrame, locations: DataFrame, levels: Sequence[str]
+) -> DataFrame:
     """Transactions and sales per combination of address ``levels``. Unknown places drop out.
 
     Transactions are reduced to one row per location before the join.
@@ -86,7 +88,13 @@ def sales_over_time(transactions: DataFrame) -> DataFrame:
 def sales_cube(transactions: DataFrame, locations: DataFrame) -> DataFrame:
     """Dashboard figures for every subset of month, country and channel. Subtotals read 'ALL'."""
     orders = distinct_orders(
-        transactions, "customer_id", "location_id", "channel", "total_amount", "is_return", "created_at"
+        transactions,
+        "customer_id",
+        "location_id",
+        "channel",
+        "total_amount",
+        "is_return",
+        "created_at",
     )
     orders = lookup(orders, locations.select("location_id", "country"), "location_id")
     orders = orders.withColumn("month", month_label("created_at"))

@@ -60,7 +60,9 @@ def box_series(dataset: Dataset) -> DataFrame:
         prices = in_largest_categories(dataset["products"]).selectExpr(
             "'price:' || category AS series", "unit_price AS value"
         )
-        series.append(prices.dropna().groupBy("series", "value").agg(F.count("*").alias("frequency")))
+        series.append(
+            prices.dropna().groupBy("series", "value").agg(F.count("*").alias("frequency"))
+        )
     return checkpoint(union_batches(series))
 
 

@@ -25,7 +25,9 @@ def rolling_buyers(
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
     )
-    contributions = daily.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age").selectExpr(
+    contributions = daily.selectExpr(
+        "*", f"explode(sequence(0, {max(spans) - 1})) AS age"
+    ).selectExpr(
         "date_add(day, age) AS sale_date", "age", "buyers"
     )
     every_day = transactions.sparkSession.range(1).select(F.explode(days.days()).alias("sale_date"))

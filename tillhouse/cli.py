@@ -66,9 +66,13 @@ def _sql(arguments: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--config", help="JSON file of settings")
-    common.add_argument("--out", help="output folder; without one, a job writes to a scratch folder")
     common.add_argument(
-        "--run-at", type=datetime.fromisoformat, help="UTC time that names the batch and dates reports"
+        "--out", help="output folder; without one, a job writes to a scratch folder"
+    )
+    common.add_argument(
+        "--run-at",
+        type=datetime.fromisoformat,
+        help="UTC time that names the batch and dates reports",
     )
     common.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
@@ -79,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of source tables")
-    run.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the saved result")
+    run.add_argument(
+        "--format", choices=FORMAT_OPTIONS, default="parquet", help="of the saved result"
+    )
     run.set_defaults(command=_run)
 
     init = commands.add_parser("init", parents=[common], help="create the warehouse's tables")

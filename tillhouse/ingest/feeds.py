@@ -18,7 +18,7 @@ from tillhouse.sources.feeds import COUNTED_FEED, completed_records, counted_fee
 
 
 def extract_counted_feeds(run: Run, responses: DataFrame, envelope: Envelope) -> DataFrame:
-    """Save each completed offset- or page-numbered feed as CSV, and return every feed's metadata."""
+    """Save each completed offset or page feed as CSV, and return all feeds' metadata."""
     outcomes, pages = counted_feeds(responses, envelope)
     records = checkpoint(completed_records(responses, pages, envelope))
     layouts = write_csv_per_group(records, COUNTED_FEED, run.batch_path("feeds/counted/records"))
@@ -28,7 +28,7 @@ def extract_counted_feeds(run: Run, responses: DataFrame, envelope: Envelope) ->
 
 
 def extract_cursor_feeds(run: Run, responses: DataFrame, envelope: Envelope) -> DataFrame:
-    """Save the records of each completed cursor feed, and return the pages of all feeds in order."""
+    """Save each completed cursor feed's records, and return all feeds' numbered pages."""
     pages = cursor_feeds(responses, envelope).pages
     run.save("feeds/cursor/records", completed_records(responses, pages, envelope))
     return pages
@@ -73,7 +73,9 @@ def flatten_records(run: Run, responses: DataFrame, envelope: Envelope) -> DataF
     """Save one wide table per endpoint with a column per dotted field, and return the leaves."""
     bodies = successful(responses).select("endpoint", "response_id", "body")
     records = checkpoint(json_leaves(bodies, "body", envelope.records_path))
-    wide = records.selectExpr("* EXCEPT (leaves)", "map_from_arrays(leaves.field, leaves.text) fields")
+    wide = records.selectExpr(
+        "* EXCEPT (leaves)", "map_from_arrays(leaves.field, leaves.text) fields"
+    )
     write_csv_per_group(wide, ["endpoint"], run.batch_path("feeds/flattened"))
     return records.select("response_id", "position", F.inline("leaves")).selectExpr(
         "* EXCEPT (text)",

@@ -16,8 +16,10 @@ from tillhouse.session import checkpoint
 
 
 def fit_churn(orders: DataFrame, cutoff: date) -> PipelineModel:
-    """A logistic regression that has learnt who stayed away in the last quarter before ``cutoff``."""
-    history = training_history(orders, cutoff).withColumn("label", F.expr("double(later_orders = 0)"))
+    """A logistic regression that has learnt who stayed away in the quarter before ``cutoff``."""
+    history = training_history(orders, cutoff).withColumn(
+        "label", F.expr("double(later_orders = 0)")
+    )
     regression = LogisticRegression(regParam=0.01, maxIter=50)
     return Pipeline(stages=[*feature_stages(), regression]).fit(history)
 
@@ -25,7 +27,9 @@ def fit_churn(orders: DataFrame, cutoff: date) -> PipelineModel:
 def _quality(scored: DataFrame) -> dict[str, tuple]:
     """The baseline gives everyone the true churn rate."""
     outcomes = scored.selectExpr("churn_probability AS risk", "double(churned) AS label")
-    error, baseline_error = outcomes.selectExpr("avg(pow(risk - label, 2))", "var_pop(label)").first()
+    error, baseline_error = outcomes.selectExpr(
+        "avg(pow(risk - label, 2))", "var_pop(label)"
+    ).first()
     roc = BinaryClassificationEvaluator(rawPredictionCol="risk")
     return {
         "area_under_roc": (roc.evaluate(outcomes) if baseline_error else None, 0.5),

@@ -41,11 +41,15 @@ def fit_clusters(buyers: DataFrame, clusters: int) -> PipelineModel:
     scaling = _scaling(buyers)
     axes = [f"scaled_{name}" for name in MEASURES]
     assembler = VectorAssembler(inputCols=axes, outputCol="features")
-    on_grid = {axis: F.round(F.col(axis) * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for axis in axes}
+    on_grid = {
+        axis: F.round(F.col(axis) * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for axis in axes
+    }
     cells = scaling.transform(buyers).withColumns(on_grid).groupBy(*axes).count()
     cells = checkpoint(cells.repartition(TRAINING_PARTITIONS, *axes).sortWithinPartitions(*axes))
     if cells.count() == 1:
-        return PipelineModel([scaling, SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")])
+        return PipelineModel(
+            [scaling, SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")]
+        )
     kmeans = KMeans(
         k=clusters, seed=SEED, maxIter=50, tol=0.01, weightCol="count", predictionCol="cluster"
     )

@@ -31,7 +31,7 @@ def buyer_history(orders: DataFrame, cutoff: date, end: date) -> DataFrame:
     """One row per customer with an order before ``cutoff``.
 
     ``momentum`` counts orders with a weight that halves as they age. ``later_orders`` and
-    ``later_spend`` cover the time from the cutoff until ``end``; nothing else looks past the cutoff.
+    ``later_spend`` run from the cutoff until ``end``; nothing else looks past the cutoff.
     """
     age, amount = days_before("created_at", cutoff), F.col("total_amount")
     is_past = age > 0

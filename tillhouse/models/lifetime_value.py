@@ -46,7 +46,9 @@ def fit_lifetime_value(orders: DataFrame, cutoff: date) -> PipelineModel:
 
     Very busy accounts are weighted down, so that a shared guest account does not set the curve.
     """
-    history = training_history(orders, cutoff).withColumn("weight", F.expr("1 / (1 + momentum / 20)"))
+    history = training_history(orders, cutoff).withColumn(
+        "weight", F.expr("1 / (1 + momentum / 20)")
+    )
     regression = GeneralizedLinearRegression(
         family="poisson",
         regParam=0.001,

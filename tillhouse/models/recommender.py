@@ -98,14 +98,18 @@ def recommend_best_sellers(model: Recommender, owned: DataFrame, limit: int) ->
 
 def _hit_rates(lists: dict[str, DataFrame], later: DataFrame) -> tuple:
     """For each list, the share of customers in ``later`` who bought a product that it proposed."""
-    proposed = union_batches(labelled(rows.select(*_PAIR), list=name) for name, rows in lists.items())
+    proposed = union_batches(
+        labelled(rows.select(*_PAIR), list=name) for name, rows in lists.items()
+    )
     outcomes = splittable_join(later, proposed, _PAIR, "left").groupBy("customer_id")
     hits = outcomes.agg(*(F.expr(f"int(bool_or(list <=> '{name}')) AS {name}") for name in lists))
     return tuple(hits.agg(*map(F.avg, lists)).first())
 
 
-def product_recommendations(run: Run, purchases: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
-    """Learn from the ``first_purchases`` before ``cutoff``, recommend, and test on the later ones."""
+def product_recommendations(
+    run: Run, purchases: DataFrame, cutoff: date, limit: int = 10
+) -> DataFrame:
+    """Learn from the ``first_purchases`` before ``cutoff``, recommend, and test on the rest."""
     purchases = checkpoint(purchases)
     is_known = F.col("first_bought") < moment(cutoff)
     training = purchases.where(is_known)

@@ -77,7 +77,9 @@ def summarise(counts: DataFrame, quantiles: Mapping[str, Decimal] | None = None)
 
 def describe(counts: DataFrame, series: Iterable[str]) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles, with a row even for an empty series."""
-    names = literal_rows(counts.sparkSession, [{"series": name} for name in series], "series string")
+    names = literal_rows(
+        counts.sparkSession, [{"series": name} for name in series], "series string"
+    )
     figures = ("mean", "stddev", "minimum", *QUARTILES, "maximum")
     return names.join(summarise(counts, QUARTILES), "series", "left").select(
         "series",

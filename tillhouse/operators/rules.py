@@ -1,4 +1,4 @@
-"""Row-level rules: each names a reason for rejecting a row and the condition under which it holds."""
+"""Row-level rules: each names a reason for rejecting a row and says when it applies."""
 
 from collections.abc import Iterable, Mapping
 

@@ -23,7 +23,9 @@ def monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def customer_purchase_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_purchase_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Summarise each buyer's orders, spend, recency and purchase frequency."""
     return customers.purchase_metrics(SourceTables(spark, data_dir).transactions(), settings.as_of)
 
@@ -35,26 +37,32 @@ def rfm_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 @job
-def rfm_distribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rfm_distribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the buyers in each recency, frequency and monetary segment."""
     return rfm.rfm_distribution(rfm_segments(spark, data_dir, settings))
 
 
 @job
 def approx_spend_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign monetary segments from estimated quintiles, which is cheaper than sorting the buyers."""
+    """Assign monetary segments from estimated quintiles, without sorting the buyers."""
     return rfm.approx_spend_segments(SourceTables(spark, data_dir).transactions())
 
 
 @job
-def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Follow each month's first-time buyers through the months after."""
     transactions = SourceTables(spark, data_dir).transactions()
     return customers.cohort_retention(transactions, settings.trading_days)
 
 
 @job
-def customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save one row of features per customer from orders, browsing and carts, with RFM scores."""
     tables = SourceTables(spark, data_dir)
     sources = tables.customers(), tables.transactions(), tables.views(), tables.carts()

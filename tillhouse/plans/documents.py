@@ -20,27 +20,35 @@ def _admit(spark: SparkSession, data_dir: str, settings: Settings, *collections:
 
 
 @job
-def validate_product_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_product_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validate the raw product documents, store the valid ones, and name every offending field."""
     return _admit(spark, data_dir, settings, "products").drop("collection_name")
 
 
 @job
-def validate_customer_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_customer_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validate the raw customer documents, store the valid ones, and name every offending field."""
     return _admit(spark, data_dir, settings, "customers").drop("collection_name")
 
 
 @job
-def validate_activity_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Validate the raw page views and carts, store the valid ones, and name every offending field."""
+def validate_activity_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Validate raw page views and carts, store the valid ones, and name every offending field."""
     return _admit(spark, data_dir, settings, "browsing_history", "carts")
 
 
 @job
 def load_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Insert the customer and product extracts into collections with unique keys and emails."""
-    run, extracts = settings.start_run(spark), SourceTables(spark, data_dir).entities(*DOCUMENT_TABLES)
+    run, extracts = settings.start_run(spark), SourceTables(spark, data_dir).entities(
+        *DOCUMENT_TABLES
+    )
 
     def insert(collection: str) -> DataFrame:
         return insert_documents(run, collection, extracts[collection], settings.source)
@@ -73,6 +81,8 @@ def product_review_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def product_text_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_text_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank the catalogue's products by how well they match the configured search words."""
     return documents.search_products(SourceTables(spark, data_dir).catalog(), settings.search_words)

@@ -20,7 +20,9 @@ def _orders(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
 
 
 @job
-def customer_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Learn five customer segments from recency, frequency and spend."""
     orders = _orders(spark, data_dir, settings)
     return clusters.cluster_customers(settings.start_run(spark), orders, settings.as_of)
@@ -34,14 +36,20 @@ def churn_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 @job
-def customer_lifetime_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict, as of a quarter ago, each buyer's spend over the next quarter and year."""
     run, orders = settings.start_run(spark), _orders(spark, data_dir, settings)
-    return lifetime_value.lifetime_value(run, orders, quarter_before(settings.as_of), settings.as_of)
+    return lifetime_value.lifetime_value(
+        run, orders, quarter_before(settings.as_of), settings.as_of
+    )
 
 
 @job
-def product_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Recommend, as of a quarter ago, ten products that are new to each customer."""
     tables = SourceTables(spark, data_dir)
     purchases = recommender.first_purchases(

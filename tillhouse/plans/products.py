@@ -41,7 +41,9 @@ def top_category_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def product_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save one row of features per product from its sales, page views and reviews."""
     tables = SourceTables(spark, data_dir)
     sources = tables.products(), tables.items(), tables.views(), tables.catalog()
@@ -64,14 +66,16 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def reorder_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the products and places whose stock has fallen to the reorder point, with recent demand."""
+    """List the stock that has fallen to its reorder point, with recent demand."""
     tables = SourceTables(spark, data_dir)
     return demand.reorder_report(tables.inventory(), tables.items(), settings.as_of)
 
 
 @job
-def seasonal_demand_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Save each category's gap-free daily demand with lags, a trailing mean and calendar indicators."""
+def seasonal_demand_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save each category's gap-free daily demand with lags, a trailing mean and the season."""
     tables = SourceTables(spark, data_dir)
     daily = demand.daily_demand(tables.items(), tables.products(), settings.trading_days)
     return settings.start_run(spark).save("features/demand", demand.seasonal_features(daily))

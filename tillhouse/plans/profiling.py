@@ -42,10 +42,12 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the two largest tables in one pass each, with estimated distinct counts and quartiles."""
+    """Profile the two largest tables cheaply, with estimated distinct counts and quartiles."""
     tables = SourceTables(spark, data_dir)
     return union_batches(
-        labelled(profiles.approx_profile(tables.read(one), series.measures(one)), table_name=one.name)
+        labelled(
+            profiles.approx_profile(tables.read(one), series.measures(one)), table_name=one.name
+        )
         for one in (extracts.TRANSACTIONS, extracts.TRANSACTION_ITEMS)
     )
 
@@ -115,7 +117,9 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def exploration_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save all tables of the exploratory analysis, and return its key findings."""
     dataset = SourceTables(spark, data_dir).present_entities()
     return exploration.explore(settings.start_run(spark), dataset, settings.as_of)

@@ -21,7 +21,9 @@ def verify_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 @gate("all_passed")
-def verify_expectations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def verify_expectations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare the extract's row counts, prices and dates with the configured expectations."""
     entities = SourceTables(spark, data_dir).entities()
     report = expectations.verify_expectations(entities, settings.expectations)
@@ -29,7 +31,9 @@ def verify_expectations(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 @gate("source_passed")
-def verify_snapshot_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def verify_snapshot_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check each shop's newest snapshot files for missing entities, columns and wrong types."""
     report = snapshots.verify_snapshot_files(inputs.landing(spark, data_dir, settings))
     return settings.start_run(spark).save("reports/snapshot_files", report, "json")

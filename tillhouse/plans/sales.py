@@ -38,7 +38,9 @@ def sales_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def dashboard_sales_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dashboard_sales_cube(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save the dashboard's figures by month, country and channel, with all subtotals."""
     tables = SourceTables(spark, data_dir)
     cube = sales.sales_cube(tables.transactions(), tables.locations())
@@ -46,7 +48,9 @@ def dashboard_sales_cube(spark: SparkSession, data_dir: str, settings: Settings
 
 
 @job
-def approx_rolling_buyers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_rolling_buyers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate the distinct buyers of each day, and of the 7 and 30 days that end with it."""
     transactions = SourceTables(spark, data_dir).transactions()
     return sketches.rolling_buyers(transactions, settings.trading_days)
@@ -75,7 +79,9 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def clean_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save the orders without redeliveries, with gaps filled, standard labels and time fields."""
     tables = SourceTables(spark, data_dir)
     cleaned = orders.clean_transactions(tables.transactions(), tables.items())

@@ -42,7 +42,9 @@ def _feed(
 
 
 @job
-def stream_load_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_load_transactions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the order headers as they arrive, each order exactly once."""
     tables = SourceTables(spark, data_dir)
     run = _feed(tables, settings, orders.start_order_load, [TRANSACTIONS], [CUSTOMERS])
@@ -50,14 +52,18 @@ def stream_load_transactions(spark: SparkSession, data_dir: str, settings: Setti
 
 
 @job
-def stream_hourly_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_hourly_sales(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep sales per hour and channel, setting aside the orders that come over a day late."""
     run = _feed(SourceTables(spark, data_dir), settings, orders.start_hourly_sales, [TRANSACTIONS])
     return run.table(orders.HOURLY_SALES).read()
 
 
 @job
-def stream_customer_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_customer_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep each customer's orders, spend and latest purchase current."""
     tables = SourceTables(spark, data_dir)
     run = _feed(tables, settings, orders.start_customer_totals, [TRANSACTIONS])
@@ -65,21 +71,27 @@ def stream_customer_totals(spark: SparkSession, data_dir: str, settings: Setting
 
 
 @job
-def stream_browsing_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_browsing_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cut each customer's page views into sessions at pauses of over thirty minutes."""
     run = _feed(SourceTables(spark, data_dir), settings, sessions.start_sessions, [VIEWS])
     return sessions.all_sessions(run)
 
 
 @job
-def stream_trending_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_trending_products(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep the five most viewed products of a seven-day window that moves daily."""
     run = _feed(SourceTables(spark, data_dir), settings, trending.start_trending, [VIEWS])
     return run.table(trending.TRENDING_PRODUCTS).read()
 
 
 @job
-def stream_view_to_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_view_to_purchase(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Match each order with its customer's views of the hour before, whichever arrives first."""
     tables, start = SourceTables(spark, data_dir), attribution.start_attribution
     run = _feed(tables, settings, start, [VIEWS, TRANSACTIONS], [CUSTOMERS])
@@ -87,7 +99,9 @@ def stream_view_to_purchase(spark: SparkSession, data_dir: str, settings: Settin
 
 
 @job
-def stream_supplier_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_supplier_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep each product's latest cost price as the suppliers' lists land.
 
     A configured landing folder is watched. Without one, the recorded lists are replayed.
@@ -97,7 +111,9 @@ def stream_supplier_prices(spark: SparkSession, data_dir: str, settings: Setting
         landing = watch_landing_folder(spark, settings.landing_dir)
         catch_up(prices.start_supplier_prices(run, inputs.price_lists(landing, settings), specs))
     else:
-        history = {LANDED_FILES: inputs.price_lists(inputs.landing(spark, data_dir, settings), settings)}
+        history = {
+            LANDED_FILES: inputs.price_lists(inputs.landing(spark, data_dir, settings), settings)
+        }
         replay = Replay(run, "price_lists", history, settings.replay_batches or 1, "modified_at")
         replay.play(prices.start_supplier_prices(run, replay.stream(LANDED_FILES), specs))
     return run.table(prices.SUPPLIER_PRICES).read()

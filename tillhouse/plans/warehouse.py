@@ -55,25 +55,33 @@ def stage_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Stage the whole extract under natural keys as one batch, and return its order headers."""
     dataset = SourceTables(spark, data_dir).entities()
     staged = staging.stage_dataset(settings.start_run(spark), dataset, settings.source)
-    return staged["transactions"].drop("received_at", "source_id", "source_customer_id", "source_location_id")
+    return staged["transactions"].drop(
+        "received_at", "source_id", "source_customer_id", "source_location_id"
+    )
 
 
 @job
-def stage_transaction_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stage_transaction_items(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stage the order lines under their order's and product's keys, and return the batch."""
-    dataset = SourceTables(spark, data_dir).entities("transaction_items", "transactions", "products")
+    dataset = SourceTables(spark, data_dir).entities(
+        "transaction_items", "transactions", "products"
+    )
     staged = staging.stage(settings.start_run(spark), "transaction_items", dataset, settings.source)
     return staged.drop("created_at", "source_id", "source_transaction_id")
 
 
 @gate("all_success")
 def load_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load each shop's newest snapshots into staging and the collections, with a status per target."""
+    """Load each shop's newest snapshots into staging and the collections, target by target."""
     return load_snapshots(settings.start_run(spark), inputs.landing(spark, data_dir, settings))
 
 
 @job
-def refresh_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stage, validate and load dimensions and facts, and return each table's control totals."""
     run, dataset = settings.start_run(spark), SourceTables(spark, data_dir).entities()
     refresh.refresh(run, dataset, settings.calendar, settings.source)
@@ -90,8 +98,10 @@ def build_dim_date(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 @job
-def load_dim_customer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Upsert the customer extracts, and show what the last run changed and which emails are shared."""
+def load_dim_customer(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Upsert the customer extracts, and show the last run's changes and any shared emails."""
 
     def load(step: Run, rows: DataFrame) -> DataFrame:
         return dimensions.load_customers(step, staging.staging_rows("customers", rows))
@@ -100,11 +110,15 @@ def load_dim_customer(spark: SparkSession, data_dir: str, settings: Settings = D
     dimension = _backfill(run, settings, SourceTables(spark, data_dir).customers(), load)
     shared = dimension.groupBy("email").count().where("count > 1")
     listing = dimensions.with_last_change(dimension, run)
-    return mark_known(listing, shared, "email", "email_shared").select(*listing.columns, "email_shared")
+    return mark_known(listing, shared, "email", "email_shared").select(
+        *listing.columns, "email_shared"
+    )
 
 
 @job
-def load_dim_product(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_dim_product(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert the product extracts, and show what the last run changed."""
 
     def load(step: Run, rows: DataFrame) -> DataFrame:
@@ -116,7 +130,9 @@ def load_dim_product(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 @job
-def load_dim_location(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_dim_location(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the location extracts into one row per address, and show which run inserted each."""
     run, extract = settings.start_run(spark), SourceTables(spark, data_dir).locations()
     dimension = _backfill(run, settings, extract, dimensions.load_locations)
@@ -131,7 +147,9 @@ def load_dim_location(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 @job
-def load_fact_transaction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_fact_transaction(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the order headers in increments, and return them with their dimensions resolved."""
     run = settings.start_run(spark)
     dataset = SourceTables(spark, data_dir).entities("transactions", "customers", "locations")
@@ -142,10 +160,14 @@ def load_fact_transaction(spark: SparkSession, data_dir: str, settings: Settings
         lambda: dimensions.load_locations(run, dataset["locations"], checks={}),
         lambda: load_calendar(run, settings.calendar),
     )
-    parents, location_ids = staging.key_maps(dataset), dimensions.location_ids(run, dataset["locations"])
+    parents, location_ids = staging.key_maps(dataset), dimensions.location_ids(
+        run, dataset["locations"]
+    )
 
     def load(step: Run, rows: DataFrame) -> DataFrame:
-        return facts.load_orders(step, staging.staging_rows("transactions", rows, parents), location_ids)
+        return facts.load_orders(
+            step, staging.staging_rows("transactions", rows, parents), location_ids
+        )
 
     orders = _backfill(run, settings, dataset["transactions"], load)
     orders = lookup(orders, customers.select("customer_id", "customer_key"), "customer_id")
@@ -170,16 +192,22 @@ def load_fact_transaction(spark: SparkSession, data_dir: str, settings: Settings
 
 
 @job
-def load_fact_transaction_item(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_fact_transaction_item(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the order lines, and account for every one as loaded or as rejected for a reason."""
     run = settings.start_run(spark)
-    dataset = SourceTables(spark, data_dir).entities("transaction_items", "transactions", "products")
+    dataset = SourceTables(spark, data_dir).entities(
+        "transaction_items", "transactions", "products"
+    )
     parents = staging.key_maps(dataset)
     staged = {name: staging.staging_rows(name, rows, parents) for name, rows in dataset.items()}
     products, orders = together(
         spark,
         lambda: dimensions.load_products(run, staged["products"], rules.missing(["product_key"])),
-        lambda: facts.load_orders(run, staged["transactions"], checks=rules.missing(["transaction_key"])),
+        lambda: facts.load_orders(
+            run, staged["transactions"], checks=rules.missing(["transaction_key"])
+        ),
     )
     lines, set_aside = facts.load_lines(run, staged["transaction_items"], only_loaded_headers=False)
     lines = lookup(lines, orders.select("transaction_id", "transaction_key"), "transaction_id")
@@ -196,7 +224,9 @@ def load_fact_transaction_item(spark: SparkSession, data_dir: str, settings: Set
 
 
 @job
-def load_fact_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_fact_inventory(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the stock counts in batches, with corrections winning, and derive available stock."""
     run, tables = settings.start_run(spark), SourceTables(spark, data_dir)
     products, locations = tables.products(), tables.locations()

@@ -90,11 +90,16 @@ def _surplus_values(rows: DataFrame, table: Table) -> Iterator[DataFrame]:
     if keys:
         counts = frequencies({table.name: rows.select(*keys)})
         yield counts.where("value IS NOT NULL AND frequency > 1").selectExpr(
-            "table_name AS entity", "'unique' AS check_name", "column_name", "frequency - 1 offending"
+            "table_name AS entity",
+            "'unique' AS check_name",
+            "column_name",
+            "frequency - 1 offending",
         )
 
 
-def _orphans(rows: DataFrame, table: Table, dataset: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+def _orphans(
+    rows: DataFrame, table: Table, dataset: Mapping[str, DataFrame]
+) -> Iterator[DataFrame]:
     """Children are counted per id before the join. Without a parent table all are orphans."""
     for field in filter(_needs_parent, table.fields):
         counts = rows.groupBy(F.col(field.name).try_cast(field.type).alias("id")).count()

@@ -61,7 +61,9 @@ def _violations(value: Column, shape: Shape, path: str) -> Column:
         )
     elif shape.element:
         elements = json_values.as_array(value)
-        below = F.concat_ws(",", F.transform(elements, lambda e: _violations(e, shape.element, path)))
+        below = F.concat_ws(
+            ",", F.transform(elements, lambda e: _violations(e, shape.element, path))
+        )
     verdict = F.when(_fits(value, shape), below)
     here = path or WHOLE_DOCUMENT
     return verdict.otherwise(here) if shape.required else verdict.when(F.isnotnull(value), here)
@@ -76,11 +78,13 @@ def validate(documents: DataFrame, shape: Shape) -> DataFrame:
     parsed = json_values.with_json(documents.withColumn("text", F.col("body")), "text", "document")
     paths = F.split(_violations(F.col("document"), required(shape), ""), ",")
     violations = F.array_join(F.sort_array(F.array_except(paths, F.lit([""]))), ",")
-    return parsed.withColumn("violations", violations).withColumn("valid", F.expr("violations = ''"))
+    return parsed.withColumn("violations", violations).withColumn(
+        "valid", F.expr("violations = ''")
+    )
 
 
 def admit_documents(run: Run, documents: DataFrame, collection: str) -> DataFrame:
-    """Save a collection's valid documents as typed rows, quarantine the rest, return all verdicts."""
+    """Save a collection's valid documents as typed rows, quarantine the rest, give verdicts."""
     shape = COLLECTIONS[collection]
     offered = documents.where(F.col("collection_name") == collection)
     judged = checkpoint(validate(spread(offered.select("doc_id", "body")), shape))
@@ -91,4 +95,6 @@ def admit_documents(run: Run, documents: DataFrame, collection: str) -> DataFram
         lambda: run.save(f"collections/{collection}", typed.select("doc_id", "document.*")),
         lambda: run.quarantine(f"collections/{collection}", invalid),
     )
-    return judged.select("doc_id", F.lit(collection).alias("collection_name"), "valid", "violations")
+    return judged.select(
+        "doc_id", F.lit(collection).alias("collection_name"), "valid", "violations"
+    )

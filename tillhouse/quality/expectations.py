@@ -1,4 +1,4 @@
-"""Comparing an extract with what it was expected to hold, to catch partial or foreign deliveries."""
+"""Comparing an extract with what it was expected to hold, to catch a wrong delivery."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field

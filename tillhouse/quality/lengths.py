@@ -16,7 +16,7 @@ _STAGING_LIMITS = {
 
 
 def overlong_values(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per id and column that exceeds its length, and whether staging would still take it."""
+    """One row per id and column that exceeds its length, and whether staging would take it."""
 
     def measure(field: Field) -> str:
         length, staged = f"length({field.name})", _STAGING_LIMITS.get(field.name, field.max_length)
@@ -32,7 +32,7 @@ def overlong_values(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def split_by_fit(run: Run, rows: DataFrame, table: Table) -> None:
-    """Write the rows unchanged, in one pass, under ``outcome=accepted`` and ``outcome=rejected``."""
+    """Write the rows unchanged under ``outcome=accepted`` and ``outcome=rejected``."""
     outcome = F.when(first_reason(length_rules(table)).isNull(), "accepted").otherwise("rejected")
     path = run.batch_path(f"value_fit/{table.name}")
     write_once(rows.withColumn("outcome", outcome), path, partition_by=["outcome"])

@@ -58,7 +58,7 @@ class Settings:
     discount_rate: Decimal = Decimal("0.10")
     tax_rate: Decimal = Decimal("0.08")
 
-    # Streams replay the stored tables in this many batches. With 0 they watch the tables' folders.
+    # Streams replay the stored tables in this many batches. With 0 they watch their folders.
     replay_batches: int = 3
 
     @property

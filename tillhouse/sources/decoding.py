@@ -115,7 +115,9 @@ def read_blocks(data: bytes, file_format: str, options_json: str) -> Iterator[di
         yield {"error": encodable(f"{type(problem).__name__}: {problem}"), "first_record": 0}
         return
     # A repeated column name gets its position as a suffix, so the first keeps the plain name.
-    columns = [name if header.index(name) == at else f"{name}#{at}" for at, name in enumerate(header)]
+    columns = [
+        name if header.index(name) == at else f"{name}#{at}" for at, name in enumerate(header)
+    ]
     summary = {"columns": columns, "record_count": count}
     yield {**summary, "first_record": 0, "records": head}
     if count > len(head):

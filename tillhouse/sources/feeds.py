@@ -129,7 +129,7 @@ def cursor_feeds(responses: DataFrame, envelope: Envelope) -> Feeds:
 
 
 def completed_records(responses: DataFrame, pages: DataFrame, envelope: Envelope) -> DataFrame:
-    """The records of the completed feeds: the feed, ``page_number``, ``position`` and ``fields``."""
+    """The completed feeds' records: the feed, ``page_number``, ``position`` and ``fields``."""
     wanted = pages.where("status = 'completed'").drop("status", "record_count")
     bodies = splittable_join(responses.select("response_id", "body"), wanted, "response_id")
     return unwrap_as_text(bodies.drop("response_id"), envelope)

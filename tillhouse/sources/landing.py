@@ -93,7 +93,9 @@ def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files that appear under a real folder, as a stream. Copied files may be of any age."""
     layout = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(layout)
-    return _landing_columns(reader.load(folder, recursiveFileLookup=True, maxFileAge="36500d"), folder)
+    return _landing_columns(
+        reader.load(folder, recursiveFileLookup=True, maxFileAge="36500d"), folder
+    )
 
 
 def with_format(files: DataFrame, file_format: str, **options: str) -> DataFrame:
@@ -158,13 +160,17 @@ def with_typed_fields(records: DataFrame, declared: Iterable[Field]) -> DataFram
 def conversion_rules(declared: Iterable[Field]) -> dict[str, Column]:
     """Rules that find the values which ``with_typed_fields`` could not convert."""
     return {
-        f"unconvertible_{one.name}": F.expr(f"fields['{one.name}'] IS NOT NULL") & F.isnull(one.name)
+        f"unconvertible_{one.name}": F.expr(
+            f"fields['{one.name}'] IS NOT NULL"
+        ) & F.isnull(one.name)
         for one in declared
         if one.family != "text"
     }
 
 
-def scan_files(landing: DataFrame, specs: Sequence[FileSpec], declared: Sequence[Field]) -> DataFrame:
+def scan_files(
+    landing: DataFrame, specs: Sequence[FileSpec], declared: Sequence[Field]
+) -> DataFrame:
     """The records of all sound files that match, typed by name under a declared schema."""
     records = file_records(decode(select_files(landing, specs)))
     return with_typed_fields(records, declared)

@@ -140,7 +140,9 @@ class _Connection:
             status, body = self.transport(url, self.service.request_headers())
             now = datetime.now(UTC).replace(tzinfo=None)
             attempts.append(
-                dict(page_token=token, attempt=attempt, http_status=status, body=body, fetched_at=now)
+                dict(
+                    page_token=token, attempt=attempt, http_status=status, body=body, fetched_at=now
+                )
             )
             if status not in RETRY_STATUSES:
                 break
@@ -233,6 +235,8 @@ def fetch_responses(
         if not wanted:
             return log
         fetched = _fetch(run, by_name, wanted, envelope, transport)
-        identified = fetched.withColumn("response_id", F.monotonically_increasing_id() + (number << 52))
+        identified = fetched.withColumn(
+            "response_id", F.monotonically_increasing_id() + (number << 52)
+        )
         log = log.union(run.save(f"responses/pass{number}", conform(identified, API_RESPONSES)))
         wanted = _pages_still_wanted(log, wanted, envelope)

@@ -67,7 +67,9 @@ def start_order_load(run: Run, orders: DataFrame, customers: DataFrame) -> list[
 
     def load(judged: DataFrame, batch_id: str) -> None:
         firsts = first_per_key(rules.accepted(judged), key, ["received_at", "transaction_id"])
-        new_orders = lookup(not_yet_stored(firsts, target.read(), key), customer_keys, "customer_id")
+        new_orders = lookup(
+            not_yet_stored(firsts, target.read(), key), customer_keys, "customer_id"
+        )
         together(
             run.spark,
             lambda: target.append(new_orders, batch_id),
@@ -95,7 +97,10 @@ def start_hourly_sales(run: Run, orders: DataFrame) -> list[StreamingQuery]:
         )
         .agg(F.count("*").alias("order_count"), money_total("total_amount").alias("total_sales"))
     )
-    return [stream_into(run, HOURLY_SALES, hourly), stream_into(run, LATE_ORDERS, orders.where(~on_time))]
+    return [
+        stream_into(run, HOURLY_SALES, hourly),
+        stream_into(run, LATE_ORDERS, orders.where(~on_time)),
+    ]
 
 
 def start_customer_totals(run: Run, orders: DataFrame) -> list[StreamingQuery]:

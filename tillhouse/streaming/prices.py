@@ -63,7 +63,9 @@ def _newest_offers(offers: DataFrame) -> DataFrame:
     )
 
 
-def start_supplier_prices(run: Run, files: DataFrame, specs: Sequence[FileSpec]) -> list[StreamingQuery]:
+def start_supplier_prices(
+    run: Run, files: DataFrame, specs: Sequence[FileSpec]
+) -> list[StreamingQuery]:
     """Keep ``supplier_prices`` from a stream of landed files, which may come in any order.
 
     Records without a key or a usable price, and files that cannot be read, are quarantined.
@@ -79,7 +81,9 @@ def start_supplier_prices(run: Run, files: DataFrame, specs: Sequence[FileSpec])
         together(
             run.spark,
             lambda: prices.upsert(_newest_offers(offers.unionByName(current)), batch_id),
-            lambda: quarantine.append(rules.rejected(union_batches([judged, unreadable])), batch_id),
+            lambda: quarantine.append(
+                rules.rejected(union_batches([judged, unreadable])), batch_id
+            ),
         )
 
     lists = landing.decode(landing.select_files(files, specs))

@@ -85,7 +85,9 @@ def stream_into(run: Run, layout: Table, stream: DataFrame) -> StreamingQuery:
     return start_query(run, layout.name, stream, partial(store_batch, run.table(layout)), mode)
 
 
-def catch_up(queries: Sequence[StreamingQuery], deliveries: Iterable[Callable[[], None]] = ()) -> None:
+def catch_up(
+    queries: Sequence[StreamingQuery], deliveries: Iterable[Callable[[], None]] = ()
+) -> None:
     """Let the queries finish what has arrived and then each further delivery, and stop them."""
 
     def drain() -> None:

@@ -73,7 +73,10 @@ def start_sessions(run: Run, views: DataFrame) -> list[StreamingQuery]:
 
     on_time = is_on_time("viewed_at")
     usable = views.where(on_time).select(*_VIEW_COLUMNS, "received_at")
-    return [start_query(run, "sessions", usable, advance), stream_into(run, LATE_VIEWS, views.where(~on_time))]
+    return [
+        start_query(run, "sessions", usable, advance),
+        stream_into(run, LATE_VIEWS, views.where(~on_time)),
+    ]
 
 
 def all_sessions(run: Run) -> DataFrame:

@@ -29,7 +29,9 @@ def document_rows(run: Run, collection: str, extract: DataFrame, source: str | C
     return stamp_lineage(rows, run, source, "imported_at")
 
 
-def _reject_later_claims(judged: DataFrame, stored: DataFrame, column: str, reason: str) -> DataFrame:
+def _reject_later_claims(
+    judged: DataFrame, stored: DataFrame, column: str, reason: str
+) -> DataFrame:
     """A value belongs to the document that holds it, or else to the lowest id still in play."""
     offered = rules.accepted(judged).select(column, "source_id")
     claims = offered.unionByName(stored.select(column), allowMissingColumns=True)

@@ -62,7 +62,7 @@ def _merge(
 
 
 def _latest_version(dimension: Table) -> list[Column]:
-    """All attributes of the version updated last. A repeat of the stored version changes nothing."""
+    """All attributes of the version updated last. A repeat of the stored one changes nothing."""
     names = dimension.without(dimension.id_column, *dimension.merge_key, "inserted_batch").columns
     latest = F.max_by(F.struct(*names), F.struct("updated_at", "source_id", "is_stored"))
     return [latest[name].alias(name) for name in names]
@@ -98,7 +98,9 @@ def with_last_change(dimension: DataFrame, run: Run) -> DataFrame:
 
     The surrogate id is shown as ``customer_sk`` or ``product_sk``, to tell it from an extract's id.
     """
-    id_column, key, *attributes = dimension.drop("source_id", "inserted_batch", "updated_batch").columns
+    id_column, key, *attributes = dimension.drop(
+        "source_id", "inserted_batch", "updated_batch"
+    ).columns
     change = (
         F.when(F.col("inserted_batch") == run.batch_id, "inserted")
         .when(F.col("updated_batch") == run.batch_id, "updated")

@@ -70,7 +70,9 @@ def load_orders(
         location_ids = no_rows(run.spark, "source_location_id bigint, location_id bigint")
     customer_ids = run.table(DIM_CUSTOMER).read().select("customer_key", "customer_id")
 
-    rows = staged.drop(*ADDRESS_COLUMNS, *_LINEAGE).withColumnRenamed("transaction_date", "created_at")
+    rows = staged.drop(*ADDRESS_COLUMNS, *_LINEAGE).withColumnRenamed(
+        "transaction_date", "created_at"
+    )
     rows = rows.withColumn("date_id", date_id("created_at"))
     rows = mark_known(rows, run.table(DIM_DATE).read(), "date_id", "in_calendar")
     rows = lookup(rows, location_ids, "source_location_id")
@@ -98,7 +100,9 @@ def load_lines(
     lines of the other are rejected, so that the order is not doubled.
     """
     header = ["transaction_key", *(["source_transaction_id"] if only_loaded_headers else [])]
-    orders = run.table(FACT_TRANSACTION).read().withColumnRenamed("source_id", "source_transaction_id")
+    orders = run.table(FACT_TRANSACTION).read().withColumnRenamed(
+        "source_id", "source_transaction_id"
+    )
     product_ids = run.table(DIM_PRODUCT).read().select("product_key", "product_id")
 
     rows = staged.drop(*_LINEAGE).distinct()
@@ -144,7 +148,9 @@ def load_stock_counts(
     derived = {"date_id": date_id("count_date"), "quantity_available": quantity_available()}
     incoming = conform(rules.accepted(judged).withColumns(derived), fact)
     rivals = matching(table.read(), incoming.select(*fact.merge_key).distinct(), fact.merge_key)
-    winners = last_per_key(incoming.unionByName(rivals), fact.merge_key, ["updated_at", "inventory_id"])
+    winners = last_per_key(
+        incoming.unionByName(rivals), fact.merge_key, ["updated_at", "inventory_id"]
+    )
     together(
         run.spark,
         lambda: table.upsert(winners, run.batch_id),

@@ -1,4 +1,4 @@
-"""An unvalidated copy of the extracts in the star's layout, for asking SQL questions of raw data."""
+"""An unvalidated copy of the extracts in the star's layout, for querying raw data in SQL."""
 
 import hashlib
 from dataclasses import replace

@@ -39,7 +39,9 @@ def _typed_records(blocks: DataFrame, entity: str) -> DataFrame:
     layout = snapshot_layout(entity)
     strict = conversion_rules(field for field in layout.fields if field.family != "boolean")
     flag = rules.first_reason(strict).isNotNull().alias("is_unconvertible")
-    return checkpoint(entity_records(blocks, entity).select(SHOP, "record_number", *layout.columns, flag))
+    return checkpoint(
+        entity_records(blocks, entity).select(SHOP, "record_number", *layout.columns, flag)
+    )
 
 
 def _key_map(records: DataFrame, entity: str) -> DataFrame:
@@ -51,7 +53,9 @@ def _key_map(records: DataFrame, entity: str) -> DataFrame:
 
 def _staging_target(run: Run, entity: str, records: staging.Dataset) -> _Target:
     layout = STAGING[entity]
-    parents = {parent: _key_map(records[parent], parent) for parent in staging.PARENTS.get(entity, ())}
+    parents = {
+        parent: _key_map(records[parent], parent) for parent in staging.PARENTS.get(entity, ())
+    }
     rows = staging.staging_rows(entity, records[entity], parents, scope=[SHOP])
     incomplete = rules.rejected(rules.judge(rows, rules.required_rules(layout)))
     unconvertible = records[entity].where("is_unconvertible")
@@ -106,7 +110,9 @@ def load_snapshots(run: Run, landing: DataFrame) -> DataFrame:
     results = checkpoint(_results(file_summaries(blocks), targets))
 
     def write(target: _Target) -> None:
-        shops = results.where((F.col("target") == target.layout.name) & F.expr("status = 'success'"))
+        shops = results.where(
+            (F.col("target") == target.layout.name) & F.expr("status = 'success'")
+        )
         run.table(target.layout).append(matching(target.rows, shops, SHOP), run.batch_id)
 
     concurrently(run.spark, write, targets)
