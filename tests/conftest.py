@@ -14,6 +14,9 @@ from tillhouse.settings import Settings
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tests run thousands of tiny queries, for which quick compilation beats thorough compilation.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -21,9 +24,11 @@ def spark(tmp_path_factory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.retainedExecutions": "100000",
         "spark.buffer.pageSize": "1m",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -115,14 +115,18 @@ def _alike(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
-    """The result has exactly these rows, in any order. Floats agree to nine digits."""
-    actual, expected = rows_of(result), sorted(map(tuple, expected), key=_order)
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    """Both have exactly the same rows, in any order. Floats agree to nine digits."""
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_alike, found, wanted)), (found, wanted)
     assert len(actual) == len(expected)
 
 
+def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+    assert_same_rows(result.collect(), expected)
+
+
 @contextmanager
 def stop_at_rename(pattern: str) -> Iterator[None]:
     """Expect the block to be stopped just before it publishes a folder whose path matches."""

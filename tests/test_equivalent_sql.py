@@ -1,11 +1,19 @@
 """Every job that SQL can restate gives the same rows as that SQL does in DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward import AwkwardTables
-from tests.support import MANY_TASKS, assert_rows, duckdb_over, recorded_plans, write_tables
+from tests.support import (
+    MANY_TASKS,
+    assert_same_rows,
+    duckdb_over,
+    recorded_plans,
+    rows_of,
+    write_tables,
+)
 from tillhouse.plans import JOBS, equivalent_sql
 from tillhouse.session import scoped_conf
 
@@ -17,39 +25,69 @@ UNSCALABLE = re.compile(
 )
 
 
-def assert_job_matches_sql(spark, name, folder):
-    expected = duckdb_over(folder).execute(STATEMENTS[name])
-    result = JOBS[name].function(spark, str(folder))
-    assert result.columns == [column[0] for column in expected.description]
-    assert_rows(result, expected.fetchall())
+class Results:
+    """What the named jobs give on one folder. They run side by side, to save time."""
+
+    def __init__(self, spark, folder, names) -> None:
+        def compute(name: str) -> tuple[list, list]:
+            result = JOBS[name].function(spark, str(folder))
+            return result.columns, rows_of(result)
+
+        self.folder = folder
+        with ThreadPoolExecutor(4) as pool:
+            self.outcomes = {name: pool.submit(compute, name) for name in names}
+
+    def assert_sound(self, name: str) -> None:
+        """The job ran and, if it has SQL, gave the same columns and rows."""
+        columns, rows = self.outcomes[name].result()
+        if name in STATEMENTS:
+            expected = duckdb_over(self.folder).execute(STATEMENTS[name])
+            assert columns == [column[0] for column in expected.description]
+            assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).tables())
+def on_samples(spark, samples) -> tuple[Results, list[str]]:
+    with recorded_plans(spark) as plans:
+        results = Results(spark, samples / "sf0.01", STATEMENTS)
+    return results, plans
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def on_awkward(spark, tmp_path_factory) -> Results:
+    folder = write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).tables())
+    with scoped_conf(spark, {**MANY_TASKS, "spark.sql.session.timeZone": "America/New_York"}):
+        return Results(spark, folder, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, tmp_path_factory) -> Results:
+    return Results(spark, write_tables(tmp_path_factory.mktemp("empty")), JOBS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, samples, name):
-    with recorded_plans(spark) as plans:
-        assert_job_matches_sql(spark, name, samples / "sf0.01")
-    assert plans and not UNSCALABLE.findall("".join(plans))
+def test_on_sample_tables(on_samples, name):
+    on_samples[0].assert_sound(name)
+
+
+def test_no_step_of_any_job_has_an_unscalable_plan(on_samples):
+    _, plans = on_samples
+    assert len(plans) > len(STATEMENTS) and not UNSCALABLE.findall("".join(plans))
+
+
+def test_unscalable_plans_are_recognised(spark):
+    numbers = spark.range(3)
+    for query in (numbers.crossJoin(numbers), numbers.selectExpr("rank() OVER (ORDER BY id)")):
+        with recorded_plans(spark) as plans:
+            query.collect()
+        assert UNSCALABLE.search("".join(plans))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_in_many_tasks_and_a_foreign_time_zone(spark, awkward, name):
-    with scoped_conf(spark, {**MANY_TASKS, "spark.sql.session.timeZone": "America/New_York"}):
-        assert_job_matches_sql(spark, name, awkward)
+def test_on_awkward_tables_in_many_tasks_and_a_foreign_time_zone(on_awkward, name):
+    on_awkward.assert_sound(name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    if name in STATEMENTS:
-        assert_job_matches_sql(spark, name, empty)
-    else:
-        JOBS[name].function(spark, empty).collect()
+def test_on_empty_tables(on_empty, name):
+    on_empty.assert_sound(name)

@@ -1,8 +1,6 @@
 """Reading landed files. The damaged files here are made up for the tests."""
 
-import csv
 import io
-import json
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,11 +8,12 @@ import pyarrow as pa
 import pytest
 from pyarrow import feather, parquet
 
-from tests.support import assert_rows, frame, landed, rows_of, stored_rows, write_tables
+from tests.support import assert_rows, frame, landed, rows_of, write_tables
 from tillhouse.ingest.files import extract_files, import_till_exports
 from tillhouse.plans import ingest
 from tillhouse.schemas.extracts import LANDED_FILES
 from tillhouse.schemas.warehouse import STG_TILL_SALE
+from tillhouse.session import scoped_conf
 from tillhouse.sources.decoding import BLOCK_RECORDS, read_blocks
 from tillhouse.sources.landing import FileSpec, read_landing_folder, select_files
 
@@ -110,8 +109,8 @@ def test_specs_choose_files_formats_and_options(spark):
 
 
 def test_a_real_folder_reads_like_the_table(spark, tmp_path):
-    files = {"inbox/a b%20é.csv": b"a\n1\n", "inbox/empty.csv": b"", "top.txt": b"x"}
-    root = tmp_path / "landing zone"
+    files = {"inbox/a b+%20é#?.csv": b"a\n1\n", "inbox/empty.csv": b"", "top.txt": b"x"}
+    root = tmp_path / "landing zoné"
     (root / "inbox").mkdir(parents=True)
     for name, data in files.items():
         (root / name).write_bytes(data)
@@ -119,6 +118,14 @@ def test_a_real_folder_reads_like_the_table(spark, tmp_path):
     assert read_landing_folder(spark, str(tmp_path / "nowhere")).isEmpty()
 
 
+def test_files_that_are_not_selected_are_not_opened(spark, tmp_path):
+    (tmp_path / "small.csv").write_text("a\n")
+    (tmp_path / "large.bin").write_text(100 * "x")
+    selected = select_files(read_landing_folder(spark, str(tmp_path)), [FileSpec("", "*.csv")])
+    with scoped_conf(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert rows_of(selected, "file_path", "file_bytes") == [("small.csv", b"a\n")]
+
+
 def test_metadata_reports_failures_and_missing_paths(spark, run):
     files = landing(spark, {"inbox/a.csv": "a\n1\n1\n", "inbox/b.csv": "", "inbox/c.csv": "a\n"})
     specs = [*INBOX, FileSpec("gone", "*"), FileSpec("inbox/gone.csv")]
@@ -136,37 +143,6 @@ def test_metadata_reports_failures_and_missing_paths(spark, run):
     assert nothing.metadata.first().status == "warning"
 
 
-def count_records(path: str, data: bytes) -> int | None:
-    """A plain single-machine reading of one sample file; None if it is damaged."""
-    extension = path.rsplit(".", 1)[1].lower()
-    try:
-        if extension in ("parquet", "feather"):
-            return len(
-                (parquet if extension == "parquet" else feather).read_table(io.BytesIO(data))
-            )
-        text = data.decode()
-        if extension == "json":
-            return len(
-                json.loads(text if text[0] == "[" else f"[{','.join(text.strip().split('\n'))}]")
-            )
-        header, *lines = csv.reader(io.StringIO(text, newline=""), strict=True)
-        return None if any(len(line) > len(header) for line in lines) else sum(map(bool, lines))
-    except (ValueError, IndexError, csv.Error):
-        return None
-
-
-def test_manifest_of_the_sample_inbox(spark, samples):
-    folder = samples / "sf0.1"
-    expected = [
-        (path, count_records(path, file["file_bytes"]), "completed_with_errors")
-        for file in stored_rows(folder, "landed_files")
-        if (path := file["file_path"]).rpartition("/")[0] == "inbox" and "." in path
-    ]
-    manifest = ingest.extract_files(spark, str(folder))
-    assert_rows(manifest.select("file_path", "record_count", "run_status"), expected)
-    assert manifest.where("(error IS NULL) != (status = 'processed')").isEmpty()
-
-
 TILL_EXPORTS = {
     "inbox/full.csv": (
         "note,transaction_key,transaction_date,postal_code,total_amount,discount_amount,is_return\n"

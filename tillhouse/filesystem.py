@@ -21,6 +21,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``qualify`` as a URI, in which spaces and other reserved characters are percent-encoded."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -43,9 +49,3 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     make_folder(spark, posixpath.dirname(target))
     if not system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"Could not rename {source} to {target}.")
-
-
-def as_uri(spark: SparkSession, path: str) -> str:
-    """``qualify`` with percent-encoding, the form that Arrow's file systems expect."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()

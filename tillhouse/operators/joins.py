@@ -8,7 +8,7 @@ the join's partitioning, and these functions guarantee both.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 type Keys = str | Sequence[str]
@@ -58,3 +58,13 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
     the stored table is scanned but never shuffled.
     """
     return not_matching(batch, matching(stored.select(*key_list(on)), batch, on), on)
+
+
+def value_ranges(batch: DataFrame, *columns: str) -> list[Column]:
+    """For each column, the test that a value lies between the batch's least and greatest.
+
+    Applied to a stored table before a join on that column, it loses no match. Where ids grow over
+    time, it lets the scan skip all but the most recent files.
+    """
+    extremes = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    return [F.col(name).between(*bounds) for name, bounds in zip(columns, extremes)]

@@ -1,6 +1,7 @@
 """Profiles of any set of tables: sizes, nulls, distinct values, frequent values and previews."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import quoted
-from tillhouse.functions.money import or_zero
 from tillhouse.operators.frames import labelled, literal_rows, union_batches
 from tillhouse.operators.ranking import number_rows
 from tillhouse.schemas.declare import type_family
@@ -62,15 +62,30 @@ def column_list(tables: Tables) -> DataFrame:
 
 
 def frequencies(tables: Tables) -> DataFrame:
-    """How often each column holds each value, as text, null included. Each table is read once."""
+    """How often each column holds each ``value``, given as text. The null has ``is_null`` set.
 
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        names = [quoted(name) for name in rows.columns]
-        texts = rows.selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in names))
-        return labelled(texts.unpivot([], names, "column_name", "value"), table_name=table)
+    Columns of one type are counted together in that type, so only distinct values become text.
+    """
+    cells_by_type = defaultdict(list)
+    for table, rows in tables.items():
+        for type_name in dict.fromkeys(kind for _, kind in rows.dtypes):
+            names = [quoted(name) for name, kind in rows.dtypes if kind == type_name]
+            cells = rows.unpivot([], names, "column_name", "value")
+            cells_by_type[type_name].append(labelled(cells, table_name=table))
+    return union_batches(
+        union_batches(cells)
+        .groupBy(*_COLUMN, "value")
+        .agg(F.count("*").alias("frequency"))
+        .selectExpr(*_COLUMN, "string(value) AS value", "value IS NULL AS is_null", "frequency")
+        for cells in cells_by_type.values()
+    )
 
-    values = union_batches(cells(table, rows) for table, rows in tables.items() if rows.columns)
-    return values.groupBy(*_COLUMN, "value").agg(F.count("*").alias("frequency"))
+
+def _categorical(tables: Tables) -> Tables:
+    return {
+        table: rows.select(*map(quoted, columns_of(rows, CATEGORICAL)))
+        for table, rows in tables.items()
+    }
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -82,41 +97,33 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 def column_profile(tables: Tables) -> DataFrame:
     """Type, rows, nulls and exact distinct count of each column, and its values if they are few."""
+    counts = {
+        "row_count": F.sum("frequency"),
+        "null_count": F.expr("sum(frequency) FILTER (WHERE is_null)"),
+        "distinct_count": F.expr("count_if(NOT is_null)"),
+    }
     # A frequent-items sketch serves as a set of bounded size. It is exact while it has room, and
     # it is only consulted for columns that fill a fraction of that room.
-    few_values = F.expr(
-        f"approx_top_k(value, {MAX_LISTED_VALUES}, {4 * MAX_LISTED_VALUES})"
-        " FILTER (WHERE value IS NOT NULL)"
+    few = f"approx_top_k(value, {MAX_LISTED_VALUES}, {4 * MAX_LISTED_VALUES})"
+    value_list = F.when(
+        counts["distinct_count"].between(1, MAX_LISTED_VALUES),
+        F.array_join(F.sort_array(F.expr(f"{few} FILTER (WHERE NOT is_null)")["item"]), "|"),
     )
-    measured = (
-        frequencies(tables)
+    listable = _categorical(tables)
+    others = {table: rows.drop(*listable[table].columns) for table, rows in tables.items()}
+    measured = union_batches(
+        frequencies(part)
         .groupBy(*_COLUMN)
-        .agg(
-            F.sum("frequency").alias("row_count"),
-            F.expr("sum(frequency) FILTER (WHERE value IS NULL)").alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            few_values.alias("few"),
-        )
-    )
-    is_listed = F.col("type_family").isin(*CATEGORICAL) & F.col("distinct_count").between(
-        1, MAX_LISTED_VALUES
-    )
-    counts = ("row_count", "null_count", "distinct_count")
-    return (
-        column_list(tables)
-        .join(measured, _COLUMN, "left")
-        .withColumns({name: or_zero(name) for name in counts})
-        .withColumn("value_list", F.when(is_listed, F.array_join(F.array_sort("few.item"), "|")))
-        .drop("few")
+        .agg(*(count.alias(name) for name, count in counts.items()), listing.alias("value_list"))
+        for part, listing in ((listable, value_list), (others, F.lit(None).cast("string")))
+        if any(rows.columns for rows in part.values())
     )
+    return column_list(tables).join(measured, _COLUMN, "left").fillna(0, list(counts))
 
 
 def describe_categorical(tables: Tables) -> DataFrame:
     """Count, distinct count and most frequent value of each text and boolean column."""
-    tables = {
-        table: rows.select(*map(quoted, columns_of(rows, CATEGORICAL)))
-        for table, rows in tables.items()
-    }
+    tables = _categorical(tables)
     measured = (
         frequencies(tables)
         .dropna(subset="value")

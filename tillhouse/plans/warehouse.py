@@ -1,8 +1,8 @@
 """Jobs that load and query the warehouse.
 
-``refresh_warehouse`` is the whole flow. The jobs for single tables backfill that table in one run
-per configured cutoff. Those for facts bring along unvalidated parents, so they need an output
-folder of their own.
+``refresh_warehouse`` and ``refresh_inventory`` are the whole flow. The ``load_`` jobs backfill one
+table, in a run per configured cutoff. Those for facts take their parents unvalidated, so each works
+in a folder of its own under ``backfill``.
 """
 
 from collections.abc import Callable
@@ -17,6 +17,8 @@ from tillhouse.operators.joins import lookup, mark_known
 from tillhouse.plans import inputs
 from tillhouse.plans.registry import gate, job
 from tillhouse.run import Run
+from tillhouse.schemas.fields import ADDRESS_COLUMNS
+from tillhouse.schemas.warehouse import DIM_LOCATION, DIM_PRODUCT
 from tillhouse.session import together
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import SourceTables
@@ -88,6 +90,22 @@ def refresh_warehouse(
     return refresh.control_totals(run)
 
 
+@job
+def refresh_inventory(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge the stock counts into the star schema, and return them by product key and address."""
+    run, tables = settings.start_run(spark), SourceTables(spark, data_dir)
+    parents = tables.entities("products", "locations")
+    stock = refresh.refresh_inventory(run, tables.inventory(), parents, settings.calendar)
+    for dimension in (DIM_PRODUCT, DIM_LOCATION):
+        keys = run.table(dimension).read().select(dimension.id_column, *dimension.merge_key)
+        stock = lookup(stock, keys, dimension.id_column)
+    return stock.select(
+        "product_key", *ADDRESS_COLUMNS, "date_id", "quantity_on_hand", "quantity_available"
+    )
+
+
 @job
 def build_dim_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the calendar dimension, extended to the last day on which an order was received."""
@@ -138,7 +156,7 @@ def load_dim_location(
     dimension = _backfill(run, settings, extract, dimensions.load_locations)
     batches = [step.batch_id for step, _ in run.increments(extract, settings.load_cutoffs)]
     return dimension.select(
-        *staging.NATURAL_KEYS["locations"],
+        *ADDRESS_COLUMNS,
         F.col("location_id").alias("location_sk"),
         "created_at",
         "updated_at",
@@ -151,7 +169,7 @@ def load_fact_transaction(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the order headers in increments, and return them with their dimensions resolved."""
-    run = settings.start_run(spark)
+    run = settings.start_run(spark).within("backfill/orders")
     dataset = SourceTables(spark, data_dir).entities("transactions", "customers", "locations")
     people = staging.staging_rows("customers", dataset["customers"])
     customers, locations, _ = together(
@@ -196,7 +214,7 @@ def load_fact_transaction_item(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the order lines, and account for every one as loaded or as rejected for a reason."""
-    run = settings.start_run(spark)
+    run = settings.start_run(spark).within("backfill/lines")
     dataset = SourceTables(spark, data_dir).entities(
         "transaction_items", "transactions", "products"
     )
@@ -228,7 +246,7 @@ def load_fact_inventory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge the stock counts in batches, with corrections winning, and derive available stock."""
-    run, tables = settings.start_run(spark), SourceTables(spark, data_dir)
+    run, tables = settings.start_run(spark).within("backfill/stock"), SourceTables(spark, data_dir)
     products, locations = tables.products(), tables.locations()
     counts = tables.inventory().withColumn("received_at", F.col("updated_at"))
 

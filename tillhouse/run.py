@@ -42,6 +42,10 @@ class Run:
     def batch_path(self, name: str) -> str:
         return f"{self.root}/{name}/batch-{self.batch_id}"
 
+    def within(self, name: str) -> "Run":
+        """The same batch in a subfolder, for tables that must not mix with the warehouse's own."""
+        return replace(self, root=self.path(name))
+
     def table(self, layout: Table) -> AppendTable | KeyedTable:
         """The stored table with this layout. It reads as empty until something is written."""
         kind = KeyedTable if layout.merge_key else AppendTable
@@ -70,10 +74,11 @@ class Run:
         return table.read(self.batch_id), set_aside
 
     def increments(
-        self, rows: DataFrame, cutoffs: Sequence[datetime], arrival: str = "received_at"
+        self, rows: DataFrame, cutoffs: Sequence[datetime]
     ) -> Iterator[tuple["Run", DataFrame]]:
-        """Split a backlog into one run per earlier cutoff, and this run for the rest."""
+        """Split a backlog by arrival into one run per earlier cutoff, and this run for the rest."""
+        arrival = F.col("received_at")
         for cutoff in sorted(cutoff for cutoff in set(cutoffs) if cutoff < self.at):
-            yield replace(self, at=cutoff), rows.where(F.col(arrival) < moment(cutoff))
-            rows = rows.where((F.col(arrival) >= moment(cutoff)) | F.isnull(arrival))
+            yield replace(self, at=cutoff), rows.where(arrival < moment(cutoff))
+            rows = rows.where((arrival >= moment(cutoff)) | arrival.isNull())
         yield self, rows

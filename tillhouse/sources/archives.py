@@ -7,6 +7,8 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -71,24 +73,29 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return flat_map(named, _members, inputs, _MEMBER_LAYOUT, drop=inputs, batch_rows=8)
 
 
+def _write_file(folder_uri: str, relative_path: str, content: bytes) -> Iterator[dict]:
+    system, folder = fs.FileSystem.from_uri(folder_uri)
+    path = posixpath.join(folder, relative_path)
+    system.create_dir(posixpath.dirname(path))
+    with system.open_output_stream(path, compression=None) as stream:
+        yield {"written_bytes": stream.write(content)}
+
+
 def unpack(members: DataFrame, destination: str) -> None:
-    """Publish the members as plain files, with a folder for each archive under ``destination``."""
+    """Publish the members as plain files, with a folder for each archive under ``destination``.
+
+    A task that is run again writes the same bytes to the same names.
+    """
     spark = members.sparkSession
     target = F.concat_ws("/", folder_name("archive_path"), "member_path").alias("target")
     files = members.dropna(subset="member_bytes").select(target, "member_bytes")
 
     def fill(folder: str) -> None:
         filesystem.make_folder(spark, folder)
-        uri = filesystem.as_uri(spark, folder)
-
-        def write(rows: Iterator) -> None:
-            system, root = fs.FileSystem.from_uri(uri)
-            for relative_path, content in rows:
-                path = posixpath.join(root, relative_path)
-                system.create_dir(posixpath.dirname(path))
-                with system.open_output_stream(path, compression=None) as stream:
-                    stream.write(content)
-
-        files.foreachPartition(write)
+        write = partial(_write_file, quote(filesystem.as_uri(spark, folder), safe="%/:@"))
+        written = flat_map(
+            files, write, files.columns, "written_bytes bigint", drop=["member_bytes"]
+        )
+        written.count()
 
     publish(spark, destination, fill)

@@ -89,7 +89,7 @@ def create_table(like: DataFrame, database: Database, table: str, key: str) -> N
     try:
         database.writer(like.limit(0), table).save(mode="error")
     except AnalysisException as refusal:
-        if refusal.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+        if "already exists" not in str(refusal):
             raise
     else:
         column = database.quote(spark, key)

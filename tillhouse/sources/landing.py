@@ -7,16 +7,16 @@ import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import filesystem
 from tillhouse.functions.convert import convert
 from tillhouse.operators.flat_map import flat_map
-from tillhouse.operators.frames import literal_rows, no_rows
-from tillhouse.operators.joins import not_matching
+from tillhouse.operators.frames import no_rows, union_batches
 from tillhouse.schemas.declare import TIMESTAMP, Field
 from tillhouse.schemas.extracts import LANDED_FILES
 from tillhouse.sources.decoding import BLOCK_LAYOUT, READERS, read_blocks
@@ -60,12 +60,23 @@ class FileSpec:
         return self.holds() & F.col("file_path").rlike(whole)
 
 
+def _relative_path(uri: Column, root: str) -> Column:
+    """The plain path of a file's URI below the folder whose URI is ``root``."""
+    path = F.parse_url(uri, F.lit("PATH"))
+    below_root = F.substr(path, F.lit(len(urlsplit(root).path.rstrip("/")) + 2))
+    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
 def _landing_columns(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Turn a batch or stream of Spark's ``binaryFile`` source into a landing table."""
-    root = filesystem.qualify(binary_files.sparkSession, folder)
+    """Turn a batch or stream of Spark's ``binaryFile`` source into a landing table.
+
+    The path comes from the file's metadata. A filter on it then prunes the listing, and files that
+    a job does not select are never opened.
+    """
+    root = filesystem.as_uri(binary_files.sparkSession, folder)
     local_time = F.col("modificationTime").cast(TIMESTAMP)
     return binary_files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        _relative_path(F.col("_metadata.file_path"), root),
         F.col("content").alias("file_bytes"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
     )
@@ -81,12 +92,10 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         return no_rows(spark, LANDED_FILES.ddl)
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     files = _landing_columns(scan, folder)
-    root = urlsplit(filesystem.qualify(spark, folder)).path
-    names = (unquote(urlsplit(uri).path)[len(root) + 1 :] for uri in scan.inputFiles())
-    listed = literal_rows(
-        spark, [{"file_path": name, "file_bytes": ""} for name in names], LANDED_FILES.ddl
-    )
-    return files.unionByName(not_matching(listed, files, "file_path"))
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = listing.select(_relative_path(F.col("uri"), filesystem.as_uri(spark, folder)))
+    empty = listed.join(files, "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
+    return union_batches([files, empty])
 
 
 def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import DateRange, date_id, time_of_day
 from tillhouse.operators import rules
 from tillhouse.operators.frames import conform, no_rows
-from tillhouse.operators.joins import lookup, mark_known, matching, not_yet_stored
+from tillhouse.operators.joins import lookup, mark_known, matching, not_yet_stored, value_ranges
 from tillhouse.operators.ranking import first_per_key, last_per_key
 from tillhouse.operators.rules import Rules
 from tillhouse.run import Run
@@ -49,13 +49,14 @@ def line_rules() -> dict[str, Column]:
     }
 
 
-def _append_new(run: Run, fact: Table, rows: DataFrame, key: str, order_by: Sequence[str]) -> None:
-    """Append the rows whose ``key`` the fact table lacks, under new surrogate ids."""
+def _append(run: Run, fact: Table, new_rows: DataFrame, order_by: Sequence[str]) -> None:
+    """Append rows to a fact table under new surrogate ids."""
     table = run.table(fact)
     if not table.holds(run.batch_id):
-        stored = table.read()
-        new_rows = not_yet_stored(conform(rows, fact), stored, key)
-        table.append(with_surrogate_ids(new_rows, stored, fact.id_column, order_by), run.batch_id)
+        numbered = with_surrogate_ids(
+            conform(new_rows, fact), table.read(), fact.id_column, order_by
+        )
+        table.append(numbered, run.batch_id)
 
 
 def load_orders(
@@ -70,9 +71,8 @@ def load_orders(
         location_ids = no_rows(run.spark, "source_location_id bigint, location_id bigint")
     customer_ids = run.table(DIM_CUSTOMER).read().select("customer_key", "customer_id")
 
-    rows = staged.drop(*ADDRESS_COLUMNS, *_LINEAGE).withColumnRenamed(
-        "transaction_date", "created_at"
-    )
+    rows = staged.drop(*ADDRESS_COLUMNS, *_LINEAGE)
+    rows = rows.withColumnRenamed("transaction_date", "created_at")
     rows = rows.withColumn("date_id", date_id("created_at"))
     rows = mark_known(rows, run.table(DIM_DATE).read(), "date_id", "in_calendar")
     rows = lookup(rows, location_ids, "source_location_id")
@@ -81,10 +81,11 @@ def load_orders(
 
     key = "transaction_key"
     firsts = first_per_key(rules.accepted(judged), key, ["received_at", "source_id"])
-    firsts = firsts.withColumn("transaction_time", time_of_day("created_at"))
+    new_orders = not_yet_stored(firsts, run.table(FACT_TRANSACTION).read(), key)
+    new_orders = new_orders.withColumn("transaction_time", time_of_day("created_at"))
     together(
         run.spark,
-        lambda: _append_new(run, FACT_TRANSACTION, firsts, key, ["created_at", key]),
+        lambda: _append(run, FACT_TRANSACTION, new_orders, ["created_at", key]),
         lambda: run.quarantine(FACT_TRANSACTION.name, judged),
     )
     return run.table(FACT_TRANSACTION).read()
@@ -99,21 +100,24 @@ def load_lines(
     submitted twice has two headers, of which one was loaded. With ``only_loaded_headers`` the
     lines of the other are rejected, so that the order is not doubled.
     """
-    header = ["transaction_key", *(["source_transaction_id"] if only_loaded_headers else [])]
-    orders = run.table(FACT_TRANSACTION).read().withColumnRenamed(
-        "source_id", "source_transaction_id"
-    )
+    fact = FACT_TRANSACTION_ITEM
+    near_lines, near_orders = value_ranges(staged, "source_id", "source_transaction_id")
     product_ids = run.table(DIM_PRODUCT).read().select("product_key", "product_id")
+    orders, header = run.table(FACT_TRANSACTION).read(), ["transaction_key"]
+    if only_loaded_headers:
+        orders = orders.withColumnRenamed("source_id", "source_transaction_id").where(near_orders)
+        header.append("source_transaction_id")
 
     rows = staged.drop(*_LINEAGE).distinct()
     rows = lookup(rows, product_ids, "product_key")
     rows = lookup(rows, orders.select(*header, "transaction_id"), header)
     judged = checkpoint(rules.judge(rows, line_rules()))
 
-    fact, by_order = FACT_TRANSACTION_ITEM, ["transaction_id", "source_id"]
+    stored = run.table(fact).read().where(near_lines)
+    new_lines = not_yet_stored(rules.accepted(judged), stored, "source_id")
     _, set_aside = together(
         run.spark,
-        lambda: _append_new(run, fact, rules.accepted(judged), "source_id", by_order),
+        lambda: _append(run, fact, new_lines, ["transaction_id", "source_id"]),
         lambda: run.quarantine(fact.name, judged),
     )
     return run.table(fact).read(), set_aside

@@ -1,7 +1,7 @@
 """An unvalidated copy of the extracts in the star's layout, for querying raw data in SQL."""
 
 import hashlib
-from dataclasses import replace
+from functools import partial
 
 from tillhouse.functions.times import DateRange, date_id, time_of_day
 from tillhouse.run import Run
@@ -24,7 +24,7 @@ def mirror_extracts(run: Run, dataset: Dataset, calendar: DateRange) -> Catalog:
 
     The mirror has a folder and databases of its own, so it cannot be mistaken for the warehouse.
     """
-    run = replace(run, root=run.batch_path("mirror"))
+    run = run.within(f"mirror/batch-{run.batch_id}")
     times = {"date_id": date_id("created_at"), "transaction_time": time_of_day("created_at")}
 
     def fill(entity: str) -> None:
@@ -37,7 +37,7 @@ def mirror_extracts(run: Run, dataset: Dataset, calendar: DateRange) -> Catalog:
     together(
         run.spark,
         lambda: load_calendar(run, calendar),
-        *(lambda entity=entity: fill(entity) for entity in dataset),
+        *(partial(fill, entity) for entity in dataset),
     )
     name = f"mirror_{hashlib.sha256(run.root.encode()).hexdigest()[:12]}"
     catalog = Catalog(run, star=name, staging=f"{name}_staging")

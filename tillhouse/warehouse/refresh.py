@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DateRange
 from tillhouse.operators.frames import labelled, union_batches
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rules import length_rules
 from tillhouse.quality.dataset import verify_dataset
 from tillhouse.run import Run
 from tillhouse.schemas import warehouse as star
-from tillhouse.schemas.declare import TOTAL
+from tillhouse.schemas.declare import TOTAL, Table
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.session import together
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.calendar import load_calendar
-from tillhouse.warehouse.staging import Dataset, stage_dataset
+from tillhouse.warehouse.staging import Dataset, key_maps, stage_dataset, staging_rows
 
 VALIDATION_REPORT = "reports/validation"
 # The tables that a refresh fills, each with the amount that is summed to reconcile it.
@@ -54,17 +55,35 @@ def refresh(run: Run, dataset: Dataset, calendar: DateRange, source: str) -> Non
     facts.load_lines(run, staged["transaction_items"])
 
 
+def refresh_inventory(
+    run: Run, counts: DataFrame, dataset: Dataset, calendar: DateRange
+) -> DataFrame:
+    """Load products and locations, then merge stock counts under their surrogate ids.
+
+    Counts made under different extract ids of one product or address therefore compete.
+    """
+    products, _, _ = together(
+        run.spark,
+        lambda: dimensions.load_products(run, staging_rows("products", dataset["products"])),
+        lambda: dimensions.load_locations(run, dataset["locations"]),
+        lambda: load_calendar(run, calendar),
+    )
+    location_ids = dimensions.location_ids(run, dataset["locations"])
+    rows = lookup(counts, key_maps(dataset)["products"], "product_id")
+    rows = rows.withColumnsRenamed(
+        {name: f"source_{name}" for name in ("product_id", "location_id")}
+    )
+    rows = lookup(rows, products.select("product_key", "product_id"), "product_key")
+    rows = lookup(rows, location_ids, "source_location_id")
+    return facts.load_stock_counts(run, rows, products, location_ids, calendar)
+
+
 def control_totals(run: Run) -> DataFrame:
     """The rows of each star table and, for the facts, their summed amount."""
-    return union_batches(
-        labelled(
-            run.table(layout)
-            .read()
-            .agg(
-                F.count("*").alias("row_count"),
-                (F.sum(amount) if amount else F.lit(None)).cast(TOTAL).alias("amount"),
-            ),
-            table_name=layout.name,
-        )
-        for layout, amount in CONTROL_AMOUNTS.items()
-    )
+
+    def totals(layout: Table, amount: str | None) -> DataFrame:
+        summed = (F.sum(amount) if amount else F.lit(None)).cast(TOTAL)
+        rows = run.table(layout).read().agg(F.count("*").alias("row_count"), summed.alias("amount"))
+        return labelled(rows, table_name=layout.name)
+
+    return union_batches(totals(layout, amount) for layout, amount in CONTROL_AMOUNTS.items())

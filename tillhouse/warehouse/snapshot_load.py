@@ -110,10 +110,9 @@ def load_snapshots(run: Run, landing: DataFrame) -> DataFrame:
     results = checkpoint(_results(file_summaries(blocks), targets))
 
     def write(target: _Target) -> None:
-        shops = results.where(
-            (F.col("target") == target.layout.name) & F.expr("status = 'success'")
-        )
-        run.table(target.layout).append(matching(target.rows, shops, SHOP), run.batch_id)
+        shops = results.where(F.col("target") == target.layout.name).where("status = 'success'")
+        rows = matching(target.rows, shops, SHOP)
+        run.table(target.layout).append(rows, f"{run.batch_id}-snapshots")
 
     concurrently(run.spark, write, targets)
     return run.save("reports/snapshot_load", results, "json")
