@@ -126,8 +126,8 @@ def test_offending_fields_are_named(spark):
             [None, "", "null", f"[{whole}]", whole[:-1], f"{whole}}}", f"{whole} x"], "$"
         ),
     }
-    judged = validate(frame(spark, "body string", [(body,) for body in cases]), PRODUCT)
-    assert dict(rows_of(judged, "body", "violations")) == cases
+    screened = validate(frame(spark, "body string", [(body,) for body in cases]), PRODUCT)
+    assert dict(rows_of(screened, "body", "violations")) == cases
 
 
 def test_valid_documents_are_stored_typed(spark, run):

@@ -6,13 +6,13 @@ import pytest
 
 from tests.awkward import TEXTS, AwkwardTables
 from tests.support import assert_rows, duckdb_over, frame, rows_of, write_tables
+from tillhouse.formats import FORMAT_OPTIONS
 from tillhouse.ingest.export_proof import CONTROL_AMOUNTS
 from tillhouse.plans import ingest
 from tillhouse.schemas.extracts import ENTITIES
-from tillhouse.sinks.files import FORMAT_OPTIONS
-from tillhouse.sinks.snapshots import read_newest_export, write_snapshot
+from tillhouse.sinks.snapshots import write_snapshot
 from tillhouse.sources import jdbc
-from tillhouse.sources.files import scan_csv, scan_json
+from tillhouse.sources.files import read_newest_export, scan_csv, scan_json
 
 LAYOUT = "text string, n bigint, at timestamp_ntz, amount decimal(12,2), last string"
 

@@ -11,8 +11,9 @@ import pytest
 
 from tests.support import rows_of
 from tillhouse.ingest.feeds import extract_services
+from tillhouse.ingest.fetching import fetch_responses
 from tillhouse.sources.envelopes import Envelope
-from tillhouse.sources.services import Auth, Service, fetch_responses
+from tillhouse.sources.services import Auth, Service
 
 RECORDS = 23
 

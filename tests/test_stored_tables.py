@@ -40,16 +40,23 @@ def test_upserts_overlay_and_compact(spark, run, monkeypatch):
     assert rows_of(spark.read.parquet(table.location())) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("cut_at", ["_judged", "out/events/batch", "quarantine/events"])
+def test_numbering_goes_on_when_old_versions_are_gone(spark, run):
+    table = run.table(BALANCES)
+    frame(spark, BALANCES, [("a", 1)]).write.parquet(f"{table.path}/000000040-full-40")
+    table.upsert(frame(spark, BALANCES, [("a", 2)]), "41")
+    assert rows_of(table.read()) == [("a", 2)]
+
+
+@pytest.mark.parametrize("cut_at", ["_screened", "out/events/batch", "quarantine/events"])
 def test_routing_resumes_after_a_stop_at_each_step(spark, run, cut_at):
-    judged = frame(
+    screened = frame(
         spark,
         f"{EVENTS.ddl}, reason string",
         [("a", 1, None), ("b", 2, "odd"), (None, 3, "keyless")],
     )
     with stop_at_rename(cut_at):
-        run.route(EVENTS, judged)
+        run.route(EVENTS, screened)
     assert rows_of(run.table(EVENTS).read()) in ([], [("a", 1)])
-    accepted, set_aside = run.route(EVENTS, judged)
+    accepted, set_aside = run.route(EVENTS, screened)
     assert rows_of(accepted) == rows_of(run.table(EVENTS).read()) == [("a", 1)]
     assert rows_of(set_aside) == [("b", 2, "odd"), (None, 3, "keyless")]

@@ -117,6 +117,19 @@ def _with_scores(features: DataFrame) -> DataFrame:
     return features
 
 
+def _order_totals(transactions: DataFrame, days: DateRange) -> DataFrame:
+    return (
+        customer_orders(transactions, days, "is_return")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if("is_return").alias("returns"),
+            F.sum("total_amount").alias("spend"),
+            F.max("created_at").alias("last_order"),
+        )
+    )
+
+
 def customer_features(
     customers: DataFrame,
     transactions: DataFrame,
@@ -130,19 +143,9 @@ def customer_features(
     The sources are united and reduced in one aggregate instead of being joined one by one.
     """
     ids = customers.select("customer_id", "customer_key").dropna()
-    per_id = (
-        customer_orders(transactions, days, "is_return")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if("is_return").alias("returns"),
-            F.sum("total_amount").alias("spend"),
-            F.max("created_at").alias("last_order"),
-        )
-    )
     evidence = [
         ids.selectExpr("customer_key", "true AS is_customer"),
-        splittable_join(per_id, ids, "customer_id"),
+        splittable_join(_order_totals(transactions, days), ids, "customer_id"),
         distinct_views(views, "customer_key"),
         carts.where("status = 'abandoned'").select("customer_key", "cart_id"),
     ]

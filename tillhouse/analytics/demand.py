@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.common import sold_lines
 from tillhouse.functions.money import or_zero
+from tillhouse.functions.stock import quantity_available
 from tillhouse.functions.times import DateRange, day_of_week, is_weekend
 from tillhouse.operators.joins import lookup, splittable_join
 from tillhouse.operators.ranking import last_per_key
-from tillhouse.warehouse.facts import quantity_available
 
 WEEK = 7
 # Fifty-two weeks, so that a day is compared with the same weekday of the year before.

@@ -5,11 +5,10 @@ from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import customers, products, rfm, sales, series
-from tillhouse.analytics.series import Dataset
 from tillhouse.functions.money import money_total
 from tillhouse.functions.times import time_fields
 from tillhouse.operators import distributions, profiles
@@ -18,6 +17,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.run import Run
 from tillhouse.schemas.declare import TOTAL
 from tillhouse.session import concurrently
+from tillhouse.sources.tables import Dataset
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,8 @@ def _profiles(report: Report) -> None:
 
 def _customer_base(report: Report) -> None:
     people = report.data["customers"]
-    report.save(
-        "customer_activity", profiles.value_shares({"customers": people.select("is_active")})
-    )
+    flags = {"customers": people.select("is_active")}
+    report.save("customer_activity", profiles.value_shares(flags))
     report.save("monthly_registrations", customers.monthly_registrations(people))
 
 
@@ -54,14 +53,14 @@ def _catalogue(report: Report) -> None:
 
 
 def _distributions(report: Report) -> None:
-    if report.data.keys() - {"customers", "locations"}:
+    if report.data.keys() & series.MEASURED_ENTITIES:
         counts = series.chart_series(report.data)
         report.save("histograms", distributions.histogram(counts, series.bin_count()))
         report.save("density_curves", distributions.density_curve(counts, series.bin_count()))
 
 
 def _box_plots(report: Report) -> None:
-    if report.data.keys() - {"customers", "locations"}:
+    if report.data.keys() & series.MEASURED_ENTITIES:
         report.save("box_stats", distributions.box_stats(series.box_series(report.data)))
 
 
@@ -110,41 +109,43 @@ def _group_totals(rows: DataFrame, findings: list[str]) -> DataFrame:
     )
 
 
-def key_findings(run: Run, dataset: Dataset) -> DataFrame:
+def _product_groups(dataset: Dataset) -> DataFrame:
+    """Revenue per product and, if the products are there, per category and brand."""
+    sold = products.product_sales(dataset["transaction_items"]).selectExpr(
+        "product_id", "product_id AS product", "total_revenue AS amount", "times_sold AS row_count"
+    )
+    if "products" not in dataset:
+        return _group_totals(sold, ["product"])
+    attributes = dataset["products"].select("product_id", *products.GROUPINGS)
+    return _group_totals(lookup(sold, attributes, "product_id"), ["product", *products.GROUPINGS])
+
+
+def _order_groups(dataset: Dataset) -> DataFrame:
+    """Sales per customer, payment, channel, time and, if the locations are there, per country."""
+    orders = (
+        dataset["transactions"]
+        .withColumnsRenamed({"customer_id": "customer", "total_amount": "amount"})
+        .withColumns({**time_fields("created_at"), "row_count": F.lit(1)})
+    )
+    findings = ["customer", "payment_method", "channel", "month", "weekday", "hour"]
+    if "locations" not in dataset:
+        return _group_totals(orders, findings)
+    countries = dataset["locations"].select("location_id", "country")
+    return _group_totals(lookup(orders, countries, "location_id"), [*findings, "country"])
+
+
+def key_findings(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The leading product, category, brand, customer, country, payment, channel and time."""
-    totals = [no_rows(run.spark, f"finding string, label string, amount {TOTAL}, row_count bigint")]
+    groups = [no_rows(spark, f"finding string, label string, amount {TOTAL}, row_count bigint")]
     if "transaction_items" in dataset:
-        sold = products.product_sales(dataset["transaction_items"]).selectExpr(
-            "product_id",
-            "product_id AS product",
-            "total_revenue AS amount",
-            "times_sold AS row_count",
-        )
-        findings = ["product"]
-        if "products" in dataset:
-            findings += products.GROUPINGS
-            sold = lookup(
-                sold, dataset["products"].select("product_id", *findings[1:]), "product_id"
-            )
-        totals.append(_group_totals(sold, findings))
+        groups.append(_product_groups(dataset))
     if "transactions" in dataset:
-        orders = dataset["transactions"].withColumns(time_fields("created_at"))
-        orders = orders.selectExpr(
-            "*", "customer_id customer", "total_amount amount", "1L row_count"
-        )
-        findings = ["customer", "payment_method", "channel", "month", "weekday", "hour"]
-        if "locations" in dataset:
-            findings.append("country")
-            orders = lookup(
-                orders, dataset["locations"].select("location_id", "country"), "location_id"
-            )
-        totals.append(_group_totals(orders, findings))
-
-    leader = F.min_by(
-        F.struct("label", "amount", "row_count"), F.struct(F.negative("amount"), "label")
-    )
+        groups.append(_order_groups(dataset))
+
+    greatest_first = F.struct(F.negative("amount"), "label")
+    leader = F.min_by(F.struct("label", "amount", "row_count"), greatest_first)
     return (
-        union_batches(totals)
+        union_batches(groups)
         .groupBy("finding")
         .agg(leader.alias("leader"), F.count("*").alias("group_count"))
         .select("finding", "leader.*", "group_count")
@@ -160,4 +161,4 @@ def explore(run: Run, dataset: Dataset, as_of: date) -> DataFrame:
     if len(possible) < len(SECTIONS):
         log.warning("Skipping the sections that need more than %s.", sorted(dataset))
     concurrently(run.spark, lambda section: section(report), possible)
-    return report.save("key_findings", key_findings(run, dataset))
+    return report.save("key_findings", key_findings(run.spark, dataset))

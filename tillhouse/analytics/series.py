@@ -1,6 +1,6 @@
 """The numeric series that are described and charted, as value counts."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from tillhouse.operators.frames import union_batches
 from tillhouse.schemas.declare import Table
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.session import checkpoint
+from tillhouse.sources.tables import Dataset
 
-type Dataset = Mapping[str, DataFrame]
-
+MEASURED_ENTITIES = ("products", "transactions", "transaction_items")
 BINS = 30
 BASKET_BINS = 20
 _BASKET = {"basket": "line_count"}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DateRange, month_label
@@ -25,20 +25,19 @@ def rolling_buyers(
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
     )
-    contributions = daily.selectExpr(
-        "*", f"explode(sequence(0, {max(spans) - 1})) AS age"
-    ).selectExpr(
-        "date_add(day, age) AS sale_date", "age", "buyers"
+    # Each day's sketch is handed on to the later days whose spans reach back to it.
+    contributions = (
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+        .withColumn("sale_date", F.date_add("day", "age"))
+        .where(F.col("sale_date") <= days.last)
     )
     every_day = transactions.sparkSession.range(1).select(F.explode(days.days()).alias("sale_date"))
-    estimates = (
-        F.expr(f"hll_sketch_estimate(hll_union_agg(buyers) FILTER (WHERE age < {span}))").alias(
-            f"buyers_{span}d"
-        )
-        for span in spans
-    )
-    in_range = union_batches([contributions, every_day]).where(F.col("sale_date") <= days.last)
-    return in_range.groupBy("sale_date").agg(*estimates)
+
+    def estimate(span: int) -> Column:
+        merged = F.hll_union_agg(F.when(F.col("age") < span, F.col("buyers")))
+        return F.hll_sketch_estimate(merged).alias(f"buyers_{span}d")
+
+    return union_batches([contributions, every_day]).groupBy("sale_date").agg(*map(estimate, spans))
 
 
 def best_sellers(items: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
+from tillhouse.formats import FORMAT_OPTIONS
 from tillhouse.plans import JOBS
 from tillhouse.schemas.warehouse import STG_TILL_SALE
 from tillhouse.session import build_session
 from tillhouse.settings import DEFAULTS, Settings, load_settings
-from tillhouse.sinks.files import FORMAT_OPTIONS
 from tillhouse.warehouse.catalog import Catalog
 
 CHECK_FAILED = 1

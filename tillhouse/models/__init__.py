@@ -1 +1 @@
-"""Predictive models. Each learns only from before its cutoff and is judged on what came after."""
+"""Predictive models. Each learns only from before its cutoff and is tested on what came after."""

@@ -22,6 +22,9 @@ from tillhouse.session import checkpoint
 QUARTERS_PER_YEAR = 4
 # Everyone's average order counts as this many of a buyer's own orders.
 PRIOR_ORDERS = 3
+# With this many orders in the last quarter, a buyer's own pace counts as much as the regression,
+# which would otherwise be extrapolated far beyond the buyers that it has learnt from.
+CREDIBLE_ORDERS = 50
 
 
 def _valuation(history: DataFrame) -> SQLTransformer:
@@ -33,10 +36,12 @@ def _valuation(history: DataFrame) -> SQLTransformer:
     year_factor = sum(min(persistence or 1.0, 1.0) ** later for later in range(QUARTERS_PER_YEAR))
     prior_spend = PRIOR_ORDERS * (typical_order or 0.0)
     value = f"greatest((double(past_spend) + {prior_spend!r}D) / (order_count + {PRIOR_ORDERS}), 0)"
+    own_weight = f"(recent_orders / (recent_orders + {CREDIBLE_ORDERS}))"
+    orders = f"({own_weight} * recent_orders + (1 - {own_weight}) * expected_orders)"
     return SQLTransformer(
         statement=f"""SELECT *,
-            expected_orders * {value} AS predicted_spend,
-            expected_orders * {value} * {year_factor!r}D AS predicted_year_value
+            {orders} * {value} AS predicted_spend,
+            {orders} * {value} * {year_factor!r}D AS predicted_year_value
         FROM __THIS__"""
     )
 

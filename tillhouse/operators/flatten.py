@@ -1,6 +1,5 @@
 """Flattening nested records to dotted field names."""
 
-import json
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +8,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tillhouse.functions import quoted
 from tillhouse.operators.flat_map import flat_map
+from tillhouse.operators.parsed_json import compact_json, encodable, follow_path, parse_or_none
+
 
 
 def flatten_columns(rows: DataFrame) -> DataFrame:
@@ -26,27 +27,6 @@ def flatten_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*(leaf for top in tops for leaf in leaves(*top)))
 
 
-def refuse_constant(name: str) -> None:
-    """Hook for ``json.loads``, which would otherwise accept NaN and Infinity."""
-    raise ValueError(f"{name} is not JSON")
-
-
-def encodable(text: str) -> str:
-    """Replace the unpaired surrogates that JSON escapes allow and UTF-8 does not."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
-
-
-def compact_json(value: object) -> str:
-    return encodable(json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=float))
-
-
-def follow_path(value: object, dotted_path: str) -> object:
-    """The part of a parsed JSON value at a dotted path, or None."""
-    for name in filter(None, dotted_path.split(".")):
-        value = value.get(name) if isinstance(value, dict) else None
-    return value
-
-
 def _kind_and_text(value: object) -> tuple[str, str | None]:
     match value:
         case str():
@@ -83,10 +63,7 @@ def json_leaves(bodies: DataFrame, body: str, records_path: str) -> DataFrame:
     """
 
     def walk(text: str | None) -> Iterator[dict]:
-        try:
-            parsed = json.loads(text or "", parse_constant=refuse_constant)
-        except (ValueError, RecursionError):
-            return
+        parsed = parse_or_none(text)
         records = parsed if isinstance(parsed, list) else follow_path(parsed, records_path)
         for position, record in enumerate(records if isinstance(records, list) else ()):
             if isinstance(record, dict):

@@ -36,14 +36,14 @@ def first_reason(rules: Rules) -> Column:
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
-def judge(rows: DataFrame, rules: Rules) -> DataFrame:
+def screen(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``reason``, which is null for the rows that break no rule."""
     return rows.withColumn("reason", first_reason(rules))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NULL").drop("reason")
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where("reason IS NULL").drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NOT NULL")
+def rejected(screened: DataFrame) -> DataFrame:
+    return screened.where("reason IS NOT NULL")

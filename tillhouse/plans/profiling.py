@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import exploration, series
+from tillhouse.formats import format_options
 from tillhouse.operators import distributions, profiles
 from tillhouse.operators.frames import labelled, union_batches
 from tillhouse.plans.registry import job
@@ -12,10 +13,11 @@ from tillhouse.schemas.declare import Table
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.session import concurrently
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.files import format_options
-from tillhouse.sources.tables import SourceTables
+from tillhouse.sources.tables import Dataset, SourceTables
 
-_MEASURED = ("products", "transactions", "transaction_items")
+
+def _measured(spark: SparkSession, data_dir: str) -> Dataset:
+    return SourceTables(spark, data_dir).entities(*series.MEASURED_ENTITIES)
 
 
 @job
@@ -55,7 +57,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact statistics of every measure, of basket sizes and of each customer's totals."""
-    return series.describe_measures(SourceTables(spark, data_dir).entities(*_MEASURED))
+    return series.describe_measures(_measured(spark, data_dir))
 
 
 @job
@@ -81,21 +83,21 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin prices, order amounts, basket sizes, orders and spend per customer, and margins."""
-    counts = series.chart_series(SourceTables(spark, data_dir).entities(*_MEASURED))
+    counts = series.chart_series(_measured(spark, data_dir))
     return distributions.histogram(counts, series.bin_count())
 
 
 @job
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the smooth curves that are drawn over the histograms."""
-    counts = series.chart_series(SourceTables(spark, data_dir).entities(*_MEASURED))
+    counts = series.chart_series(_measured(spark, data_dir))
     return distributions.density_curve(counts, series.bin_count())
 
 
 @job
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute box plots of prices, amounts, basket sizes, and prices in the largest categories."""
-    counts = series.box_series(SourceTables(spark, data_dir).entities(*_MEASURED))
+    counts = series.box_series(_measured(spark, data_dir))
     return distributions.box_stats(counts)
 
 

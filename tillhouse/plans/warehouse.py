@@ -248,12 +248,9 @@ def load_fact_inventory(
     """Merge the stock counts in batches, with corrections winning, and derive available stock."""
     run, tables = settings.start_run(spark).within("backfill/stock"), SourceTables(spark, data_dir)
     products, locations = tables.products(), tables.locations()
-    counts = tables.inventory().withColumn("received_at", F.col("updated_at"))
-
-    def load(step: Run, rows: DataFrame) -> DataFrame:
-        return facts.load_stock_counts(step, rows, products, locations, settings.calendar)
-
-    return _backfill(run, settings, counts, load).select(
+    for step, counts in run.increments(tables.inventory(), settings.load_cutoffs, by="updated_at"):
+        stock = facts.load_stock_counts(step, counts, products, locations, settings.calendar)
+    return stock.select(
         "product_id",
         "location_id",
         "date_id",

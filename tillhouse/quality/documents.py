@@ -48,29 +48,29 @@ def _fits(value: Column, shape: Shape) -> Column:
     return json_values.is_kind(value, shape.kind)
 
 
+def _violations_below(value: Column, shape: Shape, path: str) -> Column:
+    """The offending paths inside a value that is itself of the right type."""
+    if shape.element:
+        elements = json_values.as_array(value)
+        found = [F.transform(elements, lambda element: _violations(element, shape.element, path))]
+    else:
+        found = [
+            _violations(json_values.member(value, name), inner, f"{path}.{name}" if path else name)
+            for name, inner in shape.members.items()
+        ]
+    return F.concat_ws(",", *found)
+
+
 def _violations(value: Column, shape: Shape, path: str) -> Column:
     """The offending paths at or below ``value``, joined by commas; null or '' if there are none."""
-    below = None
-    if shape.members:
-        below = F.concat_ws(
-            ",",
-            *(
-                _violations(json_values.member(value, name), inner, f"{path}.{name}".lstrip("."))
-                for name, inner in shape.members.items()
-            ),
-        )
-    elif shape.element:
-        elements = json_values.as_array(value)
-        below = F.concat_ws(
-            ",", F.transform(elements, lambda e: _violations(e, shape.element, path))
-        )
+    below = _violations_below(value, shape, path) if shape.members or shape.element else None
     verdict = F.when(_fits(value, shape), below)
     here = path or WHOLE_DOCUMENT
     return verdict.otherwise(here) if shape.required else verdict.when(F.isnotnull(value), here)
 
 
 def validate(documents: DataFrame, shape: Shape) -> DataFrame:
-    """Judge the JSON in ``body``. Adds the parsed ``document``, ``violations`` and ``valid``.
+    """Check the JSON in ``body``. Adds the parsed ``document``, ``violations`` and ``valid``.
 
     Violations are the sorted, distinct dotted paths of missing, mistyped or disallowed values,
     without array positions. Nothing is reported beneath a value that is itself mistyped.
@@ -78,23 +78,22 @@ def validate(documents: DataFrame, shape: Shape) -> DataFrame:
     parsed = json_values.with_json(documents.withColumn("text", F.col("body")), "text", "document")
     paths = F.split(_violations(F.col("document"), required(shape), ""), ",")
     violations = F.array_join(F.sort_array(F.array_except(paths, F.lit([""]))), ",")
-    return parsed.withColumn("violations", violations).withColumn(
-        "valid", F.expr("violations = ''")
-    )
+    checked = parsed.withColumn("violations", violations)
+    return checked.withColumn("valid", F.col("violations") == "")
 
 
 def admit_documents(run: Run, documents: DataFrame, collection: str) -> DataFrame:
     """Save a collection's valid documents as typed rows, quarantine the rest, give verdicts."""
     shape = COLLECTIONS[collection]
     offered = documents.where(F.col("collection_name") == collection)
-    judged = checkpoint(validate(spread(offered.select("doc_id", "body")), shape))
-    typed = judged.where("valid").select("doc_id", F.col("document").cast(stored_type(shape)))
-    invalid = judged.where("NOT valid").selectExpr("doc_id", "body", "violations AS reason")
+    screened = checkpoint(validate(spread(offered.select("doc_id", "body")), shape))
+    typed = screened.where("valid").select("doc_id", F.col("document").cast(stored_type(shape)))
+    invalid = screened.where("NOT valid").selectExpr("doc_id", "body", "violations AS reason")
     together(
         run.spark,
         lambda: run.save(f"collections/{collection}", typed.select("doc_id", "document.*")),
         lambda: run.quarantine(f"collections/{collection}", invalid),
     )
-    return judged.select(
+    return screened.select(
         "doc_id", F.lit(collection).alias("collection_name"), "valid", "violations"
     )

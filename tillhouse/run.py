@@ -59,25 +59,25 @@ class Run:
         write_once(rows, self.batch_path(name), file_format)
         return scan_export(self.spark, self.batch_path(name), file_format, rows.schema)
 
-    def quarantine(self, name: str, judged: DataFrame) -> DataFrame:
+    def quarantine(self, name: str, screened: DataFrame) -> DataFrame:
         """Set aside the rows that have a ``reason``, and return them."""
-        return self.save(f"quarantine/{name}", rejected(judged))
+        return self.save(f"quarantine/{name}", rejected(screened))
 
-    def route(self, layout: Table, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def route(self, layout: Table, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Append the rows without a ``reason`` to their table and quarantine the others.
 
         Returns both parts of the batch as they are stored.
         """
         table, quarantine = self.table(layout), self.batch_path(f"quarantine/{layout.name}")
-        table.append_judged(judged, self.batch_id, quarantine)
+        table.append_screened(screened, self.batch_id, quarantine)
         set_aside = scan_export(self.spark, quarantine, "parquet", f"{layout.ddl}, reason string")
         return table.read(self.batch_id), set_aside
 
     def increments(
-        self, rows: DataFrame, cutoffs: Sequence[datetime]
+        self, rows: DataFrame, cutoffs: Sequence[datetime], by: str = "received_at"
     ) -> Iterator[tuple["Run", DataFrame]]:
-        """Split a backlog by arrival into one run per earlier cutoff, and this run for the rest."""
-        arrival = F.col("received_at")
+        """Split a backlog into one run per earlier cutoff, and this run for the rest."""
+        arrival = F.col(by)
         for cutoff in sorted(cutoff for cutoff in set(cutoffs) if cutoff < self.at):
             yield replace(self, at=cutoff), rows.where(arrival < moment(cutoff))
             rows = rows.where((arrival >= moment(cutoff)) | arrival.isNull())

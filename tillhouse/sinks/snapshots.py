@@ -1,16 +1,14 @@
-"""Exporting a whole dataset under one stamp, and finding the newest export again."""
+"""Exporting a whole dataset under one stamp."""
 
-import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillhouse import filesystem
+from tillhouse.formats import format_options
 from tillhouse.session import concurrently
-from tillhouse.sinks.files import format_options, write_once
-from tillhouse.sources.files import Schema, scan_export
+from tillhouse.sinks.files import write_once
 
 
 def write_snapshot(
@@ -37,14 +35,3 @@ def write_snapshot(
 
     concurrently(next(iter(dataset.values())).sparkSession, export, paths)
     return paths
-
-
-def read_newest_export(
-    spark: SparkSession, folder: str, source: str, entity: str, file_format: str, schema: Schema
-) -> DataFrame:
-    """The entity's export with the greatest stamp among those that ``write_snapshot`` made."""
-    pattern = re.compile(rf"{re.escape(f'{source}_{entity}')}_\d{{8}}_\d{{6}}\.{file_format}")
-    names = [name for name in filesystem.list_names(spark, folder) if pattern.fullmatch(name)]
-    if not names:
-        raise FileNotFoundError(f"{folder} has no {file_format} snapshot of {entity}.")
-    return scan_export(spark, f"{folder}/{max(names)}", file_format, schema)

@@ -62,7 +62,7 @@ class AppendTable(StoredTable):
     def append(self, rows: DataFrame, batch_id: str) -> None:
         write_once(conform(rows, self.layout), self._folder(batch_id))
 
-    def append_judged(self, judged: DataFrame, batch_id: str, quarantine: str) -> None:
+    def append_screened(self, screened: DataFrame, batch_id: str, quarantine: str) -> None:
         """Append the rows without a ``reason`` and publish the others at ``quarantine``.
 
         One pass writes a folder per reason, and renames put these in place, so the input is
@@ -70,8 +70,8 @@ class AppendTable(StoredTable):
         """
         if self.holds(batch_id) and filesystem.exists(self.spark, quarantine):
             return
-        by_reason = f"{self.path}/_judged-{batch_id}"
-        rows = conform(judged, self.layout, keep=["reason"])
+        by_reason = f"{self.path}/_screened-{batch_id}"
+        rows = conform(screened, self.layout, keep=["reason"])
         rows = rows.withColumn("reason", F.coalesce("reason", F.lit(_ACCEPTED)))
         write_once(rows, by_reason, partition_by=["reason"])
         if not self.holds(batch_id):
@@ -84,7 +84,8 @@ class KeyedTable(StoredTable):
     """A table with one row per ``merge_key``.
 
     Its folders are named ``NUMBER-KIND-BATCH``. A ``full`` one holds all rows. A ``changes`` one
-    holds only what its batch changed, so a small batch does not rewrite a large table.
+    holds only what its batch changed, so a small batch does not rewrite a large table. Folders
+    before the last full one are never read again.
     """
 
     def _versions(self) -> list[str]:
@@ -100,8 +101,11 @@ class KeyedTable(StoredTable):
                 changes.append(name)
         return full, changes
 
+    def _next_number(self) -> int:
+        return max((int(name.split("-")[0]) for name in self._versions()), default=-1) + 1
+
     def _next_folder(self, kind: str, batch_id: str) -> str:
-        return f"{self.path}/{len(self._versions()):09d}-{kind}-{batch_id}"
+        return f"{self.path}/{self._next_number():09d}-{kind}-{batch_id}"
 
     def _write(self, rows: DataFrame, kind: str, batch_id: str) -> None:
         if not self.holds(batch_id):
@@ -145,4 +149,4 @@ class KeyedTable(StoredTable):
 
     def compact(self) -> None:
         """Fold all changes into a new full version, which is cheaper to read."""
-        self.replace(self.read(), f"compaction{len(self._versions())}")
+        self.replace(self.read(), f"compaction{self._next_number()}")

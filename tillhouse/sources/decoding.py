@@ -15,7 +15,7 @@ from itertools import batched, islice
 import pyarrow as pa
 from pyarrow import feather, parquet
 
-from tillhouse.operators.flatten import compact_json, encodable, refuse_constant
+from tillhouse.operators.parsed_json import compact_json, encodable, refuse_constant
 
 BLOCK_RECORDS = 2000
 BLOCK_LAYOUT = (

@@ -3,12 +3,14 @@
 Files that may be damaged or differ in layout go through ``tillhouse.sources.landing`` instead.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sinks.files import format_options
+from tillhouse import filesystem
+from tillhouse.formats import format_options
 
 type Schema = StructType | str | None
 
@@ -35,6 +37,7 @@ def scan_json(
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
+    """Parquet, under the given schema or its own."""
     return _reader(spark, schema).parquet(path)
 
 
@@ -48,3 +51,14 @@ def scan_export(spark: SparkSession, path: str, file_format: str, schema: Schema
     if file_format == "json":
         return scan_json(spark, path, schema, **options)
     return scan_parquet(spark, path, schema)
+
+
+def read_newest_export(
+    spark: SparkSession, folder: str, source: str, entity: str, file_format: str, schema: Schema
+) -> DataFrame:
+    """The entity's export with the greatest stamp among those that ``write_snapshot`` made."""
+    pattern = re.compile(rf"{re.escape(f'{source}_{entity}')}_\d{{8}}_\d{{6}}\.{file_format}")
+    names = [name for name in filesystem.list_names(spark, folder) if pattern.fullmatch(name)]
+    if not names:
+        raise FileNotFoundError(f"{folder} has no {file_format} snapshot of {entity}.")
+    return scan_export(spark, f"{folder}/{max(names)}", file_format, schema)

@@ -1,32 +1,18 @@
-"""Fetching paged JSON services from executors into a log of responses.
-
-The log has the layout of the ``api_responses`` table, so live and recorded services go through the
-same assembly in ``tillhouse.sources.feeds``.
-"""
+"""Describing a paged JSON service, and asking it for pages from inside a task."""
 
 import base64
-import json
-import math
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import count
 from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.operators.flat_map import flat_map
-from tillhouse.operators.flatten import follow_path
-from tillhouse.operators.frames import conform, no_rows
-from tillhouse.run import Run
-from tillhouse.schemas.extracts import API_RESPONSES
-from tillhouse.sources.envelopes import HTTP_OK, Envelope
-from tillhouse.sources.feeds import COUNTED_PAGING, MAX_ATTEMPTS, counted_feeds
+from tillhouse.operators.parsed_json import follow_path, parse_or_none
+from tillhouse.sources.envelopes import HTTP_OK
+from tillhouse.sources.feeds import COUNTED_PAGING, MAX_ATTEMPTS
 
 NO_ANSWER = 0
 # Statuses worth another attempt: too many requests, and the passing server faults.
@@ -122,121 +108,62 @@ def http_get(url: str, headers: Mapping[str, str]) -> tuple[int, str | None]:
 
 
 @dataclass
-class _Connection:
-    """One task's paced line to an endpoint."""
+class Connection:
+    """One task's line to an endpoint. It has one ``turn`` in every ``turns`` allowed requests."""
 
     service: Service
     endpoint: str
     transport: Transport
-    pause: float
-    ready_at: float = 0.0
-
-    def ask(self, token: str) -> list[dict]:
-        """Request one page, retrying with a growing wait, and return every attempt."""
-        url, attempts = self.service.url(self.endpoint, token), []
-        for attempt in range(1, MAX_ATTEMPTS + 1):
-            time.sleep(max(self.ready_at - time.monotonic(), 0))
-            self.ready_at = time.monotonic() + self.pause
-            status, body = self.transport(url, self.service.request_headers())
-            now = datetime.now(UTC).replace(tzinfo=None)
-            attempts.append(
-                dict(
-                    page_token=token, attempt=attempt, http_status=status, body=body, fetched_at=now
-                )
-            )
-            if status not in RETRY_STATUSES:
-                break
-            backoff = self.service.backoff_seconds * 2 ** (attempt - 1)
-            self.ready_at = max(self.ready_at, time.monotonic() + backoff)
+    turn: int
+    turns: int
+    _ready_at: float | None = field(default=None, init=False)
+
+    def _wait_for_turn(self, at_least: float) -> None:
+        interval = 1 / self.service.requests_per_second
+        if self._ready_at is None:
+            self._ready_at = time.monotonic() + self.turn * interval
+        time.sleep(max(self._ready_at - time.monotonic(), at_least))
+        self._ready_at = time.monotonic() + self.turns * interval
+
+    def _request(self, token: str, attempt: int) -> dict:
+        """One attempt, as a row of the response log. Each retry waits twice as long as the last."""
+        service = self.service
+        self._wait_for_turn(service.backoff_seconds * 2 ** (attempt - 2) if attempt > 1 else 0)
+        status, body = self.transport(service.url(self.endpoint, token), service.request_headers())
+        return {
+            "source_name": service.name,
+            "endpoint": self.endpoint,
+            "paging": service.paging,
+            "page_limit": service.page_limit,
+            "page_token": token,
+            "attempt": attempt,
+            "http_status": status,
+            "body": body,
+            "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+        }
+
+    def _ask(self, token: str) -> list[dict]:
+        """All attempts at one page."""
+        attempts = [self._request(token, 1)]
+        while attempts[-1]["http_status"] in RETRY_STATUSES and len(attempts) < MAX_ATTEMPTS:
+            attempts.append(self._request(token, len(attempts) + 1))
         return attempts
 
     def read_pages(self, page_numbers: range) -> Iterator[dict]:
+        """Ask for these pages in turn, until one cannot be had."""
         for page_number in page_numbers:
-            attempts = self.ask(self.service.token(page_number))
+            attempts = self._ask(self.service.token(page_number))
             yield from attempts
             if attempts[-1]["http_status"] != HTTP_OK:
                 return
 
-    def follow_cursors(self, envelope: Envelope) -> Iterator[dict]:
+    def follow_cursors(self, cursor_path: str) -> Iterator[dict]:
+        """Ask for each page that the last one names, until one names none or an earlier one."""
         token, asked = "", set()
         while token not in asked:
             asked.add(token)
-            attempts = self.ask(token)
+            attempts = self._ask(token)
             yield from attempts
-            if attempts[-1]["http_status"] != HTTP_OK:
-                return
-            try:
-                cursor = follow_path(json.loads(attempts[-1]["body"] or ""), envelope.cursor_path)
-            except ValueError:
-                return
+            body = attempts[-1]["body"] if attempts[-1]["http_status"] == HTTP_OK else None
+            cursor = follow_path(parse_or_none(body), cursor_path)
             token = "" if cursor is None else str(cursor)
-
-
-def _fetch(
-    run: Run,
-    services: Mapping[str, Service],
-    wanted: Mapping[tuple[str, str], range],
-    envelope: Envelope,
-    transport: Transport,
-) -> DataFrame:
-    """Request the ``wanted`` pages of each service and endpoint, dealt out over its connections."""
-    lanes = [
-        (name, endpoint, pages[lane :: services[name].connections])
-        for (name, endpoint), pages in wanted.items()
-        for lane in range(min(services[name].connections, len(pages)))
-    ]
-
-    def read_lane(lane: int) -> Iterator[dict]:
-        name, endpoint, pages = lanes[lane]
-        service = services[name]
-        pause = sum(other == name for other, _, _ in lanes) / service.requests_per_second
-        line = _Connection(service, endpoint, transport, pause)
-        # Lanes of one service start one request interval apart, so they never burst together.
-        line.ready_at = time.monotonic() + (lane / service.requests_per_second) % pause
-        feed = {"source_name": name, "endpoint": endpoint, "paging": service.paging}
-        is_cursor = service.paging == "cursor"
-        for attempt in line.follow_cursors(envelope) if is_cursor else line.read_pages(pages):
-            yield {**feed, "page_limit": service.page_limit, **attempt}
-
-    one_per_task = run.spark.range(len(lanes), numPartitions=len(lanes))
-    return flat_map(one_per_task, read_lane, ["id"], API_RESPONSES.without("response_id").ddl)
-
-
-def _pages_still_wanted(
-    log: DataFrame, asked: Mapping[tuple[str, str], range], envelope: Envelope
-) -> dict[tuple[str, str], range]:
-    """The next pages of each feed that got all it asked for and has not ended.
-
-    A feed that has reported a total wants all its remaining pages. One that has not reads ahead by
-    half of what it has so far, which keeps both the passes and the wasted requests few.
-    """
-    wanted = {}
-    for feed in counted_feeds(log, envelope).outcomes.where("status = 'error'").collect():
-        key, start = (feed.source_name, feed.endpoint), feed.pages_read + 1
-        if key in asked and asked[key].stop == start:
-            ahead = start + feed.pages_read // 2
-            last = ahead if feed.total is None else math.ceil(feed.total / feed.page_limit)
-            wanted[key] = range(start, last + 1)
-    return wanted
-
-
-def fetch_responses(
-    run: Run, services: Sequence[Service], envelope: Envelope, transport: Transport = http_get
-) -> DataFrame:
-    """Read all endpoints of ``services`` and return the log of every attempt.
-
-    Each pass is stored before the next is planned, so neither a lost executor nor a retry of the
-    run asks again for pages that are safe. Planning handles one row per configured endpoint.
-    """
-    by_name = {service.name: service for service in services}
-    wanted = {(one.name, endpoint): range(1, 2) for one in services for endpoint in one.endpoints}
-    log = no_rows(run.spark, API_RESPONSES.ddl)
-    for number in count():
-        if not wanted:
-            return log
-        fetched = _fetch(run, by_name, wanted, envelope, transport)
-        identified = fetched.withColumn(
-            "response_id", F.monotonically_increasing_id() + (number << 52)
-        )
-        log = log.union(run.save(f"responses/pass{number}", conform(identified, API_RESPONSES)))
-        wanted = _pages_still_wanted(log, wanted, envelope)

@@ -1,6 +1,6 @@
 """The folder of source tables, one ``NAME.parquet`` file or folder for each."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,9 @@ from tillhouse.schemas import extracts
 from tillhouse.schemas.declare import Table
 from tillhouse.session import concurrently
 
+# Extracts by entity name, such as "customers" or "transaction_items".
+type Dataset = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class SourceTables:
@@ -35,11 +38,11 @@ class SourceTables:
     def by_name(self, *tables: Table) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
-    def entities(self, *names: str) -> dict[str, DataFrame]:
+    def entities(self, *names: str) -> Dataset:
         """The named entities, or all five, by entity name."""
         return {name: self.read(extracts.ENTITIES[name]) for name in names or extracts.ENTITIES}
 
-    def present_entities(self) -> dict[str, DataFrame]:
+    def present_entities(self) -> Dataset:
         """Those of the five entities that the folder has."""
         return {
             name: self.read(table)

@@ -65,19 +65,19 @@ def start_order_load(run: Run, orders: DataFrame, customers: DataFrame) -> list[
     customer_keys = customers.select("customer_id", "customer_key")
     key = "transaction_key"
 
-    def load(judged: DataFrame, batch_id: str) -> None:
-        firsts = first_per_key(rules.accepted(judged), key, ["received_at", "transaction_id"])
+    def load(screened: DataFrame, batch_id: str) -> None:
+        firsts = first_per_key(rules.accepted(screened), key, ["received_at", "transaction_id"])
         new_orders = lookup(
             not_yet_stored(firsts, target.read(), key), customer_keys, "customer_id"
         )
         together(
             run.spark,
             lambda: target.append(new_orders, batch_id),
-            lambda: quarantine.append(rules.rejected(judged), batch_id),
+            lambda: quarantine.append(rules.rejected(screened), batch_id),
         )
 
     dated = orders.withColumn("date_id", date_id("created_at"))
-    judged_orders = rules.judge(dated, rules.required_rules(LIVE_ORDERS))
+    judged_orders = rules.screen(dated, rules.required_rules(LIVE_ORDERS))
     return [start_query(run, LIVE_ORDERS.name, judged_orders, load)]
 
 

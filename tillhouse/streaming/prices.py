@@ -39,14 +39,14 @@ REJECTED_PRICES = Table(
 )
 
 
-def _judged_offers(blocks: DataFrame) -> DataFrame:
+def _screened_offers(blocks: DataFrame) -> DataFrame:
     records = landing.with_typed_fields(landing.file_records(blocks), PRICE_LIST.fields)
     checks = {
         **landing.conversion_rules(PRICE_LIST.fields),
         **rules.required_rules(SUPPLIER_PRICES),
         "negative_cost_price": F.expr("try_cast(fields['cost_price'] AS DOUBLE) < 0"),
     }
-    return rules.judge(records, checks)
+    return rules.screen(records, checks)
 
 
 def _newest_offers(offers: DataFrame) -> DataFrame:
@@ -74,15 +74,15 @@ def start_supplier_prices(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         blocks = checkpoint(batch)
-        judged = _judged_offers(blocks)
-        offers = conform(rules.accepted(judged), SUPPLIER_PRICES)
+        screened = _screened_offers(blocks)
+        offers = conform(rules.accepted(screened), SUPPLIER_PRICES)
         current = matching(prices.read(), offers.select("product_key").distinct(), "product_key")
         unreadable = landing.file_summaries(blocks).withColumnRenamed("error", "reason")
         together(
             run.spark,
             lambda: prices.upsert(_newest_offers(offers.unionByName(current)), batch_id),
             lambda: quarantine.append(
-                rules.rejected(union_batches([judged, unreadable])), batch_id
+                rules.rejected(union_batches([screened, unreadable])), batch_id
             ),
         )
 

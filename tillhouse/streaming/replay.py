@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import filesystem
-from tillhouse.functions.times import moment
-from tillhouse.operators.frames import union_batches
+from tillhouse.operators.frames import literal_array, union_batches
 from tillhouse.run import Run
-from tillhouse.schemas.declare import Table
+from tillhouse.schemas.declare import TIMESTAMP, Table
 from tillhouse.session import concurrently
 from tillhouse.sinks.files import write_once
 from tillhouse.streaming.queries import catch_up, watch_folder
@@ -41,8 +40,8 @@ class Replay:
         arrivals = union_batches(rows.select(arrival) for rows in tables.values())
         shares = [number / self._batches for number in range(1, self._batches + 1)]
         borders = (arrivals.agg(F.percentile_approx(arrival, shares)).first()[0] or [])[:-1]
-        passed = ((F.col(arrival) > moment(border)).cast("int") for border in borders)
-        number = F.coalesce(sum(passed, F.lit(0)), F.lit(0))
+        listed = literal_array(({"at": border} for border in borders), f"at {TIMESTAMP}")
+        number = F.size(F.filter(listed["at"], lambda border: F.col(arrival) > border))
 
         def hold(layout: Table) -> None:
             numbered = tables[layout].withColumn("delivery", number)

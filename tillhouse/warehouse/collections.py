@@ -30,10 +30,10 @@ def document_rows(run: Run, collection: str, extract: DataFrame, source: str | C
 
 
 def _reject_later_claims(
-    judged: DataFrame, stored: DataFrame, column: str, reason: str
+    screened: DataFrame, stored: DataFrame, column: str, reason: str
 ) -> DataFrame:
     """A value belongs to the document that holds it, or else to the lowest id still in play."""
-    offered = rules.accepted(judged).select(column, "source_id")
+    offered = rules.accepted(screened).select(column, "source_id")
     claims = offered.unionByName(stored.select(column), allowMissingColumns=True)
     owners = (
         claims.dropna(subset=column)
@@ -41,7 +41,7 @@ def _reject_later_claims(
         .agg(F.min("source_id").alias("owner"), F.bool_or(F.isnull("source_id")).alias("is_taken"))
     )
     verdict = F.coalesce("reason", F.when(F.expr("is_taken OR owner != source_id"), reason))
-    return lookup(judged, owners, column).withColumn("reason", verdict).drop("owner", "is_taken")
+    return lookup(screened, owners, column).withColumn("reason", verdict).drop("owner", "is_taken")
 
 
 def insert_documents(run: Run, collection: str, extract: DataFrame, source: str) -> DataFrame:
@@ -55,12 +55,12 @@ def insert_documents(run: Run, collection: str, extract: DataFrame, source: str)
     stored = run.table(layout).read().where(F.col("batch_id") != run.batch_id)
 
     rows = document_rows(run, collection, extract, source)
-    judged = rules.judge(rows, {"invalid": lacks_required_field(collection)})
-    judged = _reject_later_claims(judged, stored, key, "duplicate_key")
+    screened = rules.screen(rows, {"invalid": lacks_required_field(collection)})
+    screened = _reject_later_claims(screened, stored, key, "duplicate_key")
     for column in others:
-        judged = _reject_later_claims(judged, stored, column, f"duplicate_{column}")
+        screened = _reject_later_claims(screened, stored, column, f"duplicate_{column}")
 
-    inserted, set_aside = run.route(layout, judged)
+    inserted, set_aside = run.route(layout, screened)
     return inserted.unionByName(set_aside, allowMissingColumns=True).select(
         F.lit(collection).alias("collection_name"),
         "source_id",

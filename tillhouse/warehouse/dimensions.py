@@ -36,13 +36,13 @@ def _merge(
 ) -> DataFrame:
     """Merge ``rows`` into the dimension. ``attributes`` aggregate each key's versions."""
     table, key, id_column = run.table(dimension), dimension.merge_key, dimension.id_column
-    judged = rules.judge(rows, soundness_rules(dimension) if checks is None else checks)
+    screened = rules.screen(rows, soundness_rules(dimension) if checks is None else checks)
 
     def write_version() -> None:
         if table.holds(run.batch_id):
             return
         stored, batch = table.read(), F.lit(run.batch_id)
-        incoming = rules.accepted(judged).drop(id_column)
+        incoming = rules.accepted(screened).drop(id_column)
         incoming = incoming.withColumns({"inserted_batch": batch, "updated_batch": batch})
         merged = (
             stored.unionByName(conform(incoming, dimension))
@@ -57,7 +57,7 @@ def _merge(
         new_rows = with_surrogate_ids(merged.where(F.isnull(id_column)), stored, id_column, key)
         table.replace(merged.dropna(subset=id_column).unionByName(new_rows), run.batch_id)
 
-    together(run.spark, write_version, lambda: run.quarantine(dimension.name, judged))
+    together(run.spark, write_version, lambda: run.quarantine(dimension.name, screened))
     return table.read()
 
 

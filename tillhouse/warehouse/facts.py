@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.stock import quantity_available
 from tillhouse.functions.times import DateRange, date_id, time_of_day
 from tillhouse.operators import rules
 from tillhouse.operators.frames import conform, no_rows
@@ -77,16 +78,16 @@ def load_orders(
     rows = mark_known(rows, run.table(DIM_DATE).read(), "date_id", "in_calendar")
     rows = lookup(rows, location_ids, "source_location_id")
     rows = lookup(rows, customer_ids, "customer_key")
-    judged = checkpoint(rules.judge(rows, order_rules() if checks is None else checks))
+    screened = checkpoint(rules.screen(rows, order_rules() if checks is None else checks))
 
     key = "transaction_key"
-    firsts = first_per_key(rules.accepted(judged), key, ["received_at", "source_id"])
+    firsts = first_per_key(rules.accepted(screened), key, ["received_at", "source_id"])
     new_orders = not_yet_stored(firsts, run.table(FACT_TRANSACTION).read(), key)
     new_orders = new_orders.withColumn("transaction_time", time_of_day("created_at"))
     together(
         run.spark,
         lambda: _append(run, FACT_TRANSACTION, new_orders, ["created_at", key]),
-        lambda: run.quarantine(FACT_TRANSACTION.name, judged),
+        lambda: run.quarantine(FACT_TRANSACTION.name, screened),
     )
     return run.table(FACT_TRANSACTION).read()
 
@@ -111,23 +112,18 @@ def load_lines(
     rows = staged.drop(*_LINEAGE).distinct()
     rows = lookup(rows, product_ids, "product_key")
     rows = lookup(rows, orders.select(*header, "transaction_id"), header)
-    judged = checkpoint(rules.judge(rows, line_rules()))
+    screened = checkpoint(rules.screen(rows, line_rules()))
 
     stored = run.table(fact).read().where(near_lines)
-    new_lines = not_yet_stored(rules.accepted(judged), stored, "source_id")
+    new_lines = not_yet_stored(rules.accepted(screened), stored, "source_id")
     _, set_aside = together(
         run.spark,
         lambda: _append(run, fact, new_lines, ["transaction_id", "source_id"]),
-        lambda: run.quarantine(fact.name, judged),
+        lambda: run.quarantine(fact.name, screened),
     )
     return run.table(fact).read(), set_aside
 
 
-def quantity_available() -> Column:
-    """Stock on hand less what is reserved. It may be negative, and is null if either is."""
-    return F.col("quantity_on_hand").cast("bigint") - F.col("quantity_reserved")
-
-
 def load_stock_counts(
     run: Run, counts: DataFrame, products: DataFrame, locations: DataFrame, calendar: DateRange
 ) -> DataFrame:
@@ -147,10 +143,10 @@ def load_stock_counts(
         "date_outside_calendar": ~calendar.covers("count_date"),
         **rules.required_rules(fact),
     }
-    judged = checkpoint(rules.judge(rows, checks).drop("has_product", "has_location"))
+    screened = checkpoint(rules.screen(rows, checks).drop("has_product", "has_location"))
 
     derived = {"date_id": date_id("count_date"), "quantity_available": quantity_available()}
-    incoming = conform(rules.accepted(judged).withColumns(derived), fact)
+    incoming = conform(rules.accepted(screened).withColumns(derived), fact)
     rivals = matching(table.read(), incoming.select(*fact.merge_key).distinct(), fact.merge_key)
     winners = last_per_key(
         incoming.unionByName(rivals), fact.merge_key, ["updated_at", "inventory_id"]
@@ -158,6 +154,6 @@ def load_stock_counts(
     together(
         run.spark,
         lambda: table.upsert(winners, run.batch_id),
-        lambda: run.quarantine(fact.name, judged),
+        lambda: run.quarantine(fact.name, screened),
     )
     return table.read()

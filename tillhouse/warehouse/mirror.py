@@ -7,9 +7,9 @@ from tillhouse.functions.times import DateRange, date_id, time_of_day
 from tillhouse.run import Run
 from tillhouse.schemas import warehouse as star
 from tillhouse.session import together
+from tillhouse.sources.tables import Dataset
 from tillhouse.warehouse.calendar import load_calendar
 from tillhouse.warehouse.catalog import Catalog
-from tillhouse.warehouse.staging import Dataset
 
 _DIMENSIONS = {
     "customers": star.DIM_CUSTOMER,

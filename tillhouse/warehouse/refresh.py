@@ -13,9 +13,10 @@ from tillhouse.schemas import warehouse as star
 from tillhouse.schemas.declare import TOTAL, Table
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.session import together
+from tillhouse.sources.tables import Dataset
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.calendar import load_calendar
-from tillhouse.warehouse.staging import Dataset, key_maps, stage_dataset, staging_rows
+from tillhouse.warehouse.staging import key_maps, stage_dataset, staging_rows
 
 VALIDATION_REPORT = "reports/validation"
 # The tables that a refresh fills, each with the amount that is summed to reconcile it.

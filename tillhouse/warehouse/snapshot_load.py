@@ -1,7 +1,7 @@
 """Loading every shop's newest snapshot files into staging and the document collections.
 
 All shops load in the same Spark jobs. Each shop's file goes into a target whole or not at all, so
-the targets are judged first and only then written.
+the targets are screened first and only then written.
 """
 
 from typing import NamedTuple
@@ -20,6 +20,7 @@ from tillhouse.schemas.warehouse import STAGING
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.landing import conversion_rules, file_summaries
 from tillhouse.sources.snapshots import entity_records, newest_snapshots, snapshot_layout
+from tillhouse.sources.tables import Dataset
 from tillhouse.warehouse import collections, staging
 
 SHOP = "source_name"
@@ -51,13 +52,13 @@ def _key_map(records: DataFrame, entity: str) -> DataFrame:
     return last_per_key(keyed, [id_column, SHOP], ["record_number"]).drop("record_number")
 
 
-def _staging_target(run: Run, entity: str, records: staging.Dataset) -> _Target:
+def _staging_target(run: Run, entity: str, records: Dataset) -> _Target:
     layout = STAGING[entity]
     parents = {
         parent: _key_map(records[parent], parent) for parent in staging.PARENTS.get(entity, ())
     }
     rows = staging.staging_rows(entity, records[entity], parents, scope=[SHOP])
-    incomplete = rules.rejected(rules.judge(rows, rules.required_rules(layout)))
+    incomplete = rules.rejected(rules.screen(rows, rules.required_rules(layout)))
     unconvertible = records[entity].where("is_unconvertible")
     refused = incomplete.select(SHOP).union(unconvertible.select(SHOP))
     return _Target(entity, layout, staging.stamp_lineage(rows, run, F.col(SHOP)), refused)

@@ -1,20 +1,19 @@
 """Staging: extracts rewritten under natural keys, which mean the same in every source system."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import conform, labelled, union_batches
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rules import judge, required_rules
+from tillhouse.operators.rules import required_rules, screen
 from tillhouse.run import Run
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.schemas.fields import ADDRESS_COLUMNS
 from tillhouse.schemas.warehouse import STAGING
 from tillhouse.session import concurrently
-
-type Dataset = Mapping[str, DataFrame]
+from tillhouse.sources.tables import Dataset
 
 # What identifies each entity outside its own system, and which entities borrow it.
 NATURAL_KEYS = {
@@ -89,7 +88,7 @@ def stage(run: Run, entity: str, dataset: Dataset, source: str) -> DataFrame:
     """
     layout = STAGING[entity]
     rows = stamp_lineage(staging_rows(entity, dataset[entity], key_maps(dataset)), run, source)
-    staged, _ = run.route(layout, judge(rows, required_rules(layout)))
+    staged, _ = run.route(layout, screen(rows, required_rules(layout)))
     return staged
 
 
