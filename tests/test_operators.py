@@ -137,6 +137,12 @@ def test_components_of_chains_stars_and_tangles(spark, chance):
     assert_rows(connected_components(frame(spark, "a bigint, b bigint", links), "a", "b"), expected)
 
 
+def test_a_very_long_chain_is_one_component(spark, chance):
+    nodes = chance.sample(range(30_000), 30_000)
+    roots = connected_components(frame(spark, "a bigint, b bigint", pairwise(nodes)), "a", "b")
+    assert rows_of(roots.groupBy("root").count()) == [(0, len(nodes) - 1)]
+
+
 def test_chains_end_at_a_loop_and_skip_strays(spark):
     lengths = {1000: 1, 2000: 2, 3000: 32, 4000: 33}
     links = [

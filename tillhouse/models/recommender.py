@@ -86,8 +86,15 @@ def recommend(model: Recommender, owned: DataFrame, limit: int) -> DataFrame:
     # category, so it does no harm that the overall chart credits it with the shared taste alone.
     own_taste = F.when(F.col("chart") != OVERALL, F.col("owned") / F.col("chart_buyers"))
     score = F.col("buyers") * (or_zero(own_taste) + PRIOR_PURCHASES / all_buyers)
-    sized = model._replace(tastes=lookup(model.tastes, sizes, "chart"))
-    return _best_unowned(_candidates(sized, limit), score, owned, limit)
+    tastes = lookup(model.tastes, sizes, "chart")
+
+    # Any one chart offers `limit` new products that score at least as well as its last candidate.
+    # Whatever scores less than that is out of the running, and is dropped before the shuffle.
+    last_ranks = tastes.withColumn("rank", F.col("owned") + limit)
+    last_candidates = splittable_join(last_ranks, model.charts, ["rank", "chart"])
+    floors = last_candidates.groupBy("customer_id").agg(F.max(score).alias("floor"))
+    offers = _candidates(model._replace(tastes=lookup(tastes, floors, "customer_id")), limit)
+    return _best_unowned(offers.where(score >= or_zero("floor")), score, owned, limit)
 
 
 def recommend_best_sellers(model: Recommender, owned: DataFrame, limit: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import write_and_reread
 
 
 def chain_positions(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def chain_positions(links: DataFrame) -> DataFrame:
     from 1, of its first visit. A chain that bends back on itself simply ends.
     """
     state = links.selectExpr("node", "successor AS jump", "IF(is_start, 1L, NULL) AS position")
-    state, stride = checkpoint(state), 1
+    state, stride = write_and_reread(state), 1
     # All positions up to `stride` are known, and `jump` leads `stride` nodes ahead.
     while not state.where(F.col("position") == stride).isEmpty():
         onward = state.selectExpr("node AS jump", "jump AS longer_jump").dropna()
@@ -23,5 +23,5 @@ def chain_positions(links: DataFrame) -> DataFrame:
         reached = state.selectExpr("jump AS node", f"position + {stride} AS position").dropna()
         merged = doubled.unionByName(reached, allowMissingColumns=True).groupBy("node")
         state = merged.agg(F.max("longer_jump").alias("jump"), F.min("position").alias("position"))
-        state, stride = checkpoint(state), 2 * stride
+        state, stride = write_and_reread(state), 2 * stride
     return state.select("node", "position").dropna()

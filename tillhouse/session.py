@@ -68,6 +68,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table, for the state of a loop that joins it to itself.
+
+    A checkpoint inherits the size estimate of its plan, and a join's estimate is the product of its
+    sides'. After a dozen passes that number has millions of digits and planning stalls. A written
+    table has its real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], arguments: Iterable[T]
 ) -> list[R]:
