@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
+from pyarrow import feather
 
 from tests.awkward import TEXTS, AwkwardTables
 from tests.support import assert_rows, duckdb_over, frame, rows_of, write_tables
@@ -12,7 +14,7 @@ from tillhouse.plans import ingest
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.sinks.snapshots import write_snapshot
 from tillhouse.sources import jdbc
-from tillhouse.sources.files import read_newest_export, scan_csv, scan_json
+from tillhouse.sources.files import read_newest_export, scan_csv, scan_feather, scan_json
 
 LAYOUT = "text string, n bigint, at timestamp_ntz, amount decimal(12,2), last string"
 
@@ -79,6 +81,13 @@ def test_plain_scans_take_options_or_infer(spark, tmp_path):
     assert rows_of(scan_json(spark, str(tmp_path / "a.json"), arrays=True)) == [(1,), (2,)]
 
 
+def test_feather_files_of_differing_layouts_become_one_table(spark, tmp_path):
+    feather.write_feather(pa.table({"n": [1], "tags": [["a"]], "x": [0]}), tmp_path / "a.feather")
+    feather.write_feather(pa.table({"n": pa.array([2], pa.int8())}), tmp_path / "b.feather")
+    united = scan_feather(spark, str(tmp_path), "n bigint, tags array<string>")
+    assert rows_of(united) == [(1, ["a"]), (2, None)]
+
+
 def test_orders_come_back_from_the_database_unchanged(spark, awkward):
     result = ingest.database_table_exchange(spark, awkward)
     query = f"SELECT DISTINCT {', '.join(result.columns)} FROM raw_transactions"

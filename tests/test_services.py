@@ -3,8 +3,11 @@
 The addresses and credentials are made up for the tests.
 """
 
+import io
 import json
+import urllib.request
 from itertools import pairwise
+from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -13,7 +16,7 @@ from tests.support import rows_of
 from tillhouse.ingest.feeds import extract_services
 from tillhouse.ingest.fetching import fetch_responses
 from tillhouse.sources.envelopes import Envelope
-from tillhouse.sources.services import Auth, Service
+from tillhouse.sources.services import NO_ANSWER, Auth, Service, http_get
 
 RECORDS = 23
 
@@ -92,6 +95,25 @@ def test_connections_share_the_rate_cap(run):
         )
 
 
+def test_the_default_transport_turns_failures_into_statuses(monkeypatch):
+    class Answer(io.BytesIO):
+        status = 200
+
+    def urlopen(request, timeout):
+        assert request.unredirected_hdrs == {"Accept": "json"}
+        if request.host == "busy.example":
+            raise HTTPError(request.full_url, 429, "busy", None, None)
+        if request.host == "gone.example":
+            raise URLError("no route")
+        return Answer("é".encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    answers = [
+        http_get(f"https://{host}.example", {"Accept": "json"}) for host in ("shop", "busy", "gone")
+    ]
+    assert answers == [(200, "é"), (429, None), (NO_ANSWER, None)]
+
+
 def test_urls_merge_parameters():
     shop = Service(
         "shop",

@@ -73,6 +73,25 @@ def test_stops_and_later_runs_change_nothing(loaded, dataset, run, next_run):
     assert rows_of(batches) == [(run.batch_id, staged), (next_run.batch_id, staged)]
 
 
+def test_two_systems_may_use_the_same_ids(spark, run, next_run, tmp_path):
+    day = dict(created_at="2025-01-01")
+    for step, shop in ((run, "north"), (next_run, "south")):
+        product = dict(product_id=1, product_key=shop, product_name="Tin", unit_price=1)
+        order = dict(transaction_id=1, transaction_key=shop, total_amount=1)
+        line = dict(transaction_item_id=1, transaction_id=1, product_id=1, quantity=1)
+        folder = write_tables(
+            tmp_path / shop,
+            raw_products=[product | day | dict(updated_at="2025-01-01")],
+            raw_transactions=[order | day],
+            raw_transaction_items=[line | day | dict(unit_price=1, line_total=1)],
+        )
+        refresh(step, SourceTables(spark, folder).entities(), DEFAULTS.calendar, shop)
+    lines = run.table(warehouse.FACT_TRANSACTION_ITEM).read()
+    assert rows_of(
+        lines, "transaction_item_id", "transaction_id", "product_id"
+    ) == [(1, 1, 1), (2, 2, 2)]
+
+
 def test_declaring_again_loses_nothing(spark, loaded):
     catalog = Catalog(loaded, "test_star", "test_staging")
     for _ in range(2):

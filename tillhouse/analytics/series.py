@@ -28,6 +28,7 @@ def measures(table: Table) -> list[str]:
 
 
 def bin_count() -> Column:
+    """The number of histogram bins for the row's ``series``."""
     return F.when(F.col("series") == "basket", BASKET_BINS).otherwise(BINS)
 
 

@@ -11,6 +11,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -28,6 +29,7 @@ def as_uri(spark: SparkSession, path: str) -> str:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 

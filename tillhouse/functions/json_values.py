@@ -36,10 +36,12 @@ def member(value: ColumnOrName, dotted_path: str) -> Column:
 
 
 def is_object(value: ColumnOrName) -> Column:
+    """Whether the value is a JSON object. Its members are not looked at."""
     return as_column(value).try_cast("struct<>").isNotNull()
 
 
 def as_array(value: ColumnOrName) -> Column:
+    """The elements of a JSON array, as variants."""
     return as_column(value).try_cast("array<variant>")
 
 
@@ -50,10 +52,12 @@ def is_kind(value: Column, kind: str) -> Column:
 
 
 def as_string(value: Column) -> Column:
+    """A JSON string, decoded."""
     return F.when(is_kind(value, "string"), value.cast("string"))
 
 
 def as_boolean(value: Column) -> Column:
+    """A JSON true or false."""
     return F.when(is_kind(value, "boolean"), value.cast("boolean"))
 
 

@@ -8,6 +8,7 @@ from tillhouse.schemas.declare import TOTAL
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -19,10 +19,12 @@ def ascii_lower(text: ColumnOrName) -> Column:
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
+    """The text, or null in place of the empty string."""
     return F.nullif(text, F.lit(""))
 
 
 def or_unknown(text: ColumnOrName) -> Column:
+    """The text, or 'unknown' in place of null."""
     return F.coalesce(text, F.lit(UNKNOWN))
 
 

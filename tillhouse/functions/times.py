@@ -45,10 +45,12 @@ def date_id(timestamp: ColumnOrName) -> Column:
 
 
 def month_label(timestamp: ColumnOrName) -> Column:
+    """yyyy-MM, which sorts correctly as text."""
     return F.date_format(F.to_date(timestamp), "yyyy-MM")
 
 
 def weekday_name(timestamp: ColumnOrName) -> Column:
+    """The full English name of the day."""
     return F.date_format(F.to_date(timestamp), "EEEE")
 
 
@@ -58,6 +60,7 @@ def day_of_week(day: ColumnOrName) -> Column:
 
 
 def is_weekend(day: ColumnOrName) -> Column:
+    """True on Saturday and Sunday."""
     return F.weekday(day) >= WEEKDAYS.index("Saturday")
 
 
@@ -67,6 +70,7 @@ def time_of_day(timestamp: ColumnOrName) -> Column:
 
 
 def start_of_hour(timestamp: ColumnOrName) -> Column:
+    """The timestamp cut to the hour. ``date_trunc`` would pass through the session's time zone."""
     return F.to_date(timestamp).cast(TIMESTAMP) + F.make_dt_interval(hours=F.hour(timestamp))
 
 
@@ -86,6 +90,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def epoch_seconds(timestamp: ColumnOrName) -> Column:
+    """Seconds since the start of 1970, exact to the microsecond."""
     return seconds_between(moment(date(1970, 1, 1)), timestamp)
 
 

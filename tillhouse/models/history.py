@@ -19,11 +19,13 @@ PREDICTORS = ("order_count", "recency_days", "tenure_days", "momentum")
 
 
 def add_months(day: date, months: int) -> date:
+    """The same day of another month, or that month's last day if it is shorter."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
     return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
 
 
 def quarter_before(day: date) -> date:
+    """The day three months earlier."""
     return add_months(day, -QUARTER_MONTHS)
 
 

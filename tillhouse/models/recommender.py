@@ -52,6 +52,7 @@ def first_purchases(
 
 
 def fit_recommender(purchases: DataFrame) -> Recommender:
+    """Count ``first_purchases`` into a chart per category, an overall chart, and tastes."""
     charted = purchases.withColumn("chart", F.explode(F.array("category", F.lit(OVERALL))))
     buyers = charted.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
     return Recommender(

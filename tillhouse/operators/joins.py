@@ -15,6 +15,7 @@ type Keys = str | Sequence[str]
 
 
 def key_list(keys: Keys) -> list[str]:
+    """One column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 

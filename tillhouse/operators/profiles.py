@@ -46,6 +46,7 @@ def table_counts(
 
 
 def columns_of(rows: DataFrame, families: Collection[str]) -> list[str]:
+    """The names of the columns whose type belongs to one of the families."""
     return [name for name, type_name in rows.dtypes if type_family(type_name) in families]
 
 

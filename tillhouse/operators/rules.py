@@ -11,18 +11,22 @@ type Rules = Mapping[str, Column]
 
 
 def missing(columns: Iterable[str]) -> dict[str, Column]:
+    """Rules against a null in each of the columns."""
     return {f"missing_{name}": F.isnull(name) for name in columns}
 
 
 def negative(columns: Iterable[str]) -> dict[str, Column]:
+    """Rules against a value below 0 in each of the columns."""
     return {f"negative_{name}": F.expr(f"{name} < 0") for name in columns}
 
 
 def required_rules(table: Table) -> dict[str, Column]:
+    """Rules against a null in each required field."""
     return missing(field.name for field in table.fields if field.required)
 
 
 def length_rules(table: Table) -> dict[str, Column]:
+    """Rules against text with more code points than its field allows."""
     return {
         f"too_long_{field.name}": F.expr(f"length({field.name}) > {field.max_length}")
         for field in table.fields
@@ -42,8 +46,10 @@ def screen(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The screened rows that broke no rule."""
     return screened.where("reason IS NULL").drop("reason")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The screened rows that broke a rule, with their ``reason``."""
     return screened.where("reason IS NOT NULL")

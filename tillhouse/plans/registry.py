@@ -22,10 +22,12 @@ class Job:
         return inspect.getdoc(self.function).splitlines()[0]
 
     def run(self, spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+        """Call the job, with the settings if it takes any."""
         is_configurable = "settings" in inspect.signature(self.function).parameters
         return self.function(spark, data_dir, *([settings] if is_configurable else []))
 
     def passed(self, result: DataFrame) -> bool:
+        """Whether the result carries no negative verdict."""
         return self.verdict is None or result.where(f"NOT {self.verdict}").isEmpty()
 
 

@@ -1,7 +1,7 @@
 SELECT customer_id,
        count(*) AS transaction_count,
        coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS total_spend,
-       total_spend::DOUBLE / transaction_count AS avg_transaction_value,
+       (100 * total_spend)::BIGINT / (100 * transaction_count) AS avg_transaction_value,
        min(created_at) AS first_purchase,
        max(created_at) AS last_purchase,
        (DATE '2026-01-01' - first_purchase::DATE)::INT AS days_since_first_purchase,

@@ -10,7 +10,7 @@ SELECT grouping(m, c, h)::INT AS level,
        count(*) AS order_count,
        count(DISTINCT customer_id) AS customer_count,
        coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS total_sales,
-       total_sales::DOUBLE / order_count AS avg_order_value,
+       (100 * total_sales)::BIGINT / (100 * order_count) AS avg_order_value,
        count(*) FILTER (is_return) / order_count AS return_rate
 FROM orders
 GROUP BY CUBE (m, c, h)

@@ -34,12 +34,14 @@ class Run:
 
     @property
     def time(self) -> Column:
+        """The run time as a column."""
         return moment(self.at)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def batch_path(self, name: str) -> str:
+        """The folder for this batch's version of the named output."""
         return f"{self.root}/{name}/batch-{self.batch_id}"
 
     def within(self, name: str) -> "Run":
@@ -52,6 +54,7 @@ class Run:
         return kind(self.spark, self.path(layout.name), layout)
 
     def has_saved(self, name: str) -> bool:
+        """Whether an earlier attempt at this run has published the output."""
         return filesystem.exists(self.spark, self.batch_path(name))
 
     def save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:

@@ -64,14 +64,17 @@ class Table:
 
     @property
     def id_column(self) -> str:
+        """The first column, which identifies a row."""
         return self.fields[0].name
 
     @property
     def ddl(self) -> str:
+        """The columns and types as a Spark schema string."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
     def without(self, *names: str) -> "Table":
+        """The same table less the named fields."""
         return replace(self, fields=tuple(f for f in self.fields if f.name not in names))

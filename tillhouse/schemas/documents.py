@@ -24,18 +24,22 @@ DATE = Shape("date")
 
 
 def required(shape: Shape) -> Shape:
+    """The shape as a member that its parent object must have."""
     return replace(shape, required=True)
 
 
 def one_of(*choices: str) -> Shape:
+    """A string that is exactly one of the choices."""
     return replace(TEXT, choices=choices)
 
 
 def record(**members: Shape) -> Shape:
+    """An object with these members."""
     return Shape("object", members=members)
 
 
 def list_of(element: Shape) -> Shape:
+    """An array of elements of one shape."""
     return Shape("array", element=element)
 
 

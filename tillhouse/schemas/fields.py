@@ -4,10 +4,12 @@ from tillhouse.schemas.declare import AMOUNT, PRICE, TIMESTAMP, Field
 
 
 def row_id(name: str) -> Field:
+    """The numeric id that a system gives its own rows."""
     return Field(name, "bigint", required=True, unique=True)
 
 
 def natural_key(name: str) -> Field:
+    """The key by which all systems know a customer, product or order."""
     return Field(name, required=True, unique=True, max_length=50)
 
 

@@ -72,6 +72,7 @@ class Settings:
         return DateRange(self.trade_since, self.as_of - timedelta(days=1))
 
     def start_run(self, spark: SparkSession) -> Run:
+        """The run that these settings describe."""
         return Run(spark, (self.out_dir or scratch_folder(spark)).rstrip("/"), self.run_at)
 
 

@@ -46,6 +46,7 @@ class AppendTable(StoredTable):
         return f"{self.path}/batch-{batch_id}"
 
     def holds(self, batch_id: str) -> bool:
+        """Whether the batch has been published."""
         return filesystem.exists(self.spark, self._folder(batch_id))
 
     def read(self, batch_id: str | None = None) -> DataFrame:
@@ -60,6 +61,7 @@ class AppendTable(StoredTable):
         return self.path
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
+        """Publish ``rows`` under the table's layout, unless the batch is already there."""
         write_once(conform(rows, self.layout), self._folder(batch_id))
 
     def append_screened(self, screened: DataFrame, batch_id: str, quarantine: str) -> None:
@@ -115,9 +117,11 @@ class KeyedTable(StoredTable):
         return changed.unionByName(not_matching(rows, changed, self.layout.merge_key))
 
     def holds(self, batch_id: str) -> bool:
+        """Whether the batch has been published."""
         return any(name.split("-", 2)[2] == batch_id for name in self._versions())
 
     def read(self) -> DataFrame:
+        """The current row of each key."""
         full, changes = self._current()
         rows = self._scan(f"{self.path}/{full}") if full else no_rows(self.spark, self.layout.ddl)
         if not changes:

@@ -20,6 +20,7 @@ class Envelope:
 
 
 def successful(responses: DataFrame) -> DataFrame:
+    """The responses with status 200."""
     return responses.where(F.col("http_status") == HTTP_OK)
 
 

@@ -32,6 +32,7 @@ class Database:
         return rows.write.format("jdbc").options(**{**defaults, **self.options}, dbtable=table)
 
     def quote(self, spark: SparkSession, column: str) -> str:
+        """The column name as Spark writes it in this database's SQL."""
         dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
@@ -80,6 +81,7 @@ def read_query(spark: SparkSession, database: Database, query: str, split_by: st
 
 
 def read_table(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
+    """``read_query`` for a whole table."""
     return read_query(spark, database, f"SELECT * FROM {table}", split_by)
 
 

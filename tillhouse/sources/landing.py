@@ -52,6 +52,7 @@ class FileSpec:
         return path == self.path if self.pattern is None else path.startswith(self._prefix)
 
     def matches(self) -> Column:
+        """Whether ``file_path`` is one of the files that this spec names."""
         if self.pattern is None:
             return self.holds()
         name = re.escape(self.pattern).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")

@@ -74,10 +74,12 @@ class Service:
             raise ValueError("The page limit, connections and request rate must be positive.")
 
     def token(self, page_number: int) -> str:
+        """The offset or page to ask for, for a page counted from 1."""
         tokens = {"offset": (page_number - 1) * self.page_limit, "page": page_number}
         return str(tokens.get(self.paging, ""))
 
     def url(self, endpoint: str, token: str) -> str:
+        """The address of one page. An endpoint's own parameters override the service's."""
         address = self.endpoints[endpoint]
         if not address.startswith(("http://", "https://")):
             address = f"{self.base_url.rstrip('/')}/{address.lstrip('/')}"

@@ -36,6 +36,7 @@ TRACKED_PRODUCT_COLUMNS = (
 
 
 def snapshot_layout(entity: str) -> Table:
+    """The columns of an entity's snapshot file: those of its extract, less the time of arrival."""
     return ENTITIES[entity].without("received_at")
 
 

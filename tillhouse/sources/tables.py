@@ -25,6 +25,7 @@ class SourceTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        """A table under its declared schema, which saves a job to infer one."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table.name))
 
     def as_stored(self, name: str) -> DataFrame:
@@ -32,10 +33,12 @@ class SourceTables:
         return self.spark.read.parquet(self.path(name))
 
     def all_as_stored(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
+        """``as_stored`` for several tables, by table name."""
         names = [table.name for table in tables]
         return dict(zip(names, concurrently(self.spark, self.as_stored, names)))
 
     def by_name(self, *tables: Table) -> dict[str, DataFrame]:
+        """``read`` for several tables, by table name."""
         return {table.name: self.read(table) for table in tables}
 
     def entities(self, *names: str) -> Dataset:

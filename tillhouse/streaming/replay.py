@@ -50,6 +50,7 @@ class Replay:
         concurrently(self._spark, hold, tables)
 
     def stream(self, layout: Table) -> DataFrame:
+        """The stream into which that table's batches are delivered."""
         return watch_folder(self._spark, f"{self._folders[layout]}/arrived", layout)
 
     def deliver(self, number: int) -> None:

@@ -80,4 +80,5 @@ def start_sessions(run: Run, views: DataFrame) -> list[StreamingQuery]:
 
 
 def all_sessions(run: Run) -> DataFrame:
+    """The closed sessions, and the open ones as they stand."""
     return run.table(CLOSED_SESSIONS).read().unionByName(run.table(OPEN_SESSIONS).read())

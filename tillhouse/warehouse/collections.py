@@ -20,11 +20,13 @@ def unique_columns(collection: str) -> list[str]:
 
 
 def lacks_required_field(collection: str) -> Column:
+    """Whether a row lacks a field that the collection's layout requires."""
     required = (name for name, shape in COLLECTIONS[collection].members.items() if shape.required)
     return rules.first_reason(rules.missing(required)).isNotNull()
 
 
 def document_rows(run: Run, collection: str, extract: DataFrame, source: str | Column) -> DataFrame:
+    """An extract's rows with the fields that tie each document to its origin."""
     rows = extract.withColumnRenamed(ENTITIES[collection].id_column, "source_id")
     return stamp_lineage(rows, run, source, "imported_at")
 

@@ -40,6 +40,7 @@ def order_rules() -> dict[str, Column]:
 
 
 def line_rules() -> dict[str, Column]:
+    """A line has to be complete and sell something, and both its parents have to be loaded."""
     required = rules.required_rules(FACT_TRANSACTION_ITEM.without("transaction_item_id"))
     return {
         "missing_value": rules.first_reason(required).isNotNull(),
@@ -115,10 +116,12 @@ def load_lines(
     screened = checkpoint(rules.screen(rows, line_rules()))
 
     stored = run.table(fact).read().where(near_lines)
-    new_lines = not_yet_stored(rules.accepted(screened), stored, "source_id")
+    # Source systems number their lines independently, so an id only counts within its order.
+    line = ["transaction_id", "source_id"]
+    new_lines = not_yet_stored(rules.accepted(screened), stored, line)
     _, set_aside = together(
         run.spark,
-        lambda: _append(run, fact, new_lines, ["transaction_id", "source_id"]),
+        lambda: _append(run, fact, new_lines, line),
         lambda: run.quarantine(fact.name, screened),
     )
     return run.table(fact).read(), set_aside
