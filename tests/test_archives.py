@@ -57,9 +57,8 @@ def test_every_member_is_accounted_for(spark, run):
             ("archives/flipped.zip", "a.csv", 7, "failed", None, None),
         ],
     )
-    assert rows_of(
-        metadata, "status", "input_count", "record_count"
-    ) == [("completed_with_errors", 4, 6)]
+    summary = rows_of(metadata, "status", "input_count", "record_count")
+    assert summary == [("completed_with_errors", 4, 6)]
     records = spark.read.parquet(run.batch_path("sources/zips/records"))
     assert rows_of(records, "archive_path", "member_name") == 6 * [
         ("archives/good.zip", "data/SALES.CSV")

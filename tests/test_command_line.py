@@ -62,9 +62,8 @@ def test_the_exit_status_follows_the_verdict(spark, tmp_path):
     )
     command = ["run", "verify_expectations", "--data", tables]
     assert main(command) == 1
-    assert main(
-        [*command, "--config", config_file(tmp_path, expectations={"row_counts": {"products": 1}})]
-    ) == 0
+    modest = config_file(tmp_path, expectations={"row_counts": {"products": 1}})
+    assert main([*command, "--config", modest]) == 0
 
 
 def test_loading_and_querying_a_warehouse(spark, samples, tmp_path, capsys):

@@ -37,11 +37,8 @@ REPLACEMENTS = (
 
 def is_date(value: object) -> bool:
     try:
-        return bool(
-            re.fullmatch(
-                r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", value
-            ) and datetime.fromisoformat(value)
-        )
+        datetime.fromisoformat(value)
+        return bool(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", value))
     except (TypeError, ValueError):
         return False
 
@@ -101,9 +98,8 @@ def test_verdicts_match_a_plain_validator(spark, samples, run, collection):
     documents = frame(spark, DOCUMENTS, [(at, collection, body) for at, body in enumerate(bodies)])
     verdicts = admit_documents(run, documents, collection)
     assert_rows(verdicts, [(at, collection, not paths, paths) for at, paths in enumerate(found)])
-    assert spark.read.parquet(
-        run.batch_path(f"collections/{collection}")
-    ).count() == found.count("")
+    admitted = spark.read.parquet(run.batch_path(f"collections/{collection}"))
+    assert admitted.count() == found.count("")
     quarantine = spark.read.parquet(run.batch_path(f"quarantine/collections/{collection}"))
     assert_rows(quarantine, [(at, bodies[at], paths) for at, paths in enumerate(found) if paths])
 

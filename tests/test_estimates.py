@@ -27,9 +27,8 @@ def has_rank(value, ordered: list, share: float) -> bool:
 
 
 def test_column_profile(spark, folder):
-    database, profile = duckdb_over(folder), profiling.approx_column_profile(
-        spark, folder
-    ).collect()
+    database = duckdb_over(folder)
+    profile = profiling.approx_column_profile(spark, folder).collect()
     assert len(profile) == 22
     for table, column, count, distinct, *quartiles in profile:
         cells = database.execute(

@@ -103,10 +103,9 @@ def walk_pages(answers: dict, paging: str, limit: int) -> tuple:
         if not isinstance(body, list | dict):
             return "error", page, 0
         records += record_count(body)
-        if total is None and isinstance(body, dict) and type(
-            body.get("meta", {}).get("total")
-        ) is int:
-            total = body["meta"]["total"]
+        reported = body.get("meta", {}).get("total") if isinstance(body, dict) else None
+        if total is None and isinstance(reported, int):
+            total = reported
         if record_count(body) != limit if total is None else (page + 1) * limit >= total:
             return "completed", page + 1, records
 

@@ -84,6 +84,16 @@ def test_lifetime_value(spark, folder, settings, run, tmp_path):
     assert_rows(blind.drop("actual_spend"), rows_of(result.drop("actual_spend")))
 
 
+def test_a_guest_account_with_a_third_of_all_orders_is_valued_sanely(spark, folder, tmp_path):
+    orders = [
+        row | {"customer_id": 0} if row["transaction_id"] % 3 == 0 else row
+        for row in stored_rows(folder, "raw_transactions")
+    ]
+    scored = models.customer_lifetime_value(spark, write_tables(tmp_path, raw_transactions=orders))
+    guest = scored.where("customer_id = 0").first()
+    assert guest.predicted_spend == pytest.approx(float(guest.actual_spend), rel=0.35)
+
+
 def test_demand_forecast(spark, folder, settings, run, tmp_path):
     result = models.demand_forecast(spark, folder, settings)
     days = result.toPandas()

@@ -173,9 +173,9 @@ def test_product_changes(job, snapshots):
     expected = []
     for shop, entities in snapshots.items():
         sides = [found for _, _, found in entities["products"][-2:] if found is not None]
-        old, new = (
-            {r.get("product_key"): r for r in side} for side in sides
-        ) if len(sides) == 2 else ({}, {})
+        if len(sides) < 2:
+            continue
+        old, new = ({record.get("product_key"): record for record in side} for side in sides)
         for key in (old.keys() | new.keys()) - {None}:
             prices = [typed(side.get(key, {}).get("unit_price"), "decimal") for side in (old, new)]
             if key not in old or key not in new:
@@ -240,11 +240,10 @@ def test_snapshot_load(job, snapshots):
         for target, entity in targets.items():
             if entity not in latest:
                 expected.append((shop, target, None, "missing", 0))
-            else:
-                outcome = ("success", len(latest[entity])) if can_load(
-                    target, entity, latest
-                ) else ("error", 0)
-                expected.append((shop, target, entities[entity][-1][0], *outcome))
+                continue
+            loads = can_load(target, entity, latest)
+            outcome = ("success", len(latest[entity])) if loads else ("error", 0)
+            expected.append((shop, target, entities[entity][-1][0], *outcome))
     assert_rows(job("load_snapshot").drop("all_success"), expected)
 
 
@@ -257,9 +256,8 @@ def leaves(value: object, path: tuple = ()) -> list[tuple]:
         list: "list",
         type(None): "null",
     }.get(type(value), "number")
-    text = json.dumps(
-        value, separators=(",", ":"), ensure_ascii=False
-    ) if kind in ("boolean", "list") else value
+    compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    text = compact if kind in ("boolean", "list") else value
     return [(".".join(path), kind, *((None, float(value)) if kind == "number" else (text, None)))]
 
 

@@ -123,9 +123,8 @@ def test_urls_merge_parameters():
         endpoint_params={"items": {"sort": "a b"}},
         token_param="skip",
     )
-    assert shop.url(
-        "items", "200"
-    ) == "https://shop.example/v1/items?lang=en&sort=a+b&limit=100&skip=200"
+    page = shop.url("items", "200")
+    assert page == "https://shop.example/v1/items?lang=en&sort=a+b&limit=100&skip=200"
     assert shop.url("elsewhere", "").startswith("https://other.example/all?v=2&lang=en&sort=id")
 
 

@@ -79,9 +79,8 @@ def test_changes_between_the_two_newest(spark):
 def test_layout_findings(spark):
     headers = {entity: ",".join(snapshot_layout(entity).columns) for entity in ENTITIES}
     files = {("good", entity, 1): f"{header}\n" for entity, header in headers.items()}
-    files[
-        "good", "transaction_items", 2
-    ] = f"{headers['transaction_items']},z,A\nx,1,,1.5,1e3,free,,,x,x\n"
+    wordy = f"{headers['transaction_items']},z,A\nx,1,,1.5,1e3,free,,,x,x\n"
+    files["good", "transaction_items", 2] = wordy
     files["bad", "locations", 1] = "Location_id,country,region,state,city,postal_code,created_at\n"
     files["bad", "products", 1] = 'product_id\n"1\n'
     report = verify_snapshot_files(snapshots(spark, files))

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, frame, rows_of, stop_at_rename
+from tests.support import assert_rows, frame, rows_of, stop_at_rename, write_tables
 from tillhouse.functions.times import DateRange
 from tillhouse.schemas import extracts, warehouse
 from tillhouse.schemas.warehouse import STAGING, STAR
@@ -46,9 +46,8 @@ def test_ids_are_unique_and_every_reference_has_its_parent(loaded):
 
 
 def test_every_line_is_loaded_or_quarantined(spark, loaded, dataset):
-    places = [
-        f"quarantine/{name}_transaction_item" for name in ("stg", "fact")
-    ] + ["fact_transaction_item"]
+    fact = warehouse.FACT_TRANSACTION_ITEM.name
+    places = ["quarantine/stg_transaction_item", f"quarantine/{fact}", fact]
     parts = [
         set(rows_of(spark.read.parquet(loaded.batch_path(place)), "source_id")) for place in places
     ]
@@ -87,9 +86,8 @@ def test_two_systems_may_use_the_same_ids(spark, run, next_run, tmp_path):
         )
         refresh(step, SourceTables(spark, folder).entities(), DEFAULTS.calendar, shop)
     lines = run.table(warehouse.FACT_TRANSACTION_ITEM).read()
-    assert rows_of(
-        lines, "transaction_item_id", "transaction_id", "product_id"
-    ) == [(1, 1, 1), (2, 2, 2)]
+    ids = rows_of(lines, "transaction_item_id", "transaction_id", "product_id")
+    assert ids == [(1, 1, 1), (2, 2, 2)]
 
 
 def test_declaring_again_loses_nothing(spark, loaded):
@@ -152,9 +150,8 @@ def test_the_latest_version_wins_and_keeps_its_id(spark, run, next_run):
 def test_stored_documents_keep_their_keys_and_emails(spark, run, next_run):
     first = customers(spark, (5, "a", "a@example.com", 1))
     for _ in range(2):
-        assert rows_of(
-            insert_documents(run, "customers", first, "test"), "outcome"
-        ) == [("inserted",)]
+        outcomes = insert_documents(run, "customers", first, "test")
+        assert rows_of(outcomes, "outcome") == [("inserted",)]
     second = first.union(customers(spark, (1, "b", "a@example.com", 1), (2, "c", None, 1)))
     outcomes = insert_documents(next_run, "customers", second, "test")
     assert dict(rows_of(outcomes, "natural_key", "outcome")) == {

@@ -104,16 +104,11 @@ def _with_scores(features: DataFrame) -> DataFrame:
         buyers.count,
         lambda: counts_below(buyers.unpivot([], list(levels), "score", "level"), "score", "level"),
     )
-    grades = checkpoint(
-        worse.selectExpr(
-            "score", "level", f"int(1 + {SCORE_STEPS} * below DIV {buyer_count}) grade"
-        )
-    )
+    grade = F.expr(f"int(1 + {SCORE_STEPS} * below DIV {buyer_count})")
+    grades = checkpoint(worse.withColumn("grade", grade))
     for score, level in levels.items():
-        of_score = grades.where(F.col("score") == score).select(
-            "level", F.col("grade").alias(score)
-        )
-        features = lookup(features.withColumn("level", level), of_score, "level").drop("level")
+        scale = grades.where(F.col("score") == score).selectExpr("level", f"grade AS {score}")
+        features = lookup(features.withColumn("level", level), scale, "level").drop("level")
     return features
 
 

@@ -1,6 +1,6 @@
 """Prices paid against prices listed, and how sales respond to price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.common import distinct_lines, sold_lines
@@ -17,24 +17,21 @@ def price_periods(catalog: DataFrame) -> DataFrame:
     A history is sorted within its own row, so this needs no shuffle. Of the entries for one date
     all but the last get an empty period and drop out.
     """
-    entries = F.transform(
-        "price.history",
-        lambda entry, index: F.struct(
-            entry[
-                "effective_date"
-            ].alias("since"), index.alias("index"), entry["price"].alias("price")
-        ),
-    )
-    usable = F.filter(
-        entries, lambda entry: F.isnotnull(entry["since"]) & is_finite(entry["price"])
-    )
+
+    def sortable(entry: Column, index: Column) -> Column:
+        since, price = entry["effective_date"], entry["price"]
+        ordered = F.struct(since.alias("since"), index.alias("index"), price.alias("price"))
+        return F.when(since.isNotNull() & is_finite(price), ordered)
+
+    history = F.sort_array(F.array_compact(F.transform("price.history", sortable)))
+    with_successors = "arrays_zip(history, slice(history, 2, size(history)))"
     return (
-        catalog.select("product_key", F.sort_array(usable).alias("history"))
-        .selectExpr("product_key", "history", "posexplode(history) AS (index, entry)")
+        catalog.select("product_key", history.alias("history"))
+        .selectExpr("product_key", f"inline({with_successors}) AS (entry, successor)")
         .selectExpr(
             "product_key",
             "entry.since AS effective_date",
-            "get(history, index + 1).since AS replaced_at",
+            "successor.since AS replaced_at",
             f"try_cast(entry.price AS {AMOUNT}) AS list_price",
         )
         .where("replaced_at IS DISTINCT FROM effective_date")

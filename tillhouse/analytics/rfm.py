@@ -82,6 +82,7 @@ def rfm_distribution(segments: DataFrame) -> DataFrame:
         .groupBy("dimension", "segment")
         .count()
     )
+    # At most one count per label, and one per dimension for the buyers without a segment.
     return every_segment.join(F.broadcast(counts), ["dimension", "segment"], "left").select(
         *every_segment.columns, or_zero("count").alias("customer_count")
     )
@@ -95,9 +96,8 @@ def approx_spend_segments(transactions: DataFrame) -> DataFrame:
     """
     buyers = checkpoint(purchase_totals(transactions).select("customer_id", "total_spend"))
     shares = [float(share) for share in SPEND_QUANTILES]
-    edges = buyers.agg(
-        F.percentile_approx("total_spend", shares, QUANTILE_ACCURACY)
-    ).first()[0] or []
+    quintiles = F.percentile_approx("total_spend", shares, QUANTILE_ACCURACY)
+    edges = buyers.agg(quintiles).first()[0] or []
     return buyers.withColumns(
         {
             "monetary_segment": cut("total_spend", edges, SEGMENTS["monetary"]),

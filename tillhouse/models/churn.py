@@ -27,9 +27,8 @@ def fit_churn(orders: DataFrame, cutoff: date) -> PipelineModel:
 def _quality(scored: DataFrame) -> dict[str, tuple]:
     """The baseline gives everyone the true churn rate."""
     outcomes = scored.selectExpr("churn_probability AS risk", "double(churned) AS label")
-    error, baseline_error = outcomes.selectExpr(
-        "avg(pow(risk - label, 2))", "var_pop(label)"
-    ).first()
+    errors = outcomes.selectExpr("avg(pow(risk - label, 2))", "var_pop(label)")
+    error, baseline_error = errors.first()
     roc = BinaryClassificationEvaluator(rawPredictionCol="risk")
     return {
         "area_under_roc": (roc.evaluate(outcomes) if baseline_error else None, 0.5),

@@ -47,9 +47,9 @@ def fit_clusters(buyers: DataFrame, clusters: int) -> PipelineModel:
     cells = scaling.transform(buyers).withColumns(on_grid).groupBy(*axes).count()
     cells = checkpoint(cells.repartition(TRAINING_PARTITIONS, *axes).sortWithinPartitions(*axes))
     if cells.count() == 1:
-        return PipelineModel(
-            [scaling, SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")]
-        )
+        # Spark's k-means fails on a single point.
+        all_alike = SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")
+        return PipelineModel([scaling, all_alike])
     kmeans = KMeans(
         k=clusters, seed=SEED, maxIter=50, tol=0.01, weightCol="count", predictionCol="cluster"
     )

@@ -79,9 +79,9 @@ def pair_occurrences(
     held_back = top_per_group(crowded, ["item", *scope], largest_first, min_shared - 1)
     held_back = checkpoint(held_back.select("item", *group))
     proposing = lookup(not_matching(members, held_back, ["item", *group]), crowds, group)
-    chunked = proposing.withColumn(
-        "chunk_count", F.ceil(F.coalesce("size", F.lit(1)) / chunk_size)
-    ).withColumn("chunk", F.pmod(F.xxhash64("item"), "chunk_count"))
+    chunk_count = F.ceil(F.coalesce("size", F.lit(1)) / chunk_size)
+    chunk = F.pmod(F.xxhash64("item"), chunk_count)
+    chunked = proposing.withColumns({"chunk_count": chunk_count, "chunk": chunk})
     chunks = checkpoint(_gather(chunked, [*group, "chunk_count", "chunk"]))
 
     proposed = _pairs_within(chunks, group).unionByName(

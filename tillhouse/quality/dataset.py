@@ -89,11 +89,11 @@ def _surplus_values(rows: DataFrame, table: Table) -> Iterator[DataFrame]:
     keys = [field.name for field in table.fields if field.unique]
     if keys:
         counts = frequencies({table.name: rows.select(*keys)})
-        yield counts.where("value IS NOT NULL AND frequency > 1").selectExpr(
+        yield counts.where("frequency > 1 AND NOT is_null").selectExpr(
             "table_name AS entity",
             "'unique' AS check_name",
             "column_name",
-            "frequency - 1 offending",
+            "frequency - 1 AS offending",
         )
 
 
@@ -133,17 +133,17 @@ def verify_dataset(dataset: Mapping[str, DataFrame]) -> DataFrame:
     if not findings:
         raise ValueError("None of the tables has a declared schema.")
 
+    severity = F.when(F.col("check_name").isin(*WARNINGS), "warning").otherwise("error")
     report = checkpoint(
         union_batches(findings)
         .groupBy(*_FINDING)
         .agg(
-            F.when(F.col("check_name").isin(*WARNINGS), "warning")
-            .otherwise("error")
-            .alias("severity"),
+            severity.alias("severity"),
             F.sum("offending").alias("offending"),
             F.max("record_count").alias("record_count"),
         )
     )
+    # The report has one row per declared check, whatever the size of the data.
     errors = report.where("severity = 'error' AND offending > 0")
     failed = sorted({finding.entity for finding in errors.collect()})
     return report.withColumns(

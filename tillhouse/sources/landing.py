@@ -170,11 +170,8 @@ def with_typed_fields(records: DataFrame, declared: Iterable[Field]) -> DataFram
 def conversion_rules(declared: Iterable[Field]) -> dict[str, Column]:
     """Rules that find the values which ``with_typed_fields`` could not convert."""
     return {
-        f"unconvertible_{one.name}": F.expr(
-            f"fields['{one.name}'] IS NOT NULL"
-        ) & F.isnull(one.name)
-        for one in declared
-        if one.family != "text"
+        f"unconvertible_{name}": F.expr(f"fields['{name}'] IS NOT NULL AND {name} IS NULL")
+        for name in (one.name for one in declared if one.family != "text")
     }
 
 

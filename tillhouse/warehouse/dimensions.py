@@ -98,9 +98,8 @@ def with_last_change(dimension: DataFrame, run: Run) -> DataFrame:
 
     The surrogate id is shown as ``customer_sk`` or ``product_sk``, to tell it from an extract's id.
     """
-    id_column, key, *attributes = dimension.drop(
-        "source_id", "inserted_batch", "updated_batch"
-    ).columns
+    shown = dimension.drop("source_id", "inserted_batch", "updated_batch")
+    id_column, key, *attributes = shown.columns
     change = (
         F.when(F.col("inserted_batch") == run.batch_id, "inserted")
         .when(F.col("updated_batch") == run.batch_id, "updated")
