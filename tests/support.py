@@ -84,12 +84,17 @@ def stored_rows(folder: Path | str, name: str) -> list[dict]:
     return parquet.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection in which each source table is a view."""
-    connection = duckdb.connect()
-    for name in extracts.DECLARED:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-    return connection
+def sql_result(folder: Path | str, statement: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives when each source table is a view."""
+    with duckdb.connect() as connection:
+        for name in extracts.DECLARED:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        result = connection.execute(statement)
+        return [column[0] for column in result.description], result.fetchall()
+
+
+def sql_rows(folder: Path | str, statement: str) -> list[tuple]:
+    return sql_result(folder, statement)[1]
 
 
 def _order(row: tuple) -> list:

@@ -9,9 +9,9 @@ from tests.awkward import AwkwardTables
 from tests.support import (
     MANY_TASKS,
     assert_same_rows,
-    duckdb_over,
     recorded_plans,
     rows_of,
+    sql_result,
     write_tables,
 )
 from tillhouse.plans import JOBS, equivalent_sql
@@ -41,9 +41,9 @@ class Results:
         """The job ran and, if it has SQL, gave the same columns and rows."""
         columns, rows = self.outcomes[name].result()
         if name in STATEMENTS:
-            expected = duckdb_over(self.folder).execute(STATEMENTS[name])
-            assert columns == [column[0] for column in expected.description]
-            assert_same_rows(rows, expected.fetchall())
+            expected_columns, expected_rows = sql_result(self.folder, STATEMENTS[name])
+            assert columns == expected_columns
+            assert_same_rows(rows, expected_rows)
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import duckdb_over, write_tables
+from tests.support import sql_rows, write_tables
 from tillhouse.analytics.rfm import SEGMENTS
 from tillhouse.analytics.sketches import best_sellers
 from tillhouse.plans import customers, profiling, sales
@@ -27,13 +27,10 @@ def has_rank(value, ordered: list, share: float) -> bool:
 
 
 def test_column_profile(spark, folder):
-    database = duckdb_over(folder)
     profile = profiling.approx_column_profile(spark, folder).collect()
     assert len(profile) == 22
     for table, column, count, distinct, *quartiles in profile:
-        cells = database.execute(
-            f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL"
-        ).fetchall()
+        cells = sql_rows(folder, f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL")
         assert count == len(cells) and is_near(distinct, len(set(cells)))
         if column.endswith(("amount", "price", "total", "quantity")):
             ordered = sorted(float(cell) for (cell,) in cells)
@@ -46,7 +43,7 @@ def test_spend_quintiles(spark, folder):
     buyers = customers.approx_spend_quintiles(spark, folder).collect()
     exact = "SELECT customer_id, coalesce(sum(total_amount), 0) FROM raw_transactions GROUP BY 1"
     assert {row[:2] for row in buyers} == {
-        row for row in duckdb_over(folder).execute(exact).fetchall() if row[0]
+        row for row in sql_rows(folder, exact) if row[0]
     }
     ordered = sorted(row.total_spend for row in buyers)
     edges = sorted({row.upper_edge for row in buyers} - {None})
@@ -61,14 +58,15 @@ def test_spend_quintiles(spark, folder):
 def test_rolling_buyers(spark, folder, tmp_path):
     lone_sale = [dict(transaction_id=1, customer_id=0, created_at="2025-12-20 23:59")]
     for tables in (folder, write_tables(tmp_path, raw_transactions=lone_sale)):
-        exact = duckdb_over(tables).execute(
+        exact = sql_rows(
+            tables,
             """SELECT day, count(DISTINCT customer_id) FILTER (age < 1),
                       count(DISTINCT customer_id) FILTER (age < 7), count(DISTINCT customer_id)
                FROM (SELECT customer_id, range AS age, created_at::DATE + range::INT AS day
                      FROM raw_transactions, range(30) WHERE year(created_at) IN (2024, 2025))
-               GROUP BY day"""
+               GROUP BY day""",
         )
-        by_day = {day: counts for day, *counts in exact.fetchall()}
+        by_day = {day: counts for day, *counts in exact}
         estimated = sales.approx_rolling_buyers(spark, tables).collect()
         assert len({row.sale_date for row in estimated}) == len(estimated) == 731
         for day, *estimates in estimated:

@@ -7,7 +7,7 @@ import pytest
 from pyarrow import feather
 
 from tests.awkward import TEXTS, AwkwardTables
-from tests.support import assert_rows, duckdb_over, frame, rows_of, write_tables
+from tests.support import assert_rows, frame, rows_of, sql_rows, write_tables
 from tillhouse.formats import FORMAT_OPTIONS
 from tillhouse.ingest.export_proof import CONTROL_AMOUNTS
 from tillhouse.plans import ingest
@@ -50,12 +50,12 @@ def test_an_unknown_format_writes_nothing(spark, tmp_path):
 
 
 def test_all_formats_give_the_sources_own_figures(spark, awkward):
-    database, expected = duckdb_over(awkward), []
+    expected = []
     for entity, table in ENTITIES.items():
-        cells = [cell for row in database.execute(f"FROM {table.name}").fetchall() for cell in row]
+        cells = [cell for row in sql_rows(awkward, f"FROM {table.name}") for cell in row]
         characters = sum(len(cell) for cell in cells if isinstance(cell, str))
         totals = f"SELECT count(*), sum({CONTROL_AMOUNTS.get(entity, 'NULL')}), max(created_at)"
-        [(count, amount, latest)] = database.execute(f"{totals} FROM {table.name}").fetchall()
+        [(count, amount, latest)] = sql_rows(awkward, f"{totals} FROM {table.name}")
         expected += [
             (
                 entity,
@@ -92,7 +92,7 @@ def test_orders_come_back_from_the_database_unchanged(spark, awkward):
     result = ingest.database_table_exchange(spark, awkward)
     query = f"SELECT DISTINCT {', '.join(result.columns)} FROM raw_transactions"
     assert result.rdd.getNumPartitions() > 1
-    assert_rows(result, duckdb_over(awkward).execute(query).fetchall())
+    assert_rows(result, sql_rows(awkward, query))
 
 
 def test_appends_add_each_key_once_whatever_the_readers(spark, tmp_path):

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import MANY_TASKS, assert_rows, duckdb_over
+from tests.support import MANY_TASKS, assert_rows, sql_rows
 from tillhouse.plans import JOBS, equivalent_sql
 from tillhouse.session import scoped_conf
 
@@ -39,6 +39,6 @@ def losing_shuffle_output(spark) -> Iterator[None]:
 )
 def test_ids_ranks_and_totals_survive(spark, samples, name):
     folder = samples / "sf0.001"
-    expected = duckdb_over(folder).execute(equivalent_sql()[name]).fetchall()
+    expected = sql_rows(folder, equivalent_sql()[name])
     with scoped_conf(spark, MANY_TASKS), losing_shuffle_output(spark):
         assert_rows(JOBS[name].function(spark, str(folder)), expected)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.awkward import AwkwardTables
-from tests.support import MANY_TASKS, assert_rows, duckdb_over, rows_of, stored_rows, write_tables
+from tests.support import MANY_TASKS, assert_rows, rows_of, sql_rows, stored_rows, write_tables
 from tillhouse.models.recommender import PRIOR_PURCHASES
 from tillhouse.plans import models
 from tillhouse.session import scoped_conf
@@ -105,7 +105,8 @@ def test_demand_forecast(spark, folder, settings, run, tmp_path):
     assert days.forecast_units.sum() == pytest.approx(days.actual_units.sum(), rel=0.25)
     assert reported(run, "demand_forecast")["summed_squared_error"] == pytest.approx(errors)
 
-    known = duckdb_over(folder).execute(
+    known = sql_rows(
+        folder,
         """SELECT category, day,
                   coalesce(sum(quantity) FILTER (sold = DATE '2025-11-27' + ahead % 7), 0),
                   coalesce(sum(quantity) FILTER (sold = day), 0)
@@ -113,23 +114,24 @@ def test_demand_forecast(spark, folder, settings, run, tmp_path):
            JOIN raw_products USING (product_id),
                 (SELECT range::INT AS ahead, DATE '2025-12-04' + ahead AS day FROM range(28))
            WHERE quantity > 0 AND category IS NOT NULL
-           GROUP BY ALL HAVING bool_or(sold BETWEEN '2024-01-01' AND '2025-12-03')"""
+           GROUP BY ALL HAVING bool_or(sold BETWEEN '2024-01-01' AND '2025-12-03')""",
     )
-    assert_rows(result.drop("forecast_units"), known.fetchall())
+    assert_rows(result.drop("forecast_units"), known)
     blind = models.demand_forecast(spark, known_before(folder, datetime(2025, 12, 4), tmp_path))
     assert_rows(blind.drop("actual_units"), rows_of(result.drop("actual_units")))
 
 
 def purchases(folder: str) -> tuple[dict, dict, dict]:
     """Each customer's products before and from the cutoff, and each product's category."""
-    bought = duckdb_over(folder).execute(
+    bought = sql_rows(
+        folder,
         """SELECT customer_id, product_id, t.created_at, coalesce(lower(trim(category)), 'unknown')
            FROM raw_transaction_items JOIN raw_transactions t USING (transaction_id)
            JOIN raw_products USING (product_id)
-           WHERE quantity > 0 AND customer_id IS NOT NULL AND year(t.created_at) IN (2024, 2025)"""
+           WHERE quantity > 0 AND customer_id IS NOT NULL AND year(t.created_at) IN (2024, 2025)""",
     )
     owned, later, categories = defaultdict(set), defaultdict(set), {}
-    for customer, product, at, categories[product] in bought.fetchall():
+    for customer, product, at, categories[product] in bought:
         (owned if at < CUTOFF else later)[customer].add(product)
     return owned, later, categories
 

@@ -13,9 +13,9 @@ from tests.awkward import AwkwardTables
 from tests.support import (
     arrow_table,
     assert_rows,
-    duckdb_over,
     frame,
     rows_of,
+    sql_rows,
     stop_at_rename,
     write_tables,
 )
@@ -65,14 +65,13 @@ def test_a_stream_resumes_after_a_stop_inside_a_batch(spark, awkward, settings,
     with stop_at_rename(f"out/{stopped_table}/.*000000001$"):
         job(spark, awkward, settings)
 
-    database = duckdb_over(awkward)
-    assert_rows(job(spark, awkward, settings), database.execute(equivalent_sql()[name]).fetchall())
+    assert_rows(job(spark, awkward, settings), sql_rows(awkward, equivalent_sql()[name]))
     if side:
         table, source, condition = side
-        expected = database.execute(
-            f"SELECT {source.id_column} FROM {source.name} WHERE {condition}"
+        expected = sql_rows(
+            awkward, f"SELECT {source.id_column} FROM {source.name} WHERE {condition}"
         )
-        assert_rows(run.table(table).read().select(source.id_column), expected.fetchall())
+        assert_rows(run.table(table).read().select(source.id_column), expected)
 
 
 def play_in_order(run, layout, batches, start) -> list:

@@ -11,7 +11,6 @@ from tillhouse.operators.flat_map import flat_map
 from tillhouse.operators.parsed_json import compact_json, encodable, follow_path, parse_or_none
 
 
-
 def flatten_columns(rows: DataFrame) -> DataFrame:
     """Turn struct members into columns named ``outer.inner``. Lists and maps become JSON text."""
 
