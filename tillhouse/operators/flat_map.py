@@ -55,6 +55,7 @@ def drop_nearby_copies(rows: DataFrame, id_column: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(~batch[id_column].to_pandas().duplicated().to_numpy())
+            ids = batch[id_column].to_pandas(integer_object_nulls=True)
+            yield batch.filter(~ids.duplicated().to_numpy())
 
     return rows.mapInArrow(thin, rows.schema)

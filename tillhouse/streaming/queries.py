@@ -13,14 +13,22 @@ from tillhouse.functions.times import as_instant, seconds_between
 from tillhouse.operators.flat_map import drop_nearby_copies
 from tillhouse.run import Run
 from tillhouse.schemas.declare import Table
-from tillhouse.session import scoped_conf
+from tillhouse.session import is_single_process, scoped_conf
 from tillhouse.sinks.tables import AppendTable, KeyedTable
 
 ALLOWED_DELAY = timedelta(hours=24)
 # A watermark drops rows that lie exactly on it, so it trails a little further than rows may.
 WATERMARK_DELAY = ALLOWED_DELAY + timedelta(minutes=1)
-# No job waits for the watermark before it emits, so a batch without data would have nothing to do.
-_QUERY_CONF = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+def _query_conf(spark: SparkSession) -> dict[str, str]:
+    """The settings that a query takes with it when it starts."""
+    # No job waits for the watermark before it emits, so a batch without data has nothing to do.
+    conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    # Each batch commits every state partition, and Spark's default of 200 swamps one machine.
+    if is_single_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return conf
 
 
 def watch_folder(spark: SparkSession, folder: str, layout: Table, **options) -> DataFrame:
@@ -75,7 +83,7 @@ def start_query(
     """Start, or resume, passing each batch of ``stream`` and its id to ``handle``."""
     writer = stream.writeStream.outputMode(mode)
     writer = writer.foreachBatch(lambda batch, number: handle(batch, f"{number:09d}"))
-    with scoped_conf(run.spark, _QUERY_CONF):
+    with scoped_conf(run.spark, _query_conf(run.spark)):
         return writer.start(checkpointLocation=run.path(f"checkpoints/{name}"))
 
 
