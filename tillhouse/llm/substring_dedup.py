@@ -10,8 +10,9 @@ have an anchor at the same place inside it.
    hashes. No documents are paired, so a passage costs the same for each copy, however many it has.
 3. The windows that an earlier document also has are cut out.
 
-Before either shuffle a task settles the matches within each block of texts. The reducer of a hot
-hash thus hears of one document for each block, as it would in an aggregation.
+Before either shuffle a task settles the matches within each block of texts, and of a run that one
+text repeats it sends only the first occurrence. The reducer of a hot hash thus gets one row for
+each block, as it would in an aggregation.
 """
 
 from collections.abc import Sequence
@@ -74,32 +75,61 @@ def _covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.cumsum(opened - closed)[:-1] > 0
 
 
+def _groups(order: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Taking entries in this order: where each run of equal keys opens, and each entry's run."""
+    opens = np.ones(len(order), bool)
+    opens[1:] = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
+    return np.flatnonzero(opens), np.cumsum(opens) - 1
+
+
 def _extremes(values: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
     """For each entry, the least and the greatest value among the entries with its hashes."""
     order = np.argsort(hashes[0])
-    opens = np.ones(len(order), bool)
-    opens[1:] = np.any([np.diff(part[order]) != 0 for part in hashes], axis=0)
-    firsts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+    firsts, group = _groups(order, *hashes)
     extremes = np.empty((2, len(order)), np.int64)
     for side, pick in enumerate((np.minimum, np.maximum)):
         extremes[side, order] = pick.reduceat(values[order], firsts)[group]
     return extremes
 
 
-def _shared_anchors(located: DataFrame, period: int, length: int) -> DataFrame:
+class _Runs:
+    """The runs of ``length`` words that start at the chosen words of a block, and their hashes."""
+
+    def __init__(self, words: Words, is_chosen: np.ndarray, length: int):
+        self.starts = np.flatnonzero(is_chosen & words.fits(length))
+        self.hashes = gram_hashes(words.hashes(), length)[self.starts].view(np.int64)
+        order = np.argsort(self.hashes, kind="stable")
+        firsts, group = _groups(order, self.hashes, words.locate(self.starts)[0])
+        self.first_in_text = np.empty_like(self.starts)
+        self.first_in_text[order] = self.starts[order[firsts]][group]
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start and hash of each run that its text has not had before."""
+        is_new = self.starts == self.first_in_text
+        return self.starts[is_new], self.hashes[is_new]
+
+    def with_repeats(self, firsts: np.ndarray) -> np.ndarray:
+        """These distinct runs' starts, and all others where the same text has the same run."""
+        return self.starts[np.isin(self.first_in_text, firsts, kind="table")]
+
+
+def _anchors(words: Words, in_cover: np.ndarray, window: int) -> _Runs:
+    period, (_, position) = len(in_cover), unroll(words.counts())
+    return _Runs(words, in_cover[position % period], window - period + 1)
+
+
+def _shared_anchors(located: DataFrame, in_cover: np.ndarray, window: int) -> DataFrame:
     """For each text with any, the positions of its ``anchors`` that another text has too."""
-    in_cover = np.isin(np.arange(period), difference_cover(period))
 
     def anchors(block: pa.RecordBatch) -> Sequence:
         words = _words(block)
-        row, position = unroll(words.counts())
-        chosen = np.flatnonzero(in_cover[position % period] & words.fits(length))
-        hashes = gram_hashes(words.hashes(), length)[chosen].view(np.int64)
-        locator = block["locator"].to_numpy()[row[chosen]]
+        starts, hashes = _anchors(words, in_cover, window).distinct()
+        row, position = words.locate(starts)
+        locator = block["locator"].to_numpy()[row]
         least, greatest = _extremes(locator, hashes)
         # Settled anchors travel under their own text's locator, away from the hot hash.
         route = np.where(locator > least, locator, hashes)
-        return route, locator, position[chosen], least < greatest
+        return route, locator, position, least < greatest
 
     outputs = "route long, locator long, position int, settled boolean"
     found = map_blocks(located.drop("doc_id"), anchors, outputs, _MATCH_BLOCK_BYTES)
@@ -109,18 +139,16 @@ def _shared_anchors(located: DataFrame, period: int, length: int) -> DataFrame:
     return shared.groupBy("locator").agg(F.collect_set("position").alias("anchors"))
 
 
-def _repeated_windows(anchored: DataFrame, period: int, window: int) -> DataFrame:
+def _repeated_windows(anchored: DataFrame, in_cover: np.ndarray, window: int) -> DataFrame:
     """For each text with any, the positions of its ``windows`` that an earlier text has too."""
 
     def extend(block: pa.RecordBatch) -> Sequence:
         words = _words(block)
-        anchors = _listed(words, block["anchors"])
-        around = _covered(len(words.starts), anchors - period + 1, anchors + 1)
-        chosen = np.flatnonzero(around & words.fits(window))
-        high, low = (
-            gram_hashes(words.hashes(seed), window)[chosen].view(np.int64) for seed in (1, 2)
-        )
-        row, position = words.locate(chosen)
+        anchors = _anchors(words, in_cover, window).with_repeats(_listed(words, block["anchors"]))
+        around = _covered(len(words.starts), anchors - len(in_cover) + 1, anchors + 1)
+        starts, high = _Runs(words, around, window).distinct()
+        low = gram_hashes(words.hashes(seed=1), window)[starts].view(np.int64)
+        row, position = words.locate(starts)
         doc_id, locator = (block[name].to_numpy()[row] for name in ("doc_id", "locator"))
         settled = doc_id > _extremes(doc_id, high, low)[0]
         route = np.where(settled, locator, high), np.where(settled, 0, low)
@@ -140,7 +168,8 @@ def _repeated_windows(anchored: DataFrame, period: int, window: int) -> DataFram
 def _cut(marked: DataFrame, window: int) -> DataFrame:
     def cut(block: pa.RecordBatch) -> Sequence:
         words = _words(block)
-        firsts = _listed(words, block["windows"])
+        is_affected = np.repeat(np.array(block["windows"].is_valid(), bool), words.counts())
+        firsts = _Runs(words, is_affected, window).with_repeats(_listed(words, block["windows"]))
         removed = _covered(len(words.starts), firsts, firsts + window)
         starts, stops = runs_within(removed, words.bounds)
         _, position = words.locate(starts)
@@ -171,11 +200,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     if window < 1:
         raise ValueError("A window needs at least one word.")
     period = max(period for period in _PERIODS if period == 1 or 3 * period <= 2 * window)
+    in_cover = np.isin(np.arange(period), difference_cover(period))
     located = texts(docs).withColumn("locator", F.xxhash64("doc_id", "text"))
-    anchors = _shared_anchors(located.dropna(subset="doc_id"), period, window - period + 1)
+    anchors = _shared_anchors(located.dropna(subset="doc_id"), in_cover, window)
     with scoped_conf(docs.sparkSession, _FREE_SHUFFLE_FILES):
         shared = write_and_reread(anchors)
-    repeated = _repeated_windows(splittable_join(located, shared, "locator"), period, window)
+    repeated = _repeated_windows(splittable_join(located, shared, "locator"), in_cover, window)
     # With the locator as the only join key, both joins read one shuffle of the texts.
     same_text = (F.col("locator") == F.col("found")) & F.expr("doc_id BETWEEN owner AND owner")
     marked = located.join(repeated.withColumnRenamed("locator", "found"), same_text, "left")
