@@ -7,8 +7,11 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, frame, rows_of, stored_rows
+from tillhouse.functions.json_values import with_json
+from tillhouse.operators.parsed_json import parse_or_none
 from tillhouse.quality.documents import admit_documents, validate
 from tillhouse.schemas.documents import COLLECTIONS, PRODUCT, Shape
 from tillhouse.schemas.extracts import DOCUMENTS
@@ -132,3 +135,22 @@ def test_valid_documents_are_stored_typed(spark, run):
     stored = spark.read.parquet(run.batch_path("collections/products")).first()
     assert (stored.attributes, stored.price.current, stored.brand) == ('{"eco":true}', 2.0, None)
     assert stored.created_at == stored.reviews[0].review_date == datetime(2024, 2, 29, 23, 59, 59)
+
+
+def test_cut_and_spliced_bodies_parse_exactly_when_python_parses_them(spark):
+    rng = random.Random(0)
+    whole = [json.dumps(MINIMAL), '{"data":[{"key":"k"}],"n":[1,true]}', '[{"a":{}},"b"]', '"s"']
+    tails = ["", " ", "}", "]", ",1", ',"email":5', ',"meta":{"total":99}', ',"x"]', '"', *whole]
+    bodies = [one + tail for one in whole for tail in tails]
+    for one, other in (rng.choices(whole, k=2) for _ in range(3000)):
+        bodies.append(one[: rng.randrange(len(one) + 1)] + other[rng.randrange(len(other) + 1) :])
+    parsed = with_json(frame(spark, "n int, body string", enumerate(bodies)), "body", "value")
+    printed = parsed.selectExpr("n", "to_json(value)").collect()
+    found = {number: parse_or_none(text) for number, text in printed}
+    assert found == dict(enumerate(map(parse_or_none, bodies)))
+
+
+def test_a_document_too_large_for_the_parser_is_not_called_invalid(spark):
+    body = """'{"product_key":"' || repeat('x', 21000000 + int(id)) || '"}' AS body"""
+    with pytest.raises(PySparkException, match="too large to parse"):
+        validate(spark.range(1).selectExpr(body), PRODUCT).select("valid").collect()

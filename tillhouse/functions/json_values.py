@@ -9,22 +9,38 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 
+# Above this size Spark's parser may refuse sound JSON, and does not say that size was the reason.
+MAX_JUDGED_BYTES = 16 * 2**20
+
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Replace column ``text`` by its parsed form ``name``, null unless it is one JSON value.
 
-    Spark stops reading at the end of the first value, so the text is parsed inside a wrapper
-    whose last member only appears if nothing else follows. Unpacking the wrapper in a generator
-    keeps later filters from being pushed below it, where each would parse the text again. The
-    session is told to accept repeated member names, as JSON does; the last one counts.
+    Spark stops reading at the end of the first value. So the text is parsed as the first element
+    of an array whose second and last is the text's own hash, which no text can supply itself. A
+    text over ``MAX_JUDGED_BYTES`` that does not parse fails the query, as it may well be sound.
+
+    Unpacking the array in a generator keeps later filters from being pushed below it, where each
+    would parse the text again. The session is told to accept repeated member names, as JSON does;
+    the last one counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit('{"_value":'), text, F.lit(',"_whole":true}')))
-    unpacked = F.inline_outer(F.array(wrapped.try_cast("struct<_value:variant,_whole:boolean>")))
+    seal = F.sha1(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    parts = F.struct(
+        wrapped.try_cast("array<variant>").alias("_parts"),
+        seal.alias("_seal"),
+        F.octet_length(text).alias("_bytes"),
+    )
+    value = f"""CASE
+        WHEN size(_parts) = 2 AND try_cast(get(_parts, 1) AS STRING) = _seal THEN get(_parts, 0)
+        WHEN _bytes > {MAX_JUDGED_BYTES}
+            THEN raise_error('JSON of ' || _bytes || ' bytes is malformed or too large to parse')
+    END"""
     return (
-        rows.select(*rows.drop(text).columns, unpacked)
-        .withColumn(name, F.expr("IF(_whole, _value, NULL)"))
-        .drop("_value", "_whole")
+        rows.select(*rows.drop(text).columns, F.inline_outer(F.array(parts)))
+        .withColumn(name, F.expr(value))
+        .drop("_parts", "_seal", "_bytes")
     )
 
 
