@@ -14,7 +14,7 @@ from tests.support import MANY_TASKS, assert_rows, frame, rows_of
 from tillhouse.operators import distributions, profiles
 from tillhouse.operators.chains import chain_positions
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import frequent_pairs, pair_occurrences
+from tillhouse.operators.cooccurrence import cosine_candidates, frequent_pairs, pair_occurrences
 from tillhouse.operators.frames import conform, union_batches
 from tillhouse.operators.ranking import counts_below, number_rows, running_total
 from tillhouse.operators.sessions import with_session_start
@@ -195,3 +195,25 @@ def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
     ]
     events = frame(spark, "key string, at timestamp_ntz", expected)
     assert_rows(with_session_start(events, "key", "at", gap), expected)
+
+
+def test_crawls_are_not_paired_in_full_and_lose_no_best_neighbour(spark):
+    rng, limit = random.Random(5), 3
+    groups = [range(400), range(400), range(200, 520), range(300, 520)]
+    groups += [rng.sample(range(560), rng.randrange(2, 8)) for _ in range(300)]
+    members = [(group, item) for group, items in enumerate(groups) for item in items]
+    sizes = Counter(item for _, item in members)
+    pairs = Counter((one, other) for items in groups for one in items for other in items)
+
+    def best(neighbours) -> dict:
+        ranked = {item: [] for item in sizes}
+        for item, other, shared in neighbours:
+            cosine = round(shared / (sizes[item] * sizes[other]) ** 0.5, 9)
+            ranked[item].append((-cosine, other, shared))
+        return {item: sorted(found)[:limit] for item, found in ranked.items()}
+
+    table = frame(spark, "basket int, item int", members)
+    candidates = cosine_candidates(table, ["basket"], 2, limit, chunk_size=16)
+    found = rows_of(candidates, "item", "neighbour", "shared")
+    everything = [(*pair, shared) for pair, shared in pairs.items() if shared > 1 < len({*pair})]
+    assert best(found) == best(everything) and len(found) < len(everything) / 10

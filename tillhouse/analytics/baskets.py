@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import (
+    cosine_candidates,
     frequent_members,
     frequent_pairs,
     item_neighbours,
@@ -69,7 +70,7 @@ def similar_products(views: DataFrame, min_sessions: int = 2, limit: int = 5) ->
     """For each product, those most alike by the cosine of the sessions that viewed them."""
     session = ["customer_key", "session_id"]
     members = checkpoint(views.selectExpr(*session, "product_key AS item").dropna().distinct())
-    scored = item_neighbours(members, session, min_sessions).withColumn(
+    scored = cosine_candidates(members, session, min_sessions, limit).withColumn(
         "similarity", F.expr("shared / sqrt(double(item_groups) * neighbour_groups)")
     )
     # Rounding lets equal cosines tie although floating point computes them a hair apart.

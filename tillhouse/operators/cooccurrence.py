@@ -11,11 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, matching, not_matching, splittable_join
+from tillhouse.operators.joins import lookup, mark_known, matching, not_matching, splittable_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import checkpoint
 
 CHUNK_SIZE = 256
+# Up to this many groups, one group more always shows in the ninth decimal of a cosine.
+_DISTINCT_COUNTS = 500
+
+
+def _crowds(members: DataFrame, group: Sequence[str], chunk_size: int) -> DataFrame:
+    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
+    return checkpoint(sizes.where(F.col("size") > chunk_size))
 
 
 def _gather(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,33 +67,36 @@ def pair_occurrences(
     min_shared: int,
     scope: Sequence[str] = (),
     chunk_size: int = CHUNK_SIZE,
+    passive: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group and pair of its items, with ``first`` less than ``second``.
 
     ``members`` has one row per group and ``item``, and is read more than once. Every pair that
     shares ``min_shared`` groups or more has all its rows. Rarer pairs may be left out. Each value
-    of the ``scope`` columns is a separate problem.
+    of the ``scope`` columns is a separate problem. The items listed in ``passive`` stay out of all
+    crowded groups, so their pairs are only sure to appear if they share a smaller group too.
     """
     scope = list(scope)
     group = [*groups, *scope]
-    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
-    crowds = checkpoint(sizes.where(F.col("size") > chunk_size))
+    crowds = _crowds(members, group, chunk_size)
     if crowds.isEmpty():
         return _pairs_within(_gather(members, group), group)
 
     crowded = checkpoint(splittable_join(members, crowds, group))
     largest_first = [F.desc("size"), *groups]
     held_back = top_per_group(crowded, ["item", *scope], largest_first, min_shared - 1)
-    held_back = checkpoint(held_back.select("item", *group))
+    held_back = held_back.select("item", *group)
+    if passive is not None:
+        held_back = held_back.union(matching(crowded, passive, "item").select("item", *group))
+    held_back = checkpoint(held_back.distinct())
     proposing = lookup(not_matching(members, held_back, ["item", *group]), crowds, group)
     chunk_count = F.ceil(F.coalesce("size", F.lit(1)) / chunk_size)
     chunk = F.pmod(F.xxhash64("item"), chunk_count)
     chunked = proposing.withColumns({"chunk_count": chunk_count, "chunk": chunk})
     chunks = checkpoint(_gather(chunked, [*group, "chunk_count", "chunk"]))
 
-    proposed = _pairs_within(chunks, group).unionByName(
-        _pairs_across(chunks.where("chunk_count > 1"), group)
-    )
+    across = _pairs_across(chunks.where("chunk_count > 1"), group)
+    proposed = checkpoint(_pairs_within(chunks, group).unionByName(across))
     pairs = proposed.select(*scope, "first", "second").distinct()
     return proposed.unionByName(_held_back_occurrences(pairs, held_back, crowded, group, scope))
 
@@ -107,6 +117,17 @@ def frequent_members(members: DataFrame, min_groups: int) -> tuple[DataFrame, Da
     return matching(members, counts, "item"), counts
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    sides = "stack(2, first, second, second, first) AS (item, neighbour)"
+    return pairs.selectExpr(sides, "* EXCEPT (first, second)")
+
+
+def _with_group_counts(neighbours: DataFrame, counts: DataFrame) -> DataFrame:
+    for side in ("item", "neighbour"):
+        neighbours = lookup(neighbours, counts.toDF(side, f"{side}_groups"), side)
+    return neighbours
+
+
 def item_neighbours(members: DataFrame, groups: Sequence[str], min_shared: int) -> DataFrame:
     """Each ``item`` and ``neighbour`` that share at least ``min_shared`` groups, in both orders.
 
@@ -114,9 +135,55 @@ def item_neighbours(members: DataFrame, groups: Sequence[str], min_shared: int)
     """
     members, counts = frequent_members(members, min_shared)
     pairs = frequent_pairs(pair_occurrences(members, groups, min_shared), min_shared)
-    both_ways = pairs.selectExpr(
-        "stack(2, first, second, second, first) AS (item, neighbour)", "shared"
+    return _with_group_counts(_both_ways(pairs), counts)
+
+
+def _crowd_classes(crowded: DataFrame, groups: Sequence[str], counts: DataFrame) -> DataFrame:
+    """Give one ``class`` to the items that are in exactly the same crowded groups."""
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *groups)) for seed in range(2)))
+    items = crowded.groupBy("item").agg(signature.alias("crowds"), F.count("*").alias("in_crowds"))
+    popularity = F.greatest("group_count", F.lit(_DISTINCT_COUNTS))
+    return lookup(items, counts, "item").withColumn("class", F.struct("crowds", popularity))
+
+
+def cosine_candidates(
+    members: DataFrame,
+    groups: Sequence[str],
+    min_shared: int,
+    limit: int,
+    chunk_size: int = CHUNK_SIZE,
+) -> DataFrame:
+    """Those rows of ``item_neighbours`` among which each item has its ``limit`` best by cosine.
+
+    The crowds cannot tell apart the items of one class. So of all that share only crowds with an
+    item, the best are the class's leaders: its ``limit + 1`` items with the fewest groups, ties
+    going to the smaller item. Only leaders are paired within crowds. The other items take over the
+    crowd neighbours of their first leader, which keeps repeated crawls of a catalogue linear.
+    """
+    members, counts = frequent_members(members, min_shared)
+    crowds = _crowds(members, groups, chunk_size)
+    if crowds.isEmpty():
+        pairs = frequent_pairs(_pairs_within(_gather(members, groups), list(groups)), min_shared)
+        return _with_group_counts(_both_ways(pairs), counts)
+
+    classes = checkpoint(_crowd_classes(matching(members, crowds, groups), groups, counts))
+    leaders = top_per_group(classes, "class", ["group_count", "item"], limit + 1)
+    followers = checkpoint(not_matching(classes, leaders, "item").select("item", "class"))
+    occurrences = pair_occurrences(members, groups, min_shared, (), chunk_size, followers)
+    paired = checkpoint(
+        mark_known(occurrences, crowds, groups, "is_crowd")
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("shared"), F.count_if("is_crowd").alias("in_crowds"))
+        .where(F.col("shared") >= min_shared)
+        .transform(_both_ways)
     )
-    for side in ("item", "neighbour"):
-        both_ways = lookup(both_ways, counts.toDF(side, f"{side}_groups"), side)
-    return both_ways
+    firsts = leaders.where("position = 1")
+    of_class = (
+        splittable_join(paired, firsts.select("item", "class"), "item")
+        .selectExpr("class", "neighbour", "in_crowds AS shared")
+        .union(firsts.select("class", "item", "in_crowds"))
+        .where(F.col("shared") >= min_shared)
+    )
+    inherited = splittable_join(followers, of_class, "class").drop("class")
+    candidates = inherited.unionByName(paired.drop("in_crowds")).groupBy("item", "neighbour")
+    return _with_group_counts(candidates.agg(F.max("shared").alias("shared")), counts)
