@@ -41,7 +41,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
-    """The folder that holds the sample tables at several sizes."""
+    """The folder that holds the sample tables at several sizes. Without it, their tests skip."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"]).resolve()
 
 

@@ -72,7 +72,7 @@ def test_members_stay_inside_their_archives_folder(run, tmp_path):
         "archives/A.zip": zipped(("b.gz", "b")),
     }
     extract(run, files)
-    folders = Path(run.batch_path("sources/zips/members")).iterdir()
+    folders = Path(run.batch_path("sources/zips/members"), "files").iterdir()
     unpacked = [
         {file.read_text() for file in folder.rglob("*") if file.is_file()} for folder in folders
     ]

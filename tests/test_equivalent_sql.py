@@ -34,8 +34,9 @@ class Results:
             return result.columns, rows_of(result)
 
         self.folder = folder
-        with ThreadPoolExecutor(4) as pool:
-            self.outcomes = {name: pool.submit(compute, name) for name in names}
+        slow_first = sorted(names, key=lambda name: not name.startswith("refresh"))
+        with ThreadPoolExecutor(6) as pool:
+            self.outcomes = {name: pool.submit(compute, name) for name in slow_first}
 
     def assert_sound(self, name: str) -> None:
         """The job ran and, if it has SQL, gave the same columns and rows."""
@@ -49,7 +50,7 @@ class Results:
 @pytest.fixture(scope="module")
 def on_samples(spark, samples) -> tuple[Results, list[str]]:
     with recorded_plans(spark) as plans:
-        results = Results(spark, samples / "sf0.01", STATEMENTS)
+        results = Results(spark, samples / "sf0.01", JOBS)
     return results, plans
 
 
@@ -65,14 +66,14 @@ def on_empty(spark, tmp_path_factory) -> Results:
     return Results(spark, write_tables(tmp_path_factory.mktemp("empty")), JOBS)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", JOBS)
 def test_on_sample_tables(on_samples, name):
     on_samples[0].assert_sound(name)
 
 
 def test_no_step_of_any_job_has_an_unscalable_plan(on_samples):
     _, plans = on_samples
-    assert len(plans) > len(STATEMENTS) and not UNSCALABLE.findall("".join(plans))
+    assert len(plans) > len(JOBS) and not UNSCALABLE.findall("".join(plans))
 
 
 def test_unscalable_plans_are_recognised(spark):

@@ -2,9 +2,7 @@
 
 from datetime import datetime
 
-import pyarrow as pa
 import pytest
-from pyarrow import feather
 
 from tests.awkward import TEXTS, AwkwardTables
 from tests.support import assert_rows, frame, rows_of, sql_rows, write_tables
@@ -14,7 +12,7 @@ from tillhouse.plans import ingest
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.sinks.snapshots import write_snapshot
 from tillhouse.sources import jdbc
-from tillhouse.sources.files import read_newest_export, scan_csv, scan_feather, scan_json
+from tillhouse.sources.files import scan_csv, scan_export, scan_json
 
 LAYOUT = "text string, n bigint, at timestamp_ntz, amount decimal(12,2), last string"
 
@@ -25,7 +23,7 @@ def awkward(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
-def test_every_value_survives_and_the_newest_stamp_is_read(spark, tmp_path, file_format):
+def test_every_value_survives_and_a_stamp_is_written_once(spark, tmp_path, file_format):
     texts = (*TEXTS, None, '"', '""', "\r", "\n", "#x", "\\N", "a\0b", "\\", '\\"', ' "a" ')
     times = (None, datetime(2024, 3, 10, 2, 30), datetime(1500, 1, 1, 0, 0, 0, 1), datetime.max)
     rows = [(text, n, times[n % len(times)], n - 5, text) for n, text in enumerate(texts)]
@@ -38,7 +36,7 @@ def test_every_value_survives_and_the_newest_stamp_is_read(spark, tmp_path, file
             datetime(2025, 1, day),
             [file_format],
         )
-    assert_rows(read_newest_export(spark, folder, "shop", "notes", file_format, LAYOUT), rows)
+    assert_rows(scan_export(spark, str(max(tmp_path.iterdir())), file_format, LAYOUT), rows)
 
 
 def test_an_unknown_format_writes_nothing(spark, tmp_path):
@@ -81,13 +79,6 @@ def test_plain_scans_take_options_or_infer(spark, tmp_path):
     assert rows_of(scan_json(spark, str(tmp_path / "a.json"), arrays=True)) == [(1,), (2,)]
 
 
-def test_feather_files_of_differing_layouts_become_one_table(spark, tmp_path):
-    feather.write_feather(pa.table({"n": [1], "tags": [["a"]], "x": [0]}), tmp_path / "a.feather")
-    feather.write_feather(pa.table({"n": pa.array([2], pa.int8())}), tmp_path / "b.feather")
-    united = scan_feather(spark, str(tmp_path), "n bigint, tags array<string>")
-    assert rows_of(united) == [(1, ["a"]), (2, None)]
-
-
 def test_orders_come_back_from_the_database_unchanged(spark, awkward):
     result = ingest.database_table_exchange(spark, awkward)
     query = f"SELECT DISTINCT {', '.join(result.columns)} FROM raw_transactions"

@@ -9,12 +9,14 @@ import pytest
 from pyarrow import feather, parquet
 
 from tests.support import assert_rows, frame, landed, rows_of, write_tables
-from tillhouse.ingest.files import extract_files, import_till_exports
+from tillhouse.ingest.files import extract_files, extract_table, import_till_exports
 from tillhouse.plans import ingest
+from tillhouse.schemas.declare import AMOUNT, TIMESTAMP, Field, Table
 from tillhouse.schemas.extracts import LANDED_FILES
 from tillhouse.schemas.warehouse import STG_TILL_SALE
 from tillhouse.session import scoped_conf
-from tillhouse.sources.decoding import BLOCK_RECORDS, read_blocks
+from tillhouse.sources import decoding
+from tillhouse.sources.decoding import BLOCK_RECORDS, ReadOptions, read_blocks
 from tillhouse.sources.landing import FileSpec, read_landing_folder, select_files
 
 INBOX = [FileSpec("inbox", "*.*")]
@@ -26,6 +28,11 @@ def binary(write, **columns) -> bytes:
     return sink.getvalue()
 
 
+def blocks_of(data: bytes, kind: str = "csv", lenient: bool = False, **options) -> list[dict]:
+    blocks = read_blocks(lambda: pa.BufferReader(data), kind, ReadOptions(**options), lenient)
+    return [row for block in blocks for row in block.to_pylist()]
+
+
 def landing(spark, files):
     return frame(spark, LANDED_FILES, landed(files))
 
@@ -45,11 +52,17 @@ def landing(spark, files):
             [["0.1", ""], [None, "x"]],
         ),
         ("feather", binary(feather.write_feather, a=[False], b=[7]), [["false", "7"]]),
+        ("csv", b'a,b\n"Deluxe" pan,12"', [["Deluxe pan", '12"']]),
+        (
+            "parquet",
+            binary(parquet.write_table, a=[float("nan"), 1e-7], b=[["x"], None]),
+            [[None, '["x"]'], ["0.0000001", None]],
+        ),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_sound_files_decode_to_text(file_format, data, records):
-    [block] = read_blocks(data, file_format, "{}")
+    [block] = blocks_of(data, file_format)
     assert (block["columns"], block["records"]) == (["a", "b"], records)
 
 
@@ -70,8 +83,8 @@ def test_sound_files_decode_to_text(file_format, data, records):
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_damaged_files_fail_whole(file_format, data):
-    [block] = read_blocks(data, file_format, "{}")
-    assert block["error"] and "records" not in block
+    [block] = blocks_of(data, file_format)
+    assert block["error"] and block["records"] is None
 
 
 def test_a_long_file_is_whole_or_absent(spark, run):
@@ -108,22 +121,53 @@ def test_specs_choose_files_formats_and_options(spark):
         FileSpec("model.pkl", format="pickle")
 
 
-def test_a_real_folder_reads_like_the_table(spark, tmp_path):
-    files = {"inbox/a b+%20é#?.csv": b"a\n1\n", "inbox/empty.csv": b"", "top.txt": b"x"}
+def test_every_file_of_a_real_folder_is_read_or_reported(spark, run, tmp_path):
+    sound = ["inbox/a b+%20é#?.csv", "inbox/_b.csv", "inbox/.c.csv", "inbox/_x/y/d.csv"]
     root = tmp_path / "landing zoné"
-    (root / "inbox").mkdir(parents=True)
-    for name, data in files.items():
-        (root / name).write_bytes(data)
-    assert_rows(read_landing_folder(spark, str(root)).drop("modified_at"), files.items())
+    for name, text in {**dict.fromkeys([*sound, "top.csv"], "a\n1\n"), "inbox/e.csv": ""}.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text)
+    with scoped_conf(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        files = read_landing_folder(spark, str(root), ["inbox", "inbox/_b.csv", "gone"])
+        manifest, _ = extract_files(run, "tills", files, [FileSpec("", "*.csv", recursive=True)])
+    expected = [*((name, 1) for name in sound), ("inbox/e.csv", None)]
+    assert_rows(manifest.select("file_path", "record_count"), expected)
     assert read_landing_folder(spark, str(tmp_path / "nowhere")).isEmpty()
 
 
-def test_files_that_are_not_selected_are_not_opened(spark, tmp_path):
-    (tmp_path / "small.csv").write_text("a\n")
-    (tmp_path / "large.bin").write_text(100 * "x")
-    selected = select_files(read_landing_folder(spark, str(tmp_path)), [FileSpec("", "*.csv")])
-    with scoped_conf(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
-        assert rows_of(selected, "file_path", "file_bytes") == [("small.csv", b"a\n")]
+@pytest.mark.parametrize(("held_bytes", "readings"), [(decoding.MAX_HELD_BYTES, 1), (100, 2)])
+def test_only_a_file_too_large_to_hold_is_read_twice(monkeypatch, held_bytes, readings):
+    monkeypatch.setattr(decoding, "MAX_HELD_BYTES", held_bytes)
+    data = b'{"a": 1}\n' * BLOCK_RECORDS + b'{"b": 2}'
+    files = [pa.BufferReader(data) for _ in range(readings)]
+    blocks = read_blocks(files.pop, "json", ReadOptions(), lenient=False)
+    first, last = (block.to_pylist()[0] for block in blocks)
+    assert not files and first["records"] == BLOCK_RECORDS * [["1", None]]
+    assert (last["first_record"], last["records"]) == (BLOCK_RECORDS, [[None, "2"]])
+
+
+def test_a_lenient_reader_keeps_every_record():
+    [block] = blocks_of(b'a,b\n1,2,\n\xff\n3,"cut', lenient=True)
+    assert block["records"] == [["1", "2"], ["\ufffd", None], ["3", None]]
+
+
+def test_read_options_describe_a_file_without_a_header(spark, run):
+    layout = Table("sales", (Field("note"), Field("amount", AMOUNT), Field("at", TIMESTAMP)))
+    options = dict(sep="|", skip_lines=2, header=False, names=layout.columns, subseconds=True)
+    spec = FileSpec("a.txt", options=options | dict(null_values=["N/A"], decimal_mark=","))
+    text = '"Free text\n\n|-1,50|2025-01-01 00:00:00.000001\n"N/A"|N/A\nthousand|1.000\n'
+    assert_rows(
+        extract_table(run, layout, landing(spark, {"a.txt": text}), [spec]),
+        [("", Decimal("-1.50"), datetime(2025, 1, 1, 0, 0, 0, 1)), (None, None, None)],
+    )
+    quarantine = spark.read.parquet(run.batch_path("quarantine/sales"))
+    assert rows_of(quarantine, "record_number", "reason") == [(3, "unconvertible_amount")]
+
+
+@pytest.mark.parametrize("options", [{"nrows": 5}, {"header": "no"}, {"sep": "||"}, {"names": "a"}])
+def test_an_option_that_cannot_be_honoured_is_refused(options):
+    with pytest.raises(ValueError, match="read option"):
+        FileSpec("a.csv", options=options)
 
 
 def test_metadata_reports_failures_and_missing_paths(spark, run):
@@ -204,7 +248,7 @@ def test_import_needs_its_table(spark, run):
 
 def test_price_lists_keep_their_text(spark, tmp_path):
     text = "cost_price;article_code;product_key;description\n"
-    text += '2.5;007; é ;"a;""b""\nc\\"\nfree;;P2;\n'
+    text += '2.5;007; é ;"a;""b""\nc\\"\nfree;;P2;;\n'
     files = {
         "pricelists/a.csv": text.encode("ISO-8859-1"),
         "pricelists/bare.csv": "product_key\n",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 import tillhouse
 from tests.support import executed_plan
 from tillhouse.operators import joins
-from tillhouse.operators.flat_map import drop_nearby_copies
 from tillhouse.operators.ranking import running_total, top_per_group
 from tillhouse.plans import customers, documents, products
 from tillhouse.session import scoped_conf
@@ -58,13 +57,6 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
-def test_copies_are_thinned_without_a_shuffle(skewed):
-    thinned = drop_nearby_copies(skewed, "key")
-    assert "Exchange" not in executed_plan(thinned)
-    assert thinned.where("key = 0").count() < 100
-    assert thinned.where("key != 0").count() == 2 * ROWS / 3
-
-
 def test_scans_read_only_what_is_needed(spark, samples):
     folder = str(samples / "sf0.001")
     with scoped_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -15,6 +15,7 @@ import pytest
 from tests.support import rows_of
 from tillhouse.ingest.feeds import extract_services
 from tillhouse.ingest.fetching import fetch_responses
+from tillhouse.settings import Settings
 from tillhouse.sources.envelopes import Envelope
 from tillhouse.sources.services import NO_ANSWER, Auth, Service, http_get
 
@@ -139,3 +140,10 @@ def test_urls_merge_parameters():
 def test_authentication_headers(auth, headers):
     assert auth.headers() == headers
     assert "made-up" not in repr(auth)
+
+
+def test_the_number_of_retries_is_a_setting(run):
+    services = [service("hasty", "down", retries=0), service("patient", "down", retries=6)]
+    log = fetch_responses(run, services, Envelope(), stand_in_network())
+    assert rows_of(log.groupBy("source_name").max("attempt")) == [("hasty", 1), ("patient", 7)]
+    assert Settings(services=tuple(services)).max_attempts == 7

@@ -2,11 +2,14 @@
 
 from datetime import datetime
 
-from tests.support import assert_rows, frame, landed, rows_of
+from tests.support import MANY_TASKS, assert_rows, executed_plan, frame, landed, rows_of
 from tillhouse.quality.snapshots import verify_snapshot_files
 from tillhouse.schemas import warehouse
 from tillhouse.schemas.extracts import ENTITIES, LANDED_FILES
+from tillhouse.session import scoped_conf
+from tillhouse.settings import DEFAULTS
 from tillhouse.sources.snapshots import product_changes, read_latest, snapshot_layout
+from tillhouse.warehouse.consolidation import consolidate, stored_orders
 from tillhouse.warehouse.snapshot_load import load_snapshots
 
 NOON = "2024-01-01 12:00:00"
@@ -173,3 +176,67 @@ def test_each_target_loads_whole_or_not_at_all(spark, run):
     ]
     orders = run.table(warehouse.STG_TRANSACTION).read().where("source = 'a'")
     assert_rows(orders.select("customer_key", "city"), [("a-c", "a-town"), (None, None)])
+
+
+def test_a_collection_holds_no_key_twice_after_a_second_day(spark, run, next_run):
+    load_snapshots(run, snapshots(spark, shop("a")))
+    grown = shop("a", customers=f"customer_key,created_at\na-c,{NOON}\nnew,{NOON}\n")
+    results = load_snapshots(next_run, snapshots(spark, grown)).where("target LIKE 'doc%'")
+    assert rows_of(results, "status", "inserted_records") == [("success", 0), ("success", 1)]
+    stored = run.table(warehouse.DOC_CUSTOMERS).read()
+    assert rows_of(stored, "customer_key") == [("a-c",), ("new",)]
+
+
+def test_the_chosen_names_go_to_the_bytes(spark):
+    with scoped_conf(spark, MANY_TASKS):
+        plan = executed_plan(read_latest(snapshots(spark, shop("a")), "customers"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def full_shop(name: str, **records: list[dict]) -> dict[tuple, str]:
+    """Snapshots with all their columns, in which each record is sound but for what it says."""
+    sound = dict(created_at=NOON, updated_at=NOON, product_name="Tin", city=f"{name}-town")
+    sound |= dict.fromkeys(["unit_price", "total_amount", "quantity", "line_total"], 1)
+
+    def text(entity: str) -> str:
+        columns = snapshot_layout(entity).columns
+        rows = ([(sound | one).get(key, "") for key in columns] for one in records.get(entity, ()))
+        return "".join(",".join(map(str, row)) + "\n" for row in (columns, *rows))
+
+    return {(name, entity, 1): text(entity) for entity in ENTITIES}
+
+
+def test_shops_share_one_star_but_not_their_ids(spark, run, next_run):
+    def order(number, key, **rest):
+        return dict(transaction_id=number, transaction_key=key, **rest)
+
+    def line(number, order_id, product_id):
+        return dict(transaction_item_id=number, transaction_id=order_id, product_id=product_id)
+
+    north = full_shop(
+        "north",
+        customers=[dict(customer_id=1, customer_key=key) for key in ("replaced", "ann")],
+        products=[dict(product_id=1, product_key="tea"), dict(product_id=2, product_key="mug")],
+        locations=[dict(location_id=1)],
+        transactions=[order(1, "both", customer_id=1, location_id=1), order(2, "x", is_return="?")],
+        transaction_items=[line(1, 1, 1), line(2, 1, 2), line(3, 1, 1), line("", 1, 1)],
+    )
+    south = full_shop(
+        "south",
+        customers=[dict(customer_id=1, customer_key="ann", updated_at="")],
+        products=[dict(product_id=1, product_key="mug")],
+        transactions=[order(1, "both"), order(2, "own"), order(3, "unsound buyer", customer_id=1)],
+        transaction_items=[line(1, 2, 1), line(9, 1, 1)],
+    )
+    for step in (run, next_run):
+        consolidate(step, snapshots(spark, north | south | shop("refused")), DEFAULTS.calendar)
+        assert rows_of(stored_orders(step)) == [
+            ("both", "north", "ann", None, "north-town", 20240101, 1, 3, "mug,tea"),
+            ("own", "south", None, None, None, 20240101, 1, 1, "mug"),
+        ]
+    assert run.table(warehouse.DIM_PRODUCT).read().count() == 2
+    refused = spark.read.parquet(run.step("shops").batch_path("quarantine/fact_transaction"))
+    assert rows_of(refused, "source", "reason") == [
+        ("south", "duplicate_key"),
+        ("south", "unknown_customer"),
+    ]

@@ -42,14 +42,14 @@ STREAMS = {
         LATE.format("created_at"),
     ),
     "stream_browsing_sessions": (
-        "open_session_views",
+        "browsing_sessions",
         sessions.LATE_VIEWS,
         VIEWS,
         LATE.format("viewed_at"),
     ),
     "stream_customer_totals": ("customer_totals",),
     "stream_trending_products": ("trending_products",),
-    "stream_view_to_purchase": ("recent_activity",),
+    "stream_view_to_purchase": ("views_before_orders",),
 }
 
 
@@ -74,8 +74,8 @@ def test_a_stream_resumes_after_a_stop_inside_a_batch(spark, awkward, settings,
         assert_rows(run.table(table).read().select(source.id_column), expected)
 
 
-def play_in_order(run, layout, batches, start) -> list:
-    """Stream the batches as they are given, with a restart before each, and return the queries."""
+def play_in_order(run, layout, batches, start) -> None:
+    """Stream the batches as they are given, with a restart before each."""
     rows = [
         row | {"turn": datetime(2030, 1, turn)}
         for turn, batch in enumerate(batches, 1)
@@ -86,9 +86,7 @@ def play_in_order(run, layout, batches, start) -> list:
     delivered = 0
     for batch in batches:
         delivered += len(batch)
-        queries = start(run, replay.stream(layout))
-        replay.play(queries, delivered)
-    return queries
+        replay.play(start(run, replay.stream(layout)), delivered)
 
 
 def order(number: int, created_at: str, received_at: str, channel: str = "web") -> dict:
@@ -101,19 +99,19 @@ def test_a_late_older_order_and_a_later_copy_count_once(run):
     batches = [[newest], [newest, order(2, "2024-01-01", "2025-06-01", "phone")]]
     play_in_order(run, TRANSACTIONS, batches, orders.start_customer_totals)
     totals = run.table(orders.CUSTOMER_TOTALS).read()
-    assert rows_of(totals) == [(1, 2, 20, datetime(2024, 1, 1), datetime(2025, 6, 1), "web")]
+    assert rows_of(totals) == [(1, 2, 20, datetime(2024, 1, 1), datetime(2025, 6, 1), "web", 1)]
 
 
-def test_finished_hours_leave_the_state(run):
-    january = [order(day, f"2025-01-{day:02}", f"2025-01-{day:02}") for day in range(1, 5)]
-    batches = [
-        [*january, order(50, "2025-06-02", "2025-06-02")],
-        [order(51, "2025-06-01", "2025-06-02")],
-    ]
-    hourly, _ = play_in_order(run, TRANSACTIONS, batches, orders.start_hourly_sales)
-    assert run.table(orders.HOURLY_SALES).read().count() == 6
-    [last_batch] = [progress for progress in hourly.recentProgress if progress.numInputRows]
-    assert [operator.numRowsTotal for operator in last_batch.stateOperators] == [2, 2]
+def test_rows_of_any_age_count_after_newer_ones(run):
+    ancient, june = order(1, "1970-01-01", "1970-01-01"), order(2, "2025-06-02", "2025-06-02")
+    batches = [[ancient, june], [order(3, "2025-01-01", "2025-01-01"), ancient]]
+
+    def start(run, stream):
+        return orders.start_hourly_sales(run, stream) + orders.start_customer_totals(run, stream)
+
+    play_in_order(run, TRANSACTIONS, batches, start)
+    assert rows_of(run.table(orders.HOURLY_SALES).read(), "order_count") == 3 * [(1,)]
+    assert rows_of(run.table(orders.CUSTOMER_TOTALS).read(), "order_count") == [(3,)]
 
 
 def test_a_view_that_comes_out_of_order_joins_two_sessions(run):
@@ -132,9 +130,11 @@ def test_a_view_that_comes_out_of_order_joins_two_sessions(run):
         [view(3, 30, 24), view(4, 9000, 0)],
     ]
     play_in_order(run, VIEWS, batches, sessions.start_sessions)
-    closed = run.table(sessions.CLOSED_SESSIONS).read()
-    assert rows_of(closed) == [("c", noon, noon + timedelta(hours=1), 3, 1, 15)]
-    assert rows_of(run.table(sessions.OPEN_VIEWS).read(), "view_id") == [(4,)]
+    later = noon + timedelta(minutes=9000)
+    assert_rows(
+        sessions.all_sessions(run),
+        [("c", noon, noon + timedelta(hours=1), 3, 1, 15), ("c", later, later, 1, 1, 5)],
+    )
 
 
 @pytest.mark.parametrize("arrival", ["abcd", "dcba"])
@@ -142,7 +142,7 @@ def test_the_newest_price_list_wins_in_any_order(run, arrival):
     lists = {
         "a": (2, "P;1.00\nQ;7\n"),
         "b": (2, 'P;5.555\nP;6\nQ;on request\n;1\nR;-0.001\n"é;\n";0\n'),
-        "c": (1, "P;0.50\nQ;1\n"),
+        "c": (1, "P;0.50;\nQ;1\n"),
         "d": (3, 'P;"9\n'),
     }
     files = {
@@ -170,7 +170,7 @@ def test_the_newest_price_list_wins_in_any_order(run, arrival):
     ]
     assert_rows(
         run.table(prices.REJECTED_PRICES).read().select("file_path", "record_number"),
-        [*(("pricelists/b.csv", number) for number in (3, 4, 5)), ("pricelists/d.csv", None)],
+        [*(("pricelists/b.csv", number) for number in (3, 4, 5)), ("pricelists/d.csv", 1)],
     )
 
 

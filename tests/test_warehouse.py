@@ -1,12 +1,16 @@
 """Warehouse loads keep their ids and references through retries, stops and later batches."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of, stop_at_rename, write_tables
-from tillhouse.functions.times import DateRange
+from tillhouse.functions.times import DateRange, moment
+from tillhouse.quality.star import verify_star
 from tillhouse.schemas import extracts, warehouse
 from tillhouse.schemas.warehouse import STAGING, STAR
 from tillhouse.settings import DEFAULTS
@@ -15,6 +19,8 @@ from tillhouse.warehouse import dimensions, facts, staging
 from tillhouse.warehouse.calendar import calendar_rows, load_calendar
 from tillhouse.warehouse.catalog import Catalog
 from tillhouse.warehouse.collections import insert_documents
+from tillhouse.warehouse.history import still_quarantined
+from tillhouse.warehouse.reconciliation import ReconciliationError, reconcile
 from tillhouse.warehouse.refresh import refresh
 
 
@@ -45,16 +51,86 @@ def test_ids_are_unique_and_every_reference_has_its_parent(loaded):
                 assert {row[field.name] for row in rows[layout.name]} - {None} <= ids[field.parent]
 
 
-def test_every_line_is_loaded_or_quarantined(spark, loaded, dataset):
-    fact = warehouse.FACT_TRANSACTION_ITEM.name
-    places = ["quarantine/stg_transaction_item", f"quarantine/{fact}", fact]
-    parts = [
-        set(rows_of(spark.read.parquet(loaded.batch_path(place)), "source_id")) for place in places
-    ]
-    offered = set(rows_of(dataset["transaction_items"], "transaction_item_id"))
+@pytest.mark.parametrize("entity", ["transactions", "transaction_items"])
+def test_every_id_is_loaded_or_quarantined(spark, loaded, dataset, entity):
+    fact, reader = warehouse.TARGETS[entity], spark.read.schema("source_id bigint")
+    quarantines = f"{loaded.root}/quarantine/{{{STAGING[entity].name},{fact.name}}}"
+    tables = loaded.table(fact).read(), reader.parquet(quarantines, recursiveFileLookup=True)
+    parts = [set(rows_of(table, "source_id")) for table in tables]
+    offered = set(rows_of(dataset[entity], extracts.ENTITIES[entity].id_column))
     assert all(parts) and set.union(*parts) == offered and sum(map(len, parts)) == len(offered)
 
 
+def test_damage_after_the_load_is_found(spark, loaded, dataset, run):
+    shutil.copytree(loaded.root, run.root, ignore=shutil.ignore_patterns("dim_date"))
+    lines = run.table(warehouse.FACT_TRANSACTION_ITEM)
+    spoilt = {"quantity": F.lit(0), "product_id": F.lit(-1), "line_total": F.lit(None)}
+    lines.append(lines.read().limit(1).withColumns(spoilt), "by-hand")
+    with pytest.raises(ReconciliationError, match="^raw_transaction_items"):
+        reconcile(run, dataset, "test")
+
+    products = run.table(warehouse.DIM_PRODUCT)
+    retyped = products.read().drop("brand").withColumn("unit_price", F.lit("free"))
+    retyped.write.parquet(f"{products.path}/000000001-full-by-hand")
+    report = verify_star(run).where("offending > 0 AND severity = 'error' AND NOT run_passed")
+    found = set(rows_of(report, "table_name", "check_name", "column_name"))
+    assert found - {("dim_customer", "unique", "email")} == {
+        ("dim_date", "table_exists", ""),
+        ("dim_product", "column_exists", "brand"),
+        ("dim_product", "column_type", "unit_price"),
+        ("fact_transaction", "calendar", "date_id"),
+        ("fact_transaction_item", "unique", "item_sk"),
+        ("fact_transaction_item", "positive", "quantity"),
+        ("fact_transaction_item", "not_null", "line_total"),
+        ("fact_transaction_item", "reference", "product_sk"),
+    }
+
+
+def test_a_date_filter_opens_only_its_months(loaded, run):
+    fact = warehouse.FACT_TRANSACTION
+    folder = Path(shutil.copytree(loaded.table(fact).path, run.table(fact).path))
+    for file in set(folder.rglob("*.parquet")) - set(folder.rglob("month=202503/*.parquet")):
+        file.write_bytes(b"not Parquet")
+    days = moment(date(2025, 3, 2)), moment(date(2025, 3, 30))
+    expected = rows_of(loaded.table(fact).read().where(F.col("created_at").between(*days)))
+    assert expected and rows_of(run.table(fact).read_between(*days)) == expected
+    assert run.table(fact).highest_id() == loaded.table(fact).read().count()
+
+
+def test_a_delta_finds_earlier_parents_and_frees_waiting_rows(spark, run, next_run, tmp_path):
+    day = dict(created_at="2025-01-01")
+    known = day | dict(updated_at="2025-01-01")
+
+    def order(number: int, customer: int, key: str) -> dict:
+        ids = dict(transaction_id=number, transaction_key=key, customer_id=customer)
+        return day | ids | dict(total_amount=1)
+
+    line = dict(transaction_item_id=1, transaction_id=1, product_id=1, quantity=1, unit_price=1)
+    first = write_tables(
+        tmp_path / "first",
+        raw_customers=[known | dict(customer_id=1, customer_key="early")],
+        raw_products=[known | dict(product_id=1, product_key="p", product_name="P", unit_price=1)],
+        raw_transactions=[order(1, 2, "waits"), order(2, 1, "plain")],
+        raw_transaction_items=[day | line | dict(line_total=1)],
+    )
+    second = write_tables(
+        tmp_path / "second",
+        raw_customers=[known | dict(customer_id=2, customer_key="late")],
+        raw_transactions=[order(3, 1, "new"), order(4, 1, "plain"), order(2, 1, "plain")],
+    )
+    refused = []
+    for step, folder in ((run, first), (next_run, second)):
+        refresh(step, SourceTables(spark, folder).entities(), DEFAULTS.calendar, "shop")
+        refused.append([rows_of(still_quarantined(step, entity)) for entity in staging.PARENTS])
+    assert refused == [
+        [[(1, "shop", "unknown_customer")], [(1, "shop", "unknown_transaction")]],
+        [[(4, "shop", "duplicate_key")], []],
+    ]
+    orders = run.table(warehouse.FACT_TRANSACTION).read()
+    assert rows_of(orders, *orders.columns[:3]) == [(1, "plain", 1), (2, "new", 1), (3, "waits", 2)]
+    assert rows_of(run.table(warehouse.FACT_TRANSACTION_ITEM).read(), "transaction_id") == [(3,)]
+
+
 def test_stops_and_later_runs_change_nothing(loaded, dataset, run, next_run):
     for stage in (
         "stg_transaction",
@@ -143,6 +219,8 @@ def test_the_latest_version_wins_and_keeps_its_id(spark, run, next_run):
         (3, "t", "tie", "updated"),
         (4, "a", "a1", "inserted"),
     ]
+    written = spark.read.parquet(run.table(warehouse.DIM_CUSTOMER).folders()[-1])
+    assert rows_of(written, "customer_key") == [("a",), ("m",), ("t",)]
     quarantine = spark.read.parquet(next_run.batch_path("quarantine/dim_customer"))
     assert rows_of(quarantine, "source_id", "reason") == [(8, "too_long_email")]
 

@@ -36,6 +36,19 @@ def _profiles(report: Report) -> None:
     report.save("column_profile", profiles.column_profile(report.data))
 
 
+def _times(report: Report) -> None:
+    report.save("describe_times", series.describe_time_columns(report.data))
+
+
+def _measures(report: Report) -> None:
+    report.save("describe_numeric", series.describe_measures(report.data))
+
+
+def _buying_behaviour(report: Report) -> None:
+    described = series.describe_purchase_metrics(report.data["transactions"], report.as_of)
+    report.save("describe_purchase_metrics", described)
+
+
 def _customer_base(report: Report) -> None:
     people = report.data["customers"]
     flags = {"customers": people.select("is_active")}
@@ -87,6 +100,9 @@ def _trading_patterns(report: Report) -> None:
 # Each section with the entities that it cannot do without.
 SECTIONS = {
     _profiles: (),
+    _times: (),
+    _measures: ("transactions", "transaction_items"),
+    _buying_behaviour: ("transactions",),
     _distributions: (),
     _box_plots: (),
     _customer_base: ("customers",),

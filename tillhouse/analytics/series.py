@@ -1,16 +1,17 @@
 """The numeric series that are described and charted, as value counts."""
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.customers import purchase_totals
+from tillhouse.analytics.customers import purchase_metrics, purchase_totals
 from tillhouse.analytics.orders import basket_sizes
 from tillhouse.analytics.products import in_largest_categories, product_performance
-from tillhouse.operators.distributions import describe, value_counts
+from tillhouse.operators.distributions import describe, describe_times, value_counts
 from tillhouse.operators.frames import union_batches
-from tillhouse.schemas.declare import Table
+from tillhouse.schemas.declare import TIMESTAMP, Table
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.session import checkpoint
 from tillhouse.sources.tables import Dataset
@@ -18,6 +19,7 @@ from tillhouse.sources.tables import Dataset
 MEASURED_ENTITIES = ("products", "transactions", "transaction_items")
 BINS = 30
 BASKET_BINS = 20
+_PURCHASE_TIMES = ("first_purchase", "last_purchase")
 _BASKET = {"basket": "line_count"}
 _PER_CUSTOMER = {"orders": "transaction_count", "spend": "total_spend"}
 
@@ -78,3 +80,24 @@ def describe_measures(dataset: Dataset) -> DataFrame:
         sources.append((rows, {f"{table.name}.{name}": name for name in measures(table)}))
     counts = union_batches(value_counts(rows, series) for rows, series in sources if series)
     return describe(counts, (name for _, series in sources for name in series))
+
+
+def describe_purchase_metrics(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Exact statistics of each numeric purchase metric over all buyers."""
+    metrics = purchase_metrics(transactions, as_of).drop("customer_id", *_PURCHASE_TIMES)
+    counts = value_counts(metrics, {name: name for name in metrics.columns})
+    return describe(counts, metrics.columns).withColumnRenamed("series", "metric")
+
+
+def describe_time_columns(dataset: Dataset) -> DataFrame:
+    """Exact statistics of every time column, and of the buyers' first and last purchases."""
+    sources = []
+    for entity, rows in dataset.items():
+        table = ENTITIES[entity]
+        times = (field.name for field in table.fields if field.type == TIMESTAMP)
+        sources.append((rows, {f"{table.name}.{name}": name for name in times}))
+    if "transactions" in dataset:
+        buyers = purchase_totals(dataset["transactions"])
+        sources.append((buyers, {name: name for name in _PURCHASE_TIMES}))
+    counts = union_batches(value_counts(rows, series) for rows, series in sources)
+    return describe_times(counts, (name for _, series in sources for name in series))

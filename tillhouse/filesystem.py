@@ -1,6 +1,7 @@
 """Folder operations on whichever file system the session is configured for."""
 
 import posixpath
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +24,9 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
-    """``qualify`` as a URI, in which spaces and other reserved characters are percent-encoded."""
+    """``qualify`` as a URI, percent-encoded so that PyArrow can open it inside a task."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return quote(system.makeQualified(location).toUri().toString(), safe="%/:@").rstrip("/")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -43,6 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def marks(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in each name in ``folder`` that starts with it."""
+    system, location = _locate(spark, folder)
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+    return [one.getPath().getName()[len(prefix) :] for one in system.listStatus(location, wanted)]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     system, destination = _locate(spark, target)

@@ -44,6 +44,12 @@ def date_id(timestamp: ColumnOrName) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_id(timestamp: ColumnOrName) -> Column:
+    """The month as the number yyyyMM."""
+    day = F.to_date(timestamp)
+    return F.year(day) * 100 + F.month(day)
+
+
 def month_label(timestamp: ColumnOrName) -> Column:
     """yyyy-MM, which sorts correctly as text."""
     return F.date_format(F.to_date(timestamp), "yyyy-MM")
@@ -94,9 +100,9 @@ def epoch_seconds(timestamp: ColumnOrName) -> Column:
     return seconds_between(moment(date(1970, 1, 1)), timestamp)
 
 
-def as_instant(timestamp: ColumnOrName) -> Column:
-    """The zoneless UTC timestamp as an instant, the type that watermarks need."""
-    return F.timestamp_seconds(epoch_seconds(timestamp))
+def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+    """The inverse of ``epoch_seconds``."""
+    return moment(date(1970, 1, 1)) + F.make_dt_interval(secs=as_column(seconds))
 
 
 def time_fields(timestamp: ColumnOrName) -> dict[str, Column]:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.convert import convert
 from tillhouse.functions.money import money_total, or_zero, sum_or_zero
 from tillhouse.ingest.metadata import Extract, source_metadata
-from tillhouse.operators.frames import labelled
+from tillhouse.operators.frames import labelled, spread
 from tillhouse.operators.joins import lookup
 from tillhouse.run import Run
 from tillhouse.session import checkpoint, together
-from tillhouse.sources.archives import archive_members, unpack
+from tillhouse.sources.archives import unpack
 from tillhouse.sources.landing import (
     FileSpec,
     decode,
@@ -39,7 +39,7 @@ def _listing(members: DataFrame, blocks: DataFrame) -> DataFrame:
             ELSE 'copied'
         END"""
     )
-    entries = members.select(*_MEMBER, "size_bytes", F.isnull("member_bytes").alias("is_damaged"))
+    entries = members.select(*_MEMBER, "size_bytes", F.isnull("file_uri").alias("is_damaged"))
     return lookup(entries, tables, _MEMBER).select(
         *_MEMBER,
         "size_bytes",
@@ -55,18 +55,18 @@ def extract_archives(run: Run, name: str, landing: DataFrame, specs: Sequence[Fi
     A damaged archive or member is listed as failed and does not stop the others.
     """
     archives = select_files(landing, specs)
+    destination = run.batch_path(f"sources/{name}/members")
     members, archive_count = together(
-        run.spark, lambda: checkpoint(archive_members(archives)), archives.count
+        run.spark, lambda: unpack(archives, destination), archives.count
     )
-    tables = members.where(F.lower("member_name").endswith(".csv")).dropna(subset="member_bytes")
-    tables = tables.select(*_MEMBER, F.col("member_bytes").alias("file_bytes"))
-    blocks = checkpoint(decode(with_format(tables, "csv")))
+    tables = members.where(F.lower("member_name").endswith(".csv")).dropna(subset="file_uri")
+    blocks = checkpoint(decode(with_format(spread(tables.drop("size_bytes")), "csv")))
 
-    listing, _, _ = together(
+    records = file_records(blocks).drop("format", "notation")
+    listing, _ = together(
         run.spark,
         lambda: run.save(f"sources/{name}/manifest", _listing(members, blocks)),
-        lambda: run.save(f"sources/{name}/records", file_records(blocks).drop("format")),
-        lambda: unpack(members, run.batch_path(f"sources/{name}/members")),
+        lambda: run.save(f"sources/{name}/records", records),
     )
     totals = listing.agg(
         F.lit(archive_count).cast("bigint").alias("input_count"),

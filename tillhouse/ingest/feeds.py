@@ -14,12 +14,20 @@ from tillhouse.session import checkpoint, together
 from tillhouse.sinks.files import write_once
 from tillhouse.sinks.grouped_csv import write_csv_per_group
 from tillhouse.sources.envelopes import Envelope, successful
-from tillhouse.sources.feeds import COUNTED_FEED, completed_records, counted_feeds, cursor_feeds
+from tillhouse.sources.feeds import (
+    COUNTED_FEED,
+    MAX_ATTEMPTS,
+    completed_records,
+    counted_feeds,
+    cursor_feeds,
+)
 
 
-def extract_counted_feeds(run: Run, responses: DataFrame, envelope: Envelope) -> DataFrame:
+def extract_counted_feeds(
+    run: Run, responses: DataFrame, envelope: Envelope, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """Save each completed offset or page feed as CSV, and return all feeds' metadata."""
-    outcomes, pages = counted_feeds(responses, envelope)
+    outcomes, pages = counted_feeds(responses, envelope, max_attempts)
     records = checkpoint(completed_records(responses, pages, envelope))
     layouts = write_csv_per_group(records, COUNTED_FEED, run.batch_path("feeds/counted/records"))
     metadata = lookup(outcomes.drop("total"), layouts, COUNTED_FEED)
@@ -27,22 +35,26 @@ def extract_counted_feeds(run: Run, responses: DataFrame, envelope: Envelope) ->
     return run.save("feeds/counted/metadata", metadata, "json")
 
 
-def extract_cursor_feeds(run: Run, responses: DataFrame, envelope: Envelope) -> DataFrame:
+def extract_cursor_feeds(
+    run: Run, responses: DataFrame, envelope: Envelope, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """Save each completed cursor feed's records, and return all feeds' numbered pages."""
-    pages = cursor_feeds(responses, envelope).pages
+    pages = cursor_feeds(responses, envelope, max_attempts).pages
     run.save("feeds/cursor/records", completed_records(responses, pages, envelope))
     return pages
 
 
-def extract_services(run: Run, responses: DataFrame, envelope: Envelope) -> DataFrame:
+def extract_services(
+    run: Run, responses: DataFrame, envelope: Envelope, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """Save the completed feeds of every kind in a folder per source; return each source's metadata.
 
     An endpoint counts as failed if any of its feeds is incomplete, or if it has none at all.
     """
     kinds = together(
         run.spark,
-        lambda: counted_feeds(responses, envelope),
-        lambda: cursor_feeds(responses, envelope),
+        lambda: counted_feeds(responses, envelope, max_attempts),
+        lambda: cursor_feeds(responses, envelope, max_attempts),
     )
     pages = checkpoint(union_batches(kind.pages for kind in kinds))
     records = completed_records(responses, pages, envelope)

@@ -66,14 +66,14 @@ def _fetch(spark: SparkSession, lanes: Sequence[_Lane], cursor_path: str) -> Dat
     return flat_map(one_per_task, read_lane, ["id"], API_RESPONSES.without("response_id").ddl)
 
 
-def _pages_still_wanted(log: DataFrame, asked: PageRanges, envelope: Envelope) -> PageRanges:
+def _pages_still_wanted(outcomes: DataFrame, asked: PageRanges) -> PageRanges:
     """The next pages of each feed that got all it asked for and has not ended.
 
     A feed that has reported a total wants all its remaining pages. One that has not reads ahead by
     half of what it has so far, which keeps both the passes and the wasted requests few.
     """
     wanted = {}
-    for feed in counted_feeds(log, envelope).outcomes.where("status = 'error'").collect():
+    for feed in outcomes.where("status = 'error'").collect():
         key, start = (feed.source_name, feed.endpoint), feed.pages_read + 1
         if key in asked and asked[key].stop == start:
             ahead = start + feed.pages_read // 2
@@ -93,10 +93,12 @@ def fetch_responses(
     by_name = {service.name: service for service in services}
     wanted = {(one.name, endpoint): range(1, 2) for one in services for endpoint in one.endpoints}
     log, passes = no_rows(run.spark, API_RESPONSES.ddl), 0
+    max_attempts = 1 + max((service.retries for service in services), default=0)
     while wanted:
         fetched = _fetch(run.spark, _lanes(by_name, wanted, transport), envelope.cursor_path)
         response_id = F.monotonically_increasing_id() + passes * IDS_PER_PASS
         responses = conform(fetched.withColumn("response_id", response_id), API_RESPONSES)
         log = log.union(run.save(f"responses/pass{passes}", responses))
-        wanted, passes = _pages_still_wanted(log, wanted, envelope), passes + 1
+        outcomes = counted_feeds(log, envelope, max_attempts).outcomes
+        wanted, passes = _pages_still_wanted(outcomes, wanted), passes + 1
     return log

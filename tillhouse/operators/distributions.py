@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tillhouse.functions import quoted
 from tillhouse.functions.money import or_zero, sum_or_zero
+from tillhouse.functions.times import epoch_seconds, from_epoch_seconds
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.ranking import running_total
 
@@ -55,8 +56,10 @@ def _quantile(probability: Decimal) -> Column:
     return F.expr(f"{below} + {fraction} * ({above} - {below})")
 
 
-def summarise(counts: DataFrame, quantiles: Mapping[str, Decimal] | None = None) -> DataFrame:
-    """Per series: value_count, mean, minimum, maximum, sample stddev and the named quantiles.
+def summarise(
+    counts: DataFrame, quantiles: Mapping[str, Decimal] | None = None, *others: Column
+) -> DataFrame:
+    """Per series: value_count, mean, minimum, maximum, sample stddev, quantiles and ``others``.
 
     Quantiles are exact, for probabilities of up to four decimals. They are read off a distributed
     running count, whereas Spark's ``percentile`` gathers all of a series' values in one task.
@@ -71,20 +74,37 @@ def summarise(counts: DataFrame, quantiles: Mapping[str, Decimal] | None = None)
         .agg(
             F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("stddev"),
             *(_quantile(share).alias(name) for name, share in (quantiles or {}).items()),
+            *others,
         )
     )
 
 
+def _for_every_series(figures: DataFrame, series: Iterable[str]) -> DataFrame:
+    names = [{"series": name} for name in series]
+    listed = literal_rows(figures.sparkSession, names, "series string")
+    return listed.join(figures, "series", "left").withColumn("value_count", or_zero("value_count"))
+
+
 def describe(counts: DataFrame, series: Iterable[str]) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles, with a row even for an empty series."""
-    names = literal_rows(
-        counts.sparkSession, [{"series": name} for name in series], "series string"
-    )
     figures = ("mean", "stddev", "minimum", *QUARTILES, "maximum")
-    return names.join(summarise(counts, QUARTILES), "series", "left").select(
+    return _for_every_series(summarise(counts, QUARTILES), series).select(
+        "series", "value_count", *(F.col(name).cast("double") for name in figures)
+    )
+
+
+def describe_times(counts: DataFrame, series: Iterable[str]) -> DataFrame:
+    """``describe`` for timestamps. Mean and quartiles are exact, then cut to the whole second."""
+    total = "sum(value * frequency)"
+    mean = F.expr(f"({total} - pmod({total}, value_count)) DIV value_count AS whole_mean")
+    figures = summarise(counts.withColumn("value", epoch_seconds("value")), QUARTILES, mean)
+    return _for_every_series(figures, series).select(
         "series",
-        or_zero("value_count").alias("value_count"),
-        *(F.col(name).cast("double") for name in figures),
+        "value_count",
+        from_epoch_seconds("whole_mean").alias("mean"),
+        from_epoch_seconds("minimum").alias("earliest"),
+        *(from_epoch_seconds(F.floor(name)).alias(name) for name in QUARTILES),
+        from_epoch_seconds("maximum").alias("latest"),
     )
 
 

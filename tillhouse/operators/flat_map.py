@@ -46,16 +46,21 @@ def flat_map(
     return rows.mapInArrow(expand, StructType(kept.fields + added.fields))
 
 
-def drop_nearby_copies(rows: DataFrame, id_column: str) -> DataFrame:
-    """Keep one row per id within each Arrow batch, without a shuffle.
-
-    Streaming de-duplication does not combine rows before it shuffles them. This step does, so a
-    row that is redelivered by the million does not swamp the one task that owns its id.
-    """
+def flat_map_batches(
+    rows: DataFrame,
+    function: Callable[..., Iterable[pa.RecordBatch]],
+    inputs: Sequence[str],
+    outputs: str,
+) -> DataFrame:
+    """Like ``flat_map``, for a function that yields Arrow batches. The ``inputs`` are dropped."""
+    schema = StructType(rows.drop(*inputs).schema.fields + StructType.fromDDL(outputs).fields)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch[id_column].to_pandas(integer_object_nulls=True)
-            yield batch.filter(~ids.duplicated().to_numpy())
+            kept = batch.drop_columns(inputs)
+            for index in range(len(batch)):
+                for made in function(*(batch[name][index].as_py() for name in inputs)):
+                    carried = kept.take(pa.repeat(index, len(made)))
+                    yield pa.record_batch(carried.columns + made.columns, schema.names)
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.mapInArrow(expand, schema)

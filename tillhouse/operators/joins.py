@@ -7,10 +7,16 @@ the join's partitioning, and these functions guarantee both.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.schemas.declare import TIMESTAMP
+
+# Half a million keys make a hash table of about 50 MB.
+MAX_BROADCAST_ROWS = 500_000
+
 type Keys = str | Sequence[str]
 
 
@@ -69,3 +75,15 @@ def value_ranges(batch: DataFrame, *columns: str) -> list[Column]:
     """
     extremes = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
     return [F.col(name).between(*bounds) for name, bounds in zip(columns, extremes)]
+
+
+def time_span(batch: DataFrame, column: str, margin: timedelta = timedelta()) -> list[Column]:
+    """The batch's earliest and latest time as constants, moved apart by ``margin`` on each side."""
+    extremes = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    first, last = (F.lit(text).cast(TIMESTAMP) for text in extremes)
+    return [first - F.lit(margin), last + F.lit(margin)]
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Count a stored table of keys and, if it is small, have it broadcast to the rows it joins."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys

@@ -10,6 +10,7 @@ from tillhouse.quality.documents import admit_documents
 from tillhouse.session import concurrently
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import SourceTables
+from tillhouse.warehouse.catalog_updates import update_catalog
 from tillhouse.warehouse.collections import DOCUMENT_TABLES, insert_documents
 
 
@@ -56,6 +57,26 @@ def load_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return union_batches(concurrently(spark, insert, extracts))
 
 
+@job
+def update_product_catalog(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Apply the product extracts to the nested catalogue, extending each price history."""
+    run, tables = settings.start_run(spark), SourceTables(spark, data_dir)
+    return update_catalog(run, tables.catalog(), tables.products()).selectExpr(
+        "product_key",
+        "outcome",
+        "product_name",
+        "category",
+        "brand",
+        "price.current_price",
+        "updated_at",
+        "nvl(array_size(price.history), 0) AS history_length",
+        "array_max(price.history.effective_date) AS last_effective_date",
+        "nvl(array_size(reviews), 0) AS review_count",
+    )
+
+
 @job
 def customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every address in the customer documents."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, demand, prices, products, sketches
+from tillhouse.analytics import baskets, demand, prices, products, sketches, valuation
 from tillhouse.plans.registry import job
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import SourceTables
@@ -64,6 +64,15 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_elasticity(tables.items(), tables.products())
 
 
+@job
+def inventory_valuation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Carry the stock counts forward to each month's end and value them at cost, per category."""
+    tables, days = SourceTables(spark, data_dir), settings.trading_days
+    return valuation.inventory_valuation(tables.inventory(), tables.products(), days)
+
+
 @job
 def reorder_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the stock that has fallen to its reorder point, with recent demand."""

@@ -60,6 +60,21 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.describe_measures(_measured(spark, data_dir))
 
 
+@job
+def describe_purchase_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give exact statistics of the buyers' orders, spend, recency, timespan and frequency."""
+    transactions = SourceTables(spark, data_dir).transactions()
+    return series.describe_purchase_metrics(transactions, settings.as_of)
+
+
+@job
+def describe_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the count, mean, extremes and quartiles of every time column and of purchase times."""
+    return series.describe_time_columns(SourceTables(spark, data_dir).entities())
+
+
 @job
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, distinct count and most frequent value of every text and boolean column."""

@@ -1,16 +1,17 @@
-"""Jobs that check the extracts and snapshot files."""
+"""Jobs that check the extracts, the snapshot files and the loaded warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import union_batches
 from tillhouse.plans import inputs
 from tillhouse.plans.registry import gate, job
-from tillhouse.quality import dataset, expectations, keys, lengths, snapshots
+from tillhouse.quality import dataset, expectations, keys, lengths, snapshots, star
 from tillhouse.schemas import extracts
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.session import concurrently
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import SourceTables
+from tillhouse.warehouse.refresh import refresh
 
 
 @gate("run_passed")
@@ -35,10 +36,27 @@ def verify_snapshot_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check each shop's newest snapshot files for missing entities, columns and wrong types."""
-    report = snapshots.verify_snapshot_files(inputs.landing(spark, data_dir, settings))
+    report = snapshots.verify_snapshot_files(inputs.snapshots(spark, data_dir, settings))
     return settings.start_run(spark).save("reports/snapshot_files", report, "json")
 
 
+@gate("run_passed")
+def verify_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check the stored star tables' layouts, keys, references, required values and amounts.
+
+    The warehouse in a configured output folder is only read. Without such a folder there is none,
+    so the extracts are first loaded into a scratch one.
+    """
+    run = settings.start_run(spark)
+    if settings.out_dir is None:
+        refresh(run, SourceTables(spark, data_dir).entities(), settings.calendar, settings.source)
+    report = star.verify_star(run)
+    run.save("reports/warehouse", report, "json")
+    return report
+
+
 @job
 def orphan_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the orders, lines and stock counts that refer to no parent row or calendar day."""

@@ -1,7 +1,8 @@
 """Jobs that bring a streaming job up to date and return the table that it keeps.
 
-With ``replay_batches`` set, a job backfills: it replays the stored table in order of arrival. With
-0, it watches the table's folder instead and takes the files that came since it last ran.
+With ``replay_batches`` set, a job replays the stored rows that it has not had yet, in order of
+arrival. With 0, it watches the table's folder instead and takes the files that came since it last
+ran, which spares it a pass over the table.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +14,9 @@ from tillhouse.plans import inputs
 from tillhouse.plans.registry import job
 from tillhouse.run import Run
 from tillhouse.schemas.declare import Table
-from tillhouse.schemas.extracts import CUSTOMERS, LANDED_FILES, TRANSACTIONS, VIEWS
+from tillhouse.schemas.extracts import CUSTOMERS, TRANSACTIONS, VIEWS
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.landing import watch_landing_folder
+from tillhouse.sources.landing import LANDING
 from tillhouse.sources.tables import SourceTables
 from tillhouse.streaming import attribution, orders, prices, sessions, trending
 from tillhouse.streaming.queries import catch_up, watch_folder
@@ -67,7 +68,7 @@ def stream_customer_totals(
     """Keep each customer's orders, spend and latest purchase current."""
     tables = SourceTables(spark, data_dir)
     run = _feed(tables, settings, orders.start_customer_totals, [TRANSACTIONS])
-    return run.table(orders.CUSTOMER_TOTALS).read()
+    return run.table(orders.CUSTOMER_TOTALS).read().drop("last_transaction_id")
 
 
 @job
@@ -102,18 +103,9 @@ def stream_view_to_purchase(
 def stream_supplier_prices(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep each product's latest cost price as the suppliers' lists land.
-
-    A configured landing folder is watched. Without one, the recorded lists are replayed.
-    """
-    run, specs = settings.start_run(spark), settings.price_lists
-    if settings.landing_dir:
-        landing = watch_landing_folder(spark, settings.landing_dir)
-        catch_up(prices.start_supplier_prices(run, inputs.price_lists(landing, settings), specs))
-    else:
-        history = {
-            LANDED_FILES: inputs.price_lists(inputs.landing(spark, data_dir, settings), settings)
-        }
-        replay = Replay(run, "price_lists", history, settings.replay_batches or 1, "modified_at")
-        replay.play(prices.start_supplier_prices(run, replay.stream(LANDED_FILES), specs))
+    """Keep each product's latest cost price, from the suppliers' lists that it has not had yet."""
+    run, lists = settings.start_run(spark), inputs.price_lists(spark, data_dir, settings)
+    batches = settings.replay_batches or 1
+    replay = Replay(run, "price_lists", {LANDING: lists}, batches, "modified_at")
+    replay.play(prices.start_supplier_prices(run, replay.stream(LANDING), settings.price_lists))
     return run.table(prices.SUPPLIER_PRICES).read()

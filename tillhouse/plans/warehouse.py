@@ -22,9 +22,10 @@ from tillhouse.schemas.warehouse import DIM_LOCATION, DIM_PRODUCT
 from tillhouse.session import together
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import SourceTables
-from tillhouse.warehouse import dimensions, facts, refresh, staging
+from tillhouse.warehouse import consolidation, dimensions, facts, refresh, staging
 from tillhouse.warehouse.calendar import load_calendar
 from tillhouse.warehouse.mirror import mirror_extracts
+from tillhouse.warehouse.reconciliation import reconcile
 from tillhouse.warehouse.snapshot_load import load_snapshots
 
 QUARTERLY_SALES_SQL = """
@@ -52,6 +53,13 @@ def _backfill(
     return tables[-1]
 
 
+def _with_product_and_address(run: Run, stock: DataFrame) -> DataFrame:
+    for dimension in (DIM_PRODUCT, DIM_LOCATION):
+        keys = run.table(dimension).read().select(dimension.id_column, *dimension.merge_key)
+        stock = lookup(stock, keys, dimension.id_column)
+    return stock
+
+
 @job
 def stage_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage the whole extract under natural keys as one batch, and return its order headers."""
@@ -77,7 +85,7 @@ def stage_transaction_items(
 @gate("all_success")
 def load_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load each shop's newest snapshots into staging and the collections, target by target."""
-    return load_snapshots(settings.start_run(spark), inputs.landing(spark, data_dir, settings))
+    return load_snapshots(settings.start_run(spark), inputs.snapshots(spark, data_dir, settings))
 
 
 @job
@@ -90,6 +98,43 @@ def refresh_warehouse(
     return refresh.control_totals(run)
 
 
+@job
+def refresh_from_deltas(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refresh the warehouse from the extracts as they arrived, and report what each run changed."""
+    run, dataset = settings.start_run(spark).step("delta"), SourceTables(spark, data_dir).entities()
+    reports = []
+    for step, delta in refresh.split_into_deltas(run, dataset, settings.delta_cutoffs):
+        refresh.refresh(step, delta, settings.calendar, settings.source)
+        number = F.lit(len(reports) + 1).alias("run_number")
+        reports.append(refresh.change_report(step).select(number, "*").drop("quarantined"))
+    return union_batches(reports)
+
+
+@job
+def quarantine_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refresh the warehouse, and account for each extract row as loaded or set aside for a reason.
+
+    It raises ``ReconciliationError`` if the stored rows do not add up to the extracts.
+    """
+    run, dataset = settings.start_run(spark), SourceTables(spark, data_dir).entities()
+    refresh.refresh(run, dataset, settings.calendar, settings.source)
+    return reconcile(run, dataset, settings.source)
+
+
+@job
+def consolidate_shops(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load every shop's newest snapshots into one star schema, and list its orders."""
+    run = settings.start_run(spark)
+    consolidation.consolidate(run, inputs.snapshots(spark, data_dir, settings), settings.calendar)
+    return consolidation.stored_orders(run)
+
+
 @job
 def refresh_inventory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -97,11 +142,9 @@ def refresh_inventory(
     """Merge the stock counts into the star schema, and return them by product key and address."""
     run, tables = settings.start_run(spark), SourceTables(spark, data_dir)
     parents = tables.entities("products", "locations")
-    stock = refresh.refresh_inventory(run, tables.inventory(), parents, settings.calendar)
-    for dimension in (DIM_PRODUCT, DIM_LOCATION):
-        keys = run.table(dimension).read().select(dimension.id_column, *dimension.merge_key)
-        stock = lookup(stock, keys, dimension.id_column)
-    return stock.select(
+    ready = refresh.counts_under_surrogate_ids(run, tables.inventory(), parents, settings.calendar)
+    stock = facts.load_stock_counts(run, *ready, settings.calendar)
+    return _with_product_and_address(run, stock).select(
         "product_key", *ADDRESS_COLUMNS, "date_id", "quantity_on_hand", "quantity_available"
     )
 
@@ -154,13 +197,13 @@ def load_dim_location(
     """Merge the location extracts into one row per address, and show which run inserted each."""
     run, extract = settings.start_run(spark), SourceTables(spark, data_dir).locations()
     dimension = _backfill(run, settings, extract, dimensions.load_locations)
-    batches = [step.batch_id for step, _ in run.increments(extract, settings.load_cutoffs)]
+    step = F.split_part("inserted_batch", F.lit("-"), F.lit(2)).try_cast("int")
     return dimension.select(
         *ADDRESS_COLUMNS,
         F.col("location_id").alias("location_sk"),
         "created_at",
         "updated_at",
-        F.array_position(F.lit(batches), F.col("inserted_batch")).cast("int").alias("first_run"),
+        F.nvl(step, F.lit(len(set(settings.load_cutoffs)) + 1)).alias("first_run"),
     )
 
 
@@ -247,14 +290,19 @@ def load_fact_inventory(
 ) -> DataFrame:
     """Merge the stock counts in batches, with corrections winning, and derive available stock."""
     run, tables = settings.start_run(spark).within("backfill/stock"), SourceTables(spark, data_dir)
-    products, locations = tables.products(), tables.locations()
-    for step, counts in run.increments(tables.inventory(), settings.load_cutoffs, by="updated_at"):
-        stock = facts.load_stock_counts(step, counts, products, locations, settings.calendar)
-    return stock.select(
-        "product_id",
-        "location_id",
-        "date_id",
+    parents = tables.entities("products", "locations")
+    counts, products, locations = refresh.counts_under_surrogate_ids(
+        run, tables.inventory(), parents, settings.calendar, validated=False
+    )
+    for step, rows in run.increments(counts, settings.load_cutoffs, by="updated_at"):
+        stock = facts.load_stock_counts(step, rows, products, locations, settings.calendar)
+    return _with_product_and_address(run, stock).selectExpr(
         "inventory_id",
+        "product_id AS product_sk",
+        "location_id AS location_sk",
+        "date_id",
+        "product_key",
+        *ADDRESS_COLUMNS,
         "quantity_on_hand",
         "quantity_reserved",
         "quantity_available",

@@ -38,10 +38,14 @@ def _columns_with_words() -> Column:
 
 
 def verify_snapshot_files(landing: DataFrame) -> DataFrame:
+    """``verify_snapshots`` for the newest snapshots of a landing area."""
+    return verify_snapshots(newest_snapshots(landing))
+
+
+def verify_snapshots(blocks: DataFrame) -> DataFrame:
     """One row per shop and entity. A missing file or column fails; the other findings only warn."""
     files = checkpoint(
-        newest_snapshots(landing)
-        .withColumn("wordy", F.explode_outer(_columns_with_words()))
+        blocks.withColumn("wordy", F.explode_outer(_columns_with_words()))
         .groupBy(*_FILE, "error", "columns", "record_count")
         .agg(F.collect_set("wordy").alias("wordy"))
     )

@@ -13,7 +13,7 @@ from tillhouse.operators.rules import rejected
 from tillhouse.schemas.declare import Table
 from tillhouse.sinks.files import write_once
 from tillhouse.sinks.tables import AppendTable, KeyedTable
-from tillhouse.sources.files import scan_export
+from tillhouse.sources.files import Schema, scan_export
 
 
 @dataclass(frozen=True)
@@ -27,10 +27,15 @@ class Run:
     spark: SparkSession
     root: str
     at: datetime
+    steps: tuple[str, ...] = ()
 
     @property
     def batch_id(self) -> str:
-        return f"{self.at:%Y%m%d%H%M%S}"
+        return "-".join([f"{self.at:%Y%m%d%H%M%S}", *self.steps])
+
+    def step(self, name: str | int) -> "Run":
+        """A batch of its own within this run, for a run that writes one table several times."""
+        return replace(self, steps=(*self.steps, str(name)))
 
     @property
     def time(self) -> Column:
@@ -60,28 +65,33 @@ class Run:
     def save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Publish this batch's version of an output and return what is stored."""
         write_once(rows, self.batch_path(name), file_format)
-        return scan_export(self.spark, self.batch_path(name), file_format, rows.schema)
+        return self.saved(name, rows.schema, file_format)
+
+    def saved(self, name: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
+        """This batch's version of an output."""
+        return scan_export(self.spark, self.batch_path(name), file_format, schema)
 
     def quarantine(self, name: str, screened: DataFrame) -> DataFrame:
         """Set aside the rows that have a ``reason``, and return them."""
         return self.save(f"quarantine/{name}", rejected(screened))
 
-    def route(self, layout: Table, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Append the rows without a ``reason`` to their table and quarantine the others.
+    def route(
+        self, layout: Table, screened: DataFrame, aside: str = "quarantine"
+    ) -> tuple[DataFrame, DataFrame]:
+        """Append the rows without a ``reason`` to their table and put the others under ``aside``.
 
         Returns both parts of the batch as they are stored.
         """
-        table, quarantine = self.table(layout), self.batch_path(f"quarantine/{layout.name}")
-        table.append_screened(screened, self.batch_id, quarantine)
-        set_aside = scan_export(self.spark, quarantine, "parquet", f"{layout.ddl}, reason string")
-        return table.read(self.batch_id), set_aside
+        table, name = self.table(layout), f"{aside}/{layout.name}"
+        table.append_screened(screened, self.batch_id, self.batch_path(name))
+        return table.read(self.batch_id), self.saved(name, f"{layout.ddl}, reason string")
 
     def increments(
         self, rows: DataFrame, cutoffs: Sequence[datetime], by: str = "received_at"
     ) -> Iterator[tuple["Run", DataFrame]]:
-        """Split a backlog into one run per earlier cutoff, and this run for the rest."""
+        """Split a backlog into a numbered step up to each cutoff, and this run for the rest."""
         arrival = F.col(by)
-        for cutoff in sorted(cutoff for cutoff in set(cutoffs) if cutoff < self.at):
-            yield replace(self, at=cutoff), rows.where(arrival < moment(cutoff))
+        for number, cutoff in enumerate(sorted(set(cutoffs)), 1):
+            yield self.step(number), rows.where(arrival < moment(cutoff))
             rows = rows.where((arrival >= moment(cutoff)) | arrival.isNull())
         yield self, rows

@@ -52,11 +52,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of fields. ``merge_key`` is set for tables whose rows are updated in place."""
+    """A named list of fields.
+
+    ``merge_key`` is set for tables whose rows are updated in place. A table that only grows is
+    stored by the month of its column ``dated_by``, if it names one.
+    """
 
     name: str
     fields: tuple[Field, ...]
     merge_key: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -135,8 +135,10 @@ FACT_TRANSACTION = Table(
         Field("transaction_time"),
         fields.IS_RETURN,
         CREATED_AT,
+        Field("source"),
         SOURCE_ID,
     ),
+    dated_by=CREATED_AT.name,
 )
 FACT_TRANSACTION_ITEM = Table(
     "fact_transaction_item",
@@ -148,6 +150,7 @@ FACT_TRANSACTION_ITEM = Table(
         CREATED_AT,
         SOURCE_ID,
     ),
+    dated_by=CREATED_AT.name,
 )
 FACT_INVENTORY = Table(
     "fact_inventory",
@@ -174,6 +177,14 @@ STAGING = {
     "transactions": STG_TRANSACTION,
     "transaction_items": STG_TRANSACTION_ITEM,
 }
+# Where each entity ends up.
+TARGETS = {
+    "customers": DIM_CUSTOMER,
+    "products": DIM_PRODUCT,
+    "locations": DIM_LOCATION,
+    "transactions": FACT_TRANSACTION,
+    "transaction_items": FACT_TRANSACTION_ITEM,
+}
 STAR = (
     DIM_CUSTOMER,
     DIM_PRODUCT,

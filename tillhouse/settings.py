@@ -18,6 +18,7 @@ from tillhouse.quality.expectations import Expectations
 from tillhouse.run import Run
 from tillhouse.session import scratch_folder
 from tillhouse.sources.envelopes import Envelope
+from tillhouse.sources.feeds import MAX_ATTEMPTS
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.landing import FileSpec
 from tillhouse.sources.services import Service
@@ -47,6 +48,11 @@ class Settings:
     source: str = "file_import"
     calendar: DateRange = DateRange(date(2023, 1, 1), date(2025, 12, 31))
     load_cutoffs: tuple[datetime, ...] = (datetime(2025, 1, 1),)
+    delta_cutoffs: tuple[datetime, ...] = (
+        datetime(2025, 7, 1),
+        datetime(2025, 12, 31),
+        datetime(2026, 1, 1),
+    )
     expectations: Expectations = field(default_factory=Expectations)
     export_name: str = "shop"
     export_formats: tuple[str, ...] = ("csv", "json", "parquet")
@@ -71,6 +77,11 @@ class Settings:
         """The days whose sales are believable. Till clocks sometimes show others."""
         return DateRange(self.trade_since, self.as_of - timedelta(days=1))
 
+    @property
+    def max_attempts(self) -> int:
+        """How many tries at a page count. Recorded responses were asked for with the default."""
+        return max((service.retries + 1 for service in self.services), default=MAX_ATTEMPTS)
+
     def start_run(self, spark: SparkSession) -> Run:
         """The run that these settings describe."""
         return Run(spark, (self.out_dir or scratch_folder(spark)).rstrip("/"), self.run_at)
@@ -81,8 +92,8 @@ DEFAULTS = Settings()
 
 def _build(kind: type, value: object) -> object:
     """Turn a JSON value into the annotated type of the setting that it is given for."""
-    if value is None:
-        return None
+    if value is None or kind is object:
+        return value
     if isinstance(kind, UnionType):
         kind = next(option for option in get_args(kind) if option is not NoneType)
     if is_dataclass(kind):

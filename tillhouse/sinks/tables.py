@@ -6,18 +6,20 @@ offered twice counts once. A table has one writer at a time.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import filesystem
+from tillhouse.functions.times import month_id
 from tillhouse.operators.frames import conform, labelled, no_rows, union_batches
-from tillhouse.operators.joins import not_matching
+from tillhouse.operators.joins import matching, not_matching
 from tillhouse.operators.ranking import last_per_key
 from tillhouse.schemas.declare import Table
-from tillhouse.sinks.files import write_once
+from tillhouse.sinks.files import publish, write_once
 
 MAX_CHANGE_FOLDERS = 16
 _ACCEPTED = "accepted"
+_HIGHEST_ID = "_highest-id-"
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,48 @@ class AppendTable(StoredTable):
             return self._scan(self._folder(batch_id))
         return self._scan(self.path) if self.exists() else no_rows(self.spark, self.layout.ddl)
 
+    def read_between(self, first: Column, last: Column) -> DataFrame:
+        """The rows dated from one constant time through another. No other month is opened."""
+        rows = self.read().where(F.col(self.layout.dated_by).between(first, last))
+        if not self.exists():
+            return rows
+        month = F.regexp_extract("_metadata.file_path", "/month=([0-9]+)/[^/]+$", 1).try_cast("int")
+        return rows.where(F.nvl(month.between(month_id(first), month_id(last)), F.lit(True)))
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows."""
+        return [f"{self.path}/{name}" for name in filesystem.list_names(self.spark, self.path)]
+
+    def highest_id(self) -> int:
+        """The greatest id, or 0. Only batches that have not recorded their own are read."""
+
+        def of_batch(folder: str) -> int:
+            recorded = filesystem.marks(self.spark, folder, _HIGHEST_ID)
+            return int(recorded[0]) if recorded else self._highest_id_in(folder)
+
+        return max(map(of_batch, self.folders()), default=0)
+
+    def _highest_id_in(self, folder: str) -> int:
+        return self._scan(folder).agg(F.max(self.layout.id_column)).first()[0] or 0
+
     def location(self) -> str:
         """A folder that holds exactly the table's rows, for readers outside this library."""
         self.create()
         return self.path
 
-    def append(self, rows: DataFrame, batch_id: str) -> None:
+    def append(self, rows: DataFrame, batch_id: str, *, record_highest_id: bool = False) -> None:
         """Publish ``rows`` under the table's layout, unless the batch is already there."""
-        write_once(conform(rows, self.layout), self._folder(batch_id))
+
+        def fill(folder: str) -> None:
+            dated_by = self.layout.dated_by
+            months = {"month": month_id(dated_by)} if dated_by else {}
+            writer = conform(rows, self.layout).withColumns(months).write
+            writer.partitionBy(*months).parquet(folder)
+            if record_highest_id:
+                mark = f"{_HIGHEST_ID}{self._highest_id_in(folder)}"
+                filesystem.make_folder(self.spark, f"{folder}/{mark}")
+
+        publish(self.spark, self._folder(batch_id), fill)
 
     def append_screened(self, screened: DataFrame, batch_id: str, quarantine: str) -> None:
         """Append the rows without a ``reason`` and publish the others at ``quarantine``.
@@ -113,8 +149,23 @@ class KeyedTable(StoredTable):
         if not self.holds(batch_id):
             write_once(conform(rows, self.layout), self._next_folder(kind, batch_id))
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Add the merge key as one value, in which nulls compare equal."""
+        return rows.withColumn("_key", F.struct(*self.layout.merge_key))
+
     def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(not_matching(rows, changed, self.layout.merge_key))
+        unchanged = not_matching(self._keyed(rows), self._keyed(changed), "_key")
+        return changed.unionByName(unchanged.drop("_key"))
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows."""
+        full, changes = self._current()
+        return [f"{self.path}/{name}" for name in (full, *changes) if name]
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``batch``."""
+        keys = self._keyed(batch).select("_key").distinct()
+        return matching(self._keyed(self.read()), keys, "_key").drop("_key")
 
     def holds(self, batch_id: str) -> bool:
         """Whether the batch has been published."""
@@ -146,10 +197,10 @@ class KeyedTable(StoredTable):
         self._write(rows, "full", batch_id)
 
     def upsert(self, changed: DataFrame, batch_id: str) -> None:
-        """Insert or update rows, which must have distinct, non-null keys."""
+        """Insert or update rows, which must have distinct keys."""
         if len(self._current()[1]) >= MAX_CHANGE_FOLDERS:
             self.compact()
-        self._write(changed, "changes", batch_id)
+        self._write(changed, "changes" if self.folders() else "full", batch_id)
 
     def compact(self) -> None:
         """Fold all changes into a new full version, which is cheaper to read."""

@@ -1,9 +1,9 @@
 """Zip archives, opened and unpacked inside tasks."""
 
 import hashlib
-import io
 import lzma
 import posixpath
+import shutil
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from tillhouse import filesystem
 from tillhouse.functions.text import folder_name
 from tillhouse.operators.flat_map import flat_map
+from tillhouse.operators.frames import spread
 from tillhouse.sinks.files import publish
+from tillhouse.sources.decoding import open_file
+from tillhouse.sources.landing import CONTENT_COLUMNS, with_content_columns
 
-_MEMBER_LAYOUT = "member_name string, member_path string, size_bytes bigint, member_bytes binary"
+_MEMBER_LAYOUT = "member_name string, size_bytes bigint, unpacked_uri string"
+_READ_BYTES = 2**20
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -41,61 +45,64 @@ def _member_path(name: str, folders: set[str]) -> str:
     return name if is_safe else f"renamed-{hashlib.sha256(name.encode()).hexdigest()}"
 
 
-def _members(data: bytes) -> Iterator[dict]:
+def _is_sound(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
+    """Whether the member can be unpacked and has its checksum."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(data))
+        with archive.open(entry) as member:
+            while member.read(_READ_BYTES):
+                pass
+    except _DAMAGE:
+        return False
+    return True
+
+
+def _copy(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, uri: str) -> None:
+    system, path = fs.FileSystem.from_uri(uri)
+    system.create_dir(posixpath.dirname(path))
+    with archive.open(entry) as member, system.open_output_stream(path, compression=None) as file:
+        shutil.copyfileobj(member, file, _READ_BYTES)
+
+
+def _unpack_archive(
+    pending_uri: str, final_uri: str, folder: str, data: bytes | None, uri: str | None
+) -> Iterator[dict]:
+    try:
+        archive = zipfile.ZipFile(open_file(data, uri))
     except _DAMAGE:
         yield {"member_name": ""}
         return
     entries = {one.filename: one for one in archive.infolist() if not one.filename.endswith("/")}
     folders = {name[:at] for name in entries for at, letter in enumerate(name) if letter == "/"}
     for name, entry in entries.items():
-        try:
-            content = archive.read(entry)
-        except _DAMAGE:
-            content = None
-        yield {
-            "member_name": name,
-            "member_path": _member_path(name, folders),
-            "size_bytes": entry.file_size,
-            "member_bytes": content,
-        }
-
-
-def archive_members(archives: DataFrame) -> DataFrame:
-    """One row per member of each archive in a landing table; of equal names the last counts.
-
-    ``member_bytes`` is null for a damaged member. An archive that cannot be opened at all gives
-    one such row with an empty ``member_name``.
-    """
-    named = archives.select(F.col("file_path").alias("archive_path"), "file_bytes")
-    inputs = ["file_bytes"]
-    return flat_map(named, _members, inputs, _MEMBER_LAYOUT, drop=inputs, batch_rows=8)
-
-
-def _write_file(folder_uri: str, relative_path: str, content: bytes) -> Iterator[dict]:
-    system, folder = fs.FileSystem.from_uri(folder_uri)
-    path = posixpath.join(folder, relative_path)
-    system.create_dir(posixpath.dirname(path))
-    with system.open_output_stream(path, compression=None) as stream:
-        yield {"written_bytes": stream.write(content)}
+        member = {"member_name": name, "size_bytes": entry.file_size}
+        if _is_sound(archive, entry):
+            path = quote(f"files/{folder}/{_member_path(name, folders)}")
+            _copy(archive, entry, f"{pending_uri}/{path}")
+            member["unpacked_uri"] = f"{final_uri}/{path}"
+        yield member
 
 
-def unpack(members: DataFrame, destination: str) -> None:
-    """Publish the members as plain files, with a folder for each archive under ``destination``.
+def unpack(archives: DataFrame, destination: str) -> DataFrame:
+    """Publish the members of a landing table's archives as plain files, and list them.
 
-    A task that is run again writes the same bytes to the same names.
+    Each archive gets a folder under ``destination/files``. Members are streamed, so their size does
+    not matter, and a task that is run again writes the same bytes to the same names. Of members
+    with one name the last counts. ``file_uri`` is null for a damaged member. An archive that cannot
+    be opened at all gives one such row with an empty ``member_name``.
     """
-    spark = members.sparkSession
-    target = F.concat_ws("/", folder_name("archive_path"), "member_path").alias("target")
-    files = members.dropna(subset="member_bytes").select(target, "member_bytes")
-
-    def fill(folder: str) -> None:
-        filesystem.make_folder(spark, folder)
-        write = partial(_write_file, quote(filesystem.as_uri(spark, folder), safe="%/:@"))
-        written = flat_map(
-            files, write, files.columns, "written_bytes bigint", drop=["member_bytes"]
-        )
-        written.count()
+    spark, inputs = archives.sparkSession, ["folder", *CONTENT_COLUMNS]
+    named = with_content_columns(archives).select(
+        F.col("file_path").alias("archive_path"),
+        folder_name("file_path").alias("folder"),
+        *CONTENT_COLUMNS,
+    )
+
+    def fill(pending: str) -> None:
+        uris = (filesystem.as_uri(spark, path) for path in (pending, destination))
+        expand = partial(_unpack_archive, *uris)
+        members = flat_map(spread(named), expand, inputs, _MEMBER_LAYOUT, drop=inputs)
+        members.write.parquet(f"{pending}/listing")
 
     publish(spark, destination, fill)
+    listing = spark.read.parquet(f"{destination}/listing")
+    return listing.withColumnRenamed("unpacked_uri", "file_uri")

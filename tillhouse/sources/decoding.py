@@ -1,30 +1,81 @@
-"""Strict readers for the bytes of one landed file. They run inside tasks.
+"""Strict readers for one landed file. They run inside tasks.
 
 Spark's own readers repair bad encodings, forgive unclosed quotes and apply one schema to all files.
 An extract has to say which files are damaged and to match each file's own header, so here every
-file is read on its own. Values stay text; typing them is left to Spark expressions.
+file is read on its own, as a stream of Arrow arrays. Values stay text; typing them is left to Spark
+expressions.
 """
 
+import codecs
 import csv
 import io
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, fields
 from decimal import Decimal
-from itertools import batched, islice
+from itertools import batched, chain, islice
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import feather, parquet
+import pyarrow.compute as pc
+from pyarrow import feather, fs, parquet
 
 from tillhouse.operators.parsed_json import compact_json, encodable, refuse_constant
 
-BLOCK_RECORDS = 2000
+BLOCK_RECORDS = 8192
 BLOCK_LAYOUT = (
     "error string, columns array<string>, record_count bigint,"
     " first_record bigint, records array<array<string>>"
 )
+MAX_HELD_BYTES = 2**28
+
+_RECORD = pa.list_(pa.string())
 _DAMAGE = (ValueError, OSError, OverflowError, RecursionError, csv.Error, pa.ArrowException)
 
-Rows = Iterator[list[str | None]]
+# A reader yields the column names that it has met so far, each time with some more records.
+Chunks = Iterator[tuple[list[str], pa.ListArray]]
+
+
+@dataclass(frozen=True)
+class ReadOptions:
+    """How a source writes its files.
+
+    ``encoding`` applies to CSV and JSON, and the next six to CSV alone. ``names`` replace the
+    header, and without either the columns are numbered from 0. ``decimal_mark`` and ``subseconds``
+    say which numbers and times convert when the records are typed.
+    """
+
+    encoding: str = "utf-8-sig"
+    sep: str = ","
+    quote: str = '"'
+    skip_lines: int = 0
+    header: bool = True
+    names: Sequence[str] = ()
+    null_values: Sequence[str] = ("",)
+    decimal_mark: str = "."
+    subseconds: bool = False
+
+    @classmethod
+    def of(cls, options: Mapping[str, object]) -> "ReadOptions":
+        """Refuse an option that is unknown or of the wrong type, rather than ignore it."""
+        defaults = {field.name: field.default for field in fields(cls)}
+        for name, value in options.items():
+            if name not in defaults:
+                raise ValueError(f"Unknown read option {name!r}; use any of {list(defaults)}.")
+            kind = list | tuple if isinstance(defaults[name], tuple) else type(defaults[name])
+            is_one_character = name in ("sep", "quote", "decimal_mark")
+            if not isinstance(value, kind) or is_one_character and len(value) != 1:
+                raise ValueError(f"The read option {name} cannot be {value!r}.")
+        codecs.lookup(options.get("encoding", cls.encoding))
+        return cls(**options)
+
+
+def open_file(data: bytes | None, uri: str | None) -> pa.NativeFile:
+    """A landed file, from its bytes if a table holds them and else from where it lies."""
+    if uri is None:
+        return pa.BufferReader(data or b"")
+    system, path = fs.FileSystem.from_uri(uri)
+    return system.open_input_file(path)
 
 
 def _as_text(value: object) -> str | None:
@@ -35,92 +86,164 @@ def _as_text(value: object) -> str | None:
             return encodable(value)
         case bool():
             return str(value).lower()
-        case float() | Decimal():
-            number = Decimal(str(value))
-            return f"{number:f}" if abs(number.adjusted()) < 400 else str(number)
+        case Decimal():
+            return f"{value:f}" if abs(value.adjusted()) < 400 else str(value)
         case list() | dict():
             return compact_json(value)
     return str(value)
 
 
-def _read_csv(data: bytes, options: Mapping[str, str]) -> Rows:
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(io.BytesIO(data), options.get("encoding", "utf-8-sig"), newline="")
-    dialect = {"delimiter": options.get("sep", ","), "quotechar": options.get("quote", '"')}
-    lines = filter(None, csv.reader(text, strict=True, **dialect))
-    header = next(lines, [])
-    yield header
-    for number, line in enumerate(lines, 1):
-        if len(line) > len(header):
-            raise ValueError(f"record {number} has {len(line)} fields for {len(header)} columns")
-        yield [value or None for value in line] + [None] * (len(header) - len(line))
-
-
-def _read_json(data: bytes, options: Mapping[str, str]) -> Rows:
-    text = data.decode(options.get("encoding", "utf-8-sig"))
-    parse = json.JSONDecoder(parse_float=Decimal, parse_constant=refuse_constant).decode
+def _gather(cells: pa.Array, places: np.ndarray, absent: np.ndarray | None = None) -> pa.ListArray:
+    """Records from a matrix of cell numbers."""
+    numbers = pa.array(places.ravel(), mask=None if absent is None else absent.ravel())
+    offsets = np.arange(len(places) + 1, dtype=np.int32) * places.shape[1]
+    return pa.ListArray.from_arrays(offsets, cells.take(numbers))
 
-    def records() -> Iterator[dict]:
-        lines = (parse(line) for line in io.StringIO(text) if line.strip())
-        for record in parse(text) if text.lstrip().startswith("[") else lines:
-            if not isinstance(record, dict):
-                raise ValueError("a record is not a JSON object")
-            yield record
 
-    header = list(dict.fromkeys(name for record in records() for name in record))
-    yield [encodable(name) for name in header]
-    for record in records():
-        yield [_as_text(record.get(name)) for name in header]
+def _with_width(records: pa.ListArray, width: int) -> pa.ListArray:
+    """The records cut, or filled up with nulls, to ``width`` values."""
+    offsets = records.offsets.to_numpy()
+    if (np.diff(offsets) == width).all():
+        return records
+    places = offsets[:-1, None] + np.arange(width)
+    return _gather(records.values, places, places >= offsets[1:, None])
 
 
-def _read_columns(table: pa.Table) -> Rows:
-    def texts(column: pa.Array) -> Iterator[str | None]:
-        if pa.types.is_timestamp(column.type):
-            column = column.cast(pa.timestamp("us"), safe=False)
-        return map(_as_text, column.to_pylist())
+def _csv_lines(file: pa.NativeFile, options: ReadOptions, lenient: bool) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
+    text = io.TextIOWrapper(file, options.encoding, "replace" if lenient else "strict", newline="")
+    # The blank line that is added at the end comes out as one, unless an open quote swallows it.
+    lines, previous = chain(islice(text, options.skip_lines, None), ["\n"]), []
+    for line in csv.reader(lines, delimiter=options.sep, quotechar=options.quote):
+        if previous:
+            yield previous
+        previous = line
+    if previous and not lenient:
+        raise ValueError("a quote is never closed")
+    if previous:
+        yield [*previous[:-1], ""]
+
+
+def _read_csv(file: pa.NativeFile, options: ReadOptions, lenient: bool) -> Chunks:
+    lines, markers = _csv_lines(file, options, lenient), pa.array(options.null_values, pa.string())
+    header = next(lines, []) if options.header else []
+    names = list(options.names) or header
+    yield names, pa.array([], _RECORD)
+    for chunk in batched(lines, BLOCK_RECORDS):
+        names = names or [str(number) for number in range(len(chunk[0]))]
+        if (longest := max(map(len, chunk))) > len(names) and not lenient:
+            raise ValueError(f"a record has {longest} fields for {len(names)} columns")
+        records = pa.array(chunk, _RECORD)
+        cells = pc.if_else(pc.is_in(records.values, markers), None, records.values)
+        yield names, pa.ListArray.from_arrays(records.offsets, cells)
+
+
+def _read_json(file: pa.NativeFile, options: ReadOptions, lenient: bool) -> Chunks:
+    parse = json.JSONDecoder(parse_float=Decimal, parse_constant=refuse_constant).decode
+    lines = filter(str.strip, io.TextIOWrapper(file, options.encoding, newline="\n"))
+    head = list(islice(lines, 1))
+    is_array, lines = "".join(head).lstrip().startswith("["), chain(head, lines)
+    names = {}
+    for chunk in batched(parse("".join(lines)) if is_array else map(parse, lines), BLOCK_RECORDS):
+        if not all(isinstance(record, dict) for record in chunk):
+            raise ValueError("a record is not a JSON object")
+        names |= dict.fromkeys(chain.from_iterable(chunk))
+        records = [list(map(_as_text, map(record.get, names))) for record in chunk]
+        yield [encodable(name) for name in names], pa.array(records, _RECORD)
+
+
+def _column_text(column: pa.Array) -> pa.Array:
+    kind = column.type
+    if pa.types.is_dictionary(kind):
+        return _column_text(column.dictionary_decode())
+    if pa.types.is_timestamp(kind):
+        printed = column.cast(pa.timestamp("us"), safe=False).cast(pa.string())
+        return pc.replace_substring(printed, ".000000", "")
+    if pa.types.is_floating(kind):
+        column = pc.if_else(pc.is_nan(column), None, column)
+    try:
+        texts = column.cast(pa.string())
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.array(map(_as_text, column.to_pylist()), pa.string())
+    if pa.types.is_floating(kind) or pa.types.is_decimal(kind):
+        # Arrow writes very large and very small numbers with an exponent.
+        is_odd = pc.or_(*(pc.match_substring(texts, mark) for mark in "eE")).fill_null(False)
+        plain = [_as_text(Decimal(text)) for text in texts.filter(is_odd).to_pylist()]
+        return pc.replace_with_mask(texts, is_odd, pa.array(plain, pa.string()))
+    return texts
+
 
-    table.validate(full=True)
-    yield table.column_names
-    for batch in table.to_batches(BLOCK_RECORDS):
-        yield from map(list, zip(*map(texts, batch.columns)))
+def _read_columns(names: list[str], batches: Iterator[pa.RecordBatch]) -> Chunks:
+    yield names, pa.array([], _RECORD)
+    for batch in batches:
+        batch.validate(full=True)
+        cells = pa.chunked_array(map(_column_text, batch.columns), pa.string()).combine_chunks()
+        yield names, _gather(cells, np.arange(len(cells)).reshape(len(names), len(batch)).T)
 
 
-def _read_parquet(data: bytes, options: Mapping[str, str]) -> Rows:
-    return _read_columns(parquet.ParquetFile(pa.BufferReader(data)).read(use_threads=False))
+def _read_parquet(file: pa.NativeFile, options: ReadOptions, lenient: bool) -> Chunks:
+    source = parquet.ParquetFile(file)
+    batches = source.iter_batches(BLOCK_RECORDS, use_threads=False)
+    return _read_columns(source.schema_arrow.names, batches)
 
 
-def _read_feather(data: bytes, options: Mapping[str, str]) -> Rows:
-    return _read_columns(feather.read_table(pa.BufferReader(data), use_threads=False))
+def _read_feather(file: pa.NativeFile, options: ReadOptions, lenient: bool) -> Chunks:
+    table = feather.read_table(file, use_threads=False)
+    return _read_columns(table.column_names, iter(table.to_batches(BLOCK_RECORDS)))
 
 
-# Each reader yields the column names and then one list of values per record.
 READERS = {"csv": _read_csv, "json": _read_json, "parquet": _read_parquet, "feather": _read_feather}
 
 
-def read_blocks(data: bytes, file_format: str, options_json: str) -> Iterator[dict]:
+def _block(
+    first_record: int,
+    columns: list[str] | None = None,
+    count: int | None = None,
+    records: pa.ListArray | None = None,
+    error: str | None = None,
+) -> pa.RecordBatch:
+    kinds = pa.string(), _RECORD, pa.int64(), pa.int64()
+    summary = map(pa.array, ([error], [columns], [count], [first_record]), kinds)
+    nested = pa.nulls(1, pa.list_(_RECORD))
+    if records is not None:
+        nested = pa.ListArray.from_arrays([0, len(records)], _with_width(records, len(columns)))
+    names = [declaration.split()[0] for declaration in BLOCK_LAYOUT.split(",")]
+    return pa.record_batch([*summary, nested], names)
+
+
+def read_blocks(
+    opener: Callable[[], pa.NativeFile], file_format: str, options: ReadOptions, lenient: bool
+) -> Iterator[pa.RecordBatch]:
     """A file's records in blocks, or one block with the ``error`` if any part of it is damaged.
 
-    There is always a block whose ``first_record`` is 0. A file longer than one block is read twice,
-    first to vouch for it and then to deliver it, so that its records never pile up in memory.
+    There is always a block whose ``first_record`` is 0. Records are held back until the file has
+    proved sound. If they outgrow ``MAX_HELD_BYTES`` they are let go, and the file is read again.
+
+    A ``lenient`` reader keeps every record of a CSV file. It leaves out fields beyond the header
+    and a last field whose quote is never closed, and reads undecodable bytes as U+FFFD.
     """
-    read, options = READERS[file_format], json.loads(options_json)
+
+    def read() -> Chunks:
+        with opener() as file:
+            if not file.size():
+                raise ValueError("the file is empty")
+            yield from READERS[file_format](file, options, lenient)
+
+    header, held, count, size = [], [], 0, 0
     try:
-        if not data:
-            raise ValueError("the file is empty")
-        rows = read(data, options)
-        header = next(rows)
-        head = list(islice(rows, BLOCK_RECORDS))
-        count = len(head) + sum(1 for _ in rows)
+        for header, records in read():
+            count, size = count + len(records), size + records.nbytes
+            held = [*held, records] if size <= MAX_HELD_BYTES else []
     except _DAMAGE as problem:
-        yield {"error": encodable(f"{type(problem).__name__}: {problem}"), "first_record": 0}
+        yield _block(0, error=encodable(f"{type(problem).__name__}: {problem}"))
         return
     # A repeated column name gets its position as a suffix, so the first keeps the plain name.
     columns = [
         name if header.index(name) == at else f"{name}#{at}" for at, name in enumerate(header)
     ]
-    summary = {"columns": columns, "record_count": count}
-    yield {**summary, "first_record": 0, "records": head}
-    if count > len(head):
-        rest = islice(read(data, options), 1 + BLOCK_RECORDS, None)
-        for number, block in enumerate(batched(rest, BLOCK_RECORDS), 1):
-            yield {**summary, "first_record": number * BLOCK_RECORDS, "records": block}
+    if not count:
+        yield _block(0, columns, 0, pa.array([], _RECORD))
+    done = 0
+    for records in filter(len, held or (records for _, records in read())):
+        yield _block(done, columns, count, records)
+        done += len(records)

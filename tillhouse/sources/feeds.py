@@ -33,9 +33,11 @@ class Feeds(NamedTuple):
     pages: DataFrame
 
 
-def _answers(responses: DataFrame, feed: list[str], envelope: Envelope) -> DataFrame:
+def _answers(
+    responses: DataFrame, feed: list[str], envelope: Envelope, max_attempts: int
+) -> DataFrame:
     """What the first successful response to each request says. Bodies are not shuffled."""
-    in_time = successful(responses).where(F.col("attempt") <= MAX_ATTEMPTS)
+    in_time = successful(responses).where(F.col("attempt") <= max_attempts)
     facts = open_envelopes(in_time, envelope).select(
         *feed,
         "page_token",
@@ -49,7 +51,7 @@ def _answers(responses: DataFrame, feed: list[str], envelope: Envelope) -> DataF
     return first_per_key(facts, [*feed, "page_token"], ["response_id"])
 
 
-def _numbered_pages(responses: DataFrame, envelope: Envelope) -> DataFrame:
+def _numbered_pages(answers: DataFrame) -> DataFrame:
     """The good answers whose token a client would ask for, with their ``page_number`` from 1."""
     token = "try_cast(page_token AS BIGINT)"
     number = F.expr(
@@ -60,12 +62,14 @@ def _numbered_pages(responses: DataFrame, envelope: Envelope) -> DataFrame:
             WHEN {token} % page_limit = 0 THEN try_add({token} DIV page_limit, 1)
         END"""
     )
-    good = _answers(responses, COUNTED_FEED, envelope).where("is_object OR has_records")
+    good = answers.where("is_object OR has_records")
     numbered = good.withColumn("page_number", number).where("page_number >= 1")
     return numbered.select(*COUNTED_FEED, "page_number", "response_id", "record_count", "total")
 
 
-def counted_feeds(responses: DataFrame, envelope: Envelope) -> Feeds:
+def counted_feeds(
+    responses: DataFrame, envelope: Envelope, max_attempts: int = MAX_ATTEMPTS
+) -> Feeds:
     """Feeds that are paged by offset or page number, or not at all.
 
     The first total that a feed reports decides from then on where it ends. Until there is one, it
@@ -74,7 +78,7 @@ def counted_feeds(responses: DataFrame, envelope: Envelope) -> Feeds:
     """
     feed = COUNTED_FEED
     responses = responses.where(F.col("paging").isin(*COUNTED_PAGING) & (F.col("page_limit") > 0))
-    pages = checkpoint(_numbered_pages(responses, envelope))
+    pages = checkpoint(_numbered_pages(_answers(responses, feed, envelope, max_attempts)))
 
     first_totals = first_per_key(
         pages.selectExpr(*feed, "page_number AS since", "total").dropna(), feed, ["since"]
@@ -105,7 +109,9 @@ def counted_feeds(responses: DataFrame, envelope: Envelope) -> Feeds:
     return Feeds(outcomes, read.drop("pages_read", "total"))
 
 
-def cursor_feeds(responses: DataFrame, envelope: Envelope) -> Feeds:
+def cursor_feeds(
+    responses: DataFrame, envelope: Envelope, max_attempts: int = MAX_ATTEMPTS
+) -> Feeds:
     """Feeds in which each page names the token of the next, starting from the empty token.
 
     A feed is 'completed' when a page names no cursor, a 'loop' when a cursor leads back to an
@@ -113,7 +119,7 @@ def cursor_feeds(responses: DataFrame, envelope: Envelope) -> Feeds:
     """
     feed = CURSOR_FEED
     responses = responses.where("paging = 'cursor'")
-    good = checkpoint(_answers(responses, feed, envelope).where("is_object"))
+    good = checkpoint(_answers(responses, feed, envelope, max_attempts).where("is_object"))
     targets = good.selectExpr(*feed, "page_token AS next_token", "response_id AS successor")
     linked = lookup(good, targets, ["next_token", *feed])
     positions = chain_positions(

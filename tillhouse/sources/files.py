@@ -3,17 +3,11 @@
 Files that may be damaged or differ in layout go through ``tillhouse.sources.landing`` instead.
 """
 
-import re
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow import feather
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse import filesystem
 from tillhouse.formats import format_options
 
 type Schema = StructType | str | None
@@ -45,21 +39,6 @@ def scan_parquet(spark: SparkSession, path: str, schema: Schema = None) -> DataF
     return _reader(spark, schema).parquet(path)
 
 
-def scan_feather(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Feather files as one table, each read by a task. A column that a file lacks is null."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                table = feather.read_table(pa.BufferReader(content.as_buffer()))
-                columns = dict(zip(table.column_names, table.columns))
-                wanted = [columns.get(name, pa.nulls(len(table))) for name in layout.names]
-                yield from pa.table(wanted, layout.names).cast(layout).to_batches()
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, schema)
-
-
 def scan_export(spark: SparkSession, path: str, file_format: str, schema: Schema) -> DataFrame:
     """Read back, value for value, what ``tillhouse.sinks.files.write_once`` wrote."""
     options = format_options(file_format)
@@ -70,14 +49,3 @@ def scan_export(spark: SparkSession, path: str, file_format: str, schema: Schema
     if file_format == "json":
         return scan_json(spark, path, schema, **options)
     return scan_parquet(spark, path, schema)
-
-
-def read_newest_export(
-    spark: SparkSession, folder: str, source: str, entity: str, file_format: str, schema: Schema
-) -> DataFrame:
-    """The entity's export with the greatest stamp among those that ``write_snapshot`` made."""
-    pattern = re.compile(rf"{re.escape(f'{source}_{entity}')}_\d{{8}}_\d{{6}}\.{file_format}")
-    names = [name for name in filesystem.list_names(spark, folder) if pattern.fullmatch(name)]
-    if not names:
-        raise FileNotFoundError(f"{folder} has no {file_format} snapshot of {entity}.")
-    return scan_export(spark, f"{folder}/{max(names)}", file_format, schema)

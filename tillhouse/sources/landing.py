@@ -1,27 +1,35 @@
 """A landing area as a table of files, and the steps from its bytes to typed records.
 
-A landing table has the columns ``file_path`` (relative), ``file_bytes`` and ``modified_at``.
+A landing table has the columns ``file_path`` (relative) and ``modified_at``, and for each file
+either its ``file_bytes`` or the ``file_uri`` at which a task can open it.
 """
 
 import json
+import posixpath
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from urllib.parse import urlsplit
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import filesystem
-from tillhouse.functions.convert import convert
-from tillhouse.operators.flat_map import flat_map
-from tillhouse.operators.frames import no_rows, union_batches
+from tillhouse.functions.convert import convert, with_decimal_point
+from tillhouse.operators.flat_map import flat_map, flat_map_batches
+from tillhouse.operators.frames import conform, literal_rows, spread
 from tillhouse.schemas.declare import TIMESTAMP, Field
 from tillhouse.schemas.extracts import LANDED_FILES
-from tillhouse.sources.decoding import BLOCK_LAYOUT, READERS, read_blocks
+from tillhouse.session import checkpoint
+from tillhouse.sources.decoding import BLOCK_LAYOUT, READERS, ReadOptions, open_file, read_blocks
 
+LANDING = replace(LANDED_FILES, fields=(*LANDED_FILES.fields, Field("file_uri")))
+CONTENT_COLUMNS = ("file_bytes", "file_uri")
 TYPED_FORMATS = ("parquet", "feather")
+_ENTRY_LAYOUT = f"file_path string, modified_at {TIMESTAMP}, file_uri string"
 
 
 @dataclass(frozen=True)
@@ -29,18 +37,19 @@ class FileSpec:
     """One file or, with a ``pattern`` of ``*`` and ``?``, the matching names in a folder.
 
     ``format`` defaults to the file's extension, and to CSV if that is unknown. ``options`` may set
-    ``encoding`` and, for CSV, ``sep`` and ``quote``.
+    any of the ``ReadOptions``.
     """
 
     path: str
     pattern: str | None = None
     recursive: bool = False
     format: str | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.format is not None and self.format not in READERS:
             raise ValueError(f"Unsupported format {self.format!r}; use one of {list(READERS)}.")
+        ReadOptions.of(self.options)
 
     @property
     def _prefix(self) -> str:
@@ -61,51 +70,46 @@ class FileSpec:
         return self.holds() & F.col("file_path").rlike(whole)
 
 
-def _relative_path(uri: Column, root: str) -> Column:
-    """The plain path of a file's URI below the folder whose URI is ``root``."""
-    path = F.parse_url(uri, F.lit("PATH"))
-    below_root = F.substr(path, F.lit(len(urlsplit(root).path.rstrip("/")) + 2))
-    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_path")
+def _entries(root_uri: str, recursive: bool, path: str) -> Iterator[dict]:
+    """What is at a path below the root, or in it if it is a folder. Only files get a URI."""
+    system, root = fs.FileSystem.from_uri(root_uri)
+    found = system.get_file_info([posixpath.join(root, path).rstrip("/")])
+    if found[0].type == fs.FileType.Directory:
+        found = system.get_file_info(fs.FileSelector(found[0].path, recursive=recursive))
+    for entry in found:
+        relative = entry.path.removeprefix(f"{root}/")
+        if entry.is_file:
+            uri, modified_at = f"{root_uri}/{quote(relative)}", entry.mtime.replace(tzinfo=None)
+            yield {"file_path": relative, "modified_at": modified_at, "file_uri": uri}
+        elif entry.type == fs.FileType.Directory:
+            yield {"file_path": relative}
 
 
-def _landing_columns(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Turn a batch or stream of Spark's ``binaryFile`` source into a landing table.
+def read_landing_folder(
+    spark: SparkSession, folder: str, paths: Iterable[str] = ("",)
+) -> DataFrame:
+    """The files at or under ``paths`` in a real folder, as a landing table. None is opened.
 
-    The path comes from the file's metadata. A filter on it then prunes the listing, and files that
-    a job does not select are never opened.
+    Tasks do the listing, first of the paths and then of their subfolders. Unlike Spark's own, it
+    has the files that are empty and those whose names start with a dot or an underscore.
     """
-    root = filesystem.as_uri(binary_files.sparkSession, folder)
-    local_time = F.col("modificationTime").cast(TIMESTAMP)
-    return binary_files.select(
-        _relative_path(F.col("_metadata.file_path"), root),
-        F.col("content").alias("file_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
-    )
+    root, cores = filesystem.as_uri(spark, folder), spark.sparkContext.defaultParallelism
 
+    def listed(places: DataFrame, recursive: bool) -> DataFrame:
+        lister = partial(_entries, root, recursive)
+        return flat_map(places.repartition(cores), lister, ["path"], _ENTRY_LAYOUT)
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a real folder as a landing table; empty if the folder does not exist.
+    wanted = literal_rows(spark, [{"path": path} for path in paths], "path string")
+    upper = checkpoint(listed(wanted, recursive=False))
+    lower = listed(upper.where("file_uri IS NULL").selectExpr("file_path AS path"), recursive=True)
+    files = upper.union(lower).dropna(subset="file_uri").dropDuplicates(["file_path"])
+    return checkpoint(conform(files, LANDING).repartition(cores))
 
-    Spark lists files without bytes but does not scan them. They are added back from its listing,
-    with no ``modified_at``, because an empty delivery is a failure that has to be reported.
-    """
-    if not filesystem.exists(spark, folder):
-        return no_rows(spark, LANDED_FILES.ddl)
-    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    files = _landing_columns(scan, folder)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = listing.select(_relative_path(F.col("uri"), filesystem.as_uri(spark, folder)))
-    empty = listed.join(files, "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
-    return union_batches([files, empty])
-
-
-def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that appear under a real folder, as a stream. Copied files may be of any age."""
-    layout = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(layout)
-    return _landing_columns(
-        reader.load(folder, recursiveFileLookup=True, maxFileAge="36500d"), folder
-    )
+
+def with_content_columns(files: DataFrame) -> DataFrame:
+    """Add whichever of ``file_bytes`` and ``file_uri`` a landing table lacks, as null."""
+    absent = (LANDING.field(name) for name in CONTENT_COLUMNS if name not in files.columns)
+    return files.withColumns({one.name: F.lit(None).cast(one.type) for one in absent})
 
 
 def with_format(files: DataFrame, file_format: str, **options: str) -> DataFrame:
@@ -135,10 +139,20 @@ def missing_paths(landing: DataFrame, specs: Sequence[FileSpec]) -> list[str]:
     return [spec.path for spec, is_there in zip(specs, found) if not is_there]
 
 
-def decode(files: DataFrame) -> DataFrame:
-    """Read selected files into blocks of records, for ``file_summaries`` and ``file_records``."""
-    inputs = ["file_bytes", "format", "options"]
-    return flat_map(files, read_blocks, inputs, BLOCK_LAYOUT, drop=["file_bytes", "options"])
+def decode(files: DataFrame, *, keep_malformed: bool = False) -> DataFrame:
+    """Read selected files into blocks of records, for ``file_summaries`` and ``file_records``.
+
+    A file with a malformed record fails whole, unless it is CSV and ``keep_malformed`` is set.
+    """
+
+    def read(data: bytes, uri: str, reader: str, options: str) -> Iterator[pa.RecordBatch]:
+        opener = partial(open_file, data, uri)
+        return read_blocks(opener, reader, ReadOptions.of(json.loads(options)), keep_malformed)
+
+    notation = F.from_json("options", "decimal_mark string, subseconds boolean")
+    described = files.withColumns({"reader": F.col("format"), "notation": notation})
+    inputs = [*CONTENT_COLUMNS, "reader", "options"]
+    return flat_map_batches(with_content_columns(described), read, inputs, BLOCK_LAYOUT)
 
 
 def file_summaries(blocks: DataFrame) -> DataFrame:
@@ -161,10 +175,15 @@ def file_records(blocks: DataFrame) -> DataFrame:
 
 def with_typed_fields(records: DataFrame, declared: Iterable[Field]) -> DataFrame:
     """Add a typed column per declared field: null if it is absent, empty or does not convert."""
-    texts, subseconds = F.col("fields"), F.col("format").isin(*TYPED_FORMATS)
-    return records.withColumns(
-        {one.name: convert(texts[one.name], one.type, subseconds) for one in declared}
-    )
+    subseconds = F.col("format").isin(*TYPED_FORMATS) | F.col("notation.subseconds")
+
+    def typed(one: Field) -> Column:
+        text = F.col("fields")[one.name]
+        if one.family == "decimal":
+            text = with_decimal_point(text, F.col("notation.decimal_mark"))
+        return convert(text, one.type, subseconds)
+
+    return records.withColumns({one.name: typed(one) for one in declared})
 
 
 def conversion_rules(declared: Iterable[Field]) -> dict[str, Column]:
@@ -178,6 +197,6 @@ def conversion_rules(declared: Iterable[Field]) -> dict[str, Column]:
 def scan_files(
     landing: DataFrame, specs: Sequence[FileSpec], declared: Sequence[Field]
 ) -> DataFrame:
-    """The records of all sound files that match, typed by name under a declared schema."""
-    records = file_records(decode(select_files(landing, specs)))
-    return with_typed_fields(records, declared)
+    """Every readable record of the files that match, typed by name under a declared schema."""
+    blocks = decode(spread(select_files(landing, specs)), keep_malformed=True)
+    return with_typed_fields(file_records(blocks), declared)

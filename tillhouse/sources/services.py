@@ -49,7 +49,8 @@ class Service:
 
     ``paging`` is 'offset', 'page', 'cursor' or 'single', and also names the token's parameter
     unless ``token_param`` does. Each endpoint is read over up to ``connections`` tasks, and all
-    tasks of a service share its ``requests_per_second``.
+    tasks of a service share its ``requests_per_second``. A page that is refused for the moment is
+    asked for up to ``retries`` more times.
     """
 
     name: str
@@ -64,6 +65,7 @@ class Service:
     limit_param: str = "limit"
     token_param: str | None = None
     requests_per_second: float = 5.0
+    retries: int = MAX_ATTEMPTS - 1
     backoff_seconds: float = 0.5
     connections: int = 4
 
@@ -147,7 +149,8 @@ class Connection:
     def _ask(self, token: str) -> list[dict]:
         """All attempts at one page."""
         attempts = [self._request(token, 1)]
-        while attempts[-1]["http_status"] in RETRY_STATUSES and len(attempts) < MAX_ATTEMPTS:
+        retries = self.service.retries
+        while attempts[-1]["http_status"] in RETRY_STATUSES and len(attempts) <= retries:
             attempts.append(self._request(token, len(attempts) + 1))
         return attempts
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import is_number
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import broadcast_if_small, matching
 from tillhouse.operators.ranking import last_per_key, top_per_group
 from tillhouse.schemas.declare import PRICE, Table
 from tillhouse.schemas.extracts import ENTITIES
@@ -46,7 +46,7 @@ def newest_snapshots(
     """Decoded blocks of the ``count`` newest files of each ``source_name`` and ``entity``.
 
     ``position`` is 1 for the newest. The choice is made on names alone, so older files are never
-    parsed.
+    opened. Where a table holds the bytes, the chosen names are sent to them if they are few enough.
     """
     names = "|".join(map(re.escape, entities))
     pattern = rf"^{SNAPSHOT_FOLDER}/([^_/]+)_({names})_([0-9]{{8}}_[0-9]{{6}})\.csv\z"
@@ -55,7 +55,7 @@ def newest_snapshots(
     parts = enumerate(("source_name", "entity", "stamp"), 1)
     named = files.select(path, *(F.regexp_extract(path, pattern, at).alias(n) for at, n in parts))
     newest = top_per_group(named, ["source_name", "entity"], [F.desc("stamp")], count)
-    chosen = files.select("file_path", "file_bytes").join(newest, "file_path")
+    chosen = files.drop("modified_at").join(broadcast_if_small(checkpoint(newest)), "file_path")
     return decode(with_format(chosen, "csv"))
 
 

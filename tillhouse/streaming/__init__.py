@@ -1,5 +1,7 @@
-"""Structured Streaming jobs. Each takes streams that arrive in order of ``received_at``.
+"""Structured Streaming jobs. Rows may arrive in any order, and any number of times.
 
-Progress and state live in checkpoints under the run's output folder, and every sink is keyed by
-batch number. Starting a job again therefore resumes it, and each input row counts exactly once.
+A watermark would drop a row that comes after newer ones, as happens whenever a file is late. So the
+jobs keep their state in tables, of which a batch reads only the keys and months that it touches.
+Progress lives in checkpoints under the run's output folder, and every write is keyed by batch
+number. Starting a job again therefore resumes it, and each input row counts exactly once.
 """

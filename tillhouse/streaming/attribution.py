@@ -1,8 +1,8 @@
 """Matching live orders with the page views that led up to them.
 
 Spark's stream-to-stream join puts every row of both streams through its state store, and cannot
-split a busy key. Only the last day's rows can still find a partner, so here just those are carried
-from batch to batch in a table, and each batch is matched by an ordinary join.
+split a busy key. Here both streams are appended to tables by month instead, and each batch's new
+rows are joined with just the period of the other table in which their partners can lie.
 """
 
 from datetime import timedelta
@@ -11,56 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import epoch_seconds, moment, seconds_between
+from tillhouse.functions.times import epoch_seconds, seconds_between
 from tillhouse.operators.frames import union_batches
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.joins import not_matching, splittable_join, time_span
 from tillhouse.run import Run
 from tillhouse.schemas.declare import TIMESTAMP, Field, Table
-from tillhouse.session import checkpoint
-from tillhouse.streaming.queries import ALLOWED_DELAY, is_on_time, start_query
+from tillhouse.session import together
+from tillhouse.streaming.queries import first_deliveries, is_on_time, start_query
 
 LOOKBACK_SECONDS = 3600
-_IDS = ("transaction_id", "view_id")
-_PARTIES = (*(Field(name, "bigint") for name in _IDS), Field("customer_key"), Field("product_key"))
+_ORDER_ID, _CUSTOMER = Field("transaction_id", "bigint"), Field("customer_key")
+_VIEW = (Field("view_id", "bigint"), _CUSTOMER, Field("product_key"))
 
-VIEWS_BEFORE_ORDERS = Table("views_before_orders", (*_PARTIES, Field("seconds_before", "bigint")))
-RECENT_ACTIVITY = Table(
-    "recent_activity",
-    (*_PARTIES, Field("happened_at", TIMESTAMP), Field("received_at", TIMESTAMP)),
-    merge_key=_IDS,
+VIEWS_BEFORE_ORDERS = Table(
+    "views_before_orders", (_ORDER_ID, *_VIEW, Field("seconds_before", "bigint"))
+)
+SEEN_VIEWS = Table(
+    "seen/attributed_views", (*_VIEW, Field("viewed_at", TIMESTAMP)), dated_by="viewed_at"
+)
+SEEN_ORDERS = Table(
+    "seen/attributed_orders",
+    (_ORDER_ID, _CUSTOMER, Field("created_at", TIMESTAMP)),
+    dated_by="created_at",
 )
 
 
-def _new_matches(events: DataFrame) -> DataFrame:
-    """The pairs of an order and an earlier view in which at least one of the two ``is_new``.
+def _matches(views: DataFrame, orders: DataFrame) -> DataFrame:
+    """The pairs of an order and a view that its customer made within the look-back.
 
     The join key includes a period as long as the look-back, so an order meets only the views of its
     own period and the one before, however busy its customer is at other times.
     """
-    events = events.withColumn("period", F.floor(epoch_seconds("happened_at") / LOOKBACK_SECONDS))
-    orders = events.dropna(subset="transaction_id").selectExpr(
-        "transaction_id", "customer_key", "period", "happened_at ordered_at", "is_new is_new_order"
+    viewed, ordered = (
+        F.floor(epoch_seconds(time) / LOOKBACK_SECONDS) for time in ("viewed_at", "created_at")
     )
-    views = events.dropna(subset="view_id").drop("transaction_id")
-    views = views.withColumn("period", F.expr("explode(array(period, period + 1))"))
-    gap = seconds_between("happened_at", "ordered_at")
+    views = views.withColumn("period", F.explode(F.array(viewed, viewed + 1)))
+    gap = seconds_between("viewed_at", "created_at")
     return (
-        splittable_join(views, orders, ["customer_key", "period"])
-        .where(F.expr("is_new OR is_new_order") & gap.between(0, LOOKBACK_SECONDS))
+        splittable_join(views, orders.withColumn("period", ordered), ["customer_key", "period"])
+        .where(gap.between(0, LOOKBACK_SECONDS))
         .withColumn("seconds_before", F.floor(gap))
     )
 
 
-def _still_needed(events: DataFrame) -> DataFrame:
-    """The events that a later row could match or repeat. The slower stream sets the pace."""
-    arrivals = (f"max(received_at) FILTER (WHERE {name} IS NOT NULL)" for name in _IDS)
-    progress = tuple(events.selectExpr(*arrivals).first())
-    if None in progress:
-        return events
-    horizon = min(progress) - ALLOWED_DELAY - timedelta(seconds=LOOKBACK_SECONDS)
-    return events.where(F.col("happened_at") >= moment(horizon))
-
-
 def start_attribution(
     run: Run, views: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> list[StreamingQuery]:
@@ -68,27 +61,24 @@ def start_attribution(
 
     Rows that are not on time, and orders of unknown customers, match nothing.
     """
-    recent, matches = run.table(RECENT_ACTIVITY), run.table(VIEWS_BEFORE_ORDERS)
+    seen_views, seen_orders = run.table(SEEN_VIEWS), run.table(SEEN_ORDERS)
     customer_keys = customers.select("customer_id", "customer_key").dropna()
-    viewed = views.where(is_on_time("viewed_at")).selectExpr(
-        "view_id", "customer_key", "product_key", "viewed_at AS happened_at", "received_at"
-    )
-    ordered = orders.where(is_on_time("created_at")).selectExpr(
-        "transaction_id", "customer_id", "created_at AS happened_at", "received_at"
-    )
+    viewed = views.where(is_on_time("viewed_at")).select(*SEEN_VIEWS.columns)
+    order_columns = ["transaction_id", "customer_id", "created_at"]
+    ordered = orders.where(is_on_time("created_at")).select(*order_columns)
+    reach = timedelta(seconds=LOOKBACK_SECONDS)
 
     def match(batch: DataFrame, batch_id: str) -> None:
-        if recent.holds(batch_id):
-            return
-        keyed = splittable_join(batch.select(*ordered.columns), customer_keys, "customer_id")
-        carried = recent.read().withColumn("was_seen", F.lit(True))
-        events = checkpoint(
-            union_batches([carried, keyed, batch.dropna(subset="view_id")])
-            .groupBy(*RECENT_ACTIVITY.columns)
-            .agg((F.count("was_seen") == 0).alias("is_new"))
+        keyed = splittable_join(batch.select(*order_columns), customer_keys, "customer_id")
+        new_views, new_orders = together(
+            run.spark,
+            lambda: first_deliveries(seen_views, batch.dropna(subset="view_id"), batch_id),
+            lambda: first_deliveries(seen_orders, keyed, batch_id),
         )
-        matches.append(_new_matches(events), batch_id)
-        # Written last: until it is, a retry takes the same rows to be new.
-        recent.replace(_still_needed(events), batch_id)
+        near_views = seen_views.read_between(*time_span(new_orders, "created_at", reach))
+        near_orders = seen_orders.read_between(*time_span(new_views, "viewed_at", reach))
+        old_orders = not_matching(near_orders, new_orders, "transaction_id")
+        pairs = _matches(near_views, new_orders).unionByName(_matches(new_views, old_orders))
+        run.table(VIEWS_BEFORE_ORDERS).append(pairs, batch_id)
 
     return [start_query(run, VIEWS_BEFORE_ORDERS.name, union_batches([viewed, ordered]), match)]

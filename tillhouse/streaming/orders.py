@@ -14,7 +14,14 @@ from tillhouse.run import Run
 from tillhouse.schemas.declare import AMOUNT, TIMESTAMP, TOTAL, Field, Table
 from tillhouse.schemas.extracts import TRANSACTIONS
 from tillhouse.session import together
-from tillhouse.streaming.queries import is_on_time, start_query, stream_into, without_redeliveries
+from tillhouse.sinks.tables import AppendTable
+from tillhouse.streaming.queries import (
+    accumulate,
+    first_deliveries,
+    is_on_time,
+    start_query,
+    stream_into,
+)
 
 LIVE_ORDERS = Table(
     "live_orders",
@@ -28,6 +35,7 @@ LIVE_ORDERS = Table(
         Field("created_at", TIMESTAMP, required=True),
         Field("received_at", TIMESTAMP),
     ),
+    dated_by="created_at",
 )
 REJECTED_ORDERS = Table("quarantine/live_orders", (*TRANSACTIONS.fields, Field("reason")))
 LATE_ORDERS = Table("late_orders", TRANSACTIONS.fields)
@@ -50,6 +58,7 @@ CUSTOMER_TOTALS = Table(
         Field("first_purchase", TIMESTAMP),
         Field("last_purchase", TIMESTAMP),
         Field("last_channel"),
+        Field("last_transaction_id", "bigint"),
     ),
     merge_key=("customer_id",),
 )
@@ -81,46 +90,54 @@ def start_order_load(run: Run, orders: DataFrame, customers: DataFrame) -> list[
     return [start_query(run, LIVE_ORDERS.name, judged_orders, load)]
 
 
+def _seen_orders(run: Run, totals: Table) -> AppendTable:
+    columns = "transaction_id", "customer_id", "total_amount", "channel", "created_at"
+    fields = tuple(map(TRANSACTIONS.field, columns))
+    return run.table(Table(f"seen/{totals.name}", fields, dated_by="created_at"))
+
+
 def start_hourly_sales(run: Run, orders: DataFrame) -> list[StreamingQuery]:
-    """Keep ``hourly_sales`` per channel. Orders that are not on time go to ``late_orders``.
+    """Keep ``hourly_sales`` per channel. Orders that are not on time go to ``late_orders``."""
+    totals = {"order_count": F.sum("order_count"), "total_sales": money_total("total_sales")}
 
-    Only on-time orders reach the watermark, so it drops none and only retires finished hours.
-    """
-    on_time = is_on_time("created_at")
-    sales = orders.where(on_time).select("transaction_id", "created_at", "channel", "total_amount")
-    hourly = (
-        without_redeliveries(sales, "transaction_id", "created_at")
-        .groupBy(
-            F.window("instant", "1 hour"),
+    def add(batch: DataFrame, batch_id: str) -> None:
+        parts = first_deliveries(_seen_orders(run, HOURLY_SALES), batch, batch_id).select(
             start_of_hour("created_at").alias("hour_start"),
             or_unknown("channel").alias("channel"),
+            F.lit(1).alias("order_count"),
+            F.col("total_amount").alias("total_sales"),
         )
-        .agg(F.count("*").alias("order_count"), money_total("total_amount").alias("total_sales"))
-    )
+        accumulate(run.table(HOURLY_SALES), parts, totals, batch_id)
+
+    on_time = is_on_time("created_at")
     return [
-        stream_into(run, HOURLY_SALES, hourly),
+        start_query(run, HOURLY_SALES.name, orders.where(on_time), add),
         stream_into(run, LATE_ORDERS, orders.where(~on_time)),
     ]
 
 
 def start_customer_totals(run: Run, orders: DataFrame) -> list[StreamingQuery]:
-    """Keep ``customer_totals``, writing after each batch only the customers that it changed.
+    """Keep ``customer_totals``, writing after each batch only the customers that it changed."""
+    recency = F.when(F.isnotnull("last_purchase"), F.struct("last_purchase", "last_transaction_id"))
+    totals = {
+        "order_count": F.sum("order_count"),
+        "total_spend": money_total("total_spend"),
+        "first_purchase": F.min("first_purchase"),
+        "last_purchase": F.max("last_purchase"),
+        "last_channel": F.max_by("last_channel", recency),
+        "last_transaction_id": F.max_by("last_transaction_id", recency),
+    }
 
-    The watermark follows the time of arrival, so an order counts however long ago it was placed.
-    """
-    purchases = orders.dropna(subset="customer_id").select(
-        "transaction_id", "customer_id", "total_amount", "channel", "created_at", "received_at"
-    )
-    recency = F.when(F.isnotnull("created_at"), F.struct("created_at", "transaction_id"))
-    totals = (
-        without_redeliveries(purchases, "transaction_id", "received_at")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            money_total("total_amount").alias("total_spend"),
-            F.min("created_at").alias("first_purchase"),
-            F.max("created_at").alias("last_purchase"),
-            F.max_by("channel", recency).alias("last_channel"),
+    def add(batch: DataFrame, batch_id: str) -> None:
+        parts = first_deliveries(_seen_orders(run, CUSTOMER_TOTALS), batch, batch_id).selectExpr(
+            "customer_id",
+            "1 AS order_count",
+            "total_amount AS total_spend",
+            "created_at AS first_purchase",
+            "created_at AS last_purchase",
+            "channel AS last_channel",
+            "transaction_id AS last_transaction_id",
         )
-    )
-    return [stream_into(run, CUSTOMER_TOTALS, totals)]
+        accumulate(run.table(CUSTOMER_TOTALS), parts, totals, batch_id)
+
+    return [start_query(run, CUSTOMER_TOTALS.name, orders.dropna(subset="customer_id"), add)]

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import rules
-from tillhouse.operators.frames import conform, union_batches
-from tillhouse.operators.joins import matching
+from tillhouse.operators.frames import conform, spread, union_batches
 from tillhouse.run import Run
 from tillhouse.schemas.declare import PRICE, TIMESTAMP, Field, Table
 from tillhouse.schemas.extracts import PRICE_LIST
@@ -73,10 +72,10 @@ def start_supplier_prices(
     prices, quarantine = run.table(SUPPLIER_PRICES), run.table(REJECTED_PRICES)
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        blocks = checkpoint(batch)
+        blocks = checkpoint(landing.decode(spread(batch), keep_malformed=True))
         screened = _screened_offers(blocks)
         offers = conform(rules.accepted(screened), SUPPLIER_PRICES)
-        current = matching(prices.read(), offers.select("product_key").distinct(), "product_key")
+        current = prices.rows_for(offers)
         unreadable = landing.file_summaries(blocks).withColumnRenamed("error", "reason")
         together(
             run.spark,
@@ -86,5 +85,4 @@ def start_supplier_prices(
             ),
         )
 
-    lists = landing.decode(landing.select_files(files, specs))
-    return [start_query(run, SUPPLIER_PRICES.name, lists, update)]
+    return [start_query(run, SUPPLIER_PRICES.name, landing.select_files(files, specs), update)]

@@ -1,40 +1,35 @@
 """The pieces that the streaming jobs share: lateness, redeliveries and exactly-once sinks."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import filesystem
-from tillhouse.functions.times import as_instant, seconds_between
-from tillhouse.operators.flat_map import drop_nearby_copies
+from tillhouse.functions.times import seconds_between
+from tillhouse.operators.frames import conform
+from tillhouse.operators.joins import not_yet_stored, time_span, value_ranges
 from tillhouse.run import Run
 from tillhouse.schemas.declare import Table
 from tillhouse.session import is_single_process, scoped_conf
 from tillhouse.sinks.tables import AppendTable, KeyedTable
 
 ALLOWED_DELAY = timedelta(hours=24)
-# A watermark drops rows that lie exactly on it, so it trails a little further than rows may.
-WATERMARK_DELAY = ALLOWED_DELAY + timedelta(minutes=1)
 
 
 def _query_conf(spark: SparkSession) -> dict[str, str]:
-    """The settings that a query takes with it when it starts."""
-    # No job waits for the watermark before it emits, so a batch without data has nothing to do.
-    conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    # Each batch commits every state partition, and Spark's default of 200 swamps one machine.
+    """The settings that a query starts with. Spark's 200 partitions would swamp one machine."""
     if is_single_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return conf
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {}
 
 
-def watch_folder(spark: SparkSession, folder: str, layout: Table, **options) -> DataFrame:
-    """The Parquet files that appear under ``folder``, as a stream with a declared schema."""
+def watch_folder(spark: SparkSession, folder: str, layout: Table) -> DataFrame:
+    """The Parquet files that appear under ``folder``, as a stream. Copies may be of any age."""
     filesystem.make_folder(spark, folder)
-    reader = spark.readStream.schema(layout.ddl).options(**options)
+    reader = spark.readStream.schema(layout.ddl).option("maxFileAge", "36500d")
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -47,50 +42,42 @@ def is_on_time(happened_at: str) -> Column:
     return F.coalesce(delay.between(0, int(ALLOWED_DELAY.total_seconds())), F.lit(False))
 
 
-def with_watermark(stream: DataFrame, time_column: str) -> DataFrame:
-    """Add ``instant``, the event time by which old state is let go."""
-    delay = f"{WATERMARK_DELAY.total_seconds():.0f} seconds"
-    return stream.withColumn("instant", as_instant(time_column)).withWatermark("instant", delay)
+def first_deliveries(seen: AppendTable, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Store in ``seen``, and return, one copy of each row whose id no earlier batch had.
 
-
-def without_redeliveries(stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
-    """Each id once. A copy carries the original's times, so ids behind the watermark can go."""
-    thinned = drop_nearby_copies(stream, id_column)
-    return with_watermark(thinned, time_column).dropDuplicates([id_column, "instant"])
-
-
-def store_batch(table: AppendTable | KeyedTable, rows: DataFrame, batch_id: str) -> None:
-    """Append or upsert one batch.
-
-    A batch that was stored just before a stop is computed again and discarded, because the state
-    of the operators that feed it only advances when it is consumed.
+    A copy has the time of its original, so only the months and ids that the batch spans are read.
     """
-    if table.holds(batch_id):
-        rows.write.format("noop").mode("append").save()
-    elif isinstance(table, KeyedTable):
-        table.upsert(rows, batch_id)
-    else:
-        table.append(rows, batch_id)
+    if not seen.holds(batch_id):
+        rows, id_column = conform(batch, seen.layout).distinct(), seen.layout.id_column
+        if seen.folders():
+            period = time_span(batch, seen.layout.dated_by)
+            earlier = seen.read_between(*period).where(*value_ranges(batch, id_column))
+            rows = not_yet_stored(rows, earlier, id_column)
+        seen.append(rows, batch_id)
+    return seen.read(batch_id)
+
+
+def accumulate(
+    table: KeyedTable, parts: DataFrame, totals: Mapping[str, Column], batch_id: str
+) -> None:
+    """Fold ``parts`` into the stored rows of their keys. ``totals`` aggregate both alike."""
+    rows = conform(parts, table.layout).unionByName(table.rows_for(parts))
+    named = (total.alias(name) for name, total in totals.items())
+    table.upsert(rows.groupBy(*table.layout.merge_key).agg(*named), batch_id)
 
 
 def start_query(
-    run: Run,
-    name: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    mode: str = "append",
+    run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
     """Start, or resume, passing each batch of ``stream`` and its id to ``handle``."""
-    writer = stream.writeStream.outputMode(mode)
-    writer = writer.foreachBatch(lambda batch, number: handle(batch, f"{number:09d}"))
+    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{number:09d}"))
     with scoped_conf(run.spark, _query_conf(run.spark)):
         return writer.start(checkpointLocation=run.path(f"checkpoints/{name}"))
 
 
 def stream_into(run: Run, layout: Table, stream: DataFrame) -> StreamingQuery:
-    """Keep a table current from a stream: by upserts if it has a merge key, else by appends."""
-    mode = "update" if layout.merge_key else "append"
-    return start_query(run, layout.name, stream, partial(store_batch, run.table(layout)), mode)
+    """Append all rows of a stream to a table."""
+    return start_query(run, layout.name, stream, run.table(layout).append)
 
 
 def catch_up(

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import filesystem
 from tillhouse.operators.frames import literal_array, union_batches
+from tillhouse.operators.joins import not_matching
 from tillhouse.run import Run
 from tillhouse.schemas.declare import TIMESTAMP, Table
 from tillhouse.session import concurrently
 from tillhouse.sinks.files import write_once
+from tillhouse.sinks.tables import AppendTable
 from tillhouse.streaming.queries import catch_up, watch_folder
 
 
@@ -20,7 +22,8 @@ class Replay:
     """Tables cut into batches of about equal size by arrival time, and delivered one at a time.
 
     A batch is a folder of many files that is renamed into the watched folder, so a stream sees it
-    whole. Rows that arrived at the same time are in the same batch.
+    whole. Rows that arrived at the same time are in the same batch. Each replay under one name cuts
+    only the rows whose id no earlier one has cut, so a table that grows can be replayed again.
     """
 
     def __init__(
@@ -33,19 +36,29 @@ class Replay:
     ) -> None:
         self._spark = run.spark
         self._folders = {layout: run.path(f"replay/{name}/{layout.name}") for layout in tables}
-        self._batches = batches
-        self._cut(tables, arrival)
+        uncut = {layout: self._uncut(layout, rows) for layout, rows in tables.items()}
+        self._cut(uncut, batches, arrival)
 
-    def _cut(self, tables: Mapping[Table, DataFrame], arrival: str) -> None:
+    def _names(self, subfolder: str) -> set[str]:
+        """The names in that subfolder, of any of the tables."""
+        folders = (f"{folder}/{subfolder}" for folder in self._folders.values())
+        return {name for folder in folders for name in filesystem.list_names(self._spark, folder)}
+
+    def _uncut(self, layout: Table, rows: DataFrame) -> DataFrame:
+        earlier = AppendTable(self._spark, self._folders[layout], layout).read()
+        return not_matching(rows, earlier.select(layout.id_column).distinct(), layout.id_column)
+
+    def _cut(self, tables: Mapping[Table, DataFrame], batches: int, arrival: str) -> None:
+        cut = max(map(int, self._names("held")), default=0) + 1
         arrivals = union_batches(rows.select(arrival) for rows in tables.values())
-        shares = [number / self._batches for number in range(1, self._batches + 1)]
+        shares = [number / batches for number in range(1, batches + 1)]
         borders = (arrivals.agg(F.percentile_approx(arrival, shares)).first()[0] or [])[:-1]
         listed = literal_array(({"at": border} for border in borders), f"at {TIMESTAMP}")
         number = F.size(F.filter(listed["at"], lambda border: F.col(arrival) > border))
 
         def hold(layout: Table) -> None:
             numbered = tables[layout].withColumn("delivery", number)
-            write_once(numbered, f"{self._folders[layout]}/held", partition_by=["delivery"])
+            write_once(numbered, f"{self._folders[layout]}/held/{cut}", partition_by=["delivery"])
 
         concurrently(self._spark, hold, tables)
 
@@ -53,14 +66,19 @@ class Replay:
         """The stream into which that table's batches are delivered."""
         return watch_folder(self._spark, f"{self._folders[layout]}/arrived", layout)
 
-    def deliver(self, number: int) -> None:
+    def _deliver(self, cut: int, number: int) -> None:
         """Let one batch of each table arrive, unless it already has or is empty."""
         for folder in self._folders.values():
-            held = f"{folder}/held/delivery={number}"
+            held = f"{folder}/held/{cut}/delivery={number}"
             if filesystem.exists(self._spark, held):
-                filesystem.move(self._spark, held, f"{folder}/arrived/{number}")
+                filesystem.move(self._spark, held, f"{folder}/arrived/{cut}-{number}")
 
     def play(self, queries: Sequence[StreamingQuery], batches: int | None = None) -> None:
-        """Deliver all batches, or the first few, let ``queries`` finish each, then stop them."""
-        numbers = range(self._batches if batches is None else batches)
-        catch_up(queries, (partial(self.deliver, number) for number in numbers))
+        """Deliver the held batches, or the first few, let ``queries`` finish each, and stop."""
+        held = sorted(
+            (int(cut), int(name.removeprefix("delivery=")))
+            for cut in self._names("held")
+            for name in self._names(f"held/{cut}")
+        )
+        due = (batch for batch in held if batches is None or batch[1] < batches)
+        catch_up(queries, (partial(self._deliver, *batch) for batch in due))

@@ -1,8 +1,8 @@
 """Browsing sessions kept from the stream of page views.
 
 Spark's session window emits a session only once it has closed, and takes all of a customer's views
-in one task. Open sessions are wanted too, and the guest account is one customer, so the views of
-open sessions are kept in a table instead and cut anew with each batch.
+in one task. Open sessions are wanted too, and the guest account is one customer, so the views are
+kept in a table instead, and each batch cuts anew the sessions that its own views come near.
 """
 
 from datetime import timedelta
@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import moment
-from tillhouse.operators.frames import conform
-from tillhouse.operators.joins import matching
+from tillhouse.operators.frames import union_batches
+from tillhouse.operators.joins import splittable_join, time_span
 from tillhouse.operators.sessions import with_session_start
 from tillhouse.run import Run
 from tillhouse.schemas.declare import TIMESTAMP, Field, Table
 from tillhouse.schemas.extracts import VIEWS
-from tillhouse.session import checkpoint, together
-from tillhouse.streaming.queries import ALLOWED_DELAY, is_on_time, start_query, stream_into
+from tillhouse.session import checkpoint
+from tillhouse.streaming.queries import first_deliveries, is_on_time, start_query, stream_into
 
 SESSION_GAP = timedelta(minutes=30)
 _SESSION = ("customer_key", "session_start")
@@ -33,52 +32,62 @@ _SESSION_FIELDS = (
 )
 _VIEW_COLUMNS = ("view_id", "customer_key", "product_key", "viewed_at", "time_spent_seconds")
 
-CLOSED_SESSIONS = Table("closed_sessions", _SESSION_FIELDS)
-OPEN_SESSIONS = Table("open_sessions", _SESSION_FIELDS, merge_key=_SESSION)
-OPEN_VIEWS = Table("open_session_views", tuple(map(VIEWS.field, _VIEW_COLUMNS)), ("view_id",))
+# A session that has become part of an earlier one stays in the table with no views.
+SESSIONS = Table("browsing_sessions", _SESSION_FIELDS, merge_key=_SESSION)
+SESSION_VIEWS = Table(
+    "seen/browsing_sessions", tuple(map(VIEWS.field, _VIEW_COLUMNS)), dated_by="viewed_at"
+)
 LATE_VIEWS = Table("late_views", VIEWS.fields)
 
 
 def _summaries(views: DataFrame) -> DataFrame:
     return views.groupBy(*_SESSION).agg(
         F.max("viewed_at").alias("session_end"),
-        F.count("*").alias("view_count"),
+        F.count("view_id").alias("view_count"),
         F.count_distinct("product_key").alias("product_count"),
         F.sum(F.greatest("time_spent_seconds", F.lit(0))).alias("seconds_spent"),
     )
 
 
-def start_sessions(run: Run, views: DataFrame) -> list[StreamingQuery]:
-    """Keep ``closed_sessions`` and ``open_sessions``. Views not on time go to ``late_views``.
+def _spans(times: DataFrame) -> DataFrame:
+    """Each customer's first and last ``viewed_at``."""
+    by_customer = times.groupBy("customer_key")
+    return by_customer.agg(F.min("viewed_at").alias("since"), F.max("viewed_at").alias("until"))
 
-    A session closes once no view that could still arrive on time would fall within its gap.
-    """
-    open_views = run.table(OPEN_VIEWS)
+
+def _recut(run: Run, new_views: DataFrame) -> DataFrame:
+    """The sessions that the new views start, extend or join, and those that they absorb."""
+    gap, times = F.lit(SESSION_GAP), new_views.select("customer_key", "viewed_at")
+    touched = checkpoint(
+        splittable_join(all_sessions(run), _spans(times), "customer_key")
+        .where(F.col("session_end") >= F.col("since") - gap)
+        .where(F.col("session_start") <= F.col("until") + gap)
+    )
+    ends = touched.select("customer_key", F.explode(F.array("session_start", "session_end")))
+    times = times.union(ends)
+    stored = run.table(SESSION_VIEWS).read_between(*time_span(times, "viewed_at"))
+    in_play = splittable_join(stored, _spans(times), "customer_key")
+    in_play = checkpoint(in_play.where("viewed_at BETWEEN since AND until"))
+    cut = with_session_start(in_play, "customer_key", "viewed_at", SESSION_GAP)
+    return _summaries(union_batches([cut, touched.select(*_SESSION)]))
+
+
+def start_sessions(run: Run, views: DataFrame) -> list[StreamingQuery]:
+    """Keep ``browsing_sessions``. Views that are not on time go to ``late_views``."""
+    sessions = run.table(SESSIONS)
 
     def advance(batch: DataFrame, batch_id: str) -> None:
-        latest_arrival = batch.agg(F.max("received_at")).first()[0]
-        if latest_arrival is None or open_views.holds(batch_id):
-            return
-        in_play = open_views.read().unionByName(conform(batch, OPEN_VIEWS)).distinct()
-        in_play = checkpoint(with_session_start(in_play, "customer_key", "viewed_at", SESSION_GAP))
-        sessions = checkpoint(_summaries(in_play))
-        is_open = F.col("session_end") >= moment(latest_arrival - ALLOWED_DELAY - SESSION_GAP)
-        together(
-            run.spark,
-            lambda: run.table(CLOSED_SESSIONS).append(sessions.where(~is_open), batch_id),
-            lambda: run.table(OPEN_SESSIONS).replace(sessions.where(is_open), batch_id),
-        )
-        # Written last: until it is, a retry starts from the same views and finds the same sessions.
-        open_views.replace(matching(in_play, sessions.where(is_open), _SESSION), batch_id)
+        if not sessions.holds(batch_id):
+            new_views = first_deliveries(run.table(SESSION_VIEWS), batch, batch_id)
+            sessions.upsert(_recut(run, new_views), batch_id)
 
     on_time = is_on_time("viewed_at")
-    usable = views.where(on_time).select(*_VIEW_COLUMNS, "received_at")
     return [
-        start_query(run, "sessions", usable, advance),
+        start_query(run, SESSIONS.name, views.where(on_time).select(*_VIEW_COLUMNS), advance),
         stream_into(run, LATE_VIEWS, views.where(~on_time)),
     ]
 
 
 def all_sessions(run: Run) -> DataFrame:
-    """The closed sessions, and the open ones as they stand."""
-    return run.table(CLOSED_SESSIONS).read().unionByName(run.table(OPEN_SESSIONS).read())
+    """The sessions as they stand, open ones included."""
+    return run.table(SESSIONS).read().where("view_count > 0")

@@ -11,9 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.run import Run
 from tillhouse.schemas.declare import Field, Table
-from tillhouse.streaming.queries import start_query, store_batch, without_redeliveries
+from tillhouse.schemas.extracts import VIEWS
+from tillhouse.streaming.queries import first_deliveries, start_query
 
 WINDOW_DAYS = 7
+COUNTED_VIEWS = Table(
+    "seen/trending_products",
+    tuple(map(VIEWS.field, ("view_id", "product_key", "viewed_at"))),
+    dated_by="viewed_at",
+)
 DAILY_VIEWS = Table(
     "daily_product_views", (Field("day", "date"), Field("product_key"), Field("views", "bigint"))
 )
@@ -53,10 +59,9 @@ def start_trending(run: Run, views: DataFrame, limit: int = 5) -> list[Streaming
     daily, ranking = run.table(DAILY_VIEWS), run.table(TRENDING_PRODUCTS)
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        per_day = batch.groupBy(F.to_date("viewed_at").alias("day"), "product_key")
-        store_batch(daily, per_day.agg(F.count("*").alias("views")), batch_id)
+        new = first_deliveries(run.table(COUNTED_VIEWS), batch, batch_id)
+        per_day = new.groupBy(F.to_date("viewed_at").alias("day"), "product_key")
+        daily.append(per_day.agg(F.count("*").alias("views")), batch_id)
         ranking.upsert(_rank_windows(daily.read(), daily.read(batch_id), limit), batch_id)
 
-    needed = views.select("view_id", "product_key", "viewed_at", "received_at")
-    once = without_redeliveries(needed, "view_id", "received_at")
-    return [start_query(run, TRENDING_PRODUCTS.name, once, update)]
+    return [start_query(run, TRENDING_PRODUCTS.name, views.select(*COUNTED_VIEWS.columns), update)]

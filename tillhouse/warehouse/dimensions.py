@@ -1,8 +1,8 @@
 """Merging extracts into the customer, product and location dimensions.
 
-A merge unites the stored and the incoming rows and reduces them by natural key. That treats null
-key parts as equal and combines a key's versions before the shuffle. The result is published as a
-new version of the table, so readers see the earlier one until it is complete.
+A merge unites the incoming rows with the stored rows of their keys, and reduces them by natural
+key. That treats null key parts as equal and combines a key's versions before the shuffle. Only the
+rows that come out different are written, and readers see none of them until all are.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from tillhouse.run import Run
 from tillhouse.schemas.declare import Table
 from tillhouse.schemas.fields import ADDRESS_COLUMNS
 from tillhouse.schemas.warehouse import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT
-from tillhouse.session import together
+from tillhouse.session import checkpoint, together
 from tillhouse.warehouse.surrogates import with_surrogate_ids
 
 PRICE_COLUMNS = ("unit_price", "cost_price")
@@ -41,21 +41,32 @@ def _merge(
     def write_version() -> None:
         if table.holds(run.batch_id):
             return
-        stored, batch = table.read(), F.lit(run.batch_id)
+        batch, everything = F.lit(run.batch_id), F.struct(*dimension.columns)
         incoming = rules.accepted(screened).drop(id_column)
         incoming = incoming.withColumns({"inserted_batch": batch, "updated_batch": batch})
-        merged = (
-            stored.unionByName(conform(incoming, dimension))
+        changed = (
+            table.rows_for(incoming)
+            .withColumn("before", everything)
+            .unionByName(conform(incoming, dimension), allowMissingColumns=True)
             .withColumn("is_stored", F.isnotnull(id_column))
             .groupBy(*key)
             .agg(
                 F.max(id_column).alias(id_column),
                 F.max_by("inserted_batch", "is_stored").alias("inserted_batch"),
+                F.max("before").alias("before"),
                 *attributes,
             )
+            .where(~everything.eqNullSafe(F.col("before")))
+            .drop("before")
         )
-        new_rows = with_surrogate_ids(merged.where(F.isnull(id_column)), stored, id_column, key)
-        table.replace(merged.dropna(subset=id_column).unionByName(new_rows), run.batch_id)
+        if not table.folders():
+            table.upsert(with_surrogate_ids(changed, 0, id_column, key), run.batch_id)
+            return
+        changed, (highest,) = together(
+            run.spark, lambda: checkpoint(changed), table.read().agg(F.max(id_column)).first
+        )
+        added = with_surrogate_ids(changed.where(F.isnull(id_column)), highest or 0, id_column, key)
+        table.upsert(changed.dropna(subset=id_column).unionByName(added), run.batch_id)
 
     together(run.spark, write_version, lambda: run.quarantine(dimension.name, screened))
     return table.read()
@@ -64,7 +75,8 @@ def _merge(
 def _latest_version(dimension: Table) -> list[Column]:
     """All attributes of the version updated last. A repeat of the stored one changes nothing."""
     names = dimension.without(dimension.id_column, *dimension.merge_key, "inserted_batch").columns
-    latest = F.max_by(F.struct(*names), F.struct("updated_at", "source_id", "is_stored"))
+    version = F.struct(*names).alias("version")
+    latest = F.max(F.struct("updated_at", "source_id", "is_stored", version))["version"]
     return [latest[name].alias(name) for name in names]
 
 
@@ -85,11 +97,14 @@ def load_locations(run: Run, extract: DataFrame, checks: Rules | None = None) ->
     return _merge(run, DIM_LOCATION, extract, checks, lifetime)
 
 
-def location_ids(run: Run, extract: DataFrame) -> DataFrame:
-    """The dimension's ``location_id`` for each ``source_location_id`` whose address it holds."""
+def location_ids(run: Run, extract: DataFrame, *scope: Column) -> DataFrame:
+    """The dimension's ``location_id`` for each ``source_location_id`` whose address it holds.
+
+    The ``scope`` columns are kept, for an extract that mixes the ids of several systems.
+    """
     address = F.struct(*ADDRESS_COLUMNS).alias("address")
     loaded = run.table(DIM_LOCATION).read().select(address, "location_id")
-    offered = extract.select(address, F.col("location_id").alias("source_location_id"))
+    offered = extract.select(address, F.col("location_id").alias("source_location_id"), *scope)
     return splittable_join(offered, loaded, "address").drop("address")
 
 

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.stock import quantity_available
 from tillhouse.functions.times import DateRange, date_id, time_of_day
 from tillhouse.operators import rules
-from tillhouse.operators.frames import conform, no_rows
-from tillhouse.operators.joins import lookup, mark_known, matching, not_yet_stored, value_ranges
+from tillhouse.operators.frames import conform, no_rows, union_batches
+from tillhouse.operators.joins import (
+    lookup,
+    mark_known,
+    matching,
+    not_matching,
+    not_yet_stored,
+    value_ranges,
+)
 from tillhouse.operators.ranking import first_per_key, last_per_key
 from tillhouse.operators.rules import Rules
 from tillhouse.run import Run
@@ -22,12 +29,14 @@ from tillhouse.schemas.warehouse import (
     FACT_INVENTORY,
     FACT_TRANSACTION,
     FACT_TRANSACTION_ITEM,
-    LINEAGE,
 )
 from tillhouse.session import checkpoint, together
 from tillhouse.warehouse.surrogates import with_surrogate_ids
 
-_LINEAGE = [field.name for field in LINEAGE]
+_STAGING_STAMPS = ("batch_id", "processed_at")
+_ORDER_KEY = "transaction_key"
+# Of the headers that one batch has for a key, the least in these columns loads.
+_PRECEDENCE = ("source", "received_at", "source_id")
 
 
 def order_rules() -> dict[str, Column]:
@@ -55,10 +64,24 @@ def _append(run: Run, fact: Table, new_rows: DataFrame, order_by: Sequence[str])
     """Append rows to a fact table under new surrogate ids."""
     table = run.table(fact)
     if not table.holds(run.batch_id):
-        numbered = with_surrogate_ids(
-            conform(new_rows, fact), table.read(), fact.id_column, order_by
-        )
-        table.append(numbered, run.batch_id)
+        rows = conform(new_rows, fact)
+        numbered = with_surrogate_ids(rows, table.highest_id(), fact.id_column, order_by)
+        table.append(numbered, run.batch_id, record_highest_id=True)
+
+
+def _header(id_column: str) -> Column:
+    """Which submission of an order a row belongs to."""
+    return F.struct(_ORDER_KEY, "source", F.col(id_column).alias("id")).alias("header")
+
+
+def _resubmissions(accepted: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The accepted rows whose key belongs to another header, stored or in this batch."""
+    claims = union_batches([loaded, accepted.withColumn("is_new", F.lit(True))])
+    claims = claims.select(_ORDER_KEY, "is_new", *_PRECEDENCE)
+    owners = first_per_key(claims, _ORDER_KEY, ["is_new", *_PRECEDENCE])
+    offered = accepted.select("*", _header("source_id"))
+    others = not_matching(offered, owners.select(_header("source_id")), "header")
+    return others.drop("header").withColumn("reason", F.lit("duplicate_key"))
 
 
 def load_orders(
@@ -67,30 +90,34 @@ def load_orders(
     """Append staged order headers to ``fact_transaction`` and return the table.
 
     Of the accepted rows with one key, the first to arrive is loaded and is never changed again.
-    ``checks`` replace the ``order_rules``. Each batch is stored in order of sale.
+    Other headers with that key are quarantined as 'duplicate_key', while a redelivery of the loaded
+    one is passed over. ``checks`` replace the ``order_rules``.
     """
     if location_ids is None:
         location_ids = no_rows(run.spark, "source_location_id bigint, location_id bigint")
     customer_ids = run.table(DIM_CUSTOMER).read().select("customer_key", "customer_id")
 
-    rows = staged.drop(*ADDRESS_COLUMNS, *_LINEAGE)
+    rows = staged.drop(*ADDRESS_COLUMNS, *_STAGING_STAMPS)
     rows = rows.withColumnRenamed("transaction_date", "created_at")
     rows = rows.withColumn("date_id", date_id("created_at"))
     rows = mark_known(rows, run.table(DIM_DATE).read(), "date_id", "in_calendar")
-    rows = lookup(rows, location_ids, "source_location_id")
+    rows = lookup(rows, location_ids, location_ids.drop("location_id").columns)
     rows = lookup(rows, customer_ids, "customer_key")
     screened = checkpoint(rules.screen(rows, order_rules() if checks is None else checks))
 
-    key = "transaction_key"
-    firsts = first_per_key(rules.accepted(screened), key, ["received_at", "source_id"])
-    new_orders = not_yet_stored(firsts, run.table(FACT_TRANSACTION).read(), key)
+    table, accepted = run.table(FACT_TRANSACTION), rules.accepted(screened)
+    loaded = table.read().select(_ORDER_KEY, "source", "source_id")
+    if table.folders():
+        loaded = checkpoint(matching(loaded, accepted.select(_ORDER_KEY).distinct(), _ORDER_KEY))
+    new_orders = not_matching(first_per_key(accepted, _ORDER_KEY, _PRECEDENCE), loaded, _ORDER_KEY)
     new_orders = new_orders.withColumn("transaction_time", time_of_day("created_at"))
+    set_aside = screened.unionByName(_resubmissions(accepted, loaded))
     together(
         run.spark,
-        lambda: _append(run, FACT_TRANSACTION, new_orders, ["created_at", key]),
-        lambda: run.quarantine(FACT_TRANSACTION.name, screened),
+        lambda: _append(run, FACT_TRANSACTION, new_orders, ["created_at", _ORDER_KEY]),
+        lambda: run.quarantine(FACT_TRANSACTION.name, set_aside),
     )
-    return run.table(FACT_TRANSACTION).read()
+    return table.read()
 
 
 def load_lines(
@@ -105,15 +132,16 @@ def load_lines(
     fact = FACT_TRANSACTION_ITEM
     near_lines, near_orders = value_ranges(staged, "source_id", "source_transaction_id")
     product_ids = run.table(DIM_PRODUCT).read().select("product_key", "product_id")
-    orders, header = run.table(FACT_TRANSACTION).read(), ["transaction_key"]
+    orders = run.table(FACT_TRANSACTION).read()
+
+    rows = lookup(staged.drop(*_STAGING_STAMPS).distinct(), product_ids, "product_key")
     if only_loaded_headers:
+        header = _header("source_transaction_id")
         orders = orders.withColumnRenamed("source_id", "source_transaction_id").where(near_orders)
-        header.append("source_transaction_id")
-
-    rows = staged.drop(*_LINEAGE).distinct()
-    rows = lookup(rows, product_ids, "product_key")
-    rows = lookup(rows, orders.select(*header, "transaction_id"), header)
-    screened = checkpoint(rules.screen(rows, line_rules()))
+        rows = lookup(rows.select("*", header), orders.select(header, "transaction_id"), "header")
+    else:
+        rows = lookup(rows, orders.select(_ORDER_KEY, "transaction_id"), _ORDER_KEY)
+    screened = checkpoint(rules.screen(rows.drop("header"), line_rules()))
 
     stored = run.table(fact).read().where(near_lines)
     # Source systems number their lines independently, so an id only counts within its order.
@@ -150,10 +178,8 @@ def load_stock_counts(
 
     derived = {"date_id": date_id("count_date"), "quantity_available": quantity_available()}
     incoming = conform(rules.accepted(screened).withColumns(derived), fact)
-    rivals = matching(table.read(), incoming.select(*fact.merge_key).distinct(), fact.merge_key)
-    winners = last_per_key(
-        incoming.unionByName(rivals), fact.merge_key, ["updated_at", "inventory_id"]
-    )
+    rivals = incoming.unionByName(table.rows_for(incoming))
+    winners = last_per_key(rivals, fact.merge_key, ["updated_at", "inventory_id"])
     together(
         run.spark,
         lambda: table.upsert(winners, run.batch_id),

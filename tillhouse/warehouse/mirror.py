@@ -3,7 +3,7 @@
 import hashlib
 from functools import partial
 
-from tillhouse.functions.times import DateRange, date_id, time_of_day
+from tillhouse.functions.times import DateRange, date_id, month_id, time_of_day
 from tillhouse.run import Run
 from tillhouse.schemas import warehouse as star
 from tillhouse.session import together
@@ -25,13 +25,17 @@ def mirror_extracts(run: Run, dataset: Dataset, calendar: DateRange) -> Catalog:
     The mirror has a folder and databases of its own, so it cannot be mistaken for the warehouse.
     """
     run = run.within(f"mirror/batch-{run.batch_id}")
-    times = {"date_id": date_id("created_at"), "transaction_time": time_of_day("created_at")}
+    times = {
+        "date_id": date_id("created_at"),
+        "transaction_time": time_of_day("created_at"),
+        "month": month_id("created_at"),
+    }
 
     def fill(entity: str) -> None:
         if entity in _DIMENSIONS:
             run.table(_DIMENSIONS[entity]).replace(dataset[entity], run.batch_id)
         else:
-            rows = dataset[entity].distinct().withColumns(times)
+            rows = dataset[entity].distinct().withColumns(times).hint("rebalance", "month")
             run.table(_FACTS[entity]).append(rows, run.batch_id)
 
     together(

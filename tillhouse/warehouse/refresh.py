@@ -1,22 +1,25 @@
 """The whole flow from extracts to a loaded star schema."""
 
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DateRange
-from tillhouse.operators.frames import labelled, union_batches
+from tillhouse.operators import rules
+from tillhouse.operators.frames import labelled, literal_rows, union_batches
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rules import length_rules
 from tillhouse.quality.dataset import verify_dataset
 from tillhouse.run import Run
 from tillhouse.schemas import warehouse as star
 from tillhouse.schemas.declare import TOTAL, Table
 from tillhouse.schemas.extracts import ENTITIES
-from tillhouse.session import together
+from tillhouse.session import together, write_and_reread
 from tillhouse.sources.tables import Dataset
-from tillhouse.warehouse import dimensions, facts
+from tillhouse.warehouse import dimensions, facts, history
 from tillhouse.warehouse.calendar import load_calendar
-from tillhouse.warehouse.staging import key_maps, stage_dataset, staging_rows
+from tillhouse.warehouse.staging import SYSTEM, key_maps, stage_for_loading, staging_rows
 
 VALIDATION_REPORT = "reports/validation"
 # The tables that a refresh fills, each with the amount that is summed to reconcile it.
@@ -30,43 +33,114 @@ CONTROL_AMOUNTS = {
 }
 
 
+def load_star(run: Run, staged: Dataset, places: DataFrame, calendar: DateRange) -> None:
+    """Load the dimensions and then the facts.
+
+    ``staged`` has the four staged entities and the extract of locations. ``places`` has the address
+    of every location id that the orders may name.
+    """
+    together(
+        run.spark,
+        lambda: dimensions.load_customers(run, staged["customers"]),
+        lambda: dimensions.load_products(run, staged["products"]),
+        lambda: dimensions.load_locations(run, staged["locations"]),
+        lambda: load_calendar(run, calendar),
+    )
+    location_ids = dimensions.location_ids(run, places, F.col(SYSTEM).alias("source"))
+    # A header's own faults come first, so one that is refused for a parent has no other.
+    header = star.FACT_TRANSACTION.without("transaction_id")
+    checks = rules.required_rules(header) | rules.length_rules(header) | facts.order_rules()
+    facts.load_orders(run, staged["transactions"], location_ids, checks)
+    facts.load_lines(run, staged["transaction_items"])
+
+
 def refresh(run: Run, dataset: Dataset, calendar: DateRange, source: str) -> None:
     """Stage and validate the five entities, then load the dimensions and last the facts.
 
+    The dataset may be a full extract or a delta. Its ids resolve through everything that ``source``
+    has sent so far, and a row whose parent is still missing is offered again in later runs. The
+    validation report judges the dataset on its own.
+
     Unsound rows do not stop the flow; each step quarantines its own. Every output is published
     whole, so after a stop at any point the same run can be started again.
     """
-    staged = stage_dataset(run, dataset, source)
+    if history.is_closed(run):
+        return
+    named = {entity: rows.withColumn(SYSTEM, F.lit(source)) for entity, rows in dataset.items()}
+    offered = history.with_waiting_rows(run, named)
+    parents = history.remember_ids(run, offered)
+    staged = stage_for_loading(run, offered, parents)
 
     if not run.has_saved(VALIDATION_REPORT):
         tables = {ENTITIES[entity].name: rows for entity, rows in dataset.items()}
         run.save(VALIDATION_REPORT, verify_dataset(tables), "json")
 
-    together(
-        run.spark,
-        lambda: dimensions.load_customers(run, staged["customers"]),
-        lambda: dimensions.load_products(run, staged["products"]),
-        lambda: dimensions.load_locations(run, dataset["locations"]),
-        lambda: load_calendar(run, calendar),
+    load_star(run, {**staged, "locations": offered["locations"]}, parents["locations"], calendar)
+    history.keep_waiting_rows(run, offered)
+
+
+def split_into_deltas(
+    run: Run, dataset: Dataset, cutoffs: Sequence[datetime]
+) -> Iterator[tuple[Run, Dataset]]:
+    """The dataset as it arrived between the cutoffs. Lines come with their header, or else last."""
+    arrivals = dataset["transactions"].groupBy("transaction_id")
+    arrivals = arrivals.agg(F.min("received_at").alias("received_at"))
+    lines = write_and_reread(lookup(dataset["transaction_items"], arrivals, "transaction_id"))
+    dated = {**dataset, "transaction_items": lines}
+    for slices in zip(*(run.increments(rows, cutoffs) for rows in dated.values())):
+        steps, parts = zip(*slices)
+        delta = {name: rows.select(*dataset[name].columns) for name, rows in zip(dated, parts)}
+        yield steps[0], delta
+
+
+def change_report(run: Run) -> DataFrame:
+    """Save what the refresh that has just run did to each table, and how the table stands."""
+
+    def dimension(layout: Table) -> DataFrame:
+        inserted = F.col("inserted_batch") == run.batch_id
+        has_versions = "updated_batch" in layout.columns
+        updated = F.col("updated_batch") == run.batch_id if has_versions else F.lit(False)
+        return run.table(layout).read().select(
+            F.lit(True).alias("stored"),
+            inserted.alias("inserted"),
+            (updated & ~inserted).alias("updated"),
+        )
+
+    def fact(layout: Table, entity: str) -> DataFrame:
+        table = run.table(layout)
+        stored = table.read().selectExpr("true AS stored", f"{CONTROL_AMOUNTS[layout]} AS amount")
+        inserted = table.read(run.batch_id).selectExpr("true AS inserted")
+        refused = history.still_quarantined(run, entity).selectExpr("true AS quarantined")
+        return union_batches([stored, inserted, refused])
+
+    rows = union_batches(
+        labelled(dimension(one) if one.merge_key else fact(one, entity), table_name=one.name)
+        for entity, one in star.TARGETS.items()
     )
-
-    location_ids = dimensions.location_ids(run, dataset["locations"])
-    checks = facts.order_rules() | length_rules(star.FACT_TRANSACTION)
-    facts.load_orders(run, staged["transactions"], location_ids, checks)
-    facts.load_lines(run, staged["transaction_items"])
+    report = rows.groupBy("table_name").agg(
+        F.count_if("stored").alias("row_count"),
+        *(F.count_if(name).alias(name) for name in ("inserted", "updated", "quarantined")),
+        F.sum("amount").cast(TOTAL).alias("amount"),
+    )
+    names = [{"table_name": layout.name} for layout in star.TARGETS.values()]
+    report = lookup(literal_rows(run.spark, names, "table_name string"), report, "table_name")
+    return run.save("reports/refresh", report.fillna(0, report.drop("amount").columns), "json")
 
 
-def refresh_inventory(
-    run: Run, counts: DataFrame, dataset: Dataset, calendar: DateRange
-) -> DataFrame:
-    """Load products and locations, then merge stock counts under their surrogate ids.
+def counts_under_surrogate_ids(
+    run: Run, counts: DataFrame, dataset: Dataset, calendar: DateRange, *, validated: bool = True
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load the dimensions of stock counts; return the counts, products and places under their ids.
 
-    Counts made under different extract ids of one product or address therefore compete.
+    Counts made under different extract ids of one product or address get the same ids. Unless
+    ``validated``, every product key and address loads.
     """
+    staged = staging_rows("products", dataset["products"])
+    product_checks = None if validated else rules.missing(["product_key"])
     products, _, _ = together(
         run.spark,
-        lambda: dimensions.load_products(run, staging_rows("products", dataset["products"])),
-        lambda: dimensions.load_locations(run, dataset["locations"]),
+        lambda: dimensions.load_products(run, staged, product_checks),
+        lambda: dimensions.load_locations(run, dataset["locations"], None if validated else {}),
         lambda: load_calendar(run, calendar),
     )
     location_ids = dimensions.location_ids(run, dataset["locations"])
@@ -75,8 +149,7 @@ def refresh_inventory(
         {name: f"source_{name}" for name in ("product_id", "location_id")}
     )
     rows = lookup(rows, products.select("product_key", "product_id"), "product_key")
-    rows = lookup(rows, location_ids, "source_location_id")
-    return facts.load_stock_counts(run, rows, products, location_ids, calendar)
+    return lookup(rows, location_ids, "source_location_id"), products, location_ids
 
 
 def control_totals(run: Run) -> DataFrame:

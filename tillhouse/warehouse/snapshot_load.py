@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero
 from tillhouse.operators import rules
 from tillhouse.operators.frames import labelled, literal_array, union_batches
-from tillhouse.operators.joins import lookup, mark_known, matching
+from tillhouse.operators.joins import lookup, mark_known, matching, not_matching
 from tillhouse.operators.ranking import last_per_key
 from tillhouse.run import Run
 from tillhouse.schemas.declare import Table
@@ -23,7 +24,7 @@ from tillhouse.sources.snapshots import entity_records, newest_snapshots, snapsh
 from tillhouse.sources.tables import Dataset
 from tillhouse.warehouse import collections, staging
 
-SHOP = "source_name"
+SHOP = staging.SYSTEM
 
 
 class _Target(NamedTuple):
@@ -90,7 +91,6 @@ def _results(files: DataFrame, targets: list[_Target]) -> DataFrame:
         "target",
         "file_path",
         status.alias("status"),
-        F.when(status == "success", F.col("record_count")).otherwise(0).alias("inserted_records"),
         F.bool_and(status == "success").over(Window.partitionBy(SHOP)).alias("all_success"),
     )
 
@@ -99,7 +99,8 @@ def load_snapshots(run: Run, landing: DataFrame) -> DataFrame:
     """Load the newest snapshots and return a status for each shop and target.
 
     Ids are local to a shop, so they are resolved through that shop's own files. The shop's name
-    becomes the ``source`` of its rows.
+    becomes the ``source`` of its rows. A document whose key or email a collection holds from an
+    earlier batch is not inserted again, and does not count as inserted.
     """
     blocks = checkpoint(newest_snapshots(landing))
     typed = concurrently(run.spark, lambda entity: _typed_records(blocks, entity), ENTITIES)
@@ -110,10 +111,18 @@ def load_snapshots(run: Run, landing: DataFrame) -> DataFrame:
     ]
     results = checkpoint(_results(file_summaries(blocks), targets))
 
-    def write(target: _Target) -> None:
+    def write(target: _Target) -> DataFrame:
+        table, batch_id = run.table(target.layout), run.step("snapshots").batch_id
         shops = results.where(F.col("target") == target.layout.name).where("status = 'success'")
         rows = matching(target.rows, shops, SHOP)
-        run.table(target.layout).append(rows, f"{run.batch_id}-snapshots")
-
-    concurrently(run.spark, write, targets)
-    return run.save("reports/snapshot_load", results, "json")
+        for column in (field.name for field in target.layout.fields if field.unique):
+            rows = not_matching(rows, table.read().dropna(subset=column), column)
+        table.append(rows, batch_id)
+        inserted = table.read(batch_id).groupBy(F.col("source").alias(SHOP)).count()
+        return labelled(inserted, target=target.layout.name)
+
+    inserted = union_batches(concurrently(run.spark, write, targets))
+    report = lookup(results, inserted, [SHOP, "target"]).select(
+        *results.columns[:-1], or_zero("count").alias("inserted_records"), "all_success"
+    )
+    return run.save("reports/snapshot_load", report, "json")

@@ -9,12 +9,15 @@ from tillhouse.operators.frames import conform, labelled, union_batches
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rules import required_rules, screen
 from tillhouse.run import Run
+from tillhouse.schemas.declare import Table
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.schemas.fields import ADDRESS_COLUMNS
 from tillhouse.schemas.warehouse import STAGING
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import Dataset
 
+# The column in which an extract that mixes several systems names the one that a row is from.
+SYSTEM = "source_name"
 # What identifies each entity outside its own system, and which entities borrow it.
 NATURAL_KEYS = {
     "customers": ("customer_key",),
@@ -51,13 +54,13 @@ def stamp_lineage(
     return rows.withColumns({name: value for name, value in stamps.items() if name not in kept})
 
 
-def key_maps(dataset: Dataset) -> dict[str, DataFrame]:
-    """For each parent entity in the dataset, one row per id with its natural key.
+def key_maps(dataset: Dataset, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """For each parent entity in the dataset, one row per id and ``scope`` with its natural key.
 
     Only transactions are redelivered, so only they need their repeats removed.
     """
     maps = {
-        entity: dataset[entity].select(ENTITIES[entity].id_column, *keys)
+        entity: dataset[entity].select(ENTITIES[entity].id_column, *scope, *keys)
         for entity, keys in NATURAL_KEYS.items()
         if entity in dataset
     }
@@ -92,12 +95,35 @@ def stage(run: Run, entity: str, dataset: Dataset, source: str) -> DataFrame:
     return staged
 
 
+def _report(run: Run) -> None:
+    def count(layout: Table) -> DataFrame:
+        staged = run.table(layout).read(run.batch_id).agg(F.count("*").alias("staged_rows"))
+        return labelled(staged, table_name=layout.name)
+
+    run.save("reports/staging", union_batches(map(count, STAGING.values())), "json")
+
+
 def stage_dataset(run: Run, dataset: Dataset, source: str) -> dict[str, DataFrame]:
     """Stage all four entities as one batch, report their row counts and return them by entity."""
     batches = concurrently(run.spark, lambda entity: stage(run, entity, dataset, source), STAGING)
-    counts = (
-        labelled(batch.agg(F.count("*").alias("staged_rows")), table_name=layout.name)
-        for layout, batch in zip(STAGING.values(), batches)
-    )
-    run.save("reports/staging", union_batches(counts), "json")
+    _report(run)
+    return dict(zip(STAGING, batches))
+
+
+def stage_for_loading(run: Run, dataset: Dataset, parents: Dataset) -> dict[str, DataFrame]:
+    """``stage_dataset`` for rows that name their ``SYSTEM``, and that go on into the star schema.
+
+    Lines whose ids lead to no key cannot be staged, but are returned with the rest. The fact load
+    knows better what is wrong with them, and quarantines them for that reason.
+    """
+
+    def stage_entity(entity: str) -> DataFrame:
+        layout, rows = STAGING[entity], staging_rows(entity, dataset[entity], parents, [SYSTEM])
+        screened = screen(stamp_lineage(rows, run, F.col(SYSTEM)), required_rules(layout))
+        if entity == "transaction_items":
+            return union_batches(run.route(layout, screened, aside="unresolved")).drop("reason")
+        return run.route(layout, screened)[0]
+
+    batches = concurrently(run.spark, stage_entity, STAGING)
+    _report(run)
     return dict(zip(STAGING, batches))

@@ -9,13 +9,12 @@ from tillhouse.operators.ranking import number_rows
 
 
 def with_surrogate_ids(
-    new_rows: DataFrame, stored: DataFrame, id_column: str, order_by: Sequence[str]
+    new_rows: DataFrame, highest: int, id_column: str, order_by: Sequence[str]
 ) -> DataFrame:
-    """Number ``new_rows`` without gaps, continuing after the highest id in ``stored``.
+    """Number ``new_rows`` without gaps, continuing after the ``highest`` id in use.
 
     ``order_by`` has to tell the rows apart. The ids then depend on the data alone, so a retry gives
     the same ones, and the rows come out sorted, which lets later scans skip files.
     """
-    highest = stored.agg(F.max(id_column)).first()[0] or 0
     numbered = number_rows(new_rows, order_by, id_column)
     return numbered.withColumn(id_column, F.col(id_column) + highest)
