@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import broadcast_if_small, matching
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.session import write_and_reread
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
-# Half a million keys make a hash table of about 50 MB.
-MAX_BROADCAST_KEYS = 500_000
 _SAMPLE_SCALE = 2**52
 
 
@@ -41,9 +39,7 @@ def without_keys(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     The keys are counted. If they are few they are broadcast, and no text moves.
     """
-    keys = write_and_reread(dropped.select("key").distinct())
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_small(write_and_reread(dropped.select("key").distinct()))
     return docs.join(keys, row_key(docs) == keys["key"], "left_anti")
 
 
