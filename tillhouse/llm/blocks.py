@@ -18,6 +18,8 @@ import tillhouse
 cloudpickle.register_pickle_by_value(tillhouse)
 
 BLOCK_BYTES = 2**20
+TRANSFER_BYTES = 2**22
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -197,7 +199,13 @@ def map_blocks(
 
     ``rows`` has a ``text`` that is never null. A block holds about ``block_bytes`` of it, or more
     to finish a longer text, so the working memory of a task does not depend on its partition.
+
+    Spark hands rows over in batches of up to 64 MB, whose buffers stay with the executor outside
+    its heap. A session that has not chosen that size is given ``TRANSFER_BYTES``, and keeps it,
+    since the size is only read when the result is computed.
     """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
     schema = StructType.fromDDL(outputs) if isinstance(outputs, str) else outputs
     layout = to_arrow_schema(schema)
 
@@ -206,5 +214,6 @@ def map_blocks(
             for block in _blocks(batch, block_bytes):
                 columns = zip(function(block), layout.types, strict=True)
                 yield pa.record_batch([_typed(*column) for column in columns], layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
