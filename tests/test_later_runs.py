@@ -1,9 +1,9 @@
 """A job that meets its rows over two days ends where one run over all of them ends."""
 
-import zlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from hashlib import sha256
 
 import pytest
 
@@ -31,6 +31,12 @@ GROWING = {
 }
 
 
+def first_half(rows: list[dict], column: str) -> list[dict]:
+    values = {row[column] for row in rows}
+    early = set(sorted(values, key=lambda value: sha256(str(value).encode()).digest())[::2])
+    return [row for row in rows if row[column] in early]
+
+
 def without_history(columns, rows) -> list[tuple]:
     """The rows less the columns that depend on which run brought what."""
     kept = [not name.endswith(("_sk", "last_change", "first_run")) for name in columns]
@@ -41,7 +47,8 @@ def without_history(columns, rows) -> list[tuple]:
 def whole(spark, samples, tmp_path_factory) -> str:
     """The smallest sample tables, with a landing area that has several price lists."""
     tables = {table: stored_rows(samples / "sf0.001", table) for table in DECLARED}
-    tables["landed_files"] = stored_rows(samples / "sf0.01", "landed_files")
+    files = stored_rows(samples / "sf0.01", "landed_files")
+    tables["landed_files"] = [one for one in files if one["file_path"].startswith("pricelists/")]
     return write_tables(tmp_path_factory.mktemp("whole"), **tables)
 
 
@@ -53,7 +60,7 @@ def days(spark, whole, tmp_path_factory):
 
     def run_thrice(name: str) -> tuple:
         halves = {
-            table: [row for row in tables[table] if zlib.crc32(str(row[column]).encode()) % 2]
+            table: first_half(tables[table], column)
             for table, column in GROWING[name].items()
         }
         half, outcomes = write_tables(home / name / "half", **tables | halves), []
