@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.blocks import TextBlock, Words, byte_class, lists, map_blocks
 from tillhouse.operators.joins import lookup, splittable_join
-from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import write_and_reread
 
 STEM_LENGTHS = (4, 5, 6)
@@ -28,6 +27,7 @@ _FULL_WEIGHT = 1000
 _DOUBT = 2 * _FULL_WEIGHT
 _MIN_STRENGTH = 0.5
 _MIN_VOTES = 2
+_FILES = 8
 
 # Digits and signs, and the letters that they stand in for. A star may stand for any.
 _DISGUISES = b"013457@$!*", b"oieastasi*"
@@ -105,8 +105,8 @@ def _occurrences(examples: DataFrame) -> DataFrame:
 def learn_lexicons(examples: DataFrame, folds: int, max_terms: int = MAX_TERMS) -> list[Lexicon]:
     """One lexicon learned without each fold of the examples, and last one learned from all.
 
-    ``examples`` has a unique ``example``, its ``fold``, ``toxic`` and ``text``. A term's strength
-    is the smoothed share of its occurrences that are in toxic texts, of which it needs two.
+    ``examples`` is a bounded sample with a unique ``example``, ``fold``, ``toxic`` and ``text``. A
+    term's strength is the smoothed share of its occurrences in toxic texts, of which it needs two.
     Harmless words can be strong by the company they keep, so each toxic text votes for its
     strongest term alone, and only the terms that win votes are trusted. A lexicon keeps its
     ``max_terms`` best terms.
@@ -125,6 +125,7 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int = MAX_TERMS)
         .agg(F.array(*map(tally, range(folds + 1))).alias("tallies"))
         .select("term", F.inline("tallies"))
         .where(F.col("strength") >= _MIN_STRENGTH)
+        .coalesce(_FILES)
     )
     votes = (
         splittable_join(_occurrences(examples.where("toxic")), candidates, "term")
@@ -135,12 +136,12 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int = MAX_TERMS)
         .agg((F.count("*") >= _MIN_VOTES).alias("trusted"))
     )
     rated = lookup(candidates, votes, ["term", "left_out"]).fillna(False, "trusted")
-    order = [F.desc("trusted"), F.desc("strength"), "term"]
-    best = top_per_group(rated, "left_out", order, max_terms).collect()
-    return [
-        Lexicon(
-            {row.term: row.strength for row in best if row.left_out == left_out},
-            frozenset(row.term for row in best if row.left_out == left_out and row.trusted),
-        )
-        for left_out in range(folds + 1)
-    ]
+    rated = write_and_reread(rated.coalesce(_FILES))
+
+    def best_terms(left_out: int) -> Lexicon:
+        terms = rated.where(F.col("left_out") == left_out)
+        best = terms.orderBy(F.desc("trusted"), F.desc("strength"), "term").take(max_terms)
+        core = frozenset(row.term for row in best if row.trusted)
+        return Lexicon({row.term: row.strength for row in best}, core)
+
+    return [best_terms(left_out) for left_out in range(folds + 1)]

@@ -53,6 +53,7 @@ SECOND_PERSON = (
 ).split()
 
 _FOLDS = 4
+_EXAMPLES_PER_FILE = 2500
 _CALIBRATION_ONE_IN = 4
 _RATED_BYTES = (string.ascii_uppercase, string.punctuation, "!?")
 
@@ -133,6 +134,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
         .groupBy(F.xxhash64("text").alias("example"))
         .agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
         .withColumn("fold", F.pmod("example", F.lit(_FOLDS)).cast("int"))
+        .coalesce(max_rows // _EXAMPLES_PER_FILE + 1)
     )
 
 
