@@ -4,6 +4,7 @@ import os
 import random
 from collections.abc import Iterable, Sequence
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ ODD_TEXTS = (
     "",
     " \t\r\n\x0b\x0c ",
     "x",
-    "\x00\x1c\x1f \x7f\x85\xa0 ​﻿",
-    "ÉCOLE École école İI ΟΔΟΣ Straße é 한",
+    "\x00\x1c\x1f \x7f\x85\xa0\u2003\u200b\ufeff",
+    "ÉCOLE École école İI ΟΔΟΣ Straße e\u0301 \u1112\u1161\u11ab",
     "日本語のテキスト 🙂🙂 \U0010fffd ▁ ",
 )
 
@@ -49,4 +50,6 @@ def with_odd_rows(texts: Sequence[str | None]) -> list[tuple]:
 
 
 def vocabulary_path(name: str) -> str:
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR does not name a folder of vocabulary files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -44,7 +44,7 @@ def assert_like_library(codec, library, block):
 
 
 @settings(max_examples=200, deadline=None)
-@given(block=strategies.lists(strategies.text() | strategies.text(" \n'sAaΣ1!́"), min_size=1))
+@given(block=strategies.lists(strategies.text() | strategies.text(" \n'sAaΣ1!\u0301"), min_size=1))
 def test_any_text(codec, library, block):
     assert_like_library(codec, library, block)
 

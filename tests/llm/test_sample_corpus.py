@@ -27,6 +27,11 @@ def texts(folder):
     return {row["doc_id"]: row["text"] for row in stored_rows(folder, "documents")}
 
 
+@pytest.fixture(scope="module")
+def library():
+    return Tokenizer.from_file(vocabulary_path(queries.ENCODING_VOCABULARY))
+
+
 @pytest.mark.parametrize(
     ("report", "statement"),
     [
@@ -78,9 +83,7 @@ def test_fingerprints_in_hexadecimal(spark, folder, texts):
     )
 
 
-def test_token_digests(spark, folder, texts):
-    library = Tokenizer.from_file(vocabulary_path(queries.ENCODING_VOCABULARY))
-
+def test_token_digests(spark, folder, texts, library):
     def expected(doc_id):
         ids = library.encode(texts[doc_id], add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
@@ -103,7 +106,7 @@ def test_held_out_toxicity(spark, samples):
     assert f1_score > 0.95
 
 
-def test_each_stage_removes_what_it_is_there_for(spark, folder, texts):
+def test_each_stage_removes_what_it_is_there_for(spark, folder, library):
     toxic = [row["doc_id"] for row in stored_rows(folder, "labels") if row["toxic"]]
     item, long = stored_rows(folder, "benchmark")[0]["text"], prose(1, 30_000)
     kept = [(-1, long), (-2, " spaced  out "), (None, "no id"), (-3, None)]
@@ -124,7 +127,7 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder, texts):
     assert_rows(docs.where("doc_id < 0 OR doc_id IS NULL")[["doc_id"]], [row[:1] for row in kept])
 
 
-def test_the_pipeline_on_empty_tables(spark, folder, tmp_path):
+def test_the_pipeline_on_empty_tables(spark, folder, library, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         queries.read_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
