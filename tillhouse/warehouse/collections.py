@@ -54,7 +54,7 @@ def insert_documents(run: Run, collection: str, extract: DataFrame, source: str)
     """
     layout = DOCUMENT_TABLES[collection]
     key, *others = unique_columns(collection)
-    stored = run.table(layout).read().where(F.col("batch_id") != run.batch_id)
+    stored = run.table(layout).read()
 
     rows = document_rows(run, collection, extract, source)
     screened = rules.screen(rows, {"invalid": lacks_required_field(collection)})
