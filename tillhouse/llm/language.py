@@ -69,13 +69,14 @@ def fit_language_model(
     """
     places = F.greatest(F.octet_length("text") - SEGMENT_BYTES + 1, F.lit(1))
     start = F.pmod(F.hash("text"), places) + 1
-    segment = F.col("text").cast("binary").substr(start, F.lit(SEGMENT_BYTES)).alias("segment")
+    segment = F.col("text").cast("binary").substr(start, F.lit(SEGMENT_BYTES))
     usable = (
         labelled.select("doc_id", "lang", text_or_empty(labelled).alias("text"))
-        .where(f"lang IS NOT NULL AND {_HAS_LETTER}")
-        .select("doc_id", "lang", segment)
+        .dropna(subset="lang")
+        .select("doc_id", "lang", F.when(F.expr(_HAS_LETTER), segment).alias("segment"))
     )
-    sample = bounded_sample(usable, max_training_rows).toArrow()
+    # Texts without a letter leave after the draw, so that counting the rows reads no text.
+    sample = bounded_sample(usable, max_training_rows).toArrow().drop_columns("doc_id").drop_null()
     rng = np.random.default_rng(seed)
     if not len(sample):
         return LanguageModel((UNDETERMINED,), ByteGru.random(units, 1, rng))
