@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import write_and_reread
+from tillhouse.session import write_narrow
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Roots themselves, and nodes without a link, get no row.
     """
     ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = write_and_reread(ordered.where("high != low").distinct())
+    edges = write_narrow(ordered.where("high != low").distinct())
     while not _is_star_forest(edges):
-        edges = write_and_reread(_small_star(_large_star(edges)))
+        edges = write_narrow(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS root")

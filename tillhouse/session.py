@@ -76,6 +76,14 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_narrow(rows: DataFrame) -> DataFrame:
+    """``write_and_reread`` for a few columns out of an aggregation, in one file for each core.
+
+    Shuffle partitions are sized for wide rows, so a file for each would be tiny.
+    """
+    return write_and_reread(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], arguments: Iterable[T]
 ) -> list[R]:
