@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import broadcast_if_small, matching
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.session import write_and_reread
+from tillhouse.session import write_narrow
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -39,7 +39,7 @@ def without_keys(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     The keys are counted. If they are few they are broadcast, and no text moves.
     """
-    keys = broadcast_if_small(write_and_reread(dropped.select("key").distinct()))
+    keys = broadcast_if_small(write_narrow(dropped.select("key").distinct()))
     return docs.join(keys, row_key(docs) == keys["key"], "left_anti")
 
 

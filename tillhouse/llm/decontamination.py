@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.blocks import TextBlock, Words, byte_class, gram_hashes, lists, map_blocks
 from tillhouse.llm.corpus import keyed_texts, text_or_empty, without_keys
 from tillhouse.operators.joins import lookup, splittable_join
-from tillhouse.session import write_and_reread
+from tillhouse.session import write_and_reread, write_narrow
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -172,7 +172,7 @@ def _merge(hits: DataFrame) -> DataFrame:
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    item_prints = write_and_reread(_item_prints(benchmark, window))
+    item_prints = write_narrow(_item_prints(benchmark, window))
     scanned = write_and_reread(_document_prints(docs, item_prints, window))
     prints = scanned.select("key", F.inline("prints"))
     found = _merge(_extend(splittable_join(prints, item_prints, ["fingerprint", "gram"])))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WHITESPACE, text_or_empty
 from tillhouse.operators.joins import lookup
-from tillhouse.session import write_and_reread
+from tillhouse.session import write_and_reread, write_narrow
 
 MAX_FILTER_WORDS = 2**22
 
@@ -47,7 +47,7 @@ def _cells() -> list[Column]:
 def _mark_suspects(rows: DataFrame, max_filter_words: int) -> DataFrame:
     """Add ``suspect``, which is true for all rows with a repeated ``digest`` and for few others."""
     n_words = min(rows.count() // _ROWS_PER_WORD + 1, max_filter_words)
-    set_twice = write_and_reread(
+    set_twice = write_narrow(
         rows.select(_word(n_words).alias("word"), F.array(*_cells()).alias("cells"))
         .select("word", F.explode_outer("cells").alias("cell"))
         .groupBy("word", "cell")

@@ -20,7 +20,7 @@ from tillhouse.llm.blocks import map_blocks, unroll
 from tillhouse.llm.corpus import keyed_texts, one_row_per_key, without_keys
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, splittable_join
-from tillhouse.session import write_and_reread
+from tillhouse.session import write_and_reread, write_narrow
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -173,7 +173,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     prints = write_and_reread(fingerprints(docs, shingle_words))
     rank = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     by_print = prints.groupBy(F.col("fingerprint").alias("print"))
-    distinct = write_and_reread(by_print.agg(F.min(rank).alias("rank")))
+    distinct = write_narrow(by_print.agg(F.min(rank).alias("rank")))
     stars = connected_components(link_fingerprints(distinct, max_distance), "print", "other")
     rooted = lookup(distinct, stars.withColumnRenamed("node", "print"), "print")
     rooted = rooted.withColumn("root", F.coalesce("root", "print"))
@@ -203,7 +203,7 @@ def drop_near_copies(
 
     Of rows that share that id, a hash of the text chooses. A repeated row stays once.
     """
-    verdicts = write_and_reread(
+    verdicts = write_narrow(
         _groups(docs, shingle_words, max_distance)
         .groupBy("key", F.expr("key = first").alias("stays"))
         .count()
