@@ -50,5 +50,12 @@ def test_few_single_texts_are_suspected(spark):
     assert 1000 <= suspects.count() < 1400
 
 
+def test_single_texts_do_not_fill_the_broadcast_filter(spark):
+    text = F.expr("string(IF(id < 1000, id DIV 2, id))")
+    rows = spark.range(200_000).select(exact_dedup.content_digest(text).alias("digest"))
+    suspects = exact_dedup._mark_suspects(rows, max_filter_words=256).where("suspect")
+    assert 1000 <= suspects.count() < 3000
+
+
 def test_an_empty_table(spark):
     assert_rows(find_exact_copies(corpus(spark, [])), [])

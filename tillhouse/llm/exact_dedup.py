@@ -1,11 +1,14 @@
 """Exact de-duplication with a two-pass Bloom filter, in DataFrame functions only.
 
-The first pass sets three cells for each text's hash and keeps the cells that were set twice. The
-second tests each row against those. A row with a cell that was set only once has no copy, and
+The first pass builds a blocked Bloom filter that grows with the corpus and stays spread over the
+cluster. A text's hash sets one cell in each lane of one word, and tasks merge their words by OR. A
+repeated hash sets no new cell, so only a word whose every lane has fewer cells than insertions can
+hold one. The second pass tests each row against those words. A row that misses has no copy, and
 passes straight through. Only the others are shuffled, and SHA-256 decides among them.
 
-The filter is sized by the number of rows, up to ``max_filter_words`` words of 64 bits, which bounds
-the broadcast. A fuller filter sends more single texts through the shuffle; results never change.
+For the broadcast, those words are folded into at most ``max_filter_words`` of 64 bits. How full
+they get depends on the number of repeated texts, not of rows: at four to a word, about 1% of single
+texts hit by chance. A fuller filter sends more of them through the shuffle; results never change.
 """
 
 from functools import reduce
@@ -19,10 +22,10 @@ from tillhouse.session import write_and_reread, write_narrow
 
 MAX_FILTER_WORDS = 2**22
 
-# A hash has one cell in each lane of one word. At this load about 1% of single texts are suspected.
 _LANES = 3
 _LANE_BITS = 21
-_ROWS_PER_WORD = 4
+# Empty words are not stored, so room costs nothing, and few single texts share a word with a copy.
+_WORDS_PER_ROW = 4
 
 
 def content_digest(text: Column) -> Column:
@@ -31,36 +34,37 @@ def content_digest(text: Column) -> Column:
     return F.unhex(F.sha2(bare, 256))
 
 
-def _word(n_words: int) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.lit(n_words))
-
-
-def _cells() -> list[Column]:
-    """The cells of a row's digest, each as a mask of one bit."""
+def _cells() -> Column:
+    """The cells of a row's digest, as a word with one bit in each lane."""
     places = (
         f"{lane * _LANE_BITS} + pmod(xxhash64(digest, {lane}), {_LANE_BITS})"
         for lane in range(_LANES)
     )
-    return [F.expr(f"shiftleft(1L, int({place}))") for place in places]
+    return F.expr(" | ".join(f"shiftleft(1L, int({place}))" for place in places))
+
+
+def _words_set_twice(rows: DataFrame, word: Column) -> DataFrame:
+    """Each ``word`` of the filter that may hold a repeated digest, with its ``cells``."""
+    lanes = ((2**_LANE_BITS - 1) << (lane * _LANE_BITS) for lane in range(_LANES))
+    fullest_lane = F.greatest(*(F.bit_count(F.col("cells").bitwiseAND(lane)) for lane in lanes))
+    return (
+        rows.groupBy(word.alias("word"))
+        .agg(F.bit_or(_cells()).alias("cells"), F.count("*").alias("insertions"))
+        .where(fullest_lane < F.col("insertions"))
+    )
 
 
 def _mark_suspects(rows: DataFrame, max_filter_words: int) -> DataFrame:
     """Add ``suspect``, which is true for all rows with a repeated ``digest`` and for few others."""
-    n_words = min(rows.count() // _ROWS_PER_WORD + 1, max_filter_words)
-    set_twice = write_narrow(
-        rows.select(_word(n_words).alias("word"), F.array(*_cells()).alias("cells"))
-        .select("word", F.explode_outer("cells").alias("cell"))
-        .groupBy("word", "cell")
-        .count()
-        .where("count > 1")
-        .groupBy("word")
-        .agg(F.bit_or("cell").alias("cells"))
-        .where(F.bit_count("cells") >= _LANES)
+    word = F.pmod(F.xxhash64("digest"), F.lit(_WORDS_PER_ROW * rows.count() + 1))
+    folded = write_narrow(
+        _words_set_twice(rows, word)
+        .groupBy((F.col("word") % max_filter_words).alias("word"))
+        .agg(F.bit_or("cells").alias("cells"))
     )
-    mask = reduce(lambda left, right: left.bitwiseOR(right), _cells())
     return (
-        rows.join(F.broadcast(set_twice), _word(n_words) == F.col("word"), "left")
-        .withColumn("suspect", F.col("cells").bitwiseAND(mask).eqNullSafe(mask))
+        rows.join(F.broadcast(folded), word % max_filter_words == F.col("word"), "left")
+        .withColumn("suspect", F.col("cells").bitwiseAND(_cells()).eqNullSafe(_cells()))
         .drop("word", "cells")
     )
 
