@@ -60,6 +60,15 @@ def test_long_runs_and_random_letters(codec, library):
     assert_like_library(codec, library, block + ["".join(rng.choices("acgtqxjé", k=20_000))])
 
 
+def test_long_words_merge_in_many_places_at_once(codec, library):
+    rng = random.Random(1)
+    tokens = sorted(one for one in library.get_vocab() if one.isascii() and one.isalpha())
+    block = ["".join(rng.choices(tokens, k=10_000))]
+    for alphabet in ("aehlmos", "-=.!*_#", "🙂😂❤"):
+        block.append("".join(rng.choice(alphabet) * rng.randrange(1, 400) for _ in range(300)))
+    assert_like_library(codec, library, block)
+
+
 def test_no_token_spans_a_forced_boundary(codec):
     cuts = codec.fragment_starts(TextBlock.of(pa.array(["the\x01the", "and"])))
     assert np.flatnonzero(cuts).tolist() == [0, 3, 4, 7]

@@ -3,7 +3,8 @@
 Two bytes that are neighbours in no token of the vocabulary can never end up in one token, so the
 place between them is a certain cut. Words are split at these cuts, the fragments are encoded
 independently of each other, and their tokens are concatenated. Being independent, all fragments of
-a block make their next merge in the same array operation.
+a block make their next merge in the same array operation. A long fragment merges in many places at
+once, since no merge can take a token from a pair that is more than the longest token away.
 """
 
 import json
@@ -43,6 +44,7 @@ class BytePairCodec:
         ids, suffix, alphabet = model["vocab"], model["end_of_word_suffix"] or "", _byte_alphabet()
         self.byte_ids = np.array([ids[one] for one in alphabet], np.int32)
         self.last_byte_ids = np.array([ids[one + suffix] for one in alphabet], np.int32)
+        self.longest_token = max(map(len, ids))
         self._read_merges(model["merges"], ids)
         self._read_spellings({**ids, **self.pretokenizer.specials}, spec["decoder"], alphabet)
 
@@ -117,7 +119,8 @@ class BytePairCodec:
     def _merge(self, ids: np.ndarray, opens: np.ndarray) -> None:
         """Merge within each fragment. A token stays at its first byte, and its other bytes get -1.
 
-        In each pass, every fragment merges all occurrences of its best pair. Finished ones leave.
+        Each pass merges the pairs that have no better one nearby. The pairs that a merge makes rank
+        after it, so the outcome is that of merging strictly by rank. Finished fragments leave.
         """
         places = np.arange(len(ids))
         ranks = np.full(len(ids), _NO_MERGE, np.uint32)
@@ -126,10 +129,9 @@ class BytePairCodec:
             # A token carries the rank of its merge with the one before it.
             pairs = ids[places[stale - 1]].astype(np.int64) << 32 | ids[places[stale]]
             ranks[stale] = self.merge_pairs.get_indexer(pairs).astype(np.uint32)
-            firsts = np.flatnonzero(opens)
-            best = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(ranks)))
+            best = _best_nearby(ranks, opens, self.longest_token)
             stays = best != _NO_MERGE
-            rights = _without_overlaps(np.flatnonzero(stays & (ranks == best)))
+            rights = _without_overlaps(np.flatnonzero(stays & (ranks == best)), ranks)
             ids[places[rights - 1]], ids[places[rights]] = self.merged_ids[ranks[rights]], -1
             touched = np.zeros(len(places) + 1, bool)
             touched[rights - 1] = touched[rights + 1] = True
@@ -139,10 +141,31 @@ class BytePairCodec:
             stale = np.flatnonzero(touched[kept] & ~opens)
 
 
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of each run of consecutive positions, the first, the third and so on."""
+def _best_nearby(ranks: np.ndarray, opens: np.ndarray, reach: int) -> np.ndarray:
+    """For each token, the best rank in a stretch of its fragment that spans ``reach`` both ways.
+
+    Fragments are cut into cells of that size, and the stretch is a cell with its two neighbours.
+    Where these have nothing to merge, it is the whole fragment.
+    """
+    is_first = opens.copy()
+    is_first[::reach] = True
+    cells = np.flatnonzero(is_first)
+    own, leads = np.minimum.reduceat(ranks, cells), opens[cells]
+    best, later = own.copy(), np.flatnonzero(~leads)
+    for cell, neighbour in ((later, later - 1), (later - 1, later)):
+        best[cell] = np.minimum(best[cell], own[neighbour])
+    of_fragment = np.minimum.reduceat(own, np.flatnonzero(leads))[np.cumsum(leads) - 1]
+    best = np.where(best == _NO_MERGE, of_fragment, best)
+    return np.repeat(best, np.diff(cells, append=len(ranks)))
+
+
+def _without_overlaps(pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of each run of consecutive positions, the first, the third and so on.
+
+    A run that follows an equal pair has to wait for it, since that pair may take its first token.
+    """
     run_starts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-    return pairs[(pairs - run_starts) & 1 == 0]
+    return pairs[((pairs - run_starts) & 1 == 0) & (ranks[run_starts - 1] != ranks[pairs])]
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -> DataFrame:
