@@ -80,3 +80,15 @@ def test_empty_tables(spark, labelled, model):
     untaught = identify_languages(corpus(spark, [(1, "ka")]), fit_language_model(labelled.limit(0)))
     assert_rows(untaught.drop("probabilities"), [(1, "und", 0.0)])
     assert_rows(identify_languages(corpus(spark, []), model), [])
+
+
+@pytest.mark.parametrize("doc_id", ["id", "bigint(NULL)"])
+def test_a_rare_language_gets_into_a_small_sample(spark, doc_id):
+    docs = spark.range(50_000).selectExpr(
+        f"{doc_id} AS doc_id",
+        f"IF(id < 3, '{speak('cc', 0, 8)} ', '{speak('aa', 0, 8)} ') || id AS text",
+        "IF(id < 3, 'cc', 'aa') AS lang",
+    )
+    model = fit_language_model(docs, max_training_rows=20, steps=40)
+    found = identify_languages(corpus(spark, [(1, speak("cc", 1)), (2, speak("aa", 2))]), model)
+    assert_rows(found.select("doc_id", "lang_pred"), [(1, "cc"), (2, "aa")])

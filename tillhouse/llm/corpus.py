@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small, matching
+from tillhouse.operators.joins import broadcast_if_small, matching, splittable_join
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.session import write_narrow
 
@@ -58,3 +58,17 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_SCALE))
     share = min(1.0, 2 * max_rows / max(rows.count(), 1))
     return rows.where(draw < share * _SAMPLE_SCALE).orderBy(draw, *rows.columns).limit(max_rows)
+
+
+def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, about as many for each value of ``label`` that has enough.
+
+    A hash of each row gives it a turn among the rows with its label, and the earliest turns are
+    taken. So a rare label is never crowded out. Rows whose label is null are left out.
+    """
+    counts = write_narrow(rows.groupBy(label).agg(F.count("*").alias("_rows")).dropna())
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_SAMPLE_SCALE)) / _SAMPLE_SCALE
+    turns = splittable_join(rows, broadcast_if_small(counts), label)
+    turns = turns.withColumn("_turn", draw * F.col("_rows"))
+    early = turns.where(F.col("_turn") < 2 * max_rows / max(counts.count(), 1))
+    return early.orderBy("_turn", *rows.columns).limit(max_rows).select(*rows.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.blocks import TextBlock, map_blocks, unroll
-from tillhouse.llm.corpus import bounded_sample, text_or_empty, texts
+from tillhouse.llm.corpus import balanced_sample, text_or_empty, texts
 from tillhouse.llm.recurrent import PADDING, ByteGru
 
 UNDETERMINED = "und"
@@ -63,9 +63,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on a segment each of at most ``max_training_rows`` rows.
 
-    The segment lies at a place that a hash of the text chooses, and all languages are drawn equally
-    often. Rows without a language or a letter are passed over. If none is left, the model calls
-    everything undetermined. The same rows give the same model however they are partitioned.
+    The segment lies at a place that a hash of the text chooses. Each language has an equal claim
+    on the sample and on the training steps, so a rare one is learned in a corpus of any size. Rows
+    without a language or a letter are passed over. If none is left, the model calls everything
+    undetermined. The same rows give the same model however they are partitioned.
     """
     places = F.greatest(F.octet_length("text") - SEGMENT_BYTES + 1, F.lit(1))
     start = F.pmod(F.hash("text"), places) + 1
@@ -76,7 +77,7 @@ def fit_language_model(
         .select("doc_id", "lang", F.when(F.expr(_HAS_LETTER), segment).alias("segment"))
     )
     # Texts without a letter leave after the draw, so that counting the rows reads no text.
-    sample = bounded_sample(usable, max_training_rows).toArrow().drop_columns("doc_id").drop_null()
+    sample = balanced_sample(usable, "lang", max_training_rows).drop("doc_id").toArrow().drop_null()
     rng = np.random.default_rng(seed)
     if not len(sample):
         return LanguageModel((UNDETERMINED,), ByteGru.random(units, 1, rng))
