@@ -185,6 +185,31 @@ def test_a_giant_group_proposes_no_pairs(spark):
     assert_rows(occurrences, [(0, 7, 8), (1, 7, 8), (2, -1, 9)])
 
 
+def test_the_confidence_bound_loses_no_rule_and_changes_no_count(spark):
+    rng = random.Random(3)
+    groups = [sorted(rng.sample(range(120), 100)) for _ in range(6)]
+    groups += [sorted(rng.sample(range(110), rng.randrange(1, 4))) for _ in range(900)]
+    members = [(group, item) for group, items in enumerate(groups) for item in items]
+    sizes = Counter(item for _, item in members)
+    pairs = Counter(pair for items in groups for pair in combinations(items, 2))
+    frequent = {(*pair, shared) for pair, shared in pairs.items() if shared >= 3}
+    confident = {row for row in frequent if row[2] / min(sizes[row[0]], sizes[row[1]]) >= 0.3}
+
+    table = frame(spark, "g int, item int", members)
+    occurrences = pair_occurrences(table, ["g"], 3, chunk_size=8, min_confidence=0.3)
+    found = set(rows_of(frequent_pairs(occurrences, 3), "first", "second", "shared"))
+    assert confident and confident <= found <= frequent and len(found) < len(frequent) * 0.7
+
+
+def test_many_giant_groups_pair_only_the_items_that_they_can_make_confident(spark):
+    giants = [(group, item) for group in range(4) for item in range(2001)]
+    singles = list(enumerate([*range(1, 2001)] * 5, start=4))
+    members = frame(spark, "g int, item int", [*giants, *singles, (-1, 7), (-1, 8)])
+    occurrences = pair_occurrences(members, ["g"], min_shared=2, min_confidence=0.5)
+    expected = [(7, 8, 5), *((0, item, 4) for item in range(1, 2001))]
+    assert_rows(frequent_pairs(occurrences, 1), expected)
+
+
 def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
     gap, start = timedelta(minutes=30), datetime(1969, 12, 31, 23, 10)
     later = start + 3 * gap + timedelta(microseconds=1)

@@ -28,7 +28,7 @@ def _baskets(items: DataFrame) -> tuple[DataFrame, int]:
 def basket_rules(items: DataFrame, min_baskets: int = 5, min_confidence: float = 0.1) -> DataFrame:
     """Rules that one product's buyers also buy another, with support, confidence and lift."""
     members, basket_count = _baskets(items)
-    rules = item_neighbours(members, _BASKET, min_baskets).selectExpr(
+    return item_neighbours(members, _BASKET, min_baskets, min_confidence).selectExpr(
         "item AS antecedent_id",
         "neighbour AS consequent_id",
         "shared AS pair_count",
@@ -36,7 +36,6 @@ def basket_rules(items: DataFrame, min_baskets: int = 5, min_confidence: float =
         "shared / item_groups AS confidence",
         f"shared / item_groups / (neighbour_groups / {basket_count}) AS lift",
     )
-    return rules.where(F.col("confidence") >= min_confidence)
 
 
 def frequent_itemsets(

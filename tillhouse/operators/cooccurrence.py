@@ -4,6 +4,9 @@ Items are only ever paired within a chunk of bounded size, or across two such ch
 are first thinned by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): two items that share
 ``t`` groups still meet somewhere when each stays out of its ``t - 1`` largest ones. A giant group
 therefore proposes no pairs at all. It is only asked about the pairs that smaller groups proposed.
+
+Where pairs must also reach a confidence, an item is weak if its crowds alone are too few for that.
+Two weak items are never paired in a crowd either, however many crowds they share.
 """
 
 from collections.abc import Sequence
@@ -11,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_batches
 from tillhouse.operators.joins import lookup, mark_known, matching, not_matching, splittable_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import checkpoint
@@ -20,9 +24,12 @@ CHUNK_SIZE = 256
 _DISTINCT_COUNTS = 500
 
 
+def _sizes(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    return members.groupBy(*group).agg(F.count("*").alias("size"))
+
+
 def _crowds(members: DataFrame, group: Sequence[str], chunk_size: int) -> DataFrame:
-    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
-    return checkpoint(sizes.where(F.col("size") > chunk_size))
+    return checkpoint(_sizes(members, group).where(F.col("size") > chunk_size))
 
 
 def _gather(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,11 +42,27 @@ def _pairs_within(chunks: DataFrame, group: list[str]) -> DataFrame:
     return firsts.selectExpr(*group, "first", f"explode({later}) AS second")
 
 
+def _chunks(crowded: DataFrame, group: list[str], chunk_size: int) -> DataFrame:
+    """Cut each crowd into numbered chunks: first ``strong`` ones, then ``weak`` ones."""
+    is_weak, draw = F.col("is_weak"), F.xxhash64("item")
+    counts = crowded.groupBy(*group).agg(
+        F.ceil(F.count_if(~is_weak) / chunk_size).alias("strong"),
+        F.ceil(F.count_if(is_weak) / chunk_size).alias("weak"),
+    )
+    among_weak = F.col("strong") + F.pmod(draw, F.col("weak"))
+    chunk = F.when(is_weak, among_weak).otherwise(F.pmod(draw, F.col("strong")))
+    numbered = splittable_join(crowded, counts, group).withColumn("chunk", chunk)
+    return _gather(numbered, [*group, "strong", "weak", "chunk"])
+
+
 def _pairs_across(chunks: DataFrame, group: list[str]) -> DataFrame:
-    """Pairs from two chunks of one group. Each pair of chunks is a join key of its own."""
-    others = "explode(sequence(0, chunk_count - 1))"
-    lower = chunks.selectExpr(*group, "chunk AS low", f"{others} AS high", "items AS lows")
-    higher = chunks.selectExpr(*group, f"{others} AS low", "chunk AS high", "items AS highs")
+    """Pairs from a strong chunk and a later one. Each pair of chunks is a join key of its own."""
+    lower = chunks.where("chunk < strong").selectExpr(
+        *group, "chunk AS low", "explode(sequence(0, strong + weak - 1)) AS high", "items AS lows"
+    )
+    higher = chunks.where("strong > 0").selectExpr(
+        *group, "explode(sequence(0, strong - 1)) AS low", "chunk AS high", "items AS highs"
+    )
     tiles = lower.where("low < high").join(higher, [*group, "low", "high"])
     return (
         tiles.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
@@ -49,16 +72,48 @@ def _pairs_across(chunks: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
+def _probe(
+    pairs: DataFrame, sides: dict[str, DataFrame], group: list[str], scope: list[str]
+) -> DataFrame:
+    """Go through the groups of one side of each pair, and keep those that have the other side."""
+    (own, places), (partner, members) = sides.items()
+    asked = splittable_join(pairs, places.withColumnRenamed("item", own), [own, *scope])
+    return matching(asked, members.withColumnRenamed("item", partner), [partner, *group])
+
+
 def _held_back_occurrences(
     pairs: DataFrame, held_back: DataFrame, members: DataFrame, group: list[str], scope: list[str]
 ) -> DataFrame:
     """The occurrences of ``pairs`` in groups that at least one of the two items stayed out of."""
+    by_first = _probe(pairs, {"first": held_back, "second": members}, group, scope)
+    by_second = _probe(pairs, {"second": held_back, "first": members}, group, scope)
+    return by_first.unionByName(by_second).distinct()
 
-    def probe(own: str, partner: str) -> DataFrame:
-        asked = splittable_join(pairs, held_back.withColumnRenamed("item", own), [own, *scope])
-        return matching(asked, members.withColumnRenamed("item", partner), [partner, *group])
 
-    return probe("first", "second").unionByName(probe("second", "first")).distinct()
+def _weak_items(
+    members: DataFrame, group: list[str], scope: list[str], min_confidence: float, chunk_size: int
+) -> DataFrame:
+    """The items of whose groups less than ``min_confidence`` are crowds.
+
+    An item with more partners in small groups than in an average crowd is left out, since pairing
+    it there costs less than asking each crowd about those partners.
+    """
+    size = F.col("size")
+    in_few_crowds = F.count_if(size > chunk_size) / F.count("*") < min_confidence
+    partners = F.sum(F.when(size <= chunk_size, size - 1).otherwise(0))
+    is_weak = in_few_crowds & (partners < F.avg(F.when(size > chunk_size, size)))
+    by_item = splittable_join(members, _sizes(members, group), group).groupBy("item", *scope)
+    return checkpoint(by_item.agg(is_weak.alias("is_weak")).where("is_weak"))
+
+
+def _weak_occurrences(
+    pairs: DataFrame, proposing: DataFrame, group: list[str], scope: list[str]
+) -> DataFrame:
+    """The occurrences of ``pairs`` in crowds that left them unpaired because both are weak."""
+    weak = proposing.where("is_weak").select("item", *group)
+    seconds = weak.selectExpr("item AS second", *scope).distinct()
+    asked = matching(pairs, seconds, seconds.columns)
+    return _probe(asked, {"first": weak, "second": weak}, group, scope)
 
 
 def pair_occurrences(
@@ -68,13 +123,15 @@ def pair_occurrences(
     scope: Sequence[str] = (),
     chunk_size: int = CHUNK_SIZE,
     passive: DataFrame | None = None,
+    min_confidence: float = 0.0,
 ) -> DataFrame:
     """One row per group and pair of its items, with ``first`` less than ``second``.
 
-    ``members`` has one row per group and ``item``, and is read more than once. Every pair that
-    shares ``min_shared`` groups or more has all its rows. Rarer pairs may be left out. Each value
-    of the ``scope`` columns is a separate problem. The items listed in ``passive`` stay out of all
-    crowded groups, so their pairs are only sure to appear if they share a smaller group too.
+    ``members`` has one row per group and ``item``, and is read more than once. A pair has all its
+    rows or none. It has them if it shares ``min_shared`` groups or more, and these are at least the
+    share ``min_confidence`` of the groups of one of its items. Each value of the ``scope`` columns
+    is a separate problem. The items listed in ``passive`` stay out of all crowded groups, so their
+    pairs are only sure to appear if they share a smaller group too.
     """
     scope = list(scope)
     group = [*groups, *scope]
@@ -89,16 +146,22 @@ def pair_occurrences(
     if passive is not None:
         held_back = held_back.union(matching(crowded, passive, "item").select("item", *group))
     held_back = checkpoint(held_back.distinct())
-    proposing = lookup(not_matching(members, held_back, ["item", *group]), crowds, group)
-    chunk_count = F.ceil(F.coalesce("size", F.lit(1)) / chunk_size)
-    chunk = F.pmod(F.xxhash64("item"), chunk_count)
-    chunked = proposing.withColumns({"chunk_count": chunk_count, "chunk": chunk})
-    chunks = checkpoint(_gather(chunked, [*group, "chunk_count", "chunk"]))
-
-    across = _pairs_across(chunks.where("chunk_count > 1"), group)
-    proposed = checkpoint(_pairs_within(chunks, group).unionByName(across))
+    proposing = not_matching(crowded, held_back, ["item", *group])
+    if min_confidence:
+        weak = _weak_items(members, group, scope, min_confidence, chunk_size)
+        proposing = checkpoint(mark_known(proposing, weak, ["item", *scope], "is_weak"))
+    else:
+        proposing = proposing.withColumn("is_weak", F.lit(False))
+    chunks = checkpoint(_chunks(proposing, group, chunk_size))
+
+    small = _gather(not_matching(members, crowds, group), group)
+    whole = small.unionByName(chunks.where("chunk < strong").select(*small.columns))
+    proposed = checkpoint(_pairs_within(whole, group).unionByName(_pairs_across(chunks, group)))
     pairs = proposed.select(*scope, "first", "second").distinct()
-    return proposed.unionByName(_held_back_occurrences(pairs, held_back, crowded, group, scope))
+    found = [proposed, _held_back_occurrences(pairs, held_back, crowded, group, scope)]
+    if min_confidence:
+        found.append(_weak_occurrences(pairs, proposing, group, scope))
+    return union_batches(found)
 
 
 def frequent_pairs(occurrences: DataFrame, min_shared: int, scope: Sequence[str] = ()) -> DataFrame:
@@ -128,14 +191,18 @@ def _with_group_counts(neighbours: DataFrame, counts: DataFrame) -> DataFrame:
     return neighbours
 
 
-def item_neighbours(members: DataFrame, groups: Sequence[str], min_shared: int) -> DataFrame:
-    """Each ``item`` and ``neighbour`` that share at least ``min_shared`` groups, in both orders.
+def item_neighbours(
+    members: DataFrame, groups: Sequence[str], min_shared: int, min_confidence: float = 0.0
+) -> DataFrame:
+    """Each ``item`` with every ``neighbour`` that is in enough of its groups.
 
-    ``shared`` counts these groups; ``item_groups`` and ``neighbour_groups`` count each one's own.
+    ``shared`` counts these groups, which are at least ``min_shared`` and at least the share
+    ``min_confidence`` of the item's. ``item_groups`` and ``neighbour_groups`` count each one's own.
     """
     members, counts = frequent_members(members, min_shared)
-    pairs = frequent_pairs(pair_occurrences(members, groups, min_shared), min_shared)
-    return _with_group_counts(_both_ways(pairs), counts)
+    occurrences = pair_occurrences(members, groups, min_shared, min_confidence=min_confidence)
+    neighbours = _with_group_counts(_both_ways(frequent_pairs(occurrences, min_shared)), counts)
+    return neighbours.where(F.col("shared") / F.col("item_groups") >= min_confidence)
 
 
 def _crowd_classes(crowded: DataFrame, groups: Sequence[str], counts: DataFrame) -> DataFrame:
