@@ -150,6 +150,18 @@ def test_cut_and_spliced_bodies_parse_exactly_when_python_parses_them(spark):
     assert found == dict(enumerate(map(parse_or_none, bodies)))
 
 
+def test_the_last_repeated_member_counts(spark):
+    bodies = frame(spark, "body string", [('{"a":1,"b":{"c":1,"c":2},"a":3}',)])
+    parsed = with_json(bodies, "body", "value")
+    assert_rows(parsed.selectExpr("to_json(value)"), [('{"a":3,"b":{"c":2}}',)])
+
+
+def test_lenient_dialects_are_not_json(spark):
+    bodies = ["{'a':1}", '{"a":NaN}', "[Infinity]", "{a:1}", "[01]", "[1,]", "/**/1", '"\t"', None]
+    parsed = with_json(frame(spark, "n int, body string", enumerate(bodies)), "body", "value")
+    assert_rows(parsed.where("value IS NOT NULL").select("n"), [])
+
+
 def test_a_document_too_large_for_the_parser_is_not_called_invalid(spark):
     body = """'{"product_key":"' || repeat('x', 21000000 + int(id)) || '"}' AS body"""
     with pytest.raises(PySparkException, match="too large to parse"):
