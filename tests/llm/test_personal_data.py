@@ -78,6 +78,17 @@ def test_discoveries_vouch_for_new_patterns_in_the_next_pass(spark):
     assert discovered(spark, texts) == {*local, "PX-90210"}
 
 
+def test_a_pattern_gains_nothing_from_its_own_discoveries(spark):
+    guesses = [f"ORD-{number}" for number in range(1000, 1008)]
+    texts = [f"sent to user{number}@b.example" for number in range(16)]
+    texts += [f"sent to {guess}" for guess in guesses]
+    texts += [f"part number {value}" for value in [*guesses, "BOLT-77"]]
+    found = find_personal_data(corpus(spark, enumerate(texts)), options=Bootstrapping(passes=5))
+    spans = found.selectExpr("doc_id", "inline(spans)").where("kind = 'identifier'")
+    # 'sent to _' has 16 seeds among 24 instances, which is too weak to carry 'part number _'.
+    assert_rows(spans.select("doc_id", "confidence"), [(at, 16 / 25) for at in range(16, 32)])
+
+
 def test_copies_give_no_support_and_failed_checks_stay_out(spark):
     texts = ["write to a@b.example"] * 30 + ["write to A123456"]
     texts += [f"host address 10.0.0.{number}" for number in (*range(20), 999)]
@@ -89,7 +100,7 @@ def test_known_identifiers_seed_their_own_patterns(spark):
     seeds = frame(spark, "value string", [(text[-7:],) for text in texts[:5]])
     assert discovered(spark, texts, seeds=seeds) == {text[-7:] for text in texts}
     patterns = learn_patterns(corpus(spark, enumerate(texts)), seeds)
-    assert_rows(patterns.select("pattern", "support"), [("card _", 6), ("loyalty card _", 6)])
+    assert_rows(patterns.select("pattern", "support"), [("card _", 5), ("loyalty card _", 5)])
 
 
 def test_redaction_merges_overlapping_spans(spark):

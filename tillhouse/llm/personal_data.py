@@ -8,9 +8,11 @@ and Gravano, 2000) and Espresso (Pantel and Pennacchiotti, 2006):
 * A pattern's confidence is the mean confidence of the distinct instances that it is seen with.
 * A candidate's confidence is that of the best trusted pattern that it is seen with.
 
-What one pass discovers vouches for new patterns in the next. Confidence falls with each such step,
-and numbers that have the form of a seed but fail its test count against their patterns. The graph
-holds each pair once, so a passage that is copied a million times weighs as much as one.
+What one pass discovers vouches for new patterns in the next. Patterns and instances keep the
+confidence with which they were first accepted, so nothing gains from its own discoveries, and
+confidence falls with each step away from the seeds. Numbers that have the form of a seed but fail
+its test count against their patterns. The graph holds each pair once, so a passage that is copied a
+million times weighs as much as one.
 """
 
 from collections.abc import Callable
@@ -20,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import keyed_texts
-from tillhouse.operators.joins import lookup, splittable_join
-from tillhouse.session import write_and_reread
+from tillhouse.operators.joins import lookup, not_matching, splittable_join
+from tillhouse.session import write_and_reread, write_narrow
 
 DISCOVERED = "identifier"
 
@@ -86,6 +88,8 @@ _MIN_CANDIDATE_LENGTH = 6
 _CONTEXT_CHARACTERS = 64
 # How many words before and after an instance make a pattern.
 _PATTERN_SHAPES = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
+# Decimals add up to the same total in any order, so a threshold cannot waver between runs.
+_CONFIDENCE_TYPE = "decimal(7, 6)"
 
 
 @dataclass(frozen=True)
@@ -170,33 +174,32 @@ def _trusted_patterns(graph: DataFrame, known: DataFrame, options: Bootstrapping
         .groupBy("pattern")
         .agg(F.count_if(F.col("confidence") > 0).alias("support"), confidence.alias("confidence"))
         .where(f"support >= {options.min_support} AND confidence >= {options.min_confidence}")
+        .withColumn("confidence", F.col("confidence").cast(_CONFIDENCE_TYPE))
     )
 
 
 def _bootstrap(
     mentions: DataFrame, seeds: DataFrame | None, options: Bootstrapping
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``confidence`` of each known ``value``, and the patterns that these make trusted."""
+    """The ``confidence`` of each known ``value``, and the patterns that were trusted on the way."""
     graph = mentions.select("value", F.explode("patterns").alias("pattern"))
     graph = write_and_reread(graph.distinct())
     verdicts = mentions.select("value", "verdict")
     if seeds is not None:
         verdicts = verdicts.union(seeds.select("value", F.lit(True)))
-    # Decimals add up to the same total in any order, so a threshold cannot waver between runs.
-    exact = "decimal(7, 6)"
-    fixed = verdicts.dropna().groupBy("value").agg(F.max("verdict").cast(exact).alias("confidence"))
-    known = fixed = write_and_reread(fixed)
+    is_seed = F.max("verdict").cast(_CONFIDENCE_TYPE).alias("confidence")
+    known = write_narrow(verdicts.dropna().groupBy("value").agg(is_seed))
+    trusted = _trusted_patterns(graph, known, options).where(F.lit(False))
     for _ in range(options.passes):
-        proposed = splittable_join(graph, _trusted_patterns(graph, known, options), "pattern")
-        ranked = fixed.withColumn("is_fixed", F.lit(True)).union(
-            proposed.select("value", F.col("confidence").cast(exact), F.lit(False))
-        )
-        best = F.expr("nvl(max(confidence) FILTER (WHERE is_fixed), max(confidence))")
-        n_before = known.count()
-        known = write_and_reread(ranked.groupBy("value").agg(best.alias("confidence")))
-        if known.count() == n_before:
+        scored = _trusted_patterns(graph, known, options)
+        new_patterns = write_narrow(not_matching(scored, trusted, "pattern"))
+        if new_patterns.isEmpty():
             break
-    return known, _trusted_patterns(graph, known, options)
+        by_value = splittable_join(graph, new_patterns, "pattern").groupBy("value")
+        proposed = by_value.agg(F.max("confidence").alias("confidence"))
+        known = known.unionByName(write_narrow(not_matching(proposed, known, "value")))
+        trusted = trusted.unionByName(new_patterns)
+    return known, trusted
 
 
 def _spans(scanned: DataFrame, seeds: DataFrame | None, options: Bootstrapping) -> DataFrame:
@@ -243,7 +246,7 @@ def find_personal_data(
 def learn_patterns(
     docs: DataFrame, seeds: DataFrame | None = None, options: Bootstrapping = Bootstrapping()
 ) -> DataFrame:
-    """For review, each trusted ``pattern`` with its ``support`` and ``confidence``."""
+    """For review, each ``pattern`` with the ``support`` and ``confidence`` that won it trust."""
     mentions = write_and_reread(_mentions(write_and_reread(_scan(docs))))
     return _bootstrap(mentions, seeds, options)[1]
 
