@@ -19,6 +19,7 @@ from tillhouse.operators.joins import (
 )
 from tillhouse.operators.ranking import first_per_key, last_per_key
 from tillhouse.operators.rules import Rules
+from tillhouse.operators.sieves import Sieve
 from tillhouse.run import Run
 from tillhouse.schemas.declare import Table
 from tillhouse.schemas.fields import ADDRESS_COLUMNS
@@ -108,6 +109,7 @@ def load_orders(
     table, accepted = run.table(FACT_TRANSACTION), rules.accepted(screened)
     loaded = table.read().select(_ORDER_KEY, "source", "source_id")
     if table.folders():
+        loaded = Sieve.of(accepted, _ORDER_KEY).caught(loaded)
         loaded = checkpoint(matching(loaded, accepted.select(_ORDER_KEY).distinct(), _ORDER_KEY))
     new_orders = not_matching(first_per_key(accepted, _ORDER_KEY, _PRECEDENCE), loaded, _ORDER_KEY)
     new_orders = new_orders.withColumn("transaction_time", time_of_day("created_at"))
@@ -120,6 +122,16 @@ def load_orders(
     return table.read()
 
 
+def _with_order_id(lines: DataFrame, orders: DataFrame, only_loaded_headers: bool) -> DataFrame:
+    """Add ``transaction_id``. A key has one stored order, so its header is compared afterwards."""
+    if not only_loaded_headers:
+        return lookup(lines, orders.select(_ORDER_KEY, "transaction_id"), _ORDER_KEY)
+    headers = orders.selectExpr(_ORDER_KEY, "transaction_id", "source AS _from", "source_id AS _id")
+    own_id = F.expr("IF(source <=> _from AND source_transaction_id = _id, transaction_id, NULL)")
+    rows = lookup(lines, headers, _ORDER_KEY)
+    return rows.withColumn("transaction_id", own_id).drop("_from", "_id")
+
+
 def load_lines(
     run: Run, staged: DataFrame, *, only_loaded_headers: bool = True
 ) -> tuple[DataFrame, DataFrame]:
@@ -130,22 +142,21 @@ def load_lines(
     lines of the other are rejected, so that the order is not doubled.
     """
     fact = FACT_TRANSACTION_ITEM
-    near_lines, near_orders = value_ranges(staged, "source_id", "source_transaction_id")
-    product_ids = run.table(DIM_PRODUCT).read().select("product_key", "product_id")
-    orders = run.table(FACT_TRANSACTION).read()
-
-    rows = lookup(staged.drop(*_STAGING_STAMPS).distinct(), product_ids, "product_key")
-    if only_loaded_headers:
-        header = _header("source_transaction_id")
-        orders = orders.withColumnRenamed("source_id", "source_transaction_id").where(near_orders)
-        rows = lookup(rows.select("*", header), orders.select(header, "transaction_id"), "header")
-    else:
-        rows = lookup(rows, orders.select(_ORDER_KEY, "transaction_id"), _ORDER_KEY)
-    screened = checkpoint(rules.screen(rows.drop("header"), line_rules()))
-
-    stored = run.table(fact).read().where(near_lines)
     # Source systems number their lines independently, so an id only counts within its order.
     line = ["transaction_id", "source_id"]
+    product_ids = run.table(DIM_PRODUCT).read().select("product_key", "product_id")
+    orders, stored = run.table(FACT_TRANSACTION).read(), run.table(fact).read().select(*line)
+    if run.table(fact).folders():
+        near_lines, near_orders = value_ranges(staged, "source_id", "source_transaction_id")
+        stored = Sieve.of(staged, "source_id").caught(stored.where(near_lines))
+        if only_loaded_headers:
+            orders = orders.selectExpr("*", "source_id AS source_transaction_id").where(near_orders)
+        orders = Sieve.of(staged, _ORDER_KEY).caught(orders)
+
+    rows = _with_order_id(staged.drop(*_STAGING_STAMPS).distinct(), orders, only_loaded_headers)
+    rows = lookup(rows, product_ids, "product_key")
+    screened = checkpoint(rules.screen(rows, line_rules()))
+
     new_lines = not_yet_stored(rules.accepted(screened), stored, line)
     _, set_aside = together(
         run.spark,

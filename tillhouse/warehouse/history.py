@@ -7,12 +7,13 @@ its orders and lines that lack nothing but a loaded parent.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching, not_matching, splittable_join
+from tillhouse.operators.joins import not_matching, splittable_join
+from tillhouse.operators.sieves import Sieve
 from tillhouse.run import Run
 from tillhouse.schemas.declare import Field, Table
 from tillhouse.schemas.extracts import ENTITIES
 from tillhouse.schemas.warehouse import SOURCE_ID, TARGETS
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, write_and_reread
 from tillhouse.sources.tables import Dataset
 from tillhouse.warehouse.staging import NATURAL_KEYS, PARENTS, SYSTEM, key_maps
 
@@ -49,8 +50,10 @@ def remember_ids(run: Run, dataset: Dataset) -> dict[str, DataFrame]:
         table, identity = run.table(_id_table(entity)), _identity(entity)
         is_first_batch = not table.folders()
         table.upsert(offered[entity], run.batch_id)
-        wanted = dataset[_CHILDREN[entity]].select(*identity).distinct()
-        return table.read() if is_first_batch else matching(table.read(), wanted, identity)
+        if is_first_batch:
+            return table.read()
+        wanted = dataset[_CHILDREN[entity]].select(*identity).dropna()
+        return write_and_reread(table.rows_for(wanted))
 
     return dict(zip(offered, concurrently(run.spark, remember, offered)))
 
@@ -59,11 +62,14 @@ def with_waiting_rows(run: Run, dataset: Dataset) -> dict[str, DataFrame]:
     """The dataset with the orders and lines that still wait, unless it sends them anew."""
 
     def extended(entity: str) -> DataFrame:
-        identity, waiting = _identity(entity), run.table(_waiting_table(entity)).read()
-        resent = dataset[entity].select(*identity).distinct()
-        return dataset[entity].unionByName(not_matching(waiting, resent, identity).drop("reason"))
+        identity, table = _identity(entity), run.table(_waiting_table(entity))
+        waiting = table.read().drop("reason")
+        if table.folders():
+            resent = Sieve.of(waiting, identity).caught(dataset[entity].select(*identity))
+            waiting = write_and_reread(not_matching(waiting, resent.distinct(), identity))
+        return dataset[entity].unionByName(waiting)
 
-    return {**dataset, **{entity: extended(entity) for entity in PARENTS}}
+    return {**dataset, **dict(zip(PARENTS, concurrently(run.spark, extended, PARENTS)))}
 
 
 def keep_waiting_rows(run: Run, offered: Dataset) -> None:
@@ -72,7 +78,8 @@ def keep_waiting_rows(run: Run, offered: Dataset) -> None:
     def keep(entity: str) -> None:
         identity, rejections = _identity(entity), run.table(_rejections(entity)).read(run.batch_id)
         orphans = rejections.where(_LACKS_PARENT).toDF(*identity, "reason").distinct()
-        rows = splittable_join(offered[entity], orphans, identity).distinct()
+        near = Sieve.of(orphans, identity).caught(offered[entity])
+        rows = splittable_join(near, orphans, identity).distinct()
         run.table(_waiting_table(entity)).replace(rows, run.batch_id)
 
     concurrently(run.spark, keep, PARENTS)
