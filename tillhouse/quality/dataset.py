@@ -10,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.distinct import distinct_counts
 from tillhouse.operators.frames import labelled, union_batches
 from tillhouse.operators.joins import not_matching
-from tillhouse.operators.profiles import frequencies
 from tillhouse.schemas import extracts
 from tillhouse.schemas.declare import NUMERIC_FAMILIES, Field, Table, type_family
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -88,12 +88,12 @@ def _scan(entity: str, rows: DataFrame, checks: list[_Check]) -> DataFrame:
 def _surplus_values(rows: DataFrame, table: Table) -> Iterator[DataFrame]:
     keys = [field.name for field in table.fields if field.unique]
     if keys:
-        counts = frequencies({table.name: rows.select(*keys)})
-        yield counts.where("frequency > 1 AND NOT is_null").selectExpr(
+        counts = distinct_counts({table.name: rows.select(*keys)})
+        yield counts.selectExpr(
             "table_name AS entity",
             "'unique' AS check_name",
             "column_name",
-            "frequency - 1 AS offending",
+            "row_count - null_count - distinct_count AS offending",
         )
 
 
@@ -108,7 +108,16 @@ def _orphans(
             ids = parent.select(F.col(parent_id).try_cast(field.type).alias("id")).distinct()
             counts = not_matching(counts, ids, "id")
         finding = dict(zip(_FINDING, (table.name, "reference", field.name)))
-        yield labelled(counts.selectExpr("count AS offending"), **finding)
+        yield labelled(counts.selectExpr("sum(count) AS offending"), **finding)
+
+
+def _findings(entity: str, dataset: Mapping[str, DataFrame]) -> DataFrame:
+    """Each check that shuffles is a job of its own, so that it spreads over all the cores."""
+    rows, declared = dataset[entity], extracts.DECLARED[entity]
+    present = declared.without(*set(declared.columns) - set(rows.columns))
+    scanned = _scan(entity, rows, [*_layout_checks(rows, declared), *_row_checks(present)])
+    orphans = concurrently(rows.sparkSession, checkpoint, _orphans(rows, present, dataset))
+    return union_batches([scanned, *_surplus_values(rows, present), *orphans])
 
 
 def verify_dataset(dataset: Mapping[str, DataFrame]) -> DataFrame:
@@ -118,20 +127,13 @@ def verify_dataset(dataset: Mapping[str, DataFrame]) -> DataFrame:
     their types are compared first. They give rows only where they differ, and the checks on values
     then cover the columns that are there.
     """
-    findings = []
-    for entity, rows in dataset.items():
-        declared = extracts.DECLARED.get(entity)
-        if declared is None:
-            log.warning("Skipping %s, which has no declared schema.", entity)
-            continue
-        present = declared.without(*set(declared.columns) - set(rows.columns))
-        findings += [
-            _scan(entity, rows, [*_layout_checks(rows, declared), *_row_checks(present)]),
-            *_surplus_values(rows, present),
-            *_orphans(rows, present, dataset),
-        ]
-    if not findings:
+    entities = [entity for entity in dataset if entity in extracts.DECLARED]
+    for entity in sorted(dataset.keys() - entities):
+        log.warning("Skipping %s, which has no declared schema.", entity)
+    if not entities:
         raise ValueError("None of the tables has a declared schema.")
+    spark = dataset[entities[0]].sparkSession
+    findings = concurrently(spark, lambda entity: _findings(entity, dataset), entities)
 
     severity = F.when(F.col("check_name").isin(*WARNINGS), "warning").otherwise("error")
     report = checkpoint(
