@@ -10,11 +10,11 @@ from tillhouse.functions.times import DateRange, date_id, time_of_day
 from tillhouse.operators import rules
 from tillhouse.operators.frames import conform, no_rows, union_batches
 from tillhouse.operators.joins import (
+    broadcast_if_small,
     lookup,
     mark_known,
     matching,
     not_matching,
-    not_yet_stored,
     value_ranges,
 )
 from tillhouse.operators.ranking import first_per_key, last_per_key
@@ -153,16 +153,19 @@ def load_lines(
             orders = orders.selectExpr("*", "source_id AS source_transaction_id").where(near_orders)
         orders = Sieve.of(staged, _ORDER_KEY).caught(orders)
 
-    rows = _with_order_id(staged.drop(*_STAGING_STAMPS).distinct(), orders, only_loaded_headers)
-    rows = lookup(rows, product_ids, "product_key")
+    rows = _with_order_id(staged.drop(*_STAGING_STAMPS), orders, only_loaded_headers)
+    rows = lookup(rows, broadcast_if_small(product_ids), "product_key")
     screened = checkpoint(rules.screen(rows, line_rules()))
 
-    new_lines = not_yet_stored(rules.accepted(screened), stored, line)
-    _, set_aside = together(
-        run.spark,
-        lambda: _append(run, fact, new_lines, line),
-        lambda: run.quarantine(fact.name, screened),
-    )
+    def append() -> None:
+        # Only lines whose id comes up twice, here or in the table, are shuffled to be compared.
+        accepted = rules.accepted(screened)
+        repeats = Sieve.of_repeats(accepted.select(*line).union(stored), line)
+        compared = not_matching(repeats.caught(accepted).distinct(), repeats.caught(stored), line)
+        _append(run, fact, repeats.cleared(accepted).unionByName(compared), line)
+
+    refused = rules.rejected(screened).distinct()
+    _, set_aside = together(run.spark, append, lambda: run.quarantine(fact.name, refused))
     return run.table(fact).read(), set_aside
 
 

@@ -1,6 +1,6 @@
 """Accounting for every row of an extract by what the warehouse and its quarantines hold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
@@ -52,17 +52,34 @@ def _stored_rows(run: Run, entity: str, source: str) -> DataFrame:
     return rows if layout.merge_key else matching(rows, orders, FACT_TRANSACTION.id_column)
 
 
-def _outcomes(run: Run, entity: str, extract: DataFrame, source: str) -> DataFrame:
-    key = F.struct(*TARGETS[entity].merge_key or ["source_id"]).alias("key")
-    offered = extract.withColumnRenamed(ENTITIES[entity].id_column, "source_id")
-    stored = _stored_rows(run, entity, source).groupBy(key).agg(F.count("*").alias("stored"))
+def _by_key(offered: DataFrame, stored: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
+    """A dimension's ids, copies and stored rows, by key and outcome."""
     by_id = offered.groupBy("source_id", key).count()
     by_key = (
-        lookup(by_id, _rejected_ids(run, entity, source), "source_id")
+        lookup(by_id, rejected, "source_id")
         .groupBy("key", F.expr(_OUTCOME).alias("outcome"))
         .agg(F.count("*").alias("ids"), F.sum("count").alias("copies"))
     )
-    shares = lookup(by_key, stored, "key").selectExpr(_SHARES)
+    return lookup(by_key, stored.groupBy(key).agg(F.count("*").alias("stored")), "key")
+
+
+def _by_id(offered: DataFrame, stored: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``_by_key`` for a fact. Its key is the id, so one grouping counts both sides."""
+    sides = offered.selectExpr("source_id", "true AS is_offered")
+    sides = sides.union(stored.selectExpr("source_id", "false"))
+    by_id = sides.groupBy("source_id").agg(
+        F.expr("count_if(is_offered) AS copies"), F.expr("count_if(NOT is_offered) AS stored")
+    )
+    judged = lookup(by_id.where("copies > 0"), rejected, "source_id")
+    return judged.selectExpr(f"{_OUTCOME} AS outcome", "1L AS ids", "copies", "stored")
+
+
+def _outcomes(run: Run, entity: str, extract: DataFrame, source: str) -> DataFrame:
+    offered = extract.withColumnRenamed(ENTITIES[entity].id_column, "source_id")
+    sides = offered, _stored_rows(run, entity, source), _rejected_ids(run, entity, source)
+    key = TARGETS[entity].merge_key
+    counts = _by_key(*sides, F.struct(*key).alias("key")) if key else _by_id(*sides)
+    shares = counts.selectExpr(_SHARES)
     size = extract.agg(F.count("*").alias("extract_rows"))
     return labelled(union_batches([shares, size]), table_name=ENTITIES[entity].name)
 
