@@ -38,3 +38,21 @@ def test_only_repeated_lines_are_compared_whole(spark, run, next_run, monkeypatc
     assert ids == [(number, number) for number in range(1, 503)]
     assert rows_of(set_aside, "source_id", "reason") == [(-1, "unknown_transaction")]
     assert max(compared) < 10
+
+
+def test_only_headers_that_share_a_key_compete(run, next_run, monkeypatch):
+    competing, first_per_key = [], facts.first_per_key
+
+    def counting(rows, *others):
+        competing.append(rows.count())
+        return first_per_key(rows, *others)
+
+    monkeypatch.setattr(facts, "first_per_key", counting)
+    keys = {number: f"T{number}" for number in range(500)}
+    load_orders(run, keys | {600: "T7"})
+    orders = load_orders(next_run, {8: "T8", 601: "T9", 602: "new"})
+    assert sorted(rows_of(orders, "source_id", "transaction_key")) == [*keys.items(), (602, "new")]
+    for step, refused in ((run, 600), (next_run, 601)):
+        set_aside = step.saved("quarantine/fact_transaction", "source_id bigint, reason string")
+        assert rows_of(set_aside) == [(refused, "duplicate_key")]
+    assert max(competing) < 10

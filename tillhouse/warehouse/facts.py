@@ -102,7 +102,7 @@ def load_orders(
     rows = rows.withColumnRenamed("transaction_date", "created_at")
     rows = rows.withColumn("date_id", date_id("created_at"))
     rows = mark_known(rows, run.table(DIM_DATE).read(), "date_id", "in_calendar")
-    rows = lookup(rows, location_ids, location_ids.drop("location_id").columns)
+    rows = lookup(rows, broadcast_if_small(location_ids), location_ids.drop("location_id").columns)
     rows = lookup(rows, customer_ids, "customer_key")
     screened = checkpoint(rules.screen(rows, order_rules() if checks is None else checks))
 
@@ -111,9 +111,13 @@ def load_orders(
     if table.folders():
         loaded = Sieve.of(accepted, _ORDER_KEY).caught(loaded)
         loaded = checkpoint(matching(loaded, accepted.select(_ORDER_KEY).distinct(), _ORDER_KEY))
-    new_orders = not_matching(first_per_key(accepted, _ORDER_KEY, _PRECEDENCE), loaded, _ORDER_KEY)
+    # Only headers whose key comes up twice, here or in the table, are shuffled to be compared.
+    repeats = Sieve.of_repeats(union_batches([accepted, loaded]), _ORDER_KEY)
+    rivals = checkpoint(repeats.caught(accepted))
+    winners = not_matching(first_per_key(rivals, _ORDER_KEY, _PRECEDENCE), loaded, _ORDER_KEY)
+    new_orders = repeats.cleared(accepted).unionByName(winners)
     new_orders = new_orders.withColumn("transaction_time", time_of_day("created_at"))
-    set_aside = screened.unionByName(_resubmissions(accepted, loaded))
+    set_aside = screened.unionByName(_resubmissions(rivals, loaded))
     together(
         run.spark,
         lambda: _append(run, FACT_TRANSACTION, new_orders, ["created_at", _ORDER_KEY]),
