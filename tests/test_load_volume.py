@@ -1,9 +1,13 @@
 """Loads move whole rows no more often than they have to."""
 
-from tests.support import frame, rows_of
+import pytest
+
+from tests.support import frame, rows_of, write_tables
 from tillhouse.operators import rules
+from tillhouse.plans import warehouse as jobs
 from tillhouse.schemas import warehouse
-from tillhouse.warehouse import dimensions, facts
+from tillhouse.session import scoped_conf
+from tillhouse.warehouse import dimensions, facts, refresh
 
 LINE = dict(quantity=1, unit_price=1, line_total=1, created_at="2025-01-01")
 
@@ -56,3 +60,19 @@ def test_only_headers_that_share_a_key_compete(run, next_run, monkeypatch):
         set_aside = step.saved("quarantine/fact_transaction", "source_id bigint, reason string")
         assert rows_of(set_aside) == [(refused, "duplicate_key")]
     assert max(competing) < 10
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "16m"), ("100m", "100m")])
+def test_a_refresh_sizes_its_tasks_and_restores_the_session(
+    spark, tmp_path, monkeypatch, chosen, used
+):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def stop(*arguments):
+        raise InterruptedError(spark.conf.get(size, None))
+
+    monkeypatch.setattr(refresh, "stage_for_loading", stop)
+    with scoped_conf(spark, {size: chosen} if chosen else {}):
+        with pytest.raises(InterruptedError, match=used):
+            jobs.refresh_warehouse(spark, write_tables(tmp_path))
+        assert spark.conf.get(size, None) == chosen

@@ -15,7 +15,7 @@ from tillhouse.run import Run
 from tillhouse.schemas import warehouse as star
 from tillhouse.schemas.declare import TOTAL, Table
 from tillhouse.schemas.extracts import ENTITIES
-from tillhouse.session import together, write_and_reread
+from tillhouse.session import sized_for_sorting, together, write_and_reread
 from tillhouse.sources.tables import Dataset
 from tillhouse.warehouse import dimensions, facts, history
 from tillhouse.warehouse.calendar import load_calendar
@@ -67,16 +67,18 @@ def refresh(run: Run, dataset: Dataset, calendar: DateRange, source: str) -> Non
     if history.is_closed(run):
         return
     named = {entity: rows.withColumn(SYSTEM, F.lit(source)) for entity, rows in dataset.items()}
-    offered = history.with_waiting_rows(run, named)
-    parents = history.remember_ids(run, offered)
-    staged = stage_for_loading(run, offered, parents)
-
-    if not run.has_saved(VALIDATION_REPORT):
-        tables = {ENTITIES[entity].name: rows for entity, rows in dataset.items()}
-        run.save(VALIDATION_REPORT, verify_dataset(tables), "json")
-
-    load_star(run, {**staged, "locations": offered["locations"]}, parents["locations"], calendar)
-    history.keep_waiting_rows(run, offered)
+    with sized_for_sorting(run.spark):
+        offered = history.with_waiting_rows(run, named)
+        parents = history.remember_ids(run, offered)
+        staged = stage_for_loading(run, offered, parents)
+
+        if not run.has_saved(VALIDATION_REPORT):
+            tables = {ENTITIES[entity].name: rows for entity, rows in dataset.items()}
+            run.save(VALIDATION_REPORT, verify_dataset(tables), "json")
+
+        staged["locations"] = offered["locations"]
+        load_star(run, staged, parents["locations"], calendar)
+        history.keep_waiting_rows(run, offered)
 
 
 def split_into_deltas(
