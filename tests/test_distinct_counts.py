@@ -4,6 +4,7 @@ import re
 
 from tests.support import frame, recorded_plans, rows_of
 from tillhouse.operators.distinct import value_groups
+from tillhouse.operators.profiles import column_profile
 from tillhouse.quality.dataset import verify_dataset
 
 IDS = (None, None, 0, 0, 31, 32, 63, 63, 64, -1, -1, -64, -65, 2**63 - 1, -(2**63), -(2**63))
@@ -20,3 +21,17 @@ def test_repeated_ids_are_counted_without_a_name_beside_each(spark):
         report = verify_dataset({"raw_customers": people})
     assert rows_of(report.where("check_name = 'unique'"), "offending") == [(4,)]
     assert not NAME_WITH_EACH_VALUE.search("".join(plans))
+
+
+def test_a_profile_is_exact_without_a_name_beside_each_value(spark):
+    cells = [(number, 5, "ab"[at % 2], None if at else True) for at, number in enumerate(IDS)]
+    rows = frame(spark, "id bigint, small tinyint, text string, flag boolean", cells)
+    with recorded_plans(spark) as plans:
+        profile = column_profile({"t": rows}).drop("table_name", "position", "type_family")
+        assert rows_of(profile) == [
+            ("flag", 16, 15, 1, "true"),
+            ("id", 16, 2, 10, None),
+            ("small", 16, 0, 1, None),
+            ("text", 16, 0, 2, "a|b"),
+        ]
+    assert not NAME_WITH_EACH_VALUE.search("".join(plans))

@@ -6,10 +6,11 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import quoted
+from tillhouse.operators.distinct import distinct_counts
 from tillhouse.operators.frames import labelled, literal_rows, union_batches
 from tillhouse.operators.ranking import number_rows
 from tillhouse.schemas.declare import type_family
@@ -96,30 +97,21 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return counts.unpivot([], names, "column_name", "null_count").where("null_count > 0")
 
 
-def column_profile(tables: Tables) -> DataFrame:
-    """Type, rows, nulls and exact distinct count of each column, and its values if they are few."""
-    counts = {
-        "row_count": F.sum("frequency"),
-        "null_count": F.expr("sum(frequency) FILTER (WHERE is_null)"),
-        "distinct_count": F.expr("count_if(NOT is_null)"),
-    }
+def _value_list(family: str) -> list[Column]:
+    if family not in CATEGORICAL:
+        return [F.lit(None).cast("string").alias("value_list")]
     # A frequent-items sketch serves as a set of bounded size. It is exact while it has room, and
     # it is only consulted for columns that fill a fraction of that room.
-    few = f"approx_top_k(value, {MAX_LISTED_VALUES}, {4 * MAX_LISTED_VALUES})"
-    value_list = F.when(
-        counts["distinct_count"].between(1, MAX_LISTED_VALUES),
-        F.array_join(F.sort_array(F.expr(f"{few} FILTER (WHERE NOT is_null)")["item"]), "|"),
-    )
-    listable = _categorical(tables)
-    others = {table: rows.drop(*listable[table].columns) for table, rows in tables.items()}
-    measured = union_batches(
-        frequencies(part)
-        .groupBy(*_COLUMN)
-        .agg(*(count.alias(name) for name, count in counts.items()), listing.alias("value_list"))
-        for part, listing in ((listable, value_list), (others, F.lit(None).cast("string")))
-        if any(rows.columns for rows in part.values())
-    )
-    return column_list(tables).join(measured, _COLUMN, "left").fillna(0, list(counts))
+    few = f"approx_top_k(string(value), {MAX_LISTED_VALUES}, {4 * MAX_LISTED_VALUES})"
+    values = F.sort_array(F.expr(f"{few} FILTER (WHERE value IS NOT NULL)")["item"])
+    are_few = F.count("value").between(1, MAX_LISTED_VALUES)
+    return [F.when(are_few, F.array_join(values, "|")).alias("value_list")]
+
+
+def column_profile(tables: Tables) -> DataFrame:
+    """Type, rows, nulls and exact distinct count of each column, and its values if they are few."""
+    profile = column_list(tables).join(distinct_counts(tables, _value_list), _COLUMN, "left")
+    return profile.fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
 def describe_categorical(tables: Tables) -> DataFrame:
