@@ -1,8 +1,10 @@
 """Loads move whole rows no more often than they have to."""
 
+import re
+
 import pytest
 
-from tests.support import frame, rows_of, write_tables
+from tests.support import MANY_TASKS, frame, recorded_plans, rows_of, write_tables
 from tillhouse.operators import rules
 from tillhouse.plans import warehouse as jobs
 from tillhouse.schemas import warehouse
@@ -76,3 +78,16 @@ def test_a_refresh_sizes_its_tasks_and_restores_the_session(
         with pytest.raises(InterruptedError, match=used):
             jobs.refresh_warehouse(spark, write_tables(tmp_path))
         assert spark.conf.get(size, None) == chosen
+
+
+def test_lines_are_not_shuffled_to_meet_a_small_catalog(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        raw_products=[(1, "P")],
+        raw_transactions=[(1, "T")],
+        raw_transaction_items=[LINE | dict(transaction_item_id=5, transaction_id=1, product_id=1)],
+    )
+    with scoped_conf(spark, MANY_TASKS), recorded_plans(spark) as plans:
+        lines = rows_of(jobs.load_fact_transaction_item(spark, folder))
+    assert lines == [(5, 1, "T", "P", 1, 1, "loaded")]
+    assert not re.search(r"SortMergeJoin \[product_(id|key)#", "".join(plans))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import rules
 from tillhouse.operators.frames import union_batches
-from tillhouse.operators.joins import lookup, mark_known
+from tillhouse.operators.joins import broadcast_if_small, lookup, mark_known
 from tillhouse.plans import inputs
 from tillhouse.plans.registry import gate, job
 from tillhouse.run import Run
@@ -261,7 +261,7 @@ def load_fact_transaction_item(
     dataset = SourceTables(spark, data_dir).entities(
         "transaction_items", "transactions", "products"
     )
-    parents = staging.key_maps(dataset)
+    parents = staging.with_small_catalogs_broadcast(staging.key_maps(dataset))
     staged = {name: staging.staging_rows(name, rows, parents) for name, rows in dataset.items()}
     products, orders = together(
         spark,
@@ -272,7 +272,8 @@ def load_fact_transaction_item(
     )
     lines, set_aside = facts.load_lines(run, staged["transaction_items"], only_loaded_headers=False)
     lines = lookup(lines, orders.select("transaction_id", "transaction_key"), "transaction_id")
-    lines = lookup(lines, products.select("product_id", "product_key"), "product_id")
+    product_keys = broadcast_if_small(products.select("product_id", "product_key"))
+    lines = lookup(lines, product_keys, "product_id")
     return union_batches([lines, set_aside]).selectExpr(
         "source_id AS transaction_item_id",
         "transaction_item_id AS item_sk",
