@@ -1,6 +1,9 @@
 """Exports to files and databases read back exactly."""
 
+import gzip
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -70,6 +73,18 @@ def test_all_formats_give_the_sources_own_figures(spark, awkward):
     assert_rows(ingest.write_snapshot(spark, awkward), expected)
 
 
+def test_text_exports_are_compressed_and_open_without_spark(spark, tmp_path, settings):
+    folder = write_tables(tmp_path / "in", raw_locations=[(1, "Norland")])
+    ingest.write_snapshot(spark, folder, settings)
+
+    def lines(kind: str) -> list[str]:
+        [part] = Path(settings.out_dir).glob(f"exports/shop_locations_*.{kind}/part-*")
+        return gzip.decompress(part.read_bytes()).decode().splitlines()
+
+    assert lines("csv") == [",".join(ENTITIES["locations"].columns), "1,Norland,,,,,,,"]
+    assert list(map(json.loads, lines("json"))) == [{"location_id": 1, "country": "Norland"}]
+
+
 def test_plain_scans_take_options_or_infer(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('code;note\n007;"é;""x""\ny"\n'.encode("ISO-8859-1"))
     (tmp_path / "a.json").write_text('[\n{"n": 1},\n{"n": 2}]')

@@ -17,10 +17,12 @@ def write_snapshot(
     source: str,
     stamp: datetime,
     formats: Iterable[str] = ("csv",),
+    compression: str = "none",
 ) -> dict[tuple[str, str], str]:
     """Publish each entity in each format as ``SOURCE_ENTITY_yyyyMMdd_HHmmss.FORMAT``.
 
     Returns the paths by entity and format. An unknown format is refused before anything is written.
+    ``compression`` is the codec of the part files in a CSV or JSON output.
     """
     paths = {
         (entity, file_format): f"{folder}/{source}_{entity}_{stamp:%Y%m%d_%H%M%S}.{file_format}"
@@ -31,7 +33,7 @@ def write_snapshot(
 
     def export(output: tuple[str, str]) -> None:
         entity, file_format = output
-        write_once(dataset[entity], paths[output], file_format)
+        write_once(dataset[entity], paths[output], file_format, compression=compression)
 
     concurrently(next(iter(dataset.values())).sparkSession, export, paths)
     return paths
