@@ -13,6 +13,7 @@ from tillhouse.formats import FORMAT_OPTIONS
 from tillhouse.ingest.export_proof import CONTROL_AMOUNTS
 from tillhouse.plans import ingest
 from tillhouse.schemas.extracts import ENTITIES
+from tillhouse.settings import Settings
 from tillhouse.sinks.snapshots import write_snapshot
 from tillhouse.sources import jdbc
 from tillhouse.sources.files import scan_csv, scan_export, scan_json
@@ -101,6 +102,15 @@ def test_orders_come_back_from_the_database_unchanged(spark, awkward):
     assert_rows(result, sql_rows(awkward, query))
 
 
+@pytest.mark.parametrize("prefix", ["file:", "file://"])
+def test_the_embedded_database_is_kept_in_a_folder_named_by_uri(spark, awkward, tmp_path, prefix):
+    folder = tmp_path / "trial run #1"
+    result = ingest.database_table_exchange(spark, awkward, Settings(out_dir=f"{prefix}{folder}"))
+    query = f"SELECT DISTINCT {', '.join(result.columns)} FROM raw_transactions"
+    assert_rows(result, sql_rows(awkward, query))
+    assert (folder / "database").is_dir()
+
+
 def test_appends_add_each_key_once_whatever_the_readers(spark, tmp_path):
     database = jdbc.embedded_database(spark, str(tmp_path / "database"))
     rows = [(n, None if n % 5 == 0 else n * n - 50) for n in range(20)]
